@@ -1,0 +1,85 @@
+"""Bringing fetched records into the shape of the stored tables, and picking the wanted ones."""
+
+from collections import Counter
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from flatworth.functions.ids import NO_ID, listing_id
+from flatworth.functions.numbers import parse_cell
+from flatworth.schemas import BIGINT, DOUBLE, INT
+
+# The room searches that training sets are made from.
+ROOM_GROUPS = ("1", "2", "3", "4")
+
+
+def in_groups(records: DataFrame, groups: Sequence[str] = ROOM_GROUPS) -> DataFrame:
+    return records.where(F.col("src_group").isin(list(groups)))
+
+
+@dataclass(frozen=True)
+class Selection:
+    """The searches whose records are wanted. Text must match exactly; ``None`` accepts any value."""
+
+    location: str | None = "Москва"
+    deal_type: str | None = "sale"
+    market: str | None = "secondary"
+    groups: tuple[str, ...] = ROOM_GROUPS
+
+    def apply(self, feed: DataFrame) -> DataFrame:
+        wanted = {"location": self.location, "deal_type": self.deal_type, "object_type": self.market}
+        for column, value in wanted.items():
+            if value is not None:
+                feed = feed.where(F.col(column) == value)
+        return in_groups(feed, self.groups)
+
+
+# Snapshots are taken of one to four rooms; the stored tables follow one to three.
+SNAPSHOT_SELECTION = Selection()
+TABLE_SELECTION = Selection(groups=("1", "2", "3"))
+
+
+def normalize_headers(rows: DataFrame) -> DataFrame:
+    """Trim and lower-case the column names, with ``_`` for each inner space."""
+    names = [name.strip().lower().replace(" ", "_") for name in rows.columns]
+    if repeated := sorted(name for name, count in Counter(names).items() if count > 1):
+        raise ValueError(f"Columns collide once their names are normalised: {', '.join(repeated)}")
+    return rows.toDF(*names)
+
+
+def nan_to_null(rows: DataFrame) -> DataFrame:
+    """Make null the only missing value. Spark orders NaN above every number, so it would pass lower bounds."""
+    doubles = (field.name for field in rows.schema if field.dataType == DOUBLE)
+    return rows.withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in doubles})
+
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Give ``rows`` exactly the columns of ``schema``, matched by normalised name.
+
+    Absent columns are null and extra ones are dropped. Numbers of another type are read by the rules for CSV
+    cells, so 3.0 floors are 3 and 2.5 floors are null.
+    """
+    rows = normalize_headers(rows)
+    given = {field.name: field.dataType for field in rows.schema}
+    unfit = [field for field in schema if given.get(field.name) != field.dataType]
+    as_text = {f.name: (F.col(f.name) if f.name in given else F.lit(None)).cast("string") for f in unfit}
+    typed = {
+        f.name: parse_cell(f.name, f.dataType)
+        if f.dataType in (INT, BIGINT, DOUBLE)
+        else F.col(f.name).try_cast(f.dataType)
+        for f in unfit
+    }
+    return nan_to_null(rows.withColumns(as_text).withColumns(typed).select(*schema.names))
+
+
+def with_listing_id(records: DataFrame) -> DataFrame:
+    """Add ``url_id``. Records without a usable id all get ``NO_ID``."""
+    return records.withColumn("url_id", listing_id())
+
+
+def identified(records: DataFrame) -> DataFrame:
+    """Add ``url_id``, and leave out the records that cannot be tied to a listing."""
+    return with_listing_id(records).where(F.col("url_id") != NO_ID)
