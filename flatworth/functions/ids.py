@@ -1,4 +1,4 @@
-"""The listing id, which is the number that ends a listing's URL."""
+"""The listing id: a last path segment of ASCII digits in the listing's URL, with at most one slash after it."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,26 +6,20 @@ from pyspark.sql import functions as F
 # The key that all URLs without a usable id share.
 NO_ID = 0
 
-# A last path segment of ASCII digits, with at most one slash after it.
-_ID_PATTERN = r"/([0-9]++)/?\z"
+# The prefix keeps text without any slash from passing as a segment. Cutting is far cheaper than searching.
+_LAST_SEGMENT = "substring_index(substring_index('-' || url, '/', if(endswith(url, '/'), -2, -1)), '/', 1)"
+_HAS_DIGITS = rf"{_LAST_SEGMENT} RLIKE r'^[0-9]++\z'"
+_NUMBER = f"try_cast({_LAST_SEGMENT} AS bigint)"
 
 
-def _digits(url: str) -> Column:
-    return F.regexp_extract(url, _ID_PATTERN, 1)
+def listing_id() -> Column:
+    """The id in the column ``url``, or ``NO_ID`` if the URL is null, has no id, or has one beyond bigint."""
+    return F.expr(f"coalesce(CASE WHEN {_HAS_DIGITS} THEN {_NUMBER} END, {NO_ID})")
 
 
-def listing_id(url: str = "url") -> Column:
-    """The id in a URL column, or ``NO_ID`` if the URL is null, has no id, or has one beyond bigint."""
-    # The leading zero spares URLs without digits a failed cast, which is slow.
-    return F.coalesce(F.concat(F.lit("0"), _digits(url)).try_cast("bigint"), F.lit(NO_ID))
-
-
-def id_status(url: str = "url") -> Column:
-    """``ok``, or why the URL yields no id: ``null_url``, ``no_id`` or ``too_large``."""
-    digits = _digits(url)
-    return (
-        F.when(F.isnull(url), "null_url")
-        .when(digits == "", "no_id")
-        .when(digits.try_cast("bigint").isNull(), "too_large")
-        .otherwise("ok")
+def id_status() -> Column:
+    """``ok``, or why the column ``url`` yields no id: ``null_url``, ``no_id`` or ``too_large``."""
+    return F.expr(
+        f"""CASE WHEN url IS NULL THEN 'null_url' WHEN NOT {_HAS_DIGITS} THEN 'no_id'
+                 WHEN {_NUMBER} IS NULL THEN 'too_large' ELSE 'ok' END"""
     )

@@ -35,10 +35,12 @@ def parse_integer(column: str, data_type: IntegralType) -> Column:
     text, target = f"`{column}`", data_type.simpleString()
     in_range = f"abs(try_cast({text} AS double)) BETWEEN 1 AND 1e19"
     whole = f"try_cast(try_cast(if({in_range}, {text}, '0') AS decimal(38, 0)) AS {target})"
-    same_digits = f"btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0') = btrim(string({whole}), '-0')"
+    digits = f"btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0')"
+    plain = f"try_cast(substring_index({text}, '.', 1) AS {target})"
+    # The lambda also keeps the rare branch out of the generated code, which a wide row would make too long to JIT.
+    exact = f"get(filter(array({whole}), n -> btrim(string(n), '-0') = {digits}), 0)"
     return F.expr(
-        f"""CASE WHEN {text} RLIKE r'{_PLAIN_INTEGER}' THEN try_cast(substring_index({text}, '.', 1) AS {target})
-                 WHEN {text} RLIKE r'{_DECIMAL}' AND {same_digits} THEN {whole} END"""
+        f"CASE WHEN {text} RLIKE r'{_PLAIN_INTEGER}' THEN {plain} WHEN {text} RLIKE r'{_DECIMAL}' THEN {exact} END"
     )
 
 

@@ -15,7 +15,7 @@ from flatworth.models.moments import moments_by, pooled, r2_on, rmse_on, solve
 from flatworth.operators.cleaning import Limits
 from flatworth.operators.conform import TABLE_SELECTION, Selection, with_listing_id
 from flatworth.operators.splits import Holdout, is_usable
-from flatworth.operators.upserts import qualifying_days
+from flatworth.operators.upserts import day_end_states
 from flatworth.schemas import BIGINT, COEFFICIENTS, DATE, INT, schema_of
 from flatworth.sources.frames import small_frame
 from flatworth.sources.scratch import materialize
@@ -44,10 +44,6 @@ def _pool_into(parts: DataFrame, targets: DataFrame) -> DataFrame:
     return parts.unionByName(targets, allowMissingColumns=True).groupBy(*targets.columns).agg(pooled().alias("train"))
 
 
-def _both_sides() -> list[Column]:
-    return [pooled(f"FILTER (WHERE split = '{side}')").alias(side) for side in ("train", "test")]
-
-
 def cross_validate(rows: DataFrame, folds: int = 5, holdout: Holdout = Holdout()) -> DataFrame:
     """For each fold, the accuracy on it of the model fitted to the other folds."""
     rows = rows.where(is_usable()).withColumn("fold", holdout.fold(folds))
@@ -123,6 +119,21 @@ def fit_per_district(processed: DataFrame, raw: DataFrame, holdout: Holdout = Ho
     )
 
 
+def _moments_by_span(states: DataFrame, processed: DataFrame, limits: Limits, holdout: Holdout) -> DataFrame:
+    """Sum up the versions of the processed rows by the runs that write and replace them, and by ``split``.
+
+    States that break the limits reach no processed row. They are kept, with a null split, to be counted.
+    """
+    # A stored processed row has no date, and so comes before the versions that the runs write.
+    versions = states.withColumn("is_written", limits.passed()).unionByName(
+        processed.withColumn("is_written", F.lit(True)), allowMissingColumns=True
+    )
+    replaced_on = "lead(if(is_written, batch_date, NULL)) IGNORE NULLS OVER (PARTITION BY url_id ORDER BY batch_date)"
+    split = F.when(F.col("is_written"), F.when(is_usable(), holdout.side()).otherwise("dropped"))
+    versions = versions.withColumns({"replaced_on": F.expr(replaced_on), "split": split})
+    return moments_by(versions, F.col("batch_date").alias("written_on"), "replaced_on", "split", "is_first")
+
+
 def replay_daily_training(
     feed: DataFrame,
     raw: DataFrame,
@@ -137,36 +148,25 @@ def replay_daily_training(
     versions are summed up by that span, and a run's moments pool the spans that cover it.
     """
     run_days = sorted(day for (day,) in feed.select("batch_date").distinct().collect())
-    first_run = min(run_days, default=None)
-    records = with_listing_id(selection.apply(feed))
-
-    # A stored processed row has no date, and so comes before the versions that the runs write.
-    versions = qualifying_days(raw, records, first_run, limits).unionByName(processed, allowMissingColumns=True)
-    replaced_on = F.lead("batch_date").over(Window.partitionBy("url_id").orderBy("batch_date"))
-    versions = versions.withColumns({"replaced_on": replaced_on, "split": F.when(is_usable(), holdout.side())})
+    states = day_end_states(raw, with_listing_id(selection.apply(feed)), min(run_days, default=None))
     covered_runs = F.filter(
         F.lit(run_days).cast("array<date>"),
-        lambda day: F.coalesce((day >= F.col("batch_date")) & (day < F.col("replaced_on")), F.lit(True)),
+        lambda day: F.coalesce((day >= F.col("written_on")) & (day < F.col("replaced_on")), F.lit(True)),
     )
-    spans = moments_by(versions, "batch_date", "replaced_on", "split")
-    parts = spans.select(F.explode(covered_runs).alias("batch_date"), "split", "moments")
-
-    arrivals = records.select("url_id", "batch_date").union(raw.select("url_id", F.lit(first_run).cast("date")))
-    first_days = arrivals.groupBy("url_id").agg(F.min("batch_date").alias("batch_date"))
-    inserted = first_days.groupBy("batch_date").agg(F.count("*").alias("n_inserted"))
-
+    parts = _moments_by_span(states, processed, limits, holdout).withColumn("batch_date", F.explode(covered_runs))
     runs = small_frame(feed.sparkSession, schema_of(batch_date=DATE), ({"batch_date": day} for day in run_days))
     totals = (
-        parts.unionByName(inserted, allowMissingColumns=True)
-        .unionByName(runs, allowMissingColumns=True)
+        parts.unionByName(runs, allowMissingColumns=True)
         .groupBy("batch_date")
-        .agg(F.sum("n_inserted").alias("n_inserted"), F.sum("moments.n").alias("processed_rows"), *_both_sides())
-        .withColumn("raw_rows", F.sum("n_inserted").over(Window.orderBy("batch_date")))
-        .fillna(0, ["raw_rows", "processed_rows"])
+        .agg(
+            F.expr("sum(if(is_first AND batch_date = written_on, moments.n, 0)) AS n_new"),
+            F.expr("sum(if(split IS NULL, 0, moments.n)) AS processed_rows"),
+            *(pooled(f"FILTER (WHERE split = '{side}')").alias(side) for side in ("train", "test")),
+        )
     )
     return solve(totals, "train").select(
         "batch_date",
-        "raw_rows",
+        F.sum("n_new").over(Window.orderBy("batch_date")).alias("raw_rows"),
         "processed_rows",
         F.col("train.n").alias("n_train"),
         F.col("test.n").alias("n_test"),

@@ -41,6 +41,11 @@ class LinearModel:
         return _weighted_sum(f"double('{value}')" for value in (self.intercept, *self.weights))
 
 
+def prediction_of(model: LinearModel | None) -> Column:
+    """The model's prediction, or null if there is no model."""
+    return model.prediction() if model else F.lit(None).cast("double")
+
+
 def fit_linear(train: DataFrame, name: str) -> LinearModel | None:
     """Unregularised least squares with intercept on usable rows, in one pass. No rows give no model."""
     fit = solve(moments_by(train)).select(F.lit(name).alias("model_name"), *COEFFICIENTS).first()

@@ -15,7 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -24,7 +24,7 @@ from flatworth.models.scaling import Scaler
 from flatworth.operators.joins import join_hot_keys_apart
 from flatworth.operators.ranking import top_per_group
 from flatworth.schemas import BIGINT, DOUBLE, FEATURES, schema_of
-from flatworth.sources.scratch import materialize
+from flatworth.sources.scratch import Scratch, materialize
 
 NEIGHBOURS = 5
 
@@ -33,7 +33,7 @@ NEIGHBOURS = 5
 APPROXIMATE_REACH = 0.5
 
 _SMALLEST_REGION, _LARGEST_REGION = 4_096, 65_536
-_QUERIES_PER_TASK = 50_000
+_QUERIES_PER_SHARD = 20_000
 # Together these bound the sample at a million points, and the tables of regions at 16,384 rows.
 _MOST_LEVELS, _SAMPLE_PER_REGION = 14, 64
 
@@ -57,18 +57,11 @@ def nearest_neighbours(
     scales = np.array(Scaler.fit(candidates).scales)
     candidates = candidates.select(*FEATURES, *columns).withColumns(as_doubles)
     eligible = top_per_group(candidates, FEATURES, [F.asc(name) for name in columns], k, "place", columns[0])
-    regions = _Regions(materialize(eligible.drop("place")), scales, region_size)
-
     queries = materialize(queries.withColumns(as_doubles))
     points = queries.groupBy(*FEATURES).agg(F.count("*").alias("n_queries"))
-    answers = materialize(regions.search(regions.assign(points), columns, k, reach))
-    if regions.count > 1:
-        visits = answers.select(*FEATURES, "n_queries", F.explode("other_regions").alias("region"))
-        finds = answers.where("size(other_regions) > 0").unionByName(regions.search(visits, columns, k, 0.0))
-        best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
-        merged = finds.groupBy(*FEATURES, "n_queries").agg(best.alias("neighbours"))
-        answers = materialize(answers.where("size(other_regions) = 0").drop("other_regions").unionByName(merged))
-    answers = answers.where("size(neighbours) > 0").drop("other_regions")
+    with Scratch(queries.sparkSession) as scratch:
+        regions = _Regions(eligible.drop("place"), scales, region_size, scratch)
+        answers = materialize(regions.find(points, k, reach).where("size(neighbours) > 0"))
     return join_hot_keys_apart(queries, answers, FEATURES, "n_queries")
 
 
@@ -93,84 +86,107 @@ def _lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
+def _search_region(
+    points: pa.Table, candidates: pa.Table, boxes: kdtree.Boxes, k: int, reach: float
+) -> pa.Table:
+    """Each point's ``neighbours`` among one region's candidates, and the ``other_regions`` within its reach."""
+    columns = [name for name in candidates.column_names if name not in (*FEATURES, "region", "shard")]
+    candidates = candidates.sort_by([(name, "ascending") for name in columns], null_placement="at_start")
+    here, there = _matrix(points), _matrix(candidates)
+    found = kdtree.nearest(there, here, boxes.scales, k)
+    squared = kdtree.squared_distance(here[:, None], there[found], boxes.scales)
+    fields = {
+        "rank_key": pa.array(kdtree.for_ranking(squared).ravel()),
+        **{name: candidates[name].take(found.ravel()).combine_chunks() for name in columns},
+        "distance": pa.array(np.sqrt(squared).ravel()),
+    }
+    neighbours = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+    bounds = squared[:, -1] * reach**2 if found.shape[1] == k else np.full(len(here), np.inf)
+    rows, near = boxes.leaves_near(here, kdtree.with_ties(bounds))
+    elsewhere = near != points["region"].to_numpy()[rows]
+    others = _lists(pa.array(near[elsewhere]), np.bincount(rows[elsewhere], minlength=len(here)))
+    return (
+        points.select([*FEATURES, "n_queries"])
+        .append_column("neighbours", _lists(neighbours, np.full(len(here), found.shape[1])))
+        .append_column("other_regions", others)
+    )
+
+
 class _Regions:
     """The candidates, cut into regions of equal size."""
 
-    def __init__(self, candidates: DataFrame, scales: np.ndarray, size: int | None):
-        total = candidates.count()
-        cores = candidates.sparkSession.sparkContext.defaultParallelism
-        size = size or min(max(math.ceil(total / cores), _SMALLEST_REGION), _LARGEST_REGION)
-        depth = min(math.ceil(math.log2(max(total / size, 1))), _MOST_LEVELS)
-        self.count, self.scales = 2**depth, scales
-        sample = candidates.select(*FEATURES).sample(min(1.0, self.count * _SAMPLE_PER_REGION / max(total, 1)), 0)
-        self.cuts = kdtree.Cuts(_matrix(sample.toArrow()), scales, depth)
-        self.candidates = self.assign(candidates)
-        self.boxes = self._bounding_boxes()
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add the ``region`` in which each row lies."""
-        cuts = self.cuts
+    def __init__(self, candidates: DataFrame, scales: np.ndarray, size: int | None, scratch: Scratch):
+        self._scratch = scratch
+        self._neighbour = StructType(
+            [
+                *schema_of(rank_key=DOUBLE),
+                *(field for field in candidates.schema.toNullable() if field.name not in FEATURES),
+                *schema_of(distance=DOUBLE),
+            ]
+        )
+        candidates = scratch.materialize(candidates)
+        total = max(candidates.count(), 1)
+        per_core = total / candidates.sparkSession.sparkContext.defaultParallelism
+        size = size or min(max(per_core / 2, _SMALLEST_REGION), _LARGEST_REGION)
+        self._depth = min(math.ceil(math.log2(max(total / size, 1))), _MOST_LEVELS)
+        share = min(1.0, 2**self._depth * _SAMPLE_PER_REGION / total)
+        sample = _matrix(candidates.select(*FEATURES).sample(share, seed=0).toArrow())
+        self._cuts = kdtree.Cuts(sample, scales, self._depth)
+        self._candidates = self._with_region(candidates)
+        self._boxes = self._bounding_boxes(scales)
+
+    def find(self, points: DataFrame, k: int, reach: float) -> DataFrame:
+        """Add the ``neighbours`` of each distinct point."""
+        at_home = self._search(self._with_region(points), k, reach)
+        if not self._depth:
+            return at_home.drop("other_regions")
+        at_home = self._scratch.materialize(at_home)
+        is_settled = F.size("other_regions") == 0
+        visits = at_home.select(*points.columns, F.explode("other_regions").alias("region"))
+        finds = at_home.where(~is_settled).unionByName(self._search(visits, k, reach=0))
+        # A point has at most k finds per region, and the number of regions is bounded.
+        best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
+        merged = finds.groupBy(*points.columns).agg(best.alias("neighbours"))
+        return at_home.where(is_settled).drop("other_regions").unionByName(merged)
+
+    def _with_region(self, rows: DataFrame) -> DataFrame:
+        cuts = self._cuts
 
         def add_region(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield batch.append_column("region", pa.array(cuts.leaf_of(_matrix(batch))))
 
-        return materialize(rows.mapInArrow(add_region, StructType([*rows.schema, *schema_of(region=BIGINT)])))
+        schema = StructType([*rows.schema, *schema_of(region=BIGINT)])
+        return self._scratch.materialize(rows.mapInArrow(add_region, schema))
 
-    def _bounding_boxes(self) -> kdtree.Boxes:
-        extents = self.candidates.groupBy("region").agg(
+    def _bounding_boxes(self, scales: np.ndarray) -> kdtree.Boxes:
+        extents = self._candidates.groupBy("region").agg(
             F.array(*map(F.min, FEATURES)), F.array(*map(F.max, FEATURES))
         )
-        lows = np.full((self.count, len(FEATURES)), np.inf)
+        lows = np.full((2**self._depth, len(FEATURES)), np.inf)
         highs = -lows
         for region, low, high in extents.collect():
             lows[region], highs[region] = low, high
-        return kdtree.Boxes(lows, highs, self.scales)
-
-    def search(self, visits: DataFrame, columns: Sequence[str], k: int, reach: float) -> DataFrame:
-        """For each point and region: its ``neighbours`` there, and the ``other_regions`` within its reach."""
-        scales, boxes = self.scales, self.boxes
-
-        def search_region(points: pa.Table, candidates: pa.Table) -> pa.Table:
-            ranking = [(name, "ascending") for name in columns]
-            candidates = candidates.sort_by(ranking, null_placement="at_start")
-            here, there = _matrix(points), _matrix(candidates)
-            found = kdtree.nearest(there, here, scales, k)
-            squared = kdtree.squared_distance(here[:, None], there[found], scales)
-            chosen = candidates.select(list(columns)).take(found.ravel())
-            chosen = chosen.add_column(0, "rank_key", pa.array(kdtree.for_ranking(squared).ravel()))
-            chosen = chosen.append_column("distance", pa.array(np.sqrt(squared).ravel()))
-            neighbours = pa.StructArray.from_arrays([c.combine_chunks() for c in chosen], chosen.column_names)
-
-            limits = squared[:, -1] * reach**2 if found.shape[1] == k else np.full(len(here), np.inf)
-            rows, near = boxes.leaves_near(here, kdtree.with_ties(limits))
-            elsewhere = near != points["region"].to_numpy()[rows]
-            others = _lists(pa.array(near[elsewhere]), np.bincount(rows[elsewhere], minlength=len(here)))
-            return (
-                points.select([*FEATURES, "n_queries"])
-                .append_column("neighbours", _lists(neighbours, np.full(len(here), found.shape[1])))
-                .append_column("other_regions", others)
-            )
-
-        types = {name: self.candidates.schema[name].dataType for name in columns}
+        return kdtree.Boxes(lows, highs, scales)
+
+    def _search(self, visits: DataFrame, k: int, reach: float) -> DataFrame:
+        """Deal each region's visits into shards of bounded size, and search the region once per shard."""
+        boxes = self._boxes
+
+        def by_shard(rows: DataFrame, shard: Column) -> GroupedData:
+            counts = visits.groupBy("region").agg(F.ceil(F.count("*") / _QUERIES_PER_SHARD).alias("shards"))
+            sharded = rows.join(F.broadcast(counts), "region").withColumn("shard", shard)
+            return sharded.drop("shards").groupBy("region", "shard")
+
         result = schema_of(
             **dict.fromkeys(FEATURES, DOUBLE),
             n_queries=BIGINT,
-            neighbours=ArrayType(schema_of(rank_key=DOUBLE, **types, distance=DOUBLE)),
+            neighbours=ArrayType(self._neighbour),
             other_regions=ArrayType(BIGINT),
         )
-        points, candidates = self._sharded(visits)
-        grouped = points.groupBy("region", "shard").cogroup(candidates.groupBy("region", "shard"))
-        return grouped.applyInArrow(search_region, result)
-
-    def _sharded(self, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Deal each region's visits into shards of bounded size, and give every shard the region's candidates."""
-
-        def with_shard_count(rows: DataFrame) -> DataFrame:
-            counts = visits.groupBy("region").agg(F.ceil(F.count("*") / _QUERIES_PER_TASK).alias("shards"))
-            return rows.join(F.broadcast(counts), "region")
-
         return (
-            with_shard_count(visits).withColumn("shard", F.pmod(F.xxhash64(*FEATURES), "shards")),
-            with_shard_count(self.candidates).withColumn("shard", F.expr("explode(sequence(0, shards - 1))")),
+            by_shard(visits, F.pmod(F.xxhash64(*FEATURES), "shards"))
+            .cogroup(by_shard(self._candidates, F.expr("explode(sequence(0, shards - 1))")))
+            .applyInArrow(lambda points, candidates: _search_region(points, candidates, boxes, k, reach), result)
         )

@@ -2,6 +2,7 @@
 
 import math
 
+from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
     GBTRegressionModel,
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.schemas import FEATURES
-from flatworth.sources.scratch import materialize
+from flatworth.sources.scratch import Scratch
 
 Ensemble = RandomForestRegressionModel | GBTRegressionModel
 
@@ -24,26 +25,35 @@ def _with_vector(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
 
 
-def _laid_out(rows: DataFrame, least_rows_per_task: int) -> DataFrame:
-    """The rows in tasks of a useful size, in an order that depends only on their values.
+def _fit[Kind: Ensemble](estimator: Estimator[Kind], rows: DataFrame, least_rows_per_task: int) -> Kind:
+    """Fit on tasks of a useful size, with the rows in an order that depends only on their values.
 
-    MLlib draws its random numbers by position, so without this a seed would not fix the model.
+    MLlib draws its random numbers by position, so without that order a seed would not fix the model.
     """
-    rows = materialize(rows)
-    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, count // least_rows_per_task), math.ceil(count / _MOST_ROWS_PER_TASK))
-    return _with_vector(rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns))
+    with Scratch(rows.sparkSession) as scratch:
+        rows = scratch.materialize(rows)
+        count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(1, min(cores, count // least_rows_per_task), math.ceil(count / _MOST_ROWS_PER_TASK))
+        laid_out = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
+        return estimator.fit(_with_vector(laid_out))
 
 
-def fit_forest(train: DataFrame, trees: int = 100, depth: int = 10, seed: int = 42) -> RandomForestRegressionModel:
-    """Trees on bootstrap samples, with all features open to every split.
+def fit_forest(
+    train: DataFrame, trees: int = 100, depth: int = 10, leaf_rows: int = 5, seed: int = 42
+) -> RandomForestRegressionModel:
+    """Trees on bootstrap samples, with all features open to every split and ``leaf_rows`` or more per leaf.
 
     Each level doubles the split statistics that tasks exchange, so ``depth`` sets the cost.
     """
     forest = RandomForestRegressor(
-        labelCol="price", numTrees=trees, maxDepth=depth, featureSubsetStrategy="all", seed=seed
+        labelCol="price",
+        numTrees=trees,
+        maxDepth=depth,
+        minInstancesPerNode=leaf_rows,
+        featureSubsetStrategy="all",
+        seed=seed,
     )
-    return forest.fit(_laid_out(train, least_rows_per_task=1_000))
+    return _fit(forest, train, least_rows_per_task=1_000)
 
 
 def fit_boosting(
@@ -59,7 +69,7 @@ def fit_boosting(
     boosting = GBTRegressor(
         labelCol="price", weightCol="weight", maxIter=stages, maxDepth=depth, stepSize=rate, seed=seed
     )
-    return boosting.fit(_laid_out(flats, least_rows_per_task=10_000))
+    return _fit(boosting, flats, least_rows_per_task=5_000)
 
 
 def predict(model: Ensemble, rows: DataFrame) -> DataFrame:

@@ -5,17 +5,17 @@ from pyspark.sql import functions as F
 
 from flatworth.functions.ids import NO_ID
 from flatworth.operators.runs import value_runs
-from flatworth.schemas import FETCH_ORDER, MUTABLE_ATTRIBUTES
-from flatworth.sources.scratch import materialize
+from flatworth.schemas import ARRIVAL_ORDER, FETCH_ORDER, MUTABLE_ATTRIBUTES
+from flatworth.sources.scratch import Scratch, materialize
 
 
-def listing_versions(records: DataFrame) -> DataFrame:
+def listing_versions(records: DataFrame, scratch: Scratch) -> DataFrame:
     """Every version of each listing's author, price and area, with its period of validity.
 
     Records are ordered by when they were fetched, so a late delivery takes its true place.
     """
     sightings = records.select("url_id", *FETCH_ORDER, *MUTABLE_ATTRIBUTES).distinct()
-    return value_runs(sightings, "url_id", FETCH_ORDER, MUTABLE_ATTRIBUTES).selectExpr(
+    return value_runs(sightings, "url_id", FETCH_ORDER, MUTABLE_ATTRIBUTES, scratch).selectExpr(
         "url_id",
         "run_no AS version_no",
         *(f"opening.{name}" for name in MUTABLE_ATTRIBUTES),
@@ -25,6 +25,18 @@ def listing_versions(records: DataFrame) -> DataFrame:
     )
 
 
+def price_changes(quotes: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per quote whose price differs from that of the listing's quote before it, in arrival order."""
+    runs = value_runs(quotes, "url_id", ARRIVAL_ORDER, ["price"], scratch)
+    return runs.where("successor IS NOT NULL").selectExpr(
+        "successor.src_seq",
+        "url_id",
+        "successor.load_date",
+        "opening.price AS old_price",
+        "successor.price AS new_price",
+    )
+
+
 def lifetimes(raw: DataFrame, records: DataFrame) -> DataFrame:
     """When each listing was first and last seen, and for how many days it has been absent."""
     sightings = records.select("url_id", "load_date", "src_seq").distinct()

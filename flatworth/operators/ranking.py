@@ -17,8 +17,9 @@ def last_per_key(
     task before anything is shuffled.
     """
     winner = F.max_by(F.struct(*columns), F.struct(*order)).alias("winner")
-    grouped = rows.groupBy(*keys).agg(winner, *aggregates)
-    return grouped.select(*(name for name in grouped.columns if name != "winner"), "winner.*")
+    # Keys are given from coarse to fine. The aggregate sorts, which is faster with the finest key leading.
+    grouped = rows.groupBy(*reversed(keys)).agg(*aggregates, winner)
+    return grouped.select(*keys, *grouped.columns[len(keys) : -1], "winner.*")
 
 
 def top_per_group(

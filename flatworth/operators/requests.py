@@ -48,12 +48,14 @@ def validate(requests: DataFrame, *carry: str) -> DataFrame:
     status = f"""CASE WHEN {incomplete} THEN 'malformed' WHEN floors_count < floor THEN 'floor_above_total'
                       WHEN total_meters < 0 THEN 'negative_area' ELSE 'ok' END"""
     features = (f"if(status = 'malformed', NULL, {name}) AS {name}" for name in FEATURES)
+    # Copies are merged after parsing, so four numbers are shuffled rather than the body.
     return (
         _with_field_text(requests)
         .withColumns({name: parse_double(name) for name in FEATURES})
+        .groupBy("request_id", *carry)
+        .agg(*(F.first(name).alias(name) for name in FEATURES))
         .withColumn("status", F.expr(status))
         .selectExpr("request_id", *carry, "status", *features)
-        .distinct()
     )
 
 

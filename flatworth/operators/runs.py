@@ -7,20 +7,22 @@ Only a slice's first and last run can continue in another, and those few are the
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatworth.sources.scratch import materialize
+from flatworth.sources.scratch import Scratch
 
 
-def value_runs(rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
+def value_runs(
+    rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str], scratch: Scratch
+) -> DataFrame:
     """One row per longest run of a key's consecutive rows with equal ``values``; null equals null.
 
     ``key`` is not null and ``order`` is unique within it. The result has the key, ``run_no`` (from 1),
     ``n_rows``, and two structs of the other input columns: ``opening``, the run's first row, and
-    ``successor``, the first row of the key's next run, or null.
+    ``successor``, the first row of the key's next run, or null. It reads from ``scratch``.
     """
-    pieces = materialize(_runs_within_slices(rows, key, order, values))
+    pieces = scratch.materialize(_runs_within_slices(rows, key, order, values))
     edges = _number_edge_runs(pieces, key, values)
     stitched = edges.groupBy(key, "run_no").agg(
         F.sum("n_rows").alias("n_rows"),
@@ -39,14 +41,19 @@ def value_runs(rows: DataFrame, key: str, order: Sequence[str], values: Sequence
     return inner.unionByName(stitched)
 
 
+def _fields(names: Sequence[str]) -> list[Column]:
+    return [F.col(f"opening.{name}") for name in names]
+
+
 def _runs_within_slices(rows: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
-    in_slice = Window.partitionBy("slice", key).orderBy(*order)
+    """The *pieces*: each key's runs as they appear within one slice, numbered from 1 in ``piece_no``."""
+    in_slice = Window.partitionBy(key, "slice").orderBy(*_fields(order))
     whole_slice = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    current = F.struct(*values)
+    current = F.struct(*_fields(values))
     row = F.struct(*(name for name in rows.columns if name != key))
     return (
         rows.repartitionByRange(key, *order)
-        .withColumn("slice", F.spark_partition_id())
+        .select(F.spark_partition_id().alias("slice"), key, row.alias("opening"))
         .withColumns(
             {
                 "opens_run": ~current.eqNullSafe(F.lag(current).over(in_slice)),
@@ -60,8 +67,8 @@ def _runs_within_slices(rows: DataFrame, key: str, order: Sequence[str], values:
             key,
             F.row_number().over(in_slice).cast("bigint").alias("piece_no"),
             (F.coalesce(F.lead("place").over(in_slice), "end_place") - F.col("place")).alias("n_rows"),
-            row.alias("opening"),
-            F.lead(row).over(in_slice).alias("successor"),
+            "opening",
+            F.lead("opening").over(in_slice).alias("successor"),
         )
     )
 
@@ -75,7 +82,7 @@ def _number_edge_runs(pieces: DataFrame, key: str, values: Sequence[str]) -> Dat
         .select("slice", F.inline("ends"))
     )
     along_key = Window.partitionBy(key).orderBy("slice", "piece_no")
-    current = F.struct(*(f"opening.{name}" for name in values))
+    current = F.struct(*_fields(values))
     runs_since_last_edge = (
         F.when(
             F.lag("slice").over(along_key) == F.col("slice"),

@@ -4,8 +4,10 @@ A row's side comes from an MD5 hash of its key. It does not depend on row order,
 so a later job finds the same split, and a listing stays on its side as the table grows.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,8 +15,7 @@ from pyspark.sql import functions as F
 from flatworth.functions.numbers import is_finite
 from flatworth.schemas import TRAINING_COLUMNS
 
-# Leading hex digits by which the exact split buckets its rows: 65,536 buckets of near-equal size.
-_BUCKET_DIGITS = 4
+_ROWS_PER_BUCKET = 1_000_000
 
 
 def _hash_bound(share: float) -> str:
@@ -72,20 +73,17 @@ def exact_split(rows: DataFrame, holdout: Holdout = Holdout()) -> DataFrame:
     No task sorts the table. Rows are numbered within buckets of equal leading hash digits, and each bucket is
     shifted by the number of rows in those before it.
     """
-    hashed = rows.withColumn("digest", holdout.digest()).withColumn("bucket", F.substring("digest", 1, _BUCKET_DIGITS))
-    offsets = (
-        hashed.groupBy("bucket")
-        .count()
-        .selectExpr(
-            "bucket",
-            "sum(count) OVER (ORDER BY bucket) - count AS rows_before",
-            f"ceil(sum(count) OVER () * {holdout.test_share:.12f}) AS test_rows",
-        )
-    )
+    total = rows.count()
+    test_rows = math.ceil(total * Fraction(holdout.test_share).limit_denominator())
+    # 256 buckets up to a quarter of a billion rows, and never more than 65,536.
+    digits = next((d for d in (2, 3) if total <= 16**d * _ROWS_PER_BUCKET), 4)
+    hashed = rows.withColumn("digest", holdout.digest()).withColumn("bucket", F.substring("digest", 1, digits))
+    sizes = hashed.groupBy("bucket").agg(F.count("*").alias("size"))
+    offsets = sizes.selectExpr("bucket", "sum(size) OVER (ORDER BY bucket) - size AS rows_before")
     place = F.row_number().over(Window.partitionBy("bucket").orderBy("digest", *holdout.key))
     return (
         hashed.withColumn("place", place)
         .join(F.broadcast(offsets), "bucket")
         .withColumn("shuffle_no", F.col("rows_before") + F.col("place"))
-        .selectExpr(*rows.columns, "shuffle_no", "if(shuffle_no <= test_rows, 'test', 'train') AS split")
+        .selectExpr(*rows.columns, "shuffle_no", f"if(shuffle_no <= {test_rows}, 'test', 'train') AS split")
     )

@@ -1,13 +1,14 @@
 """Jobs that try models other than the linear one. Independent fits run side by side and share the cluster."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
 from flatworth.models import trees
 from flatworth.models.linear import fit_linear
@@ -15,32 +16,52 @@ from flatworth.models.metrics import ACCURACY, metrics
 from flatworth.models.neighbours import mean_neighbour_price, nearest_neighbours
 from flatworth.models.store import PUBLISHED_NAME, ModelStore
 from flatworth.operators.splits import Holdout
-from flatworth.schemas import BIGINT, DOUBLE, FEATURES, INT, TEXT, TRAINING_COLUMNS, schema_of
+from flatworth.schemas import BIGINT, DOUBLE, FEATURES, FLAG, INT, TEXT, TRAINING_COLUMNS, schema_of
 from flatworth.sources.frames import small_frame
-from flatworth.sources.scratch import materialize
+from flatworth.sources.scratch import Scratch
 
 LINEAR, FOREST, BOOSTING, NEIGHBOURS = "Linear Regression", "Random Forest", "Gradient Boosting", "K-Neighbors"
 
 # A contender takes the train and test rows, and returns the test rows with a ``prediction``.
 Contender = Callable[[DataFrame, DataFrame], DataFrame]
 
-
+_CURVE = schema_of(stage=INT, n_train=BIGINT, n_test=BIGINT, train_rmse=DOUBLE, test_rmse=DOUBLE, is_best=FLAG)
+_TRIALS = schema_of(
+    max_depth=INT,
+    stages=INT,
+    n_train=BIGINT,
+    n_validation=BIGINT,
+    n_test=BIGINT,
+    validation_rmse=DOUBLE,
+    is_best=FLAG,
+    test_rmse=DOUBLE,
+)
+_SCORES = schema_of(model=TEXT, n_train=BIGINT, n_test=BIGINT, **dict.fromkeys(ACCURACY, DOUBLE))
+
+
+@dataclass(frozen=True)
 class _Sides:
     """The usable rows, split once and counted."""
 
-    def __init__(self, rows: DataFrame, holdout: Holdout, validation_share: float = 0):
-        self._rows = materialize(holdout.label(rows.select(*holdout.key, *TRAINING_COLUMNS), validation_share))
-        counts = dict(self._rows.groupBy("split").count().collect())
-        sides = ("train", "validation", "test") if validation_share else ("train", "test")
-        self.sizes = {f"n_{side}": counts.get(side, 0) for side in sides}
+    rows: DataFrame
+    sizes: Mapping[str, int]
 
     def __getitem__(self, side: str) -> DataFrame:
-        return self._rows.where(F.col("split") == side).drop("split")
+        return self.rows.where(F.col("split") == side).drop("split")
 
     def any_empty(self) -> bool:
         return not all(self.sizes.values())
 
 
+@contextmanager
+def _split(rows: DataFrame, holdout: Holdout, validation_share: float = 0) -> Iterator[_Sides]:
+    names = ("train", "validation", "test") if validation_share else ("train", "test")
+    with Scratch(rows.sparkSession) as scratch:
+        rows = scratch.materialize(holdout.label(rows.select(*holdout.key, *TRAINING_COLUMNS), validation_share))
+        counts = dict(rows.groupBy("split").count().collect())
+        yield _Sides(rows, {f"n_{name}": counts.get(name, 0) for name in names})
+
+
 def _side_by_side[Key, Result](spark: SparkSession, work: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
     with ThreadPoolExecutor(len(work)) as pool:
         running = {key: pool.submit(inheritable_thread_target(spark)(task)) for key, task in work.items()}
@@ -66,20 +87,17 @@ def predict_with_ensemble(
 
 def stage_curve(rows: DataFrame, stages: int = 100, holdout: Holdout = Holdout()) -> DataFrame:
     """The boosted model's train and test error after every stage, marking the lowest test error."""
-    schema = schema_of(
-        stage=INT, n_train=BIGINT, n_test=BIGINT, train_rmse=DOUBLE, test_rmse=DOUBLE, is_best=BooleanType()
-    )
-    sides = _Sides(rows, holdout)
-    if sides.any_empty():
-        return small_frame(rows.sparkSession, schema)
-    model = trees.fit_boosting(sides["train"], stages)
-    train, test = (trees.rmse_by_stage(model, sides[side]) for side in ("train", "test"))
+    with _split(rows, holdout) as sides:
+        if sides.any_empty():
+            return small_frame(rows.sparkSession, _CURVE)
+        model = trees.fit_boosting(sides["train"], stages)
+        train, test = (trees.rmse_by_stage(model, sides[side]) for side in ("train", "test"))
     best = test.index(min(test))
     curve = (
         {"stage": i + 1, **sides.sizes, "train_rmse": train[i], "test_rmse": test[i], "is_best": i == best}
         for i in range(stages)
     )
-    return small_frame(rows.sparkSession, schema, curve)
+    return small_frame(rows.sparkSession, _CURVE, curve)
 
 
 def tune_boosting(
@@ -96,32 +114,24 @@ def tune_boosting(
     A shorter model is the beginning of a longer one, so one fit per depth covers all the stage counts.
     """
     spark = rows.sparkSession
-    sides = _Sides(rows, holdout, validation_share)
-    schema = schema_of(
-        max_depth=INT,
-        stages=INT,
-        **dict.fromkeys(sides.sizes, BIGINT),
-        validation_rmse=DOUBLE,
-        is_best=BooleanType(),
-        test_rmse=DOUBLE,
-    )
-    if sides.any_empty():
-        return small_frame(spark, schema)
-    fit = partial(trees.fit_boosting, sides["train"])
-    longest = _side_by_side(spark, {depth: partial(fit, max(stage_counts), depth) for depth in depths})
-    curves = {depth: trees.rmse_by_stage(model, sides["validation"]) for depth, model in longest.items()}
-    trials = [
-        {"max_depth": depth, "stages": stages, **sides.sizes, "validation_rmse": curves[depth][stages - 1]}
-        for depth in sorted(depths)
-        for stages in sorted(stage_counts)
-    ]
-    best = min(trials, key=lambda trial: trial["validation_rmse"])
-    # MLlib cannot shorten a model, but the same seed and rows give the same first stages again.
-    is_longest = best["stages"] == max(stage_counts)
-    winner = longest[best["max_depth"]] if is_longest else fit(best["stages"], best["max_depth"])
-    store.save_ensemble(name, winner)
-    best["test_rmse"] = trees.rmse_by_stage(winner, sides["test"])[-1]
-    return small_frame(spark, schema, ({**trial, "is_best": trial is best} for trial in trials))
+    with _split(rows, holdout, validation_share) as sides:
+        if sides.any_empty():
+            return small_frame(spark, _TRIALS)
+        fit = partial(trees.fit_boosting, sides["train"])
+        longest = _side_by_side(spark, {depth: partial(fit, max(stage_counts), depth) for depth in depths})
+        curves = {depth: trees.rmse_by_stage(model, sides["validation"]) for depth, model in longest.items()}
+        trials = [
+            {"max_depth": depth, "stages": stages, **sides.sizes, "validation_rmse": curves[depth][stages - 1]}
+            for depth in sorted(depths)
+            for stages in sorted(stage_counts)
+        ]
+        best = min(trials, key=lambda trial: trial["validation_rmse"])
+        # MLlib cannot shorten a model, but the same seed and rows give the same first stages again.
+        is_longest = best["stages"] == max(stage_counts)
+        winner = longest[best["max_depth"]] if is_longest else fit(best["stages"], best["max_depth"])
+        store.save_ensemble(name, winner)
+        best["test_rmse"] = trees.rmse_by_stage(winner, sides["test"])[-1]
+    return small_frame(spark, _TRIALS, ({**trial, "is_best": trial is best} for trial in trials))
 
 
 def feature_importance(rows: DataFrame, holdout: Holdout = Holdout()) -> DataFrame:
@@ -162,13 +172,14 @@ def compare(
         NEIGHBOURS: neighbours,
         **(others or {}),
     }
-    spark, sides = rows.sparkSession, _Sides(rows, holdout)
 
-    def score(name: str) -> dict:
+    def score(name: str, sides: _Sides) -> dict:
         accuracy = contenders[name](sides["train"], sides["test"]).agg(*metrics(*ACCURACY)).first()
         return {"model": name, **sides.sizes, **accuracy.asDict()}
 
-    scores = {} if sides.any_empty() else _side_by_side(spark, {name: partial(score, name) for name in contenders})
-    schema = schema_of(model=TEXT, n_train=BIGINT, n_test=BIGINT, **dict.fromkeys(ACCURACY, DOUBLE))
+    with _split(rows, holdout) as sides:
+        work = {name: partial(score, name, sides) for name in contenders}
+        scores = {} if sides.any_empty() else _side_by_side(rows.sparkSession, work)
     rank = F.row_number().over(Window.orderBy(F.desc("r2"), "model"))
-    return small_frame(spark, schema, scores.values()).select("model", rank.alias("model_rank"), *schema.names[1:])
+    table = small_frame(rows.sparkSession, _SCORES, scores.values())
+    return table.select("model", rank.alias("model_rank"), "n_train", "n_test", *ACCURACY)

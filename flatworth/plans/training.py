@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flatworth.functions.stamps import MINUTE_FORMAT, SECOND_FORMAT
 from flatworth.models.experiments import FEW_ROWS
-from flatworth.models.linear import LinearModel
+from flatworth.models.linear import LinearModel, prediction_of
 from flatworth.models.metrics import ACCURACY, REPORT_FORMAT, metrics
 from flatworth.models.moments import moments_by, solve
 from flatworth.models.store import ModelStore
@@ -57,8 +57,8 @@ class Evaluation:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """One row with the data's ``status``, the counts, the coefficients and the errors."""
-        coefficients = self.model.as_row() if self.model else {}
-        return small_frame(spark, _REPORT, [{"status": data_status(self.n_train + self.n_test), **vars(self), **coefficients}])
+        status, coefficients = data_status(self.n_train + self.n_test), self.model.as_row() if self.model else {}
+        return small_frame(spark, _REPORT, [{"status": status, **vars(self), **coefficients}])
 
 
 def data_status(usable_rows: int) -> str:
@@ -92,9 +92,8 @@ def train(rows: DataFrame, store: ModelStore, name: str, holdout: Holdout = Hold
 
 def evaluate(rows: DataFrame, model: LinearModel | None, holdout: Holdout = Holdout()) -> Evaluation:
     """Measure a model on both sides of the split in one pass, and log the figures."""
-    prediction = model.prediction() if model else F.lit(None).cast("double")
     figures = (
-        rows.withColumn("prediction", prediction)
+        rows.withColumn("prediction", prediction_of(model))
         .groupBy(F.when(is_usable(), holdout.side()).otherwise("dropped").alias("side"))
         .agg(F.count("*").alias("n"), *metrics(*ACCURACY))
     )

@@ -8,7 +8,7 @@ from flatworth.plans.quality import quarantine_unkeyed
 from flatworth.queries import sql_parts as sql
 from flatworth.schemas import FETCH_ORDER
 from flatworth.sources.datasets import read_dataset
-from flatworth.sources.scratch import new_workspace
+from flatworth.sources.scratch import Scratch, new_workspace
 from flatworth.sources.tables import store
 
 
@@ -92,8 +92,9 @@ CROSS_GROUP_LISTINGS_SQL = f"""
 
 def listing_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write what upserts overwrite: every version of a listing's author, price and area."""
-    versions = history.listing_versions(identified(nan_to_null(_feed(spark, data_dir))))
-    return store(versions, new_workspace(spark, "listing_versions"))
+    with Scratch(spark) as scratch:
+        versions = history.listing_versions(identified(nan_to_null(_feed(spark, data_dir))), scratch)
+        return store(versions, new_workspace(spark, "listing_versions"))
 
 
 LISTING_VERSION_HISTORY_SQL = f"""

@@ -76,5 +76,5 @@ def approx_knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit least squares, a forest, boosting and nearest neighbours to the training CSVs, and rank them by R²."""
-    rows = read_training_files(spark, unpacked_folder(spark, data_dir, "training_files"))
-    return jobs.compare(rows, new_model_store(spark), FILE_HOLDOUT)
+    with unpacked_folder(spark, data_dir, "training_files") as folder:
+        return jobs.compare(read_training_files(spark, folder), new_model_store(spark), FILE_HOLDOUT)

@@ -12,6 +12,7 @@ from flatworth.queries import sql_parts as sql
 from flatworth.queries.inputs import packed_files, unpacked_folder
 from flatworth.schemas import ATTRIBUTE_TYPES, ATTRIBUTES, NUMERIC_ATTRIBUTES, SNAPSHOT_ORDER, TRAINING_COLUMNS
 from flatworth.sources.datasets import read_dataset
+from flatworth.sources.folders import unpack
 from flatworth.sources.scratch import materialize, new_workspace
 from flatworth.sources.snapshots import bad_cells, inventory, snapshot_records
 from flatworth.sources.tables import store
@@ -22,10 +23,6 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_files(spark, data_dir, "snapshot_files")
 
 
-def _folder(spark: SparkSession, data_dir: str) -> str:
-    return unpacked_folder(spark, data_dir, "snapshot_files")
-
-
 def collect_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the wanted feed records as CSV snapshots, one per room group and fetch minute, and read them back."""
     return jobs.land_snapshots(read_dataset(spark, data_dir, "listing_feed"), new_workspace(spark, "snapshots"))
@@ -39,7 +36,8 @@ COLLECT_SNAPSHOTS_SQL = f"""
 
 def snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a folder of snapshot CSVs with differing headers into one typed table."""
-    return jobs.ingest_snapshots(spark, _folder(spark, data_dir), new_workspace(spark, "snapshot_records"))
+    with unpacked_folder(spark, data_dir, "snapshot_files") as folder:
+        return jobs.ingest_snapshots(spark, folder, new_workspace(spark, "snapshot_records"))
 
 
 SNAPSHOT_SCAN_SQL = f"SELECT * FROM {sql.SNAPSHOT_RECORDS}"
@@ -77,7 +75,8 @@ SNAPSHOT_BAD_CELLS_SQL = f"WITH records AS {sql.SNAPSHOT_CELLS}" + " UNION ALL "
 
 def combine_snapshot_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge each group's snapshots into one sorted CSV of its 1,500 newest distinct listings."""
-    return jobs.combine_groups(spark, _folder(spark, data_dir), new_workspace(spark, "combined_groups"))
+    with unpacked_folder(spark, data_dir, "snapshot_files") as folder:
+        return jobs.combine_groups(spark, folder, new_workspace(spark, "combined_groups"))
 
 
 COMBINE_SNAPSHOT_GROUPS_SQL = f"""
@@ -86,7 +85,8 @@ COMBINE_SNAPSHOT_GROUPS_SQL = f"""
 
 def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the snapshot folder into the training set: key, deduplicate, cap, filter and project."""
-    rows = jobs.write_training_set(spark, _folder(spark, data_dir), new_workspace(spark, "training_set"))
+    with unpacked_folder(spark, data_dir, "snapshot_files") as folder:
+        rows = jobs.write_training_set(spark, folder, new_workspace(spark, "training_set"))
     return rows.drop("is_collected")
 
 
@@ -95,7 +95,8 @@ PREPARE_TRAINING_SET_SQL = f"SELECT * FROM {sql.TRAINING_SET}"
 
 def prepare_minimal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the exploratory training set: all snapshot records but those with an unknown room count."""
-    return jobs.write_exploratory_set(spark, _folder(spark, data_dir), new_workspace(spark, "exploratory_set"))
+    with unpacked_folder(spark, data_dir, "snapshot_files") as folder:
+        return jobs.write_exploratory_set(spark, folder, new_workspace(spark, "exploratory_set"))
 
 
 PREPARE_MINIMAL_SQL = f"""
@@ -151,7 +152,8 @@ TRAINING_PATH_RECONCILIATION_SQL = f"""
 
 def training_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a folder of training CSVs, whose unnamed first column is a row index, into one typed table."""
-    return read_training_files(spark, unpacked_folder(spark, data_dir, "training_files"))
+    folder = unpack(read_dataset(spark, data_dir, "training_files"), new_workspace(spark, "training_files"))
+    return read_training_files(spark, folder)
 
 
 TRAINING_FILE_SCAN_SQL = f"SELECT * FROM {sql.TRAINING_RECORDS}"

@@ -69,7 +69,8 @@ REBUILD_PROCESSED_TABLE_SQL = f"""
 def backfill_raw_from_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the raw table from nothing by replaying the snapshot archive, such as to recover a lost table."""
     tables = jobs.ListingTables(spark, new_workspace(spark, "tables"))
-    jobs.backfill_raw(tables, unpacked_folder(spark, data_dir, "snapshot_files"))
+    with unpacked_folder(spark, data_dir, "snapshot_files") as folder:
+        jobs.backfill_raw(tables, folder)
     return tables.raw.read()
 
 

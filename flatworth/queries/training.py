@@ -1,9 +1,9 @@
 """Queries that split the data and train, save and examine the linear model."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flatworth.models import experiments
+from flatworth.models.linear import fit_linear, prediction_of
 from flatworth.models.metrics import ACCURACY
 from flatworth.models.scaling import Scaler
 from flatworth.operators.splits import Holdout, exact_split
@@ -70,13 +70,26 @@ def train_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
 TRAIN_FROM_TABLE_SQL = f"SELECT {', '.join(_TABLE_REPORT)} FROM {sql.training_report('processed_data')}"
 
 
+def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit least squares to the train listings and predict the price of each test listing."""
+    rows = _processed(spark, data_dir)
+    model = fit_linear(Holdout().train(rows), "linear")
+    return Holdout().test(rows).select("url_id", "price", prediction_of(model).alias("prediction"))
+
+
+LINEAR_PREDICT_SQL = f"""
+    SELECT url_id, price, {sql.PREDICTION} AS prediction
+    FROM {sql.SPLIT_ROWS}, {sql.training_report("processed_data")} WHERE split = 'test'"""
+
+
 def train_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the train and test stages on the stored training CSVs: fit, save, reload and evaluate."""
-    folder, models = unpacked_folder(spark, data_dir, "training_files"), new_model_store(spark)
-    if jobs.train_on_files(models, folder):
-        evaluation = jobs.evaluate_on_files(models, folder)
-    else:
-        evaluation = jobs.evaluate(read_training_files(spark, folder), None, jobs.FILE_HOLDOUT)
+    models = new_model_store(spark)
+    with unpacked_folder(spark, data_dir, "training_files") as folder:
+        if jobs.train_on_files(models, folder):
+            evaluation = jobs.evaluate_on_files(models, folder)
+        else:
+            evaluation = jobs.evaluate(read_training_files(spark, folder), None, jobs.FILE_HOLDOUT)
     return evaluation.to_frame(spark).select(*_TEST_REPORT)
 
 
@@ -87,8 +100,8 @@ TRAIN_FROM_FILES_SQL = f"""
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole life cycle on the snapshot archive: prepare, split, fit, save, reload and report."""
-    folder = unpacked_folder(spark, data_dir, "snapshot_files")
-    evaluation = jobs.run_life_cycle(new_model_store(spark), folder, new_workspace(spark, "life_cycle"))
+    with unpacked_folder(spark, data_dir, "snapshot_files") as folder:
+        evaluation = jobs.run_life_cycle(new_model_store(spark), folder, new_workspace(spark, "life_cycle"))
     return evaluation.to_frame(spark).select(*_TEST_REPORT)
 
 
@@ -97,9 +110,9 @@ TRAIN_AND_EVALUATE_SQL = f"SELECT {', '.join(_TEST_REPORT)} FROM {sql.training_r
 
 def collect_train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the life cycle with collecting on, and tell how many training rows are archived and how many new."""
-    folder, output = unpacked_folder(spark, data_dir, "snapshot_files"), new_workspace(spark, "life_cycle")
-    feed = read_dataset(spark, data_dir, "listing_feed")
-    evaluation = jobs.run_life_cycle(new_model_store(spark), folder, output, collect_from=feed)
+    feed, output = read_dataset(spark, data_dir, "listing_feed"), new_workspace(spark, "life_cycle")
+    with unpacked_folder(spark, data_dir, "snapshot_files") as folder:
+        evaluation = jobs.run_life_cycle(new_model_store(spark), folder, output, collect_from=feed)
     prepared = read_stored(spark, f"{output}/training_set")
     old, new = prepared.selectExpr("count_if(NOT is_collected)", "count_if(is_collected)").first()
     return evaluation.to_frame(spark).selectExpr(f"{old}L AS n_old", f"{new}L AS n_new", *_TEST_REPORT)

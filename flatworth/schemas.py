@@ -1,6 +1,7 @@
 """Column names and types of every dataset. Money is in roubles, area in square metres, times have no zone."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -16,6 +17,7 @@ TEXT = StringType()
 INT = IntegerType()
 BIGINT = LongType()
 DOUBLE = DoubleType()
+FLAG = BooleanType()
 DATE = DateType()
 TIME = TimestampNTZType()
 

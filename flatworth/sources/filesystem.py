@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +11,7 @@ class Folder:
     spark: SparkSession
     path: str
 
-    def __truediv__(self, name: str) -> Self:
+    def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def _java(self, class_name: str):
@@ -31,7 +30,7 @@ class Folder:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._location).toString()
 
-    def contains(self, other: Self) -> bool:
+    def contains(self, other: "Folder") -> bool:
         return f"{other.uri}/".startswith(f"{self.uri}/")
 
     def create(self) -> None:

@@ -9,6 +9,7 @@ import math
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -23,7 +24,7 @@ from flatworth.sources.frames import small_frame
 
 _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _NEEDS_ESCAPE = re.compile(r"^$|^[_.%]|[/:\\\x00-\x1f*?{}\[\]]|\._COPYING_$")
-_BYTES_PER_TASK = 64 * 1024 * 1024
+_BYTES_PER_TASK, _TASKS_PER_CORE = 16 * 1024 * 1024, 6
 
 # Hadoop's names for the file systems that Arrow knows under another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -49,10 +50,13 @@ def _as_text(whole_files: DataFrame) -> DataFrame:
 
 
 def bundle_small_files(scan: DataFrame, folder: str) -> DataFrame:
-    """Size the tasks of a folder's scan by its bytes. Spark alone gives a task at most 32 files."""
+    """Size the tasks of a folder's scan by its bytes. Spark alone gives a task at most 32 files.
+
+    The first tasks get the largest files, so each core needs several tasks for the load to even out.
+    """
     spark = scan.sparkSession
     tasks = math.ceil(Folder(spark, folder).size_in_bytes() / _BYTES_PER_TASK)
-    return scan.coalesce(max(tasks, spark.sparkContext.defaultParallelism))
+    return scan.coalesce(max(tasks, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
 
 
 def spread_packed_files(files: DataFrame) -> DataFrame:
@@ -81,6 +85,26 @@ def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None
     return _as_text(file_stream(spark, _WHOLE_FILE_SCHEMA, files_per_batch).format("binaryFile").load(folder))
 
 
+@contextmanager
+def small_file_settings(spark: SparkSession) -> Iterator[None]:
+    """Suit the session to streaming many small files, where it has no settings of its own for that.
+
+    By default each batch looks its files up with one task per file, and then reads at most 32 per task.
+    """
+    suited = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 512 * 1024,
+    }
+    unset = [key for key in suited if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, suited[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def unpack(files: DataFrame, folder: str) -> str:
     """Write each ``(file_name, content)`` row as a file in ``folder``, from the executors. Returns ``folder``.
 

@@ -5,9 +5,12 @@ Intermediate results are written there rather than kept on executors, so losing
 
 import tempfile
 import uuid
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flatworth.sources.filesystem import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary folder."""
@@ -27,12 +30,32 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/flatworth/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and read them back from Parquet.
+class Scratch(Folder):
+    """A new, uniquely named folder for a job's intermediate results.
 
-    Like a checkpoint this cuts the lineage. Unlike one, it leaves later steps able to prune columns and tells
-    the planner the true size.
+    As a context manager it removes itself at the end. A result that still reads from it needs it to stay.
     """
-    path = new_workspace(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_workspace(spark, "scratch"))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._files.delete(self._location, True)
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once and read them back from Parquet.
+
+        Like a checkpoint this cuts the lineage. Unlike one, it leaves later steps able to prune columns and
+        tells the planner the true size.
+        """
+        path = (self / uuid.uuid4().hex).path
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a folder that stays so that the caller can go on reading them."""
+    return Scratch(rows.sparkSession).materialize(rows)

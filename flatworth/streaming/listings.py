@@ -7,8 +7,8 @@ from flatworth.models.catalogue import served_model
 from flatworth.models.metrics import DRIFT, metrics
 from flatworth.operators.cleaning import GROUP_CAP, GROUP_KEY, Limits, newest_listings
 from flatworth.operators.conform import identified, nan_to_null, with_listing_id
+from flatworth.operators.history import price_changes
 from flatworth.operators.ranking import last_per_key
-from flatworth.operators.runs import value_runs
 from flatworth.operators.splits import is_usable
 from flatworth.operators.upserts import replace_by_key
 from flatworth.schemas import (
@@ -25,7 +25,8 @@ from flatworth.schemas import (
     TRAINING_TYPES,
     schema_of,
 )
-from flatworth.sources.folders import stream_folder
+from flatworth.sources.folders import small_file_settings, stream_folder
+from flatworth.sources.scratch import Scratch
 from flatworth.sources.snapshots import rejected_files, snapshot_records
 from flatworth.sources.tables import AppendTable, VersionedTable
 from flatworth.streaming.runner import drain, unseen
@@ -87,7 +88,8 @@ def track_snapshot_folder(
         total = F.sum("n_records").alias("n_records")
         listings.commit(last_per_key(contenders, GROUP_KEY, SNAPSHOT_ORDER, columns, total), tag)
 
-    drain(stream_folder(spark, folder, files_per_batch), f"{output}/checkpoint", merge)
+    with small_file_settings(spark):
+        drain(stream_folder(spark, folder, files_per_batch), f"{output}/checkpoint", merge)
     return listings.read()
 
 
@@ -106,17 +108,8 @@ def emit_price_changes(feed: DataFrame, raw: DataFrame, output: str) -> DataFram
         arrived, before = quotes.read_commit(tag), known.read(before=tag)
         # A known price has no place in the arrival order, and so comes first.
         history = arrived.unionByName(before, allowMissingColumns=True)
-        events = value_runs(history, "url_id", ARRIVAL_ORDER, ["price"]).where("successor IS NOT NULL")
-        changes.commit(
-            events.selectExpr(
-                "successor.src_seq",
-                "url_id",
-                "successor.load_date",
-                "opening.price AS old_price",
-                "successor.price AS new_price",
-            ),
-            tag,
-        )
+        with Scratch(spark) as scratch:
+            changes.commit(price_changes(history, scratch), tag)
         known.commit(last_per_key(history, ["url_id"], ARRIVAL_ORDER, ["price"]), tag)
 
     if not known.exists():

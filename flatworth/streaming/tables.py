@@ -10,7 +10,7 @@ from flatworth.operators.cleaning import Limits
 from flatworth.operators.conform import TABLE_SELECTION, Selection, nan_to_null
 from flatworth.operators.ranking import last_per_key
 from flatworth.operators.splits import Holdout
-from flatworth.operators.upserts import qualifying_days, replace_by_key, upsert_raw
+from flatworth.operators.upserts import day_end_states, replace_by_key, upsert_raw
 from flatworth.plans.tables import ListingTables, table_records
 from flatworth.plans.training import Evaluation, train_on_table
 from flatworth.schemas import TRAINING_COLUMNS
@@ -39,7 +39,7 @@ def refresh_and_retrain(
             return
         raw, records = nan_to_null(tables.raw.read(before=tag)), table_records(days, selection, run_time)
         tables.raw.commit(upsert_raw(raw, records), tag)
-        written = qualifying_days(raw, records, first_run, limits)
+        written = day_end_states(raw, records, first_run).where(limits.passed())
         latest = last_per_key(written, ["url_id"], ["batch_date"], TRAINING_COLUMNS)
         tables.processed.commit(replace_by_key(tables.processed.read(before=tag), latest, "url_id"), tag)
 

@@ -1,6 +1,5 @@
 """Comparing a query's result with what its SQL statement gives in DuckDB."""
 
-import importlib
 import inspect
 import math
 from collections.abc import Callable
@@ -12,17 +11,10 @@ from pyspark.sql import DataFrame
 
 from flatworth.sources.datasets import SCHEMAS, dataset_path
 
-QUERY_MODULES = ("feed", "snapshots", "tables", "training", "model_selection", "serving", "streams")
 
-
-def all_queries() -> dict[str, tuple[Callable, str | None]]:
-    """Each query's function and SQL statement, by name."""
-    found = {}
-    for module in (importlib.import_module(f"flatworth.queries.{name}") for name in QUERY_MODULES):
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not name.startswith("_"):
-                found[name] = function, getattr(module, f"{name.upper()}_SQL", None)
-    return found
+def statement_of(query: Callable) -> str | None:
+    """The SQL that lies beside a query, if it has any."""
+    return getattr(inspect.getmodule(query), f"{query.__name__.upper()}_SQL", None)
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
