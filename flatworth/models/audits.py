@@ -14,10 +14,21 @@ from flatworth.operators.cleaning import Limits
 from flatworth.operators.ranking import top_per_group
 from flatworth.operators.requests import accepted, validate, with_prediction
 from flatworth.operators.splits import is_usable
-from flatworth.schemas import FEATURES
+from flatworth.schemas import BIGINT, DOUBLE, FEATURES, TEXT, schema_of
+from flatworth.sources.frames import small_frame
 
 _MODELS_PER_PASS = 256
 
+_SWAP_IMPACT = schema_of(
+    caller=TEXT,
+    new_model=TEXT,
+    old_model=TEXT,
+    n_requests=BIGINT,
+    mean_change=DOUBLE,
+    mean_abs_change=DOUBLE,
+    max_abs_change=DOUBLE,
+)
+
 
 def valuations(raw: DataFrame, model: LinearModel, limits: Limits = Limits()) -> DataFrame:
     """Every listing's asking price beside the model's estimate, which is null if a feature is missing."""
@@ -32,7 +43,9 @@ def valuations(raw: DataFrame, model: LinearModel, limits: Limits = Limits()) ->
     )
 
 
-def most_underpriced(raw: DataFrame, model: LinearModel, per_district: int = 10, limits: Limits = Limits()) -> DataFrame:
+def most_underpriced(
+    raw: DataFrame, model: LinearModel, per_district: int = 10, limits: Limits = Limits()
+) -> DataFrame:
     """Each district's listings whose price lies furthest below the estimate, ranked by that ``gap``."""
     below = (
         raw.where(limits.passed() & is_usable())
@@ -41,7 +54,7 @@ def most_underpriced(raw: DataFrame, model: LinearModel, per_district: int = 10,
         .where("gap > 0")
     )
     order = [F.desc("gap"), F.asc("url_id")]
-    ranked = top_per_group(below, ["district"], order, per_district, "gap_rank", spread_by="url_id")
+    ranked = top_per_group(below, ["district"], order, per_district, "gap_rank")
     return ranked.select("url_id", "district", "gap_rank", "price", "prediction", "gap")
 
 
@@ -96,12 +109,13 @@ def quotes_as_of(requests: DataFrame, saved_models: DataFrame) -> DataFrame:
 
 def swap_impact(requests: DataFrame, saved_models: DataFrame) -> DataFrame:
     """Per caller, how the quotes move from the second newest model to the newest. One model gives no rows."""
-    valid, models = accepted(requests, "caller"), newest_models(saved_models, 2)
+    models = newest_models(saved_models, 2)
     if len(models) < 2:
-        valid, models = valid.limit(0), [LinearModel("", 0.0, (0.0,) * len(FEATURES))] * 2
+        return small_frame(requests.sparkSession, _SWAP_IMPACT)
     new, old = models
     change = new.prediction() - old.prediction()
-    return valid.groupBy("caller").agg(
+    by_caller = accepted(requests, "caller").groupBy("caller")
+    return by_caller.agg(
         F.lit(new.name).alias("new_model"),
         F.lit(old.name).alias("old_model"),
         F.count("*").alias("n_requests"),

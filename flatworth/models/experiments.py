@@ -13,7 +13,7 @@ from flatworth.models.linear import fit_linear, own_model_prediction
 from flatworth.models.metrics import ACCURACY, metrics
 from flatworth.models.moments import moments_by, pooled, r2_on, rmse_on, solve
 from flatworth.operators.cleaning import Limits
-from flatworth.operators.conform import TABLE_SELECTION, Selection, with_listing_id
+from flatworth.operators.selection import TABLE_SELECTION, Selection, with_listing_id
 from flatworth.operators.splits import Holdout, is_usable
 from flatworth.operators.upserts import day_end_states
 from flatworth.schemas import BIGINT, COEFFICIENTS, DATE, INT, schema_of

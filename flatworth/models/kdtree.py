@@ -4,6 +4,8 @@ Points are rows of unscaled features; ``scales`` divides each difference. Nodes
 children of node ``i`` are ``2 i`` and ``2 i + 1``.
 """
 
+import math
+
 import numpy as np
 
 # Squared distances are compared to this many decimals, so that rounding noise does not decide a tie.
@@ -29,6 +31,11 @@ def with_ties(squared: np.ndarray) -> np.ndarray:
     return squared * (1 + 1e-15) + 2 * 10.0**-TIE_DECIMALS
 
 
+def places(rows: np.ndarray) -> np.ndarray:
+    """For ascending row numbers, how many equal ones precede each."""
+    return np.arange(len(rows)) - np.searchsorted(rows, rows)
+
+
 class Cuts:
     """Divides space into ``2 ** depth`` leaves that hold equally many of ``points``.
 
@@ -38,7 +45,7 @@ class Cuts:
 
     def __init__(self, points: np.ndarray, scales: np.ndarray, depth: int):
         self.scales, self.levels = scales, []
-        total = -(-len(points) // 2**depth) * 2**depth
+        total = math.ceil(len(points) / 2**depth) * 2**depth
         indexes = np.arange(total) * len(points) // max(total, 1)
         sheared, slots = self._sheared(points)[indexes], np.arange(total)[None, :]
         for _ in range(depth):
@@ -81,26 +88,34 @@ class Boxes:
         return rows, nodes
 
 
-def nearest(points: np.ndarray, queries: np.ndarray, scales: np.ndarray, k: int) -> np.ndarray:
-    """For each query, the indexes of its ``k`` nearest points, or all if fewer. Ties go to the lower index."""
+def nearest(
+    points: np.ndarray, queries: np.ndarray, scales: np.ndarray, k: int, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs (query, point) of each query's ``k`` nearest points within its squared bound.
+
+    The pairs are ordered by query and then by distance, with ties going to the lower point index.
+    """
+    if not len(points) or not len(queries):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
     k = min(k, len(points))
-    if not k or not len(queries):
-        return np.zeros((len(queries), k), np.int64)
     cuts = Cuts(points, scales, depth=max(0, (len(points) // max(_LEAF_POINTS, 2 * k)).bit_length() - 1))
     leaves = points[cuts.members]
     boxes = Boxes(leaves.min(axis=1), leaves.max(axis=1), scales)
 
-    def search(some: np.ndarray) -> np.ndarray:
+    def search(chosen: np.ndarray) -> np.ndarray:
+        some = queries[chosen]
         home = cuts.leaf_of(some)
         at_home = np.where(cuts.is_repeat[home], np.inf, squared_distance(some[:, None], leaves[home], scales))
-        limits = with_ties(np.partition(at_home, k - 1, axis=1)[:, k - 1])
+        limits = with_ties(np.minimum(np.partition(at_home, k - 1, axis=1)[:, k - 1], bounds[chosen]))
         rows, near = boxes.leaves_near(some, limits)
-        if len(rows) * leaves.shape[1] > _DISTANCES_AT_ONCE and len(some) > 1:
-            return np.concatenate([search(half) for half in np.array_split(some, 2)])
+        if len(rows) * leaves.shape[1] > _DISTANCES_AT_ONCE and len(chosen) > 1:
+            return np.hstack([search(half) for half in np.array_split(chosen, 2)])
         squared = squared_distance(some[rows, None], leaves[near], scales)
         pairs, slots = np.nonzero((squared <= limits[rows, None]) & ~cuts.is_repeat[near])
         rows, found = rows[pairs], cuts.members[near[pairs], slots]
-        ranked = found[np.lexsort((found, for_ranking(squared[pairs, slots]), rows))]
-        return ranked[np.searchsorted(rows, np.arange(len(some)))[:, None] + np.arange(k)]
+        found = found[np.lexsort((found, for_ranking(squared[pairs, slots]), rows))]
+        return np.stack([chosen[rows], found])[:, places(rows) < k]
 
-    return np.concatenate([search(some) for some in np.array_split(queries, -(-len(queries) // _QUERIES_AT_ONCE))])
+    batches = np.array_split(np.arange(len(queries)), math.ceil(len(queries) / _QUERIES_AT_ONCE))
+    rows, found = np.hstack([search(batch) for batch in batches])
+    return rows, found

@@ -24,6 +24,12 @@ def metrics(*names: str) -> list[Column]:
     return [F.expr(f"{_METRICS[name]} AS {name}") for name in names]
 
 
+def _four_decimals(name: str) -> Column:
+    """Java's ``%.4f`` starts from a double's shortest digits, which for large figures are not its true ones."""
+    exact = f"string(bigint({name}) + cast(bround({name} % 1, 4) AS decimal(5, 4)))"
+    return F.expr(f"if(abs({name}) BETWEEN 1 AND 9e18, {exact}, format_string('%.4f', {name}))")
+
+
 def report() -> Column:
     """A row's ``rmse``, ``mae`` and ``r2`` as one line of text."""
-    return F.format_string(REPORT_FORMAT, "rmse", "mae", "r2")
+    return F.format_string(REPORT_FORMAT.replace("%.4f", "%s"), *map(_four_decimals, ("rmse", "mae", "r2")))

@@ -99,5 +99,5 @@ def rmse_on(moments: str, prefix: str = "") -> Column:
 
 def r2_on(moments: str) -> Column:
     """The R² over the rows behind ``moments`` of the model in the coefficient columns."""
-    mse = _mse(moments, "")
-    return F.expr(f"if({_is_constant(moments, _PRICE)}, double({mse} = 0), 1 - {mse} / {moments}.cov_{_PRICE}_{_PRICE})")
+    mse, variance = _mse(moments, ""), f"{moments}.cov_{_PRICE}_{_PRICE}"
+    return F.expr(f"if({_is_constant(moments, _PRICE)}, double({mse} = 0), 1 - {mse} / {variance})")

@@ -28,10 +28,6 @@ from flatworth.sources.scratch import Scratch, materialize
 
 NEIGHBOURS = 5
 
-# With this reach a query visits only the regions that lie within half its bound. Its k-th distance is then at
-# most twice the true one, and on listing data about 99 in 100 neighbours are the exact ones.
-APPROXIMATE_REACH = 0.5
-
 _SMALLEST_REGION, _LARGEST_REGION = 4_096, 65_536
 _QUERIES_PER_SHARD = 20_000
 # Together these bound the sample at a million points, and the tables of regions at 16,384 rows.
@@ -56,7 +52,7 @@ def nearest_neighbours(
     as_doubles = {name: F.col(name).cast("double") for name in FEATURES}
     scales = np.array(Scaler.fit(candidates).scales)
     candidates = candidates.select(*FEATURES, *columns).withColumns(as_doubles)
-    eligible = top_per_group(candidates, FEATURES, [F.asc(name) for name in columns], k, "place", columns[0])
+    eligible = top_per_group(candidates, FEATURES, [F.asc(name) for name in columns], k, "place")
     queries = materialize(queries.withColumns(as_doubles))
     points = queries.groupBy(*FEATURES).agg(F.count("*").alias("n_queries"))
     with Scratch(queries.sparkSession) as scratch:
@@ -65,51 +61,41 @@ def nearest_neighbours(
     return join_hot_keys_apart(queries, answers, FEATURES, "n_queries")
 
 
-def mean_neighbour_price() -> Column:
-    return F.expr("aggregate(neighbours.price, double(0), (total, price) -> total + price) / size(neighbours)")
-
-
-def one_row_per_neighbour(found: DataFrame, key: str) -> DataFrame:
-    """The query's ``key``, ``mean_price``, ``neighbour_rank`` from 1, and the ``neighbour`` struct."""
-    return (
-        found.select(key, "neighbours", mean_neighbour_price().alias("mean_price"))
-        .select(key, "mean_price", F.posexplode("neighbours").alias("place", "neighbour"))
-        .selectExpr(key, "mean_price", "place + 1 AS neighbour_rank", "neighbour")
-    )
-
-
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     return np.column_stack([rows[name].to_numpy() for name in FEATURES])
 
 
-def _lists(values: pa.Array, lengths: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
+def _lists(values: pa.Array, rows: np.ndarray, count: int) -> pa.ListArray:
+    """One list for each of ``count`` rows, given the ascending row number of each value."""
+    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(count + 1)).astype(np.int32), values)
 
 
-def _search_region(
-    points: pa.Table, candidates: pa.Table, boxes: kdtree.Boxes, k: int, reach: float
-) -> pa.Table:
-    """Each point's ``neighbours`` among one region's candidates, and the ``other_regions`` within its reach."""
+def _search_region(points: pa.Table, candidates: pa.Table, boxes: kdtree.Boxes, k: int, reach: float) -> pa.Table:
+    """Each point's ``neighbours`` in one region, its tightened ``bound``, and the ``other_regions`` in reach.
+
+    A bound is a squared distance within which ``k`` candidates are known to lie.
+    """
     columns = [name for name in candidates.column_names if name not in (*FEATURES, "region", "shard")]
     candidates = candidates.sort_by([(name, "ascending") for name in columns], null_placement="at_start")
-    here, there = _matrix(points), _matrix(candidates)
-    found = kdtree.nearest(there, here, boxes.scales, k)
-    squared = kdtree.squared_distance(here[:, None], there[found], boxes.scales)
+    here, there, bounds = _matrix(points), _matrix(candidates), points["bound"].to_numpy().copy()
+    rows, found = kdtree.nearest(there, here, boxes.scales, k, bounds)
+    squared = kdtree.squared_distance(here[rows], there[found], boxes.scales)
     fields = {
-        "rank_key": pa.array(kdtree.for_ranking(squared).ravel()),
-        **{name: candidates[name].take(found.ravel()).combine_chunks() for name in columns},
-        "distance": pa.array(np.sqrt(squared).ravel()),
+        "rank_key": pa.array(kdtree.for_ranking(squared)),
+        **{name: candidates[name].take(found).combine_chunks() for name in columns},
+        "distance": pa.array(np.sqrt(squared)),
     }
     neighbours = pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    bounds = squared[:, -1] * reach**2 if found.shape[1] == k else np.full(len(here), np.inf)
-    rows, near = boxes.leaves_near(here, kdtree.with_ties(bounds))
-    elsewhere = near != points["region"].to_numpy()[rows]
-    others = _lists(pa.array(near[elsewhere]), np.bincount(rows[elsewhere], minlength=len(here)))
+    is_last = kdtree.places(rows) == k - 1
+    bounds[rows[is_last]] = squared[is_last]
+    visitors, regions = boxes.leaves_near(here, kdtree.with_ties(bounds * reach**2))
+    elsewhere = regions != points["region"].to_numpy()[visitors]
     return (
         points.select([*FEATURES, "n_queries"])
-        .append_column("neighbours", _lists(neighbours, np.full(len(here), found.shape[1])))
-        .append_column("other_regions", others)
+        .append_column("neighbours", _lists(neighbours, rows, len(here)))
+        .append_column("bound", pa.array(bounds))
+        .append_column("other_regions", _lists(pa.array(regions[elsewhere]), visitors[elsewhere], len(here)))
     )
 
 
@@ -138,17 +124,17 @@ class _Regions:
 
     def find(self, points: DataFrame, k: int, reach: float) -> DataFrame:
         """Add the ``neighbours`` of each distinct point."""
-        at_home = self._search(self._with_region(points), k, reach)
+        at_home = self._search(self._with_region(points).withColumn("bound", F.lit(math.inf)), k, reach)
         if not self._depth:
-            return at_home.drop("other_regions")
+            return at_home.select(*points.columns, "neighbours")
         at_home = self._scratch.materialize(at_home)
         is_settled = F.size("other_regions") == 0
-        visits = at_home.select(*points.columns, F.explode("other_regions").alias("region"))
-        finds = at_home.where(~is_settled).unionByName(self._search(visits, k, reach=0))
+        visits = at_home.select(*points.columns, "bound", F.explode("other_regions").alias("region"))
+        finds = at_home.where(~is_settled).unionByName(self._search(visits, k, reach).where("size(neighbours) > 0"))
         # A point has at most k finds per region, and the number of regions is bounded.
         best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
         merged = finds.groupBy(*points.columns).agg(best.alias("neighbours"))
-        return at_home.where(is_settled).drop("other_regions").unionByName(merged)
+        return at_home.where(is_settled).select(*merged.columns).unionByName(merged)
 
     def _with_region(self, rows: DataFrame) -> DataFrame:
         cuts = self._cuts
@@ -183,6 +169,7 @@ class _Regions:
             **dict.fromkeys(FEATURES, DOUBLE),
             n_queries=BIGINT,
             neighbours=ArrayType(self._neighbour),
+            bound=DOUBLE,
             other_regions=ArrayType(BIGINT),
         )
         return (

@@ -7,8 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.operators.ranking import last_per_key, top_per_group
+from flatworth.operators.selection import ROOM_GROUPS, in_groups
 from flatworth.schemas import ATTRIBUTES, FEATURES, FETCH_ORDER, TEXT, TRAINING_COLUMNS, schema_of
 from flatworth.sources.frames import small_frame
+from flatworth.sources.scratch import materialize
 
 # How many listings each room group keeps. Ids rise with time, so the highest ids are the newest listings.
 GROUP_CAP = 1500
@@ -45,14 +47,16 @@ def qualifying_rows(raw: DataFrame, limits: Limits = Limits()) -> DataFrame:
     return raw.where(limits.passed()).select("url_id", *TRAINING_COLUMNS)
 
 
+def _highest_ids(listings: DataFrame, cap: int) -> DataFrame:
+    return top_per_group(listings, ["src_group"], [F.desc("url_id")], cap, "id_rank")
+
+
 def newest_listings(
     records: DataFrame, order: Sequence[str], columns: Sequence[str], cap: int | None = GROUP_CAP
 ) -> DataFrame:
     """The last record of each group and listing; with a cap, of each group's highest ids, with ``id_rank``."""
     listings = last_per_key(records, GROUP_KEY, order, columns)
-    if cap is None:
-        return listings
-    return top_per_group(listings, ["src_group"], [F.desc("url_id")], cap, "id_rank", spread_by="url_id")
+    return listings if cap is None else _highest_ids(listings, cap)
 
 
 def training_set(
@@ -87,12 +91,15 @@ def latest_valid(raw: DataFrame, records: DataFrame, limits: Limits = Limits())
 
 
 def funnel(
-    listings: DataFrame, groups: Sequence[str], cap: int = GROUP_CAP, limits: Limits = Limits()
+    records: DataFrame,
+    order: Sequence[str],
+    groups: Sequence[str] = ROOM_GROUPS,
+    cap: int = GROUP_CAP,
+    limits: Limits = Limits(),
 ) -> DataFrame:
-    """For each of ``groups``, how many rows each stage of ``training_set`` leaves.
-
-    ``listings`` has one row per group and listing, and counts the records behind it in ``n_records``.
-    """
+    """For each of ``groups``, how many rows each stage of ``training_set`` leaves, and how many are complete."""
+    counted = F.count("*").alias("n_records")
+    listings = materialize(last_per_key(in_groups(records, groups), GROUP_KEY, order, TRAINING_COLUMNS, counted))
     checks = {
         "n_capped": F.lit(True),
         "n_area_ok": limits.area_ok(),
@@ -104,10 +111,9 @@ def funnel(
     for name, check in checks.items():
         so_far &= check
         survivors.append(F.count_if(so_far).alias(name))
-    capped = top_per_group(listings, ["src_group"], [F.desc("url_id")], cap, "id_rank", spread_by="url_id")
+    after_cap = _highest_ids(listings, cap).groupBy("src_group").agg(*survivors)
     before_cap = listings.groupBy("src_group").agg(
         F.sum("n_records").alias("n_records"), F.count("*").alias("n_distinct")
     )
     wanted = small_frame(listings.sparkSession, schema_of(src_group=TEXT), ({"src_group": g} for g in groups))
-    counts = before_cap.join(capped.groupBy("src_group").agg(*survivors), "src_group", "left")
-    return wanted.join(counts, "src_group", "left").fillna(0)
+    return wanted.join(before_cap, "src_group", "left").join(after_cap, "src_group", "left").fillna(0)

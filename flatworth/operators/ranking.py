@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SALTS = 256
+_FEW, _TEAMS = 100, 256
 
 
 def last_per_key(
@@ -22,19 +22,18 @@ def last_per_key(
     return grouped.select(*keys, *grouped.columns[len(keys) : -1], "winner.*")
 
 
-def top_per_group(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[Column], n: int, rank: str, spread_by: str
-) -> DataFrame:
+def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column], n: int, rank: str) -> DataFrame:
     """Each group's first ``n`` rows in ``order``, numbered from 1 in the column ``rank``.
 
-    Up to a threshold on ``n``, Spark itself trims each task's rows before the shuffle. Beyond it the groups
-    are first split by a hash of ``spread_by``, and only the first ``n`` of each part meet.
+    Spark trims each task's rows to ``n`` per group before the shuffle. For a large ``n`` that is not enough,
+    and beyond ``windowGroupLimitThreshold`` it is not done at all. So there the tasks are first dealt into
+    teams, and only each team's first ``n`` rows meet.
     """
 
-    def first_n(candidates: DataFrame, *within: str | Column) -> DataFrame:
+    def first_n(candidates: DataFrame, *within: str) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*within).orderBy(*order))
         return candidates.withColumn(rank, place).where(F.col(rank) <= n)
 
-    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = first_n(rows, *groups, F.pmod(F.xxhash64(spread_by), _SALTS))
+    if n > _FEW:
+        rows = first_n(rows.withColumn("team", F.spark_partition_id() % _TEAMS), *groups, "team").drop("team")
     return first_n(rows, *groups)

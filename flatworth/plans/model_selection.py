@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatworth.models import trees
+from flatworth.models.comparables import predict_by_neighbours
 from flatworth.models.linear import fit_linear
 from flatworth.models.metrics import ACCURACY, metrics
-from flatworth.models.neighbours import mean_neighbour_price, nearest_neighbours
 from flatworth.models.store import PUBLISHED_NAME, ModelStore
 from flatworth.operators.splits import Holdout
 from flatworth.schemas import BIGINT, DOUBLE, FEATURES, FLAG, INT, TEXT, TRAINING_COLUMNS, schema_of
@@ -161,15 +161,11 @@ def compare(
         store.save(fit_linear(train, PUBLISHED_NAME))
         return test.withColumn("prediction", store.load(PUBLISHED_NAME).prediction())
 
-    def neighbours(train: DataFrame, test: DataFrame) -> DataFrame:
-        found = nearest_neighbours(test.select(*TRAINING_COLUMNS), train, (*holdout.key, "price"))
-        return found.withColumn("prediction", mean_neighbour_price())
-
     contenders = {
         LINEAR: linear,
         FOREST: lambda train, test: trees.predict(trees.fit_forest(train), test),
         BOOSTING: lambda train, test: trees.predict(trees.fit_boosting(train), test),
-        NEIGHBOURS: neighbours,
+        NEIGHBOURS: partial(predict_by_neighbours, key=holdout.key),
         **(others or {}),
     }
 

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from flatworth.functions.ids import id_status
-from flatworth.operators.conform import with_listing_id
 from flatworth.operators.constraints import key_verdicts, value_census
+from flatworth.operators.selection import with_listing_id
 from flatworth.sources.scratch import materialize
 from flatworth.sources.tables import store
 

@@ -14,7 +14,7 @@ from flatworth.models.metrics import ACCURACY, REPORT_FORMAT, metrics
 from flatworth.models.moments import moments_by, solve
 from flatworth.models.store import ModelStore
 from flatworth.operators.cleaning import GROUP_CAP, Limits
-from flatworth.operators.conform import SNAPSHOT_SELECTION, TABLE_SELECTION, Selection
+from flatworth.operators.selection import SNAPSHOT_SELECTION, TABLE_SELECTION, Selection
 from flatworth.operators.splits import Holdout, is_usable
 from flatworth.plans.snapshots import land_snapshots, write_training_set
 from flatworth.plans.tables import ListingTables, refresh

@@ -3,22 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flatworth.operators import cleaning, history, profiles
-from flatworth.operators.conform import ROOM_GROUPS, SNAPSHOT_SELECTION, identified, nan_to_null, with_listing_id
+from flatworth.operators.selection import ROOM_GROUPS, SNAPSHOT_SELECTION, identified, with_listing_id
 from flatworth.plans.quality import quarantine_unkeyed
 from flatworth.queries import sql_parts as sql
 from flatworth.schemas import FETCH_ORDER
-from flatworth.sources.datasets import read_dataset
+from flatworth.sources.conform import nan_to_null
+from flatworth.sources.datasets import Datasets
 from flatworth.sources.scratch import Scratch, new_workspace
 from flatworth.sources.tables import store
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "listing_feed")
-
-
 def listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key every record by the id in its URL, and quarantine those that would collapse into key 0."""
-    return quarantine_unkeyed(_feed(spark, data_dir), new_workspace(spark, "unkeyed_records"))
+    return quarantine_unkeyed(Datasets(spark, data_dir).feed, new_workspace(spark, "unkeyed_records"))
 
 
 LISTING_IDS_SQL = f"""
@@ -30,7 +27,7 @@ LISTING_IDS_SQL = f"""
 
 def dedup_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the sightings to the most recently fetched record of each listing in each room group."""
-    return nan_to_null(cleaning.newest_sightings(with_listing_id(_feed(spark, data_dir))))
+    return nan_to_null(cleaning.newest_sightings(with_listing_id(Datasets(spark, data_dir).feed)))
 
 
 DEDUP_LISTINGS_SQL = f"""
@@ -42,8 +39,8 @@ DEDUP_LISTINGS_SQL = f"""
 
 def latest_valid_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """From each listing's stored row and feed records, pick the newest that is within the limits."""
-    raw = read_dataset(spark, data_dir, "raw_data")
-    return cleaning.latest_valid(raw, with_listing_id(_feed(spark, data_dir)))
+    data = Datasets(spark, data_dir)
+    return cleaning.latest_valid(data.raw, with_listing_id(data.feed))
 
 
 LATEST_VALID_PER_LISTING_SQL = f"""
@@ -55,7 +52,7 @@ LATEST_VALID_PER_LISTING_SQL = f"""
 
 def prepare_training_set_uncapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training set of the whole feed with the cap off, so that models learn from every listing."""
-    records = with_listing_id(SNAPSHOT_SELECTION.apply(_feed(spark, data_dir)))
+    records = with_listing_id(SNAPSHOT_SELECTION.apply(Datasets(spark, data_dir).feed))
     return store(cleaning.training_set(records, FETCH_ORDER, cap=None), new_workspace(spark, "training_set"))
 
 
@@ -68,7 +65,7 @@ PREPARE_TRAINING_SET_UNCAPPED_SQL = f"""
 
 def room_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the collected records per room count before any cleaning."""
-    return profiles.rank_room_counts(_feed(spark, data_dir).select("src_seq", "rooms_count").distinct())
+    return profiles.rank_room_counts(Datasets(spark, data_dir).feed.select("src_seq", "rooms_count").distinct())
 
 
 ROOM_COUNTS_SQL = """
@@ -79,7 +76,7 @@ ROOM_COUNTS_SQL = """
 
 def cross_group_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the listings that several room searches return, which a training set therefore has more than once."""
-    return profiles.listings_in_several_groups(identified(_feed(spark, data_dir)), ROOM_GROUPS)
+    return profiles.listings_in_several_groups(identified(Datasets(spark, data_dir).feed), ROOM_GROUPS)
 
 
 CROSS_GROUP_LISTINGS_SQL = f"""
@@ -93,7 +90,7 @@ CROSS_GROUP_LISTINGS_SQL = f"""
 def listing_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write what upserts overwrite: every version of a listing's author, price and area."""
     with Scratch(spark) as scratch:
-        versions = history.listing_versions(identified(nan_to_null(_feed(spark, data_dir))), scratch)
+        versions = history.listing_versions(identified(nan_to_null(Datasets(spark, data_dir).feed)), scratch)
         return store(versions, new_workspace(spark, "listing_versions"))
 
 
@@ -112,7 +109,8 @@ LISTING_VERSION_HISTORY_SQL = f"""
 
 def listing_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell when each listing was first and last seen, to find the vanished ones that no table deletes."""
-    return history.lifetimes(read_dataset(spark, data_dir, "raw_data"), identified(_feed(spark, data_dir)))
+    data = Datasets(spark, data_dir)
+    return history.lifetimes(data.raw, identified(data.feed))
 
 
 LISTING_LIFETIMES_SQL = f"""
@@ -126,14 +124,14 @@ LISTING_LIFETIMES_SQL = f"""
 
 def approx_distinct_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many distinct listings the collector reaches per room group, by day, month and overall."""
-    return profiles.estimate_reach(identified(_feed(spark, data_dir)))
+    return profiles.estimate_reach(identified(Datasets(spark, data_dir).feed))
 
 
 def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the listings and sellers that fill at least 0.5% of the feed, such as pinned adverts."""
-    return profiles.estimate_frequent_values(with_listing_id(_feed(spark, data_dir)), ["url_id", "author"])
+    return profiles.estimate_frequent_values(with_listing_id(Datasets(spark, data_dir).feed), ["url_id", "author"])
 
 
 def approx_price_area_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the raw table's price and area percentiles per room count, to review the cleaning limits."""
-    return profiles.estimate_percentiles(read_dataset(spark, data_dir, "raw_data"))
+    return profiles.estimate_percentiles(Datasets(spark, data_dir).raw)

@@ -3,24 +3,20 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from flatworth.models.store import ModelStore
 from flatworth.plans.tables import ListingTables
-from flatworth.sources.datasets import dataset_path, read_dataset
-from flatworth.sources.folders import spread_packed_files, unpack
+from flatworth.sources.datasets import Datasets, dataset_path
+from flatworth.sources.folders import unpack
 from flatworth.sources.scratch import Scratch, new_workspace
 
 
-def packed_files(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spread_packed_files(read_dataset(spark, data_dir, name))
-
-
 @contextmanager
 def unpacked_folder(spark: SparkSession, data_dir: str, name: str) -> Iterator[str]:
     """A packed archive, restored as a folder of files for as long as the context lasts."""
     with Scratch(spark) as scratch:
-        yield unpack(read_dataset(spark, data_dir, name), scratch.path)
+        yield unpack(Datasets(spark, data_dir).read(name), scratch.path)
 
 
 def stored_tables(spark: SparkSession, data_dir: str) -> ListingTables:

@@ -1,59 +1,52 @@
 """Queries that try forests, boosting and nearest neighbours against the linear model."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flatworth.models import neighbours, trees
+from flatworth.models import trees
+from flatworth.models.comparables import approximate_neighbours, predict_by_neighbours
 from flatworth.operators.splits import Holdout
 from flatworth.plans import model_selection as jobs
 from flatworth.plans.training import FILE_HOLDOUT
 from flatworth.queries import sql_parts as sql
 from flatworth.queries.inputs import new_model_store, unpacked_folder
-from flatworth.sources.datasets import read_dataset
+from flatworth.sources.datasets import Datasets
 from flatworth.sources.training_files import read_training_files
 
 
-def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "processed_data")
-
-
 def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save a random forest of 100 trees, and predict the price of each test listing."""
-    scored = jobs.predict_with_ensemble(_processed(spark, data_dir), trees.fit_forest, new_model_store(spark), "forest")
+    rows = Datasets(spark, data_dir).processed
+    scored = jobs.predict_with_ensemble(rows, trees.fit_forest, new_model_store(spark), "forest")
     return scored.select("url_id", "price", "prediction")
 
 
 def boosting_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save 100 stages of gradient-boosted trees, and predict the price of each test listing."""
-    rows = _processed(spark, data_dir)
+    rows = Datasets(spark, data_dir).processed
     scored = jobs.predict_with_ensemble(rows, trees.fit_boosting, new_model_store(spark), "boosting")
     return scored.select("url_id", "price", "prediction")
 
 
 def boosting_stage_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track train and test error after every boosting stage, to see how many stages are worth running."""
-    return jobs.stage_curve(_processed(spark, data_dir))
+    return jobs.stage_curve(Datasets(spark, data_dir).processed)
 
 
 def tune_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the boosted model's depth and stage count on validation rows, then save and test the winner."""
-    return jobs.tune_boosting(_processed(spark, data_dir), new_model_store(spark))
+    return jobs.tune_boosting(Datasets(spark, data_dir).processed, new_model_store(spark))
 
 
 def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how much each feature contributes to the fitted forest and to the boosted model."""
-    return jobs.feature_importance(_processed(spark, data_dir))
+    return jobs.feature_importance(Datasets(spark, data_dir).processed)
 
 
 def knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each test listing's price as the mean of its five exact nearest train listings."""
-    rows = _processed(spark, data_dir)
-    return neighbours.nearest_neighbours(Holdout().test(rows), Holdout().train(rows)).select(
-        "url_id",
-        "price",
-        neighbours.mean_neighbour_price().alias("prediction"),
-        F.element_at("neighbours.distance", -1).alias("last_distance"),
-    )
+    rows = Datasets(spark, data_dir).processed
+    scored = predict_by_neighbours(Holdout().train(rows), Holdout().test(rows))
+    return scored.select("url_id", "price", "prediction", "last_distance")
 
 
 KNN_PREDICT_SQL = f"""
@@ -66,12 +59,8 @@ KNN_PREDICT_SQL = f"""
 
 def approx_knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """List five approximately nearest train listings for each test listing, and predict their mean price."""
-    rows = _processed(spark, data_dir)
-    test, train = Holdout().test(rows).drop("price"), Holdout().train(rows)
-    found = neighbours.nearest_neighbours(test, train, reach=neighbours.APPROXIMATE_REACH)
-    return neighbours.one_row_per_neighbour(found, "url_id").selectExpr(
-        "url_id", "neighbour_rank", "neighbour.url_id AS neighbour_id", "neighbour.distance", "mean_price AS prediction"
-    )
+    rows = Datasets(spark, data_dir).processed
+    return approximate_neighbours(Holdout().train(rows), Holdout().test(rows))
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:

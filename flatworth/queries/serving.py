@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatworth.functions.prices import Amount
-from flatworth.models import audits, neighbours
+from flatworth.models import audits
 from flatworth.models.catalogue import served_model
+from flatworth.models.comparables import comparables
 from flatworth.operators.requests import accepted, outside_training_range, validate
 from flatworth.operators.splits import Holdout, is_usable
 from flatworth.plans import serving as jobs
 from flatworth.queries import sql_parts as sql
 from flatworth.queries.inputs import new_model_store
 from flatworth.schemas import FEATURES
-from flatworth.sources.datasets import read_dataset, read_datasets
+from flatworth.sources.datasets import Datasets
 from flatworth.sources.scratch import new_workspace
 
 _PRICED_STATUS = """CASE WHEN status <> 'ok' THEN status WHEN prediction IS NULL THEN 'no_model'
@@ -22,7 +23,7 @@ _REQUEST_PREDICTION = f"if(status = 'ok', {sql.PREDICTION}, NULL)"
 
 def model_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue the saved models by the stamp in their names, and publish the newest as ``best_model``."""
-    saved = read_dataset(spark, data_dir, "saved_models")
+    saved = Datasets(spark, data_dir).saved_models
     return jobs.publish_served_model(saved, new_model_store(spark), new_workspace(spark, "catalogue"))
 
 
@@ -31,7 +32,7 @@ MODEL_CATALOGUE_SQL = f"SELECT model_name, trained_at, model_rank, model_rank =
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse each price request, check it by the service's rules, and map its fields to model features."""
-    return validate(read_dataset(spark, data_dir, "price_requests"))
+    return validate(Datasets(spark, data_dir).requests)
 
 
 VALIDATE_REQUESTS_SQL = f"SELECT * EXCLUDE (received_at, caller) FROM {sql.REQUESTS}"
@@ -39,8 +40,8 @@ VALIDATE_REQUESTS_SQL = f"SELECT * EXCLUDE (received_at, caller) FROM {sql.REQUE
 
 def score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every price request with the newest saved model: a price label, or ``error``."""
-    requests, saved = read_datasets(spark, data_dir, "price_requests", "saved_models")
-    return jobs.answer_requests(requests, saved, new_workspace(spark, "responses"))
+    data = Datasets(spark, data_dir)
+    return jobs.answer_requests(data.requests, data.saved_models, new_workspace(spark, "responses"))
 
 
 SCORE_REQUESTS_SQL = f"""
@@ -52,14 +53,14 @@ SCORE_REQUESTS_SQL = f"""
 
 def retrain_and_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand a model from training to serving: retrain, store it as the newest, and price the requests with it."""
-    processed, requests = read_datasets(spark, data_dir, "processed_data", "price_requests")
-    answered = jobs.retrain_and_answer(processed, requests, new_model_store(spark), new_workspace(spark, "responses"))
-    return answered.drop("model_name")
+    data, output = Datasets(spark, data_dir), new_workspace(spark, "responses")
+    return jobs.retrain_and_answer(data.processed, data.requests, new_model_store(spark), output).drop("model_name")
 
 
 def score_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price each past request with the model that was newest when it arrived, to audit earlier quotes."""
-    return audits.quotes_as_of(*read_datasets(spark, data_dir, "price_requests", "saved_models"))
+    data = Datasets(spark, data_dir)
+    return audits.quotes_as_of(data.requests, data.saved_models)
 
 
 SCORE_REQUESTS_AS_OF_SQL = f"""
@@ -71,7 +72,8 @@ SCORE_REQUESTS_AS_OF_SQL = f"""
 
 def model_swap_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, per caller, how much the quotes move when the newest model replaces the one before it."""
-    return audits.swap_impact(*read_datasets(spark, data_dir, "price_requests", "saved_models"))
+    data = Datasets(spark, data_dir)
+    return audits.swap_impact(data.requests, data.saved_models)
 
 
 MODEL_SWAP_IMPACT_SQL = f"""
@@ -85,8 +87,8 @@ MODEL_SWAP_IMPACT_SQL = f"""
 
 def request_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the accepted requests that lie outside the feature ranges on which the model was trained."""
-    requests, processed = read_datasets(spark, data_dir, "price_requests", "processed_data")
-    return outside_training_range(accepted(requests), Holdout().train(processed))
+    data = Datasets(spark, data_dir)
+    return outside_training_range(accepted(data.requests), Holdout().train(data.processed))
 
 
 REQUEST_RANGE_CHECK_SQL = f"WITH requests AS {sql.REQUESTS}" + " UNION ALL ".join(
@@ -101,16 +103,8 @@ REQUEST_RANGE_CHECK_SQL = f"WITH requests AS {sql.REQUESTS}" + " UNION ALL ".joi
 
 def request_comparables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back each valid request with the five most similar stored listings and their mean price."""
-    requests, processed = read_datasets(spark, data_dir, "price_requests", "processed_data")
-    found = neighbours.nearest_neighbours(accepted(requests), processed.where(is_usable()))
-    return neighbours.one_row_per_neighbour(found, "request_id").selectExpr(
-        "request_id",
-        "neighbour_rank",
-        "neighbour.url_id",
-        "neighbour.distance",
-        "neighbour.price",
-        "mean_price AS estimate",
-    )
+    data = Datasets(spark, data_dir)
+    return comparables(accepted(data.requests), data.processed.where(is_usable()))
 
 
 REQUEST_COMPARABLES_SQL = f"""
@@ -122,8 +116,7 @@ REQUEST_COMPARABLES_SQL = f"""
 
 def price_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render the stored prices as customers see them, in millions, thousands and roubles."""
-    raw = read_dataset(spark, data_dir, "raw_data")
-    amount = Amount.of_whole(F.col("price"))
+    raw, amount = Datasets(spark, data_dir).raw, Amount.of_whole(F.col("price"))
     return raw.select("url_id", "price").withColumns(
         {"millions": amount.millions, "thousands": amount.thousands, "roubles": amount.roubles, "label": amount.label}
     )
@@ -137,8 +130,8 @@ PRICE_LABELS_SQL = f"""
 
 def value_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the served model's estimate for every stored listing, beside its asking price."""
-    raw, saved = read_datasets(spark, data_dir, "raw_data", "saved_models")
-    return jobs.write_valuations(raw, saved, new_workspace(spark, "valuations"))
+    data = Datasets(spark, data_dir)
+    return jobs.write_valuations(data.raw, data.saved_models, new_workspace(spark, "valuations"))
 
 
 VALUE_LISTINGS_SQL = f"""
@@ -149,8 +142,8 @@ VALUE_LISTINGS_SQL = f"""
 
 def underpriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each district's ten listings priced furthest below the estimate: bargains, or mistyped prices."""
-    raw, saved = read_datasets(spark, data_dir, "raw_data", "saved_models")
-    return audits.most_underpriced(raw, served_model(saved))
+    data = Datasets(spark, data_dir)
+    return audits.most_underpriced(data.raw, served_model(data.saved_models))
 
 
 UNDERPRICED_LISTINGS_SQL = f"""
@@ -163,8 +156,8 @@ UNDERPRICED_LISTINGS_SQL = f"""
 
 def saved_model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every saved model on the current test rows, to see whether the newest is also the best."""
-    processed, saved = read_datasets(spark, data_dir, "processed_data", "saved_models")
-    return audits.leaderboard(Holdout().test(processed), saved)
+    data = Datasets(spark, data_dir)
+    return audits.leaderboard(Holdout().test(data.processed), data.saved_models)
 
 
 SAVED_MODEL_LEADERBOARD_SQL = f"""
@@ -177,8 +170,8 @@ SAVED_MODEL_LEADERBOARD_SQL = f"""
 
 def served_model_error_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the served model's error down by district and room count, with subtotals."""
-    processed, raw, saved = read_datasets(spark, data_dir, "processed_data", "raw_data", "saved_models")
-    return audits.error_by_segment(processed, raw, served_model(saved))
+    data = Datasets(spark, data_dir)
+    return audits.error_by_segment(data.processed, data.raw, served_model(data.saved_models))
 
 
 SERVED_MODEL_ERROR_BY_SEGMENT_SQL = f"""

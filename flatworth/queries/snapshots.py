@@ -1,31 +1,32 @@
 """Queries on the CSV archives: snapshots of listings, and the training files of earlier runs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from flatworth.operators.cleaning import GROUP_KEY, Limits, funnel
-from flatworth.operators.conform import ROOM_GROUPS, in_groups, nan_to_null
+from flatworth.operators.cleaning import Limits, funnel
 from flatworth.operators.constraints import reconcile
 from flatworth.operators.ranking import last_per_key
+from flatworth.operators.selection import in_groups
 from flatworth.plans import snapshots as jobs
 from flatworth.queries import sql_parts as sql
-from flatworth.queries.inputs import packed_files, unpacked_folder
+from flatworth.queries.inputs import unpacked_folder
 from flatworth.schemas import ATTRIBUTE_TYPES, ATTRIBUTES, NUMERIC_ATTRIBUTES, SNAPSHOT_ORDER, TRAINING_COLUMNS
-from flatworth.sources.datasets import read_dataset
-from flatworth.sources.folders import unpack
-from flatworth.sources.scratch import materialize, new_workspace
+from flatworth.sources.conform import nan_to_null
+from flatworth.sources.datasets import Datasets
+from flatworth.sources.folders import spread_packed_files, unpack
+from flatworth.sources.scratch import new_workspace
 from flatworth.sources.snapshots import bad_cells, inventory, snapshot_records
 from flatworth.sources.tables import store
 from flatworth.sources.training_files import read_training_files
 
 
 def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return packed_files(spark, data_dir, "snapshot_files")
+    """Reports need no folder, and read the snapshots in their packed form."""
+    return spread_packed_files(Datasets(spark, data_dir).read("snapshot_files"))
 
 
 def collect_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the wanted feed records as CSV snapshots, one per room group and fetch minute, and read them back."""
-    return jobs.land_snapshots(read_dataset(spark, data_dir, "listing_feed"), new_workspace(spark, "snapshots"))
+    return jobs.land_snapshots(Datasets(spark, data_dir).feed, new_workspace(spark, "snapshots"))
 
 
 COLLECT_SNAPSHOTS_SQL = f"""
@@ -106,14 +107,13 @@ PREPARE_MINIMAL_SQL = f"""
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many snapshot records survive each cleaning stage, per room group."""
-    records = in_groups(snapshot_records(_archive(spark, data_dir)))
-    listings = last_per_key(records, GROUP_KEY, SNAPSHOT_ORDER, TRAINING_COLUMNS, F.count("*").alias("n_records"))
-    return funnel(materialize(listings), ROOM_GROUPS)
+    return funnel(snapshot_records(_archive(spark, data_dir)), SNAPSHOT_ORDER)
 
 
 CLEANING_FUNNEL_SQL = f"""
     WITH records AS {sql.SNAPSHOT_RECORDS},
-    uncapped AS (SELECT src_group, count(*) AS n_records, count(DISTINCT url_id) AS n_distinct FROM records GROUP BY ALL),
+    uncapped AS (
+        SELECT src_group, count(*) AS n_records, count(DISTINCT url_id) AS n_distinct FROM records GROUP BY ALL),
     capped AS (
         SELECT src_group, count(*) AS n_capped, count(*) FILTER (total_meters <= 90) AS n_area_ok,
                count(*) FILTER (total_meters <= 90 AND price <= 55000000) AS n_price_ok,
@@ -129,7 +129,7 @@ def training_path_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     """Compare the training rows that the snapshots yield with the stored processed table, listing by listing."""
     records = in_groups(snapshot_records(_archive(spark, data_dir)))
     newest = last_per_key(records, ["url_id"], SNAPSHOT_ORDER, TRAINING_COLUMNS)
-    stored = nan_to_null(read_dataset(spark, data_dir, "processed_data"))
+    stored = nan_to_null(Datasets(spark, data_dir).processed)
     return reconcile(newest.where(Limits().passed(keep_null_rooms=True)), stored)
 
 
@@ -152,7 +152,7 @@ TRAINING_PATH_RECONCILIATION_SQL = f"""
 
 def training_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read a folder of training CSVs, whose unnamed first column is a row index, into one typed table."""
-    folder = unpack(read_dataset(spark, data_dir, "training_files"), new_workspace(spark, "training_files"))
+    folder = unpack(Datasets(spark, data_dir).read("training_files"), new_workspace(spark, "training_files"))
     return read_training_files(spark, folder)
 
 

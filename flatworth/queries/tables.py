@@ -3,28 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flatworth.operators import upserts
-from flatworth.operators.conform import identified, nan_to_null, with_listing_id
 from flatworth.operators.constraints import orphans
+from flatworth.operators.selection import identified, with_listing_id
 from flatworth.plans import tables as jobs
 from flatworth.plans.quality import check_keys
 from flatworth.queries import sql_parts as sql
 from flatworth.queries.inputs import stored_tables, unpacked_folder
-from flatworth.sources.datasets import read_dataset
+from flatworth.sources.conform import nan_to_null
+from flatworth.sources.datasets import Datasets
 from flatworth.sources.scratch import new_workspace
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "listing_feed")
-
-
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return nan_to_null(read_dataset(spark, data_dir, "raw_data"))
-
-
 def load_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the feed into the raw table: insert new keys, and update only author, price and area of known ones."""
     tables = stored_tables(spark, data_dir)
-    jobs.load_raw(tables, _feed(spark, data_dir))
+    jobs.load_raw(tables, Datasets(spark, data_dir).feed)
     return tables.raw.read()
 
 
@@ -44,7 +37,7 @@ REFRESH_PROCESSED_TABLE_SQL = f"SELECT * FROM {sql.refreshed('raw_data')}"
 def refresh_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the feed as one batch through both tables, and show what each then holds per listing."""
     tables = stored_tables(spark, data_dir)
-    jobs.refresh(tables, _feed(spark, data_dir))
+    jobs.refresh(tables, Datasets(spark, data_dir).feed)
     return tables.overview()
 
 
@@ -80,7 +73,8 @@ BACKFILL_RAW_FROM_SNAPSHOTS_SQL = f"""
 
 def upsert_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what loading the feed would do to each key of the raw table, with values before and after."""
-    return upserts.preview_upsert(_raw(spark, data_dir), jobs.table_records(_feed(spark, data_dir)))
+    data = Datasets(spark, data_dir)
+    return upserts.preview_upsert(nan_to_null(data.raw), jobs.table_records(data.feed))
 
 
 UPSERT_MATCH_SQL = f"""
@@ -96,7 +90,8 @@ UPSERT_MATCH_SQL = f"""
 
 def frozen_column_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sellers' corrections that the raw table misses, since it updates only author, price and area."""
-    return upserts.ignored_amendments(_raw(spark, data_dir), identified(_feed(spark, data_dir)))
+    data = Datasets(spark, data_dir)
+    return upserts.ignored_amendments(data.raw, identified(data.feed))
 
 
 FROZEN_COLUMN_CONFLICTS_SQL = f"""
@@ -116,7 +111,8 @@ FROZEN_COLUMN_CONFLICTS_SQL = f"""
 
 def daily_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for each daily load: records, late records, keys inserted, updated or unchanged, and table size."""
-    return upserts.summarize_loads(_raw(spark, data_dir), jobs.table_records(_feed(spark, data_dir)))
+    data = Datasets(spark, data_dir)
+    return upserts.summarize_loads(nan_to_null(data.raw), jobs.table_records(data.feed))
 
 
 DAILY_LOAD_SUMMARY_SQL = f"""
@@ -139,8 +135,9 @@ DAILY_LOAD_SUMMARY_SQL = f"""
 
 def key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the primary-key and unique-URL constraints on both stored tables and on the incoming feed."""
-    tables = {name: read_dataset(spark, data_dir, name) for name in ("raw_data", "processed_data")}
-    tables["listing_feed"] = with_listing_id(_feed(spark, data_dir))
+    data = Datasets(spark, data_dir)
+    tables = {name: data.read(name) for name in ("raw_data", "processed_data")}
+    tables["listing_feed"] = with_listing_id(data.feed)
     return check_keys(tables, new_workspace(spark, "repeated_keys"))
 
 
@@ -163,7 +160,8 @@ KEY_CHECK_SQL = " UNION ALL ".join(
 
 def orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the processed rows that break the foreign key to the raw table."""
-    return orphans(read_dataset(spark, data_dir, "processed_data"), _raw(spark, data_dir))
+    data = Datasets(spark, data_dir)
+    return orphans(data.processed, data.raw)
 
 
 ORPHAN_CHECK_SQL = f"SELECT url_id, {sql.VALUES} FROM processed_data ANTI JOIN raw_data USING (url_id)"

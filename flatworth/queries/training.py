@@ -11,7 +11,7 @@ from flatworth.plans import training as jobs
 from flatworth.queries import sql_parts as sql
 from flatworth.queries.inputs import new_model_store, stored_tables, unpacked_folder
 from flatworth.schemas import COEFFICIENTS, FEATURES
-from flatworth.sources.datasets import read_dataset
+from flatworth.sources.datasets import Datasets
 from flatworth.sources.scratch import new_workspace
 from flatworth.sources.tables import read_stored, store
 from flatworth.sources.training_files import read_training_files
@@ -21,17 +21,9 @@ _TEST_REPORT = (*_FIT_COLUMNS, *ACCURACY)
 _TABLE_REPORT = ("status", *_FIT_COLUMNS, "train_r2", "r2 AS test_r2")
 
 
-def _processed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "processed_data")
-
-
-def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_dataset(spark, data_dir, "raw_data")
-
-
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write train and test sets of about 80/20, such that a listing keeps its side however the table grows."""
-    return jobs.write_split(_processed(spark, data_dir), new_workspace(spark, "split"))
+    return jobs.write_split(Datasets(spark, data_dir).processed, new_workspace(spark, "split"))
 
 
 HOLDOUT_SPLIT_SQL = f"SELECT url_id, {sql.SPLIT} AS split, {sql.VALUES} FROM processed_data"
@@ -39,7 +31,7 @@ HOLDOUT_SPLIT_SQL = f"SELECT url_id, {sql.SPLIT} AS split, {sql.VALUES} FROM pro
 
 def holdout_split_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shuffle the processed table repeatably and cut it at exactly 80/20."""
-    return exact_split(_processed(spark, data_dir).select("url_id"))
+    return exact_split(Datasets(spark, data_dir).processed.select("url_id"))
 
 
 HOLDOUT_SPLIT_EXACT_SQL = """
@@ -50,7 +42,7 @@ HOLDOUT_SPLIT_EXACT_SQL = """
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise the four features with means and deviations learned from the train rows only."""
-    rows = _processed(spark, data_dir)
+    rows = Datasets(spark, data_dir).processed
     return Holdout().label(rows).select("url_id", "split", *Scaler.fit(Holdout().train(rows)).scaled())
 
 
@@ -63,7 +55,7 @@ STANDARD_SCALE_SQL = f"""
 
 def train_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the stored processed table, save the model, and report train and test R²."""
-    evaluation = jobs.train_on_table(_processed(spark, data_dir), new_model_store(spark))
+    evaluation = jobs.train_on_table(Datasets(spark, data_dir).processed, new_model_store(spark))
     return evaluation.to_frame(spark).selectExpr(*_TABLE_REPORT)
 
 
@@ -72,9 +64,9 @@ TRAIN_FROM_TABLE_SQL = f"SELECT {', '.join(_TABLE_REPORT)} FROM {sql.training_re
 
 def linear_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit least squares to the train listings and predict the price of each test listing."""
-    rows = _processed(spark, data_dir)
-    model = fit_linear(Holdout().train(rows), "linear")
-    return Holdout().test(rows).select("url_id", "price", prediction_of(model).alias("prediction"))
+    data = Datasets(spark, data_dir)
+    model = fit_linear(Holdout().train(data.processed), "linear")
+    return Holdout().test(data.processed).select("url_id", "price", prediction_of(model).alias("prediction"))
 
 
 LINEAR_PREDICT_SQL = f"""
@@ -110,7 +102,7 @@ TRAIN_AND_EVALUATE_SQL = f"SELECT {', '.join(_TEST_REPORT)} FROM {sql.training_r
 
 def collect_train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the life cycle with collecting on, and tell how many training rows are archived and how many new."""
-    feed, output = read_dataset(spark, data_dir, "listing_feed"), new_workspace(spark, "life_cycle")
+    feed, output = Datasets(spark, data_dir).feed, new_workspace(spark, "life_cycle")
     with unpacked_folder(spark, data_dir, "snapshot_files") as folder:
         evaluation = jobs.run_life_cycle(new_model_store(spark), folder, output, collect_from=feed)
     prepared = read_stored(spark, f"{output}/training_set")
@@ -118,6 +110,7 @@ def collect_train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.to_frame(spark).selectExpr(f"{old}L AS n_old", f"{new}L AS n_new", *_TEST_REPORT)
 
 
+_NEWEST_POOLED_FIRST = "load_date DESC NULLS LAST, is_new DESC, src_seq DESC, file_name DESC, record_no DESC"
 COLLECT_TRAIN_AND_EVALUATE_SQL = f"""
     WITH pool AS (
         SELECT *, false AS is_new FROM {sql.SNAPSHOT_RECORDS}
@@ -125,8 +118,7 @@ COLLECT_TRAIN_AND_EVALUATE_SQL = f"""
         SELECT * REPLACE (date_trunc('minute', load_date) AS load_date), true AS is_new
         FROM {sql.FEED} WHERE {sql.CITY_RESALE}),
     prepared AS (
-        SELECT *
-        FROM {sql.capped_listings("pool", "load_date DESC NULLS LAST, is_new DESC, src_seq DESC, file_name DESC, record_no DESC")}
+        SELECT * FROM {sql.capped_listings("pool", _NEWEST_POOLED_FIRST)}
         WHERE {sql.ROOM_GROUPS} AND {sql.WITHIN_FILE_LIMITS})
     SELECT n_old, n_new, {", ".join(_TEST_REPORT)}
     FROM {sql.training_report("prepared")},
@@ -136,7 +128,7 @@ COLLECT_TRAIN_AND_EVALUATE_SQL = f"""
 def daily_refresh_and_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job from end to end: load the feed, refresh the processed table, retrain and save."""
     tables = stored_tables(spark, data_dir)
-    evaluation = jobs.run_daily(tables, read_dataset(spark, data_dir, "listing_feed"), new_model_store(spark))
+    evaluation = jobs.run_daily(tables, Datasets(spark, data_dir).feed, new_model_store(spark))
     sizes = (f"{tables.raw.read().count()}L AS raw_rows", f"{tables.processed.read().count()}L AS processed_rows")
     return evaluation.to_frame(spark).selectExpr(*sizes, *_TABLE_REPORT)
 
@@ -150,8 +142,8 @@ DAILY_REFRESH_AND_TRAIN_SQL = f"""
 
 def daily_model_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the daily job over the feed: the table sizes, model and scores that each day would have had."""
-    feed = read_dataset(spark, data_dir, "listing_feed")
-    return experiments.replay_daily_training(feed, _raw(spark, data_dir), _processed(spark, data_dir))
+    data = Datasets(spark, data_dir)
+    return experiments.replay_daily_training(data.feed, data.raw, data.processed)
 
 
 DAILY_MODEL_HISTORY_SQL = f"""
@@ -181,7 +173,7 @@ def _accuracy_by(keys: str, rows: str) -> str:
 
 def linear_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the linear model over five folds, to see how far one hold-out score can be trusted."""
-    return experiments.cross_validate(_processed(spark, data_dir))
+    return experiments.cross_validate(Datasets(spark, data_dir).processed)
 
 
 LINEAR_CROSS_VALIDATION_SQL = _accuracy_by(
@@ -194,7 +186,7 @@ LINEAR_CROSS_VALIDATION_SQL = _accuracy_by(
 
 def filter_limit_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how the area and price limits change the training set and the model's accuracy."""
-    return experiments.sweep_limits(_raw(spark, data_dir))
+    return experiments.sweep_limits(Datasets(spark, data_dir).raw)
 
 
 FILTER_LIMIT_SWEEP_SQL = _accuracy_by(
@@ -207,7 +199,8 @@ FILTER_LIMIT_SWEEP_SQL = _accuracy_by(
 
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test forward in time: for each month, train on the listings first seen earlier and evaluate on its own."""
-    return experiments.backtest_by_month(_processed(spark, data_dir), _raw(spark, data_dir))
+    data = Datasets(spark, data_dir)
+    return experiments.backtest_by_month(data.processed, data.raw)
 
 
 _BACKTEST_SIDES = f"""(
@@ -222,5 +215,6 @@ MONTHLY_BACKTEST_SQL = f"{_accuracy_by('month_start', _BACKTEST_SIDES)} HAVING n
 
 def linear_fit_per_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one linear model per district, each compared with the city-wide model on the district's test rows."""
-    models = experiments.fit_per_district(_processed(spark, data_dir), _raw(spark, data_dir))
+    data = Datasets(spark, data_dir)
+    models = experiments.fit_per_district(data.processed, data.raw)
     return store(models, new_workspace(spark, "district_models"))

@@ -66,7 +66,6 @@ ARRIVAL_ORDER = ("batch_date", "src_seq")
 FETCH_ORDER = ("load_date", "src_seq")
 SNAPSHOT_ORDER = ("load_date", "file_name", "record_no")
 
-LISTING = schema_of(**ATTRIBUTE_TYPES)
 FEED = schema_of(
     src_seq=BIGINT, batch_date=DATE, load_date=TIME, src_group=TEXT, object_type=TEXT, **ATTRIBUTE_TYPES
 )

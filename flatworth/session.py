@@ -8,6 +8,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Lets tasks trim their rows before the shuffle for caps above the default of 1,000.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     # Recording the Python call site of every column expression costs more than building the plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,5 +1,7 @@
 """The seven input datasets, each ``NAME.parquet`` (a file or a folder) in one data folder."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -17,27 +19,47 @@ SCHEMAS = {
 }
 
 
+def file_stream(spark: SparkSession, schema: StructType | str, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes files in the order in which they landed, and never passes one over as too old."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def dataset_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
+@dataclass(frozen=True)
+class Datasets:
+    """The datasets of one folder, each read with its declared schema."""
 
+    spark: SparkSession
+    data_dir: str
 
-def read_datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_dataset(spark, data_dir, name) for name in names]
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(dataset_path(self.data_dir, name))
 
+    def stream(self, name: str) -> DataFrame:
+        """A dataset's files as a stream, read where they lie."""
+        # A plain path would have to be a folder; a pattern may match a single file as well.
+        return file_stream(self.spark, SCHEMAS[name]).parquet(dataset_path(self.data_dir, "{" + name + "}"))
 
-def file_stream(
-    spark: SparkSession, schema: StructType | str, files_per_batch: int | None = None
-) -> DataStreamReader:
-    """A reader that takes files in the order in which they landed, and never passes one over as too old."""
-    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    @property
+    def feed(self) -> DataFrame:
+        return self.read("listing_feed")
+
+    @property
+    def raw(self) -> DataFrame:
+        return self.read("raw_data")
+
+    @property
+    def processed(self) -> DataFrame:
+        return self.read("processed_data")
 
+    @property
+    def requests(self) -> DataFrame:
+        return self.read("price_requests")
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A dataset's files as a stream, read where they lie."""
-    # A plain path would have to be a folder; a pattern may match a single file as well.
-    return file_stream(spark, SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    @property
+    def saved_models(self) -> DataFrame:
+        return self.read("saved_models")

@@ -23,7 +23,8 @@ from flatworth.sources.filesystem import Folder
 from flatworth.sources.frames import small_frame
 
 _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_NEEDS_ESCAPE = re.compile(r"^$|^[_.%]|[/:\\\x00-\x1f*?{}\[\]]|\._COPYING_$")
+# Names that Spark would hide, take for a path or a pattern, or try to decompress.
+_NEEDS_ESCAPE = re.compile(r"^$|^[_.%]|[/:\\\x00-\x1f*?{}\[\]]|\.(_COPYING_|gz|gzip|bz2|zstd?|lz4|snappy|deflate)$")
 _BYTES_PER_TASK, _TASKS_PER_CORE = 16 * 1024 * 1024, 6
 
 # Hadoop's names for the file systems that Arrow knows under another scheme.
@@ -73,11 +74,11 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _as_text(bundle_small_files(spark.read.format("binaryFile").load(folder), folder))
 
 
-def list_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every entry in a folder, including the zero-byte files that scans leave out."""
+def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that Spark's scans and streams leave out because they have no content."""
     names = ({"name": name} for name in Folder(spark, folder).glob("[!_.]*"))
-    listed = small_frame(spark, schema_of(name=TEXT), names)
-    return listed.select(original_name(F.col("name")).alias("file_name"))
+    listed = small_frame(spark, schema_of(name=TEXT), names).select(original_name(F.col("name")).alias("file_name"))
+    return listed.join(read_folder(spark, folder), "file_name", "left_anti").withColumn("content", F.lit(""))
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -105,9 +105,6 @@ class _Table:
 
         self.versions.commit(write, tag)
 
-    def has_commit(self, tag: str) -> bool:
-        return bool(self.versions.tagged(tag))
-
     def _load(self, paths: list[str], **options: str) -> DataFrame:
         if not paths:
             return small_frame(self.spark, self.schema)

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from flatworth.models.catalogue import served_model
 from flatworth.models.metrics import DRIFT, metrics
 from flatworth.operators.cleaning import GROUP_CAP, GROUP_KEY, Limits, newest_listings
-from flatworth.operators.conform import identified, nan_to_null, with_listing_id
 from flatworth.operators.history import price_changes
 from flatworth.operators.ranking import last_per_key
+from flatworth.operators.selection import identified, with_listing_id
 from flatworth.operators.splits import is_usable
-from flatworth.operators.upserts import replace_by_key
 from flatworth.schemas import (
     ARRIVAL_ORDER,
     BIGINT,
@@ -25,7 +24,8 @@ from flatworth.schemas import (
     TRAINING_TYPES,
     schema_of,
 )
-from flatworth.sources.folders import small_file_settings, stream_folder
+from flatworth.sources.conform import nan_to_null
+from flatworth.sources.folders import small_file_settings, stream_folder, zero_byte_files
 from flatworth.sources.scratch import Scratch
 from flatworth.sources.snapshots import rejected_files, snapshot_records
 from flatworth.sources.tables import AppendTable, VersionedTable
@@ -90,6 +90,7 @@ def track_snapshot_folder(
 
     with small_file_settings(spark):
         drain(stream_folder(spark, folder, files_per_batch), f"{output}/checkpoint", merge)
+    rejects.commit(rejected_files(zero_byte_files(spark, folder).join(rejects.read(), "file_name", "left_anti")))
     return listings.read()
 
 

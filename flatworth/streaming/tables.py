@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from flatworth.models.store import ModelStore
 from flatworth.operators.cleaning import Limits
-from flatworth.operators.conform import TABLE_SELECTION, Selection, nan_to_null
 from flatworth.operators.ranking import last_per_key
+from flatworth.operators.selection import TABLE_SELECTION, Selection
 from flatworth.operators.splits import Holdout
 from flatworth.operators.upserts import day_end_states, replace_by_key, upsert_raw
 from flatworth.plans.tables import ListingTables, table_records
 from flatworth.plans.training import Evaluation, train_on_table
 from flatworth.schemas import TRAINING_COLUMNS
+from flatworth.sources.conform import nan_to_null
 from flatworth.streaming.runner import drain
 
 

@@ -41,9 +41,9 @@ def test_listing_id_is_the_last_all_digit_segment(spark):
 
 
 def test_doubles_must_be_finite_decimals(spark):
-    unreadable = ["", " ", ".", "nan", "Infinity", "1e999", "41,7", "14 300", "3F", "3d", "0x10", "٣", "1\n", "\t1", None]
+    unreadable = ["", " ", ".", "nan", "Infinity", "1e999", "41,7", "14 300", "3F", "3d", "0x10", "٣", "1\n", "\t1"]
     readable = {" 41.7 ": 41.7, "+3": 3.0, "-.5": -0.5, "5.": 5.0, "007": 7.0, "4.85E1": 48.5, "1e-999": 0.0}
-    check(spark, parse_double("x"), {**readable, **dict.fromkeys(unreadable)})
+    check(spark, parse_double("x"), {**readable, **dict.fromkeys([*unreadable, None])})
 
 
 def test_integers_must_be_whole_and_fit(spark):

@@ -181,11 +181,12 @@ def test_the_replay_equals_running_the_daily_job_day_by_day(spark, models, tmp_p
         record(5, 1, on=5),
         record(6, 51, on=5, price=None),
     ]
-    replay = experiments.replay_daily_training(feed_of(spark, feed * 2), raw_of(spark, raw), processed_of(spark, processed))
     tables = ListingTables(spark, str(tmp_path / "tables"))
     tables.raw.commit(raw_of(spark, raw))
     tables.processed.commit(processed_of(spark, processed))
+    replay = experiments.replay_daily_training(feed_of(spark, feed * 2), tables.raw.read(), tables.processed.read())
     for number, row in zip((1, 2, 5), replay.orderBy("batch_date").collect(), strict=True):
         run = training.run_daily(tables, feed_of(spark, [r for r in feed if r["batch_date"] == day(number)]), models)
-        assert row[:5] == (day(number), tables.raw.read().count(), tables.processed.read().count(), run.n_train, run.n_test)
+        sizes = tables.raw.read().count(), tables.processed.read().count()
+        assert row[:5] == (day(number), *sizes, run.n_train, run.n_test)
         assert row[5:] == pytest.approx((run.model.intercept, *run.model.weights, run.train_r2, run.r2))

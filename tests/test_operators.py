@@ -7,15 +7,16 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from flatworth.operators.conform import identified, nan_to_null
 from flatworth.operators.history import lifetimes, listing_versions
 from flatworth.operators.joins import join_hot_keys_apart
 from flatworth.operators.profiles import listings_in_several_groups
 from flatworth.operators.ranking import top_per_group
 from flatworth.operators.runs import value_runs
+from flatworth.operators.selection import identified
 from flatworth.operators.splits import Holdout, exact_split
 from flatworth.plans.training import write_split
 from flatworth.schemas import BIGINT, schema_of
+from flatworth.sources.conform import nan_to_null
 from flatworth.sources.frames import small_frame
 from flatworth.sources.scratch import Scratch
 from tests.builders import feed_of, is_test, noon, raw_of, record, stored, values
@@ -69,15 +70,15 @@ def test_lifetimes_span_the_table_and_the_feed(spark):
 
 
 def test_the_lower_group_wins_a_tie_for_main_group(spark):
-    feed = [record(i, 1, src_group=group) for i, group in enumerate("4422315")] + [record(9, 2), record(0, 1, src_group="4")]
-    found = listings_in_several_groups(identified(feed_of(spark, feed)), "4321")
+    feed = [record(i, 1, src_group=group) for i, group in enumerate("4422315")] + [record(9, 2)]
+    found = listings_in_several_groups(identified(feed_of(spark, [*feed, feed[0]])), ["4", "3", "2", "1"])
     assert values(found, *found.columns) == [(1, 4, "1,2,3,4", 6, "2")]
 
 
 @pytest.mark.parametrize("n", [3, 1500])
-def test_top_per_group_with_and_without_salting(spark, n):
+def test_top_per_group_in_one_step_and_in_two(spark, n):
     rows = spark.range(5000).selectExpr("id", "if(id < 2, NULL, 'hot') AS group")
-    top = top_per_group(rows, ["group"], [F.desc("id")], n, "rank", spread_by="id")
+    top = top_per_group(rows, ["group"], [F.desc("id")], n, "rank")
     hot = [("hot", rank, 5000 - rank) for rank in range(1, n + 1)]
     assert values(top, "group", "rank", "id") == [(None, 1, 1), (None, 2, 0), *hot]
 

@@ -5,11 +5,11 @@ import re
 import pytest
 
 from flatworth.operators.cleaning import training_set
-from flatworth.operators.conform import SNAPSHOT_SELECTION, with_listing_id
 from flatworth.operators.requests import accepted
+from flatworth.operators.selection import SNAPSHOT_SELECTION, with_listing_id
 from flatworth.queries.registry import QUERIES
 from flatworth.schemas import FETCH_ORDER
-from flatworth.sources.datasets import read_dataset
+from flatworth.sources.datasets import Datasets
 from flatworth.sources.snapshots import snapshot_records
 
 # The JVM interprets methods that are longer than this, instead of compiling them.
@@ -26,14 +26,16 @@ def plan_of(capsys):
 
 
 def test_the_selection_reaches_the_scan_and_unused_columns_are_not_read(spark, data_dir, plan_of):
-    records = with_listing_id(SNAPSHOT_SELECTION.apply(read_dataset(spark, data_dir, "listing_feed")))
+    records = with_listing_id(SNAPSHOT_SELECTION.apply(Datasets(spark, data_dir).feed))
     plan = plan_of(training_set(records, FETCH_ORDER, cap=None))
     assert "EqualTo(deal_type,sale)" in re.search("PushedFilters.*", plan)[0]
     assert "street" not in re.search("ReadSchema.*", plan)[0]
     assert len(re.findall(r"\(\d+\) Exchange", plan)) == 1
 
 
-@pytest.mark.parametrize("name", ["dedup_listings", "latest_valid_per_listing", "upsert_match", "frozen_column_conflicts"])
+@pytest.mark.parametrize(
+    "name", ["dedup_listings", "latest_valid_per_listing", "upsert_match", "frozen_column_conflicts"]
+)
 def test_a_listing_s_records_are_reduced_before_the_shuffle(spark, data_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, data_dir))
     assert "partial_max_by" in plan and "Window" not in plan
@@ -43,16 +45,18 @@ def test_each_task_trims_its_rows_before_a_district_is_ranked(spark, data_dir, p
     assert re.search("row_number.*10, Partial", plan_of(QUERIES["underpriced_listings"](spark, data_dir)))
 
 
-@pytest.mark.parametrize("name", ["score_requests_as_of", "saved_model_leaderboard", "request_range_check", "standard_scale"])
+@pytest.mark.parametrize(
+    "name", ["score_requests_as_of", "saved_model_leaderboard", "request_range_check", "standard_scale"]
+)
 def test_models_and_statistics_are_applied_without_a_nested_loop(spark, data_dir, plan_of, name):
     assert not re.search("NestedLoop|Cartesian|Python", plan_of(QUERIES[name](spark, data_dir)))
 
 
 def test_a_request_is_parsed_once_even_under_a_filter(spark, data_dir, plan_of):
-    assert plan_of(accepted(read_dataset(spark, data_dir, "price_requests"))).count("from_json") == 1
+    assert plan_of(accepted(Datasets(spark, data_dir).requests)).count("from_json") == 1
 
 
 def test_snapshots_are_parsed_in_compiled_code_without_a_shuffle(spark, data_dir, plan_of):
-    records = snapshot_records(read_dataset(spark, data_dir, "snapshot_files"))
+    records = snapshot_records(Datasets(spark, data_dir).read("snapshot_files"))
     assert not re.search("Exchange|Python", plan_of(records))
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(records, "codegen")))) < JIT_LIMIT

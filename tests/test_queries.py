@@ -9,6 +9,7 @@ from flatworth.queries.registry import QUERIES
 from flatworth.sources.datasets import SCHEMAS, dataset_path
 from tests.builders import saved_model
 from tests.comparison import assert_same_rows, run_sql, statement_of
+from tests.roughening import roughen
 
 # The queries that report on a fixed set of things, and so have rows even if the data has none.
 FIXED_ROW_COUNTS = {
@@ -34,12 +35,17 @@ def empty_data_dir(tmp_path_factory) -> str:
     return folder
 
 
+@pytest.fixture(scope="module", params=["as_given", "roughened"])
+def compared_dir(request, data_dir, tmp_path_factory) -> str:
+    return data_dir if request.param == "as_given" else roughen(data_dir, tmp_path_factory.mktemp("rough"))
+
+
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if statement_of(query)])
-def test_query_equals_its_sql(spark, data_dir, name):
+def test_query_equals_its_sql(spark, compared_dir, name):
     query = QUERIES[name]
-    expected = run_sql(statement_of(query), data_dir)
+    expected = run_sql(statement_of(query), compared_dir)
     assert expected.num_rows
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(query(spark, compared_dir), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)

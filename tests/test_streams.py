@@ -12,7 +12,8 @@ from pyspark.errors import StreamingQueryException
 from flatworth.models.catalogue import NoModelError
 from flatworth.queries import streams as statements
 from flatworth.queries.inputs import stored_tables
-from flatworth.sources.datasets import SCHEMAS, dataset_path, file_stream, read_dataset
+from flatworth.queries.sql_parts import SNAPSHOT_FILES
+from flatworth.sources.datasets import SCHEMAS, Datasets, dataset_path, file_stream
 from flatworth.sources.tables import AppendTable, Versions
 from flatworth.streaming import listings, requests
 from flatworth.streaming.tables import refresh_and_retrain
@@ -100,13 +101,13 @@ def test_newest_listings(data_dir, feed, output):
 
 
 def test_price_changes(spark, data_dir, feed, output):
-    raw, parts = read_dataset(spark, data_dir, "raw_data"), feed.by_day(20, 999)
+    raw, parts = Datasets(spark, data_dir).raw, feed.by_day(20, 999)
     changes = run_with_restarts(lambda: listings.emit_price_changes(feed.stream, raw, output), feed, [*parts, parts[0]])
     assert_same_rows(changes, run_sql(statements.STREAM_PRICE_CHANGES_SQL, data_dir))
 
 
 def test_model_error(spark, data_dir, feed, output):
-    saved = read_dataset(spark, data_dir, "saved_models")
+    saved = Datasets(spark, data_dir).saved_models
     daily = run_with_restarts(lambda: listings.track_model_error(feed.stream, saved, output), feed, feed.interleaved())
     assert_same_rows(daily, run_sql(statements.STREAM_MODEL_ERROR_SQL, data_dir))
 
@@ -114,13 +115,14 @@ def test_model_error(spark, data_dir, feed, output):
 def test_scoring(spark, data_dir, asked, output):
     with pytest.raises(NoModelError):
         requests.answer_as_they_arrive(asked.stream, models_of(spark, []), output)
-    saved, parts = read_dataset(spark, data_dir, "saved_models"), [*asked.interleaved(), asked.table.slice(0, 0)]
+    saved, parts = Datasets(spark, data_dir).saved_models, [*asked.interleaved(), asked.table.slice(0, 0)]
     answered = run_with_restarts(lambda: requests.answer_as_they_arrive(asked.stream, saved, output), asked, parts)
     assert_same_rows(answered, run_sql(statements.STREAM_SCORING_SQL, data_dir))
 
 
 def test_request_outcomes(data_dir, asked, output):
-    hourly = run_with_restarts(lambda: requests.count_outcomes_by_hour(asked.stream, output), asked, asked.interleaved())
+    parts = asked.interleaved()
+    hourly = run_with_restarts(lambda: requests.count_outcomes_by_hour(asked.stream, output), asked, parts)
     assert_same_rows(hourly, run_sql(statements.STREAM_REQUEST_OUTCOMES_SQL, data_dir))
 
 
@@ -142,5 +144,6 @@ def test_snapshot_folder(spark, data_dir, tmp_path, output):
     land(files.slice(40))
     stop_after_first_commit(job)
     assert_same_rows(job().drop("record_no"), run_sql(statements.STREAM_SNAPSHOT_INGEST_SQL, data_dir))
-    rejected = values(AppendTable(spark, f"{output}/rejected_files", listings.REJECTED_FILES).read(), "file_name")
-    assert "notes.txt" in rejected and len(rejected) == len(set(rejected))
+    rejected = AppendTable(spark, f"{output}/rejected_files", listings.REJECTED_FILES).read()
+    expected = f"SELECT file_name, status FROM {SNAPSHOT_FILES} WHERE status NOT IN ('ok', 'skipped')"
+    assert_same_rows(rejected, run_sql(expected, data_dir))

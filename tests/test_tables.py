@@ -2,10 +2,11 @@ import pytest
 
 from flatworth.operators import upserts
 from flatworth.operators.cleaning import latest_valid
-from flatworth.operators.conform import Selection, conform, normalize_headers, with_listing_id
+from flatworth.operators.selection import Selection, with_listing_id
 from flatworth.plans import tables as jobs
 from flatworth.plans.quality import check_keys, quarantine_unkeyed
 from flatworth.schemas import PROCESSED, RAW
+from flatworth.sources.conform import conform, normalize_headers
 from flatworth.sources.tables import read_stored
 from tests.builders import day, feed_of, noon, processed_of, raw_of, record, snapshot, stored, url, values, write_folder
 
@@ -37,6 +38,7 @@ def test_refresh_updates_three_columns_and_never_deletes(spark, tables, caplog):
             (99, 10_000_000),
         ]
     assert "1 processed keys have no raw row" in caplog.text
+    assert values(read_stored(spark, f"{tables.path}/orphans"), "url_id") == [99]
 
 
 def test_a_rerun_completes_a_refresh_that_stopped_between_the_commits(spark, tables):
@@ -77,8 +79,8 @@ def test_a_repeated_key_stops_the_commit_but_a_repeated_url_is_only_reported(spa
 
 
 def test_rebuild_prunes_stale_rows_and_orphans(spark, tables):
-    raw = [stored(1, floor=None), stored(2, price=5), stored(3), stored(4, total_meters=float("nan")), stored(6, price=None)]
-    tables.raw.commit(raw_of(spark, raw))
+    raw = [stored(1, floor=None), stored(2, price=5), stored(3), stored(4, total_meters=float("nan"))]
+    tables.raw.commit(raw_of(spark, [*raw, stored(6, price=None)]))
     tables.processed.commit(processed_of(spark, [stored(1, floor=None), stored(2), stored(4), stored(5)]))
     assert values(jobs.rebuild_processed(tables), "url_id", "action", "price") == [
         (1, "unchanged", 10_000_000),
