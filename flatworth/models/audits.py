@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from flatworth.functions.numbers import is_finite
 from flatworth.models.catalogue import newest_models, rank_models, with_model_as_of
-from flatworth.models.linear import LinearModel, own_model_prediction
+from flatworth.models.linear import LinearModel, as_array, own_model_prediction
 from flatworth.models.metrics import ACCURACY, DRIFT, metrics, report
 from flatworth.operators.cleaning import Limits
 from flatworth.operators.ranking import top_per_group
@@ -80,9 +80,10 @@ def leaderboard(test: DataFrame, saved_models: DataFrame) -> DataFrame:
 
     def evaluate(models: tuple[LinearModel, ...]) -> DataFrame:
         names = F.lit([model.name for model in models]).cast("array<string>")
-        predictions = F.array(*(model.prediction() for model in models)).cast("array<double>")
         return (
-            test.select("price", F.posexplode(predictions).alias("place", "prediction"))
+            test.select("*", F.posexplode(as_array(models)).alias("place", "model"))
+            .select("*", "model.*")
+            .withColumn("prediction", own_model_prediction())
             .groupBy("place")
             .agg(F.count("*").alias("n_test"), *metrics(*ACCURACY))
             .withColumn("model_name", F.get(names, "place"))

@@ -77,13 +77,21 @@ class Boxes:
             self.levels.insert(0, (lows, highs))
             lows, highs = np.minimum(lows[0::2], lows[1::2]), np.maximum(highs[0::2], highs[1::2])
 
-    def leaves_near(self, points: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs (point, leaf), by point, whose squared distance is within the point's limit."""
+    def leaves_near(
+        self, points: np.ndarray, limits: np.ndarray, tighten: bool = False
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs (point, leaf), by point, whose squared distance is within the point's limit.
+
+        Where any one leaf holds enough neighbours, ``tighten`` lowers the limits to the far corner of each box met.
+        """
         rows, nodes = np.arange(len(points)), np.zeros(len(points), np.int64)
         for lows, highs in self.levels:
             rows, nodes = np.repeat(rows, 2), (2 * nodes[:, None] + [0, 1]).ravel()
-            here = points[rows]
-            near = squared_distance(here, np.clip(here, lows[nodes], highs[nodes]), self.scales) <= limits[rows]
+            here, low, high = points[rows], lows[nodes], highs[nodes]
+            if tighten:
+                far_corner = np.where(here - low > high - here, low, high)
+                np.minimum.at(limits, rows, with_ties(squared_distance(here, far_corner, self.scales)))
+            near = squared_distance(here, np.clip(here, low, high), self.scales) <= limits[rows]
             rows, nodes = rows[near], nodes[near]
         return rows, nodes
 
@@ -107,7 +115,7 @@ def nearest(
         home = cuts.leaf_of(some)
         at_home = np.where(cuts.is_repeat[home], np.inf, squared_distance(some[:, None], leaves[home], scales))
         limits = with_ties(np.minimum(np.partition(at_home, k - 1, axis=1)[:, k - 1], bounds[chosen]))
-        rows, near = boxes.leaves_near(some, limits)
+        rows, near = boxes.leaves_near(some, limits, tighten=True)
         if len(rows) * leaves.shape[1] > _DISTANCES_AT_ONCE and len(chosen) > 1:
             return np.hstack([search(half) for half in np.array_split(chosen, 2)])
         squared = squared_distance(some[rows, None], leaves[near], scales)

@@ -6,9 +6,10 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from flatworth.models.moments import moments_by, solve
-from flatworth.schemas import COEFFICIENTS, FEATURES, WEIGHTS
+from flatworth.schemas import COEFFICIENTS, DOUBLE, FEATURES, WEIGHTS, schema_of
 
 
 def _weighted_sum(coefficients: Iterable[str]) -> Column:
@@ -38,7 +39,17 @@ class LinearModel:
 
     def prediction(self) -> Column:
         """A plain expression, so scoring needs no join, broadcast or Python worker."""
-        return _weighted_sum(f"double('{value}')" for value in (self.intercept, *self.weights))
+        return _weighted_sum(_literals(self))
+
+
+def _literals(model: LinearModel) -> list[str]:
+    return [f"double('{value}')" for value in (model.intercept, *model.weights)]
+
+
+def as_array(models: Iterable[LinearModel]) -> Column:
+    """A constant array with a struct of coefficients for each model."""
+    structs = ", ".join(f"struct({', '.join(_literals(model))})" for model in models)
+    return F.expr(f"array({structs})").cast(ArrayType(schema_of(**dict.fromkeys(COEFFICIENTS, DOUBLE))))
 
 
 def prediction_of(model: LinearModel | None) -> Column:

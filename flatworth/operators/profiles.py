@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
+# Every scanning task makes a sketch. This many of them are as much as one task should merge.
+_SKETCHES_PER_MERGE = 4096
+
 
 def rank_room_counts(records: DataFrame) -> DataFrame:
     """Records per non-null room count, ranked with the most common first."""
@@ -63,6 +66,7 @@ def estimate_percentiles(
     estimates = F.percentile_approx("value", [p / 100 for p in percentiles], accuracy)
     return (
         values.where("abs(value) < double('Infinity')")
+        .coalesce(_SKETCHES_PER_MERGE)
         .groupBy("rooms_count", "measure")
         .agg(F.count("*").alias("n_values"), F.map_from_arrays(F.lit(list(percentiles)), estimates).alias("found"))
         .select("*", F.explode("found").alias("percentile_no", "approx_value"))
@@ -78,14 +82,23 @@ def estimate_frequent_values(records: DataFrame, columns: Sequence[str], share:
     """
     cut = 0.9 * share
     at_most, tracked = round(2 / share), round(40 / share)
-    sketches = (F.expr(f"approx_top_k({name}, {at_most}, {tracked}) AS {name}") for name in columns)
+    merged_in_teams = records.groupBy((F.spark_partition_id() % _SKETCHES_PER_MERGE).alias("team")).agg(
+        F.count("*").alias("n_rows"),
+        *(F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in columns),
+    )
+    estimates = (
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}, {tracked}), {at_most}) AS {name}")
+        for name in columns
+    )
     as_rows = ", ".join(
         f"""transform({name}, top -> named_struct(
                 'key_name', '{name}', 'key_value', string(top.item), 'approx_rows', top.count))"""
         for name in columns
     )
+    # Grouping by a constant gives no row for no records, where Spark would fail to combine no sketches.
     return (
-        records.agg(F.count("*").alias("n_rows"), *sketches)
+        merged_in_teams.groupBy(F.lit(True))
+        .agg(F.sum("n_rows").alias("n_rows"), *estimates)
         .selectExpr("n_rows", f"inline(concat({as_rows}))")
         .where(f"key_value IS NOT NULL AND approx_rows >= n_rows * double({cut})")
         .drop("n_rows")

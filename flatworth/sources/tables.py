@@ -97,14 +97,15 @@ class _Table:
         """Write ``rows``. ``check`` sees them as written, before anyone else does, and may raise to refuse."""
 
         def write(folder: str) -> None:
-            rows.select(*self.schema.names).write.save(
-                folder, self.file_format.name, partitionBy=list(self.partition_by), **self.file_format.options
-            )
+            self._write(rows.select(*self.schema.names), folder)
             if check:
                 check(self._load([folder]))
 
         self.versions.commit(write, tag)
 
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows.write.save(folder, self.file_format.name, partitionBy=list(self.partition_by), **self.file_format.options)
+
     def _load(self, paths: list[str], **options: str) -> DataFrame:
         if not paths:
             return small_frame(self.spark, self.schema)

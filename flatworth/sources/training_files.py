@@ -13,7 +13,9 @@ def read_training_files(spark: SparkSession, folder: str) -> DataFrame:
     as_text = schema_of(**dict.fromkeys(TRAINING_FILE.names, TEXT))
     # File names arrive URL-encoded, but with a plus standing for itself.
     stored_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-    records = spark.read.csv(folder, as_text, header=True, escape='"').select(
+    # The parser allocates its buffer for every file, and the default of a megabyte dwarfs these.
+    reader = spark.read.options(header=True, escape='"', inputBufferSize=4096)
+    records = reader.csv(folder, as_text).select(
         original_name(stored_name).alias("file_name"),
         *(parse_cell(field.name, field.dataType).alias(field.name) for field in TRAINING_FILE),
     )

@@ -10,6 +10,7 @@ from flatworth.operators.history import price_changes
 from flatworth.operators.ranking import last_per_key
 from flatworth.operators.selection import identified, with_listing_id
 from flatworth.operators.splits import is_usable
+from flatworth.operators.upserts import replace_by_key
 from flatworth.schemas import (
     ARRIVAL_ORDER,
     BIGINT,
@@ -107,11 +108,12 @@ def emit_price_changes(feed: DataFrame, raw: DataFrame, output: str) -> DataFram
     def compare(batch: DataFrame, tag: str) -> None:
         quotes.commit(unseen(batch.distinct(), quotes.read(before=tag), "src_seq"), tag)
         arrived, before = quotes.read_commit(tag), known.read(before=tag)
+        latest = last_per_key(arrived, ["url_id"], ARRIVAL_ORDER, ["price"])
         # A known price has no place in the arrival order, and so comes first.
-        history = arrived.unionByName(before, allowMissingColumns=True)
+        history = arrived.unionByName(before.join(latest, "url_id", "left_semi"), allowMissingColumns=True)
         with Scratch(spark) as scratch:
             changes.commit(price_changes(history, scratch), tag)
-        known.commit(last_per_key(history, ["url_id"], ARRIVAL_ORDER, ["price"]), tag)
+        known.commit(replace_by_key(before, latest, "url_id"), tag)
 
     if not known.exists():
         known.commit(raw.where("price IS NOT NULL"))

@@ -9,11 +9,14 @@ from flatworth.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
-    # A zone with daylight saving shows up any use of the session's zone on times that have none.
-    session = build_session(
-        "local[8]", {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "America/New_York"}
-    )
+def spark(tmp_path_factory) -> Iterator[SparkSession]:
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # A zone with daylight saving shows up any use of the session's zone on times that have none.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

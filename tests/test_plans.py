@@ -7,10 +7,14 @@ import pytest
 from flatworth.operators.cleaning import training_set
 from flatworth.operators.requests import accepted
 from flatworth.operators.selection import SNAPSHOT_SELECTION, with_listing_id
+from flatworth.operators.upserts import upsert_raw
+from flatworth.plans.tables import ListingTables, load_raw, refresh_processed, table_records
 from flatworth.queries.registry import QUERIES
+from flatworth.queries.tables import REFRESH_TABLES_SQL
 from flatworth.schemas import FETCH_ORDER
-from flatworth.sources.datasets import Datasets
+from flatworth.sources.datasets import Datasets, dataset_path
 from flatworth.sources.snapshots import snapshot_records
+from tests.comparison import assert_same_rows, run_sql
 
 # The JVM interprets methods that are longer than this, instead of compiling them.
 JIT_LIMIT = 8000
@@ -25,6 +29,14 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def unbroadcast(spark):
+    """Plan the joins as for tables that are too large to broadcast."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_the_selection_reaches_the_scan_and_unused_columns_are_not_read(spark, data_dir, plan_of):
     records = with_listing_id(SNAPSHOT_SELECTION.apply(Datasets(spark, data_dir).feed))
     plan = plan_of(training_set(records, FETCH_ORDER, cap=None))
@@ -60,3 +72,17 @@ def test_snapshots_are_parsed_in_compiled_code_without_a_shuffle(spark, data_dir
     records = snapshot_records(Datasets(spark, data_dir).read("snapshot_files"))
     assert not re.search("Exchange|Python", plan_of(records))
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(records, "codegen")))) < JIT_LIMIT
+
+
+def test_bucketed_tables_are_never_shuffled_again(spark, data_dir, tmp_path, plan_of, unbroadcast):
+    bases = (dataset_path(data_dir, name) for name in ("raw_data", "processed_data"))
+    tables = ListingTables(spark, str(tmp_path / "it's here"), *bases, bucketed=True)
+    feed = Datasets(spark, data_dir).feed
+    for days in ("batch_date < '2025-05-01'", "batch_date >= '2025-05-01'"):
+        load_raw(tables, feed.where(days))
+    for _ in range(3):
+        refresh_processed(tables)
+    assert_same_rows(tables.overview(), run_sql(REFRESH_TABLES_SQL, data_dir))
+    assert len(tables.raw.read().inputFiles()) == 8 and len(tables.processed.read().inputFiles()) <= 16
+    assert "Exchange" not in plan_of(tables.overview())
+    assert len(re.findall(r"\(\d+\) Exchange", plan_of(upsert_raw(tables.raw.read(), table_records(feed))))) == 1
