@@ -13,7 +13,7 @@ _METRICS = {
     "r2": f"if(min(price) = max(price), double({_MSE} = 0), 1 - try_divide({_MSE}, var_pop(price)))",
 }
 
-# The figures by which a model is judged, and those by which a served model is watched.
+# The figures by which models are compared, and those by which a served model is watched.
 ACCURACY = ("mae", "mse", "rmse", "r2")
 DRIFT = ("bias", "mae", "rmse")
 

@@ -20,7 +20,7 @@ def quarantine_unkeyed(feed: DataFrame, quarantine: str) -> DataFrame:
 
 
 def check_keys(tables: Mapping[str, DataFrame], repeats: str) -> DataFrame:
-    """Judge each table's ``url_id`` and ``url``, and write the repeated values with their counts to ``repeats``."""
+    """Check each table's ``url_id`` and ``url``, and write the repeated values with their counts to ``repeats``."""
     census = materialize(value_census(tables))
     store(census.where("kind = 'repeated'").drop("kind"), repeats)
     return key_verdicts(census, tables)

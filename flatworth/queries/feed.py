@@ -133,5 +133,5 @@ def approx_frequent_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_price_area_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the raw table's price and area percentiles per room count, to review the cleaning limits."""
+    """Estimate the raw table's price and area percentiles per room count, to choose the cleaning limits."""
     return profiles.estimate_percentiles(Datasets(spark, data_dir).raw)

@@ -7,8 +7,8 @@ from pyspark.sql import SparkSession
 
 from flatworth.models.store import ModelStore
 from flatworth.plans.tables import ListingTables
+from flatworth.sources.archives import unpack
 from flatworth.sources.datasets import Datasets, dataset_path
-from flatworth.sources.folders import unpack
 from flatworth.sources.scratch import Scratch, new_workspace
 
 

@@ -10,9 +10,9 @@ from flatworth.plans import snapshots as jobs
 from flatworth.queries import sql_parts as sql
 from flatworth.queries.inputs import unpacked_folder
 from flatworth.schemas import ATTRIBUTE_TYPES, ATTRIBUTES, NUMERIC_ATTRIBUTES, SNAPSHOT_ORDER, TRAINING_COLUMNS
+from flatworth.sources.archives import spread_packed_files, unpack
 from flatworth.sources.conform import nan_to_null
 from flatworth.sources.datasets import Datasets
-from flatworth.sources.folders import spread_packed_files, unpack
 from flatworth.sources.scratch import new_workspace
 from flatworth.sources.snapshots import bad_cells, inventory, snapshot_records
 from flatworth.sources.tables import store

@@ -40,6 +40,11 @@ class Folder:
         """Create an empty file, failing if it exists."""
         self._files.create((self / name)._location, False).close()
 
+    def move(self, name: str, target: "Folder") -> None:
+        """Give a file in this folder the path ``target``, on the same file system."""
+        if not self._files.rename((self / name)._location, target._location):
+            raise OSError(f"Could not create {target.path}; it may exist already.")
+
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._location).getLength()
 

@@ -1,19 +1,9 @@
-"""Folders of text files as DataFrames of ``(file_name, content)``, and back.
-
-Archives of many small files are kept *packed*, as a Parquet table of that shape; ``unpack`` restores the
-folder. Names that Spark would hide or a file system would refuse are unpacked as ``%`` plus their URL
-encoding, and the readers here give the original name back.
-"""
+"""Folders of text files as DataFrames of ``(file_name, content)``."""
 
 import math
-import re
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote, urlsplit
 
-import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,22 +13,20 @@ from flatworth.sources.filesystem import Folder
 from flatworth.sources.frames import small_frame
 
 _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# Names that Spark would hide, take for a path or a pattern, or try to decompress.
-_NEEDS_ESCAPE = re.compile(r"^$|^[_.%]|[/:\\\x00-\x1f*?{}\[\]]|\.(_COPYING_|gz|gzip|bz2|zstd?|lz4|snappy|deflate)$")
 _BYTES_PER_TASK, _TASKS_PER_CORE = 16 * 1024 * 1024, 6
 
-# Hadoop's names for the file systems that Arrow knows under another scheme.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# Names that Spark would hide, take for a path or a pattern, or try to decompress.
+_NEEDS_ESCAPE = r"^$|^[_.%]|[/:\\\x00-\x1f*?{}\[\]]|\.(_COPYING_|gz|gzip|bz2|zstd?|lz4|snappy|deflate)$"
 
 
-def _stored_name(file_name: str) -> str:
-    if _NEEDS_ESCAPE.search(file_name):
-        return "%" + quote(file_name, safe="").replace(".", "%2E")
-    return file_name
+def stored_name(name: Column) -> Column:
+    """The name under which Spark can read a file: its own, or else ``%`` and its URL encoding."""
+    encoded = F.regexp_replace(F.regexp_replace(F.url_encode(name), r"\.", "%2E"), r"\*", "%2A")
+    return F.when(name.rlike(_NEEDS_ESCAPE), F.concat(F.lit("%"), encoded)).otherwise(name)
 
 
 def original_name(stored: Column) -> Column:
-    """Undo the escaping of a file name."""
+    """The inverse of ``stored_name``."""
     unescaped = F.when(stored.startswith("%"), F.try_url_decode(F.substr(stored, F.lit(2))))
     return F.coalesce(unescaped, stored)
 
@@ -60,12 +48,6 @@ def bundle_small_files(scan: DataFrame, folder: str) -> DataFrame:
     return scan.coalesce(max(tasks, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
 
 
-def spread_packed_files(files: DataFrame) -> DataFrame:
-    """Use every core on a packed archive that compresses into fewer splits than there are cores."""
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(cores, "file_name") if files.rdd.getNumPartitions() < cores else files
-
-
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file with content that lies directly in a folder, whatever its extension.
 
@@ -104,28 +86,3 @@ def small_file_settings(spark: SparkSession) -> Iterator[None]:
     finally:
         for key in unset:
             spark.conf.unset(key)
-
-
-def unpack(files: DataFrame, folder: str) -> str:
-    """Write each ``(file_name, content)`` row as a file in ``folder``, from the executors. Returns ``folder``.
-
-    A file gets its name only when it is complete, so a retried task or a watching stream never sees half.
-    """
-    target = Folder(files.sparkSession, folder)
-    target.create()
-    address = urlsplit(quote(target.uri, safe="/:@"))
-    uri = f"{_ARROW_SCHEMES.get(address.scheme, address.scheme)}://{address.netloc}{address.path}"
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = pyarrow.fs.FileSystem.from_uri(uri)
-        unfinished = f"{root}/.{uuid.uuid4().hex}"
-        for batch in batches:
-            for name, content in zip(batch["file_name"].to_pylist(), batch["content"]):
-                with file_system.open_output_stream(unfinished) as file:
-                    file.write(content.as_buffer())
-                file_system.move(unfinished, f"{root}/{_stored_name(name)}")
-            yield batch.select(["file_name"])
-
-    written = files.select("file_name", "content").mapInArrow(write_files, "file_name string")
-    written.write.format("noop").mode("append").save()
-    return folder

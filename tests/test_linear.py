@@ -19,6 +19,7 @@ from flatworth.plans.tables import ListingTables
 from flatworth.queries import sql_parts as sql
 from flatworth.queries.training import linear_fit_per_district
 from flatworth.schemas import COEFFICIENTS, FEATURES, TRAINING_COLUMNS
+from tests.brute_force import design, least_squares, rmse
 from tests.builders import (
     day,
     feed_of,
@@ -36,20 +37,6 @@ from tests.builders import (
 from tests.comparison import run_sql
 
 
-def design(flats) -> np.ndarray:
-    return np.array([[1.0, *(flat[name] for name in FEATURES)] for flat in flats])
-
-
-def least_squares(flats) -> np.ndarray:
-    return np.linalg.lstsq(design(flats), [flat["price"] for flat in flats])[0]
-
-
-def rmse(coefficients, flats) -> float | None:
-    if not flats:
-        return None
-    return float(np.sqrt(np.mean((design(flats) @ coefficients - [flat["price"] for flat in flats]) ** 2)))
-
-
 def test_fit_equals_numpy_and_mllib(spark):
     flats = random_flats(500)
     rows = processed_of(spark, flats).repartition(5)

@@ -1,4 +1,4 @@
-"""Forests and boosting, judged by held-out accuracy."""
+"""Forests and boosting, measured by held-out accuracy."""
 
 from functools import partial
 
@@ -15,9 +15,9 @@ from flatworth.queries import model_selection as queries
 from flatworth.queries import sql_parts as sql
 from flatworth.queries.training import TRAIN_FROM_FILES_SQL
 from flatworth.schemas import TRAINING_COLUMNS
+from tests.brute_force import all_pairs, matrix
 from tests.builders import is_test, processed_of, random_flats, values
 from tests.comparison import run_sql
-from tests.test_neighbours import all_pairs, matrix
 
 SHORT_FITS = {"forest": partial(trees.fit_forest, trees=5), "boosting": partial(trees.fit_boosting, stages=5)}
 
