@@ -25,9 +25,9 @@ def listing_versions(records: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def price_changes(quotes: DataFrame, scratch: Scratch) -> DataFrame:
-    """One row per quote whose price differs from that of the listing's quote before it, in arrival order."""
-    runs = value_runs(quotes, "url_id", ARRIVAL_ORDER, ["price"], scratch)
+def price_changes(sightings: DataFrame, scratch: Scratch) -> DataFrame:
+    """One row per sighting whose price differs from that of the listing's sighting before it, in arrival order."""
+    runs = value_runs(sightings, "url_id", ARRIVAL_ORDER, ["price"], scratch)
     return runs.where("successor IS NOT NULL").selectExpr(
         "successor.src_seq",
         "url_id",

@@ -1,5 +1,6 @@
 """Folders on any file system that the session can reach, through the session's own Hadoop settings."""
 
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -36,9 +37,14 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, failing if it exists."""
-        self._files.create((self / name)._location, False).close()
+    def write_text(self, name: str, text: str = "") -> None:
+        """Create a small file, failing if it exists."""
+        with closing(self._files.create((self / name)._location, False)) as file:
+            file.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._files.open((self / name)._location)) as file:
+            return file.readAllBytes().decode()
 
     def move(self, name: str, target: "Folder") -> None:
         """Give a file in this folder the path ``target``, on the same file system."""

@@ -9,8 +9,10 @@ A commit may carry a *tag*, such as the identity of a streaming batch. Committin
 which is what makes replays harmless.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -19,6 +21,7 @@ from flatworth.sources.filesystem import Folder
 from flatworth.sources.frames import small_frame
 
 _MARKER = "_COMMITTED"
+_DESCRIPTION = "_table.json"
 _VERSION_PATTERN = "v" + "[0-9]" * 8 + "*"
 
 
@@ -72,10 +75,12 @@ class Versions:
         taken = (int(name.partition("-")[0][1:]) for name in self.root.glob(_VERSION_PATTERN))
         folder = self.root / (f"v{max(taken, default=0) + 1:08d}" + (f"-{tag}" if tag else ""))
         write(folder.path)
-        folder.touch(_MARKER)
+        folder.write_text(_MARKER)
 
 
 class _Table:
+    kind: ClassVar[str]
+
     def __init__(
         self,
         spark: SparkSession,
@@ -98,11 +103,20 @@ class _Table:
 
         def write(folder: str) -> None:
             self._write(rows.select(*self.schema.names), folder)
+            Folder(self.spark, folder).write_text(_DESCRIPTION, json.dumps(self._description()))
             if check:
                 check(self._load([folder]))
 
         self.versions.commit(write, tag)
 
+    def _description(self) -> dict:
+        return {
+            "kind": self.kind,
+            "schema": self.schema.jsonValue(),
+            "file_format": asdict(self.file_format),
+            "partition_by": self.partition_by,
+        }
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.save(folder, self.file_format.name, partitionBy=list(self.partition_by), **self.file_format.options)
 
@@ -121,6 +135,8 @@ class VersionedTable(_Table):
     commit. They are only read, so adopting a large table copies nothing.
     """
 
+    kind = "versioned"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -152,6 +168,8 @@ class VersionedTable(_Table):
 class AppendTable(_Table):
     """A table to which each commit adds rows."""
 
+    kind = "append"
+
     def read(self, before: str | None = None) -> DataFrame:
         """All rows, or those committed before the commit tagged ``before``."""
         return self._load(self.versions.committed(before))
@@ -164,6 +182,8 @@ class AppendTable(_Table):
 class PartitionedTable(_Table):
     """A table in which a commit replaces the partitions that it writes and leaves the others alone."""
 
+    kind = "partitioned"
+
     def read(self) -> DataFrame:
         pattern = "/".join(f"{name}=*" for name in self.partition_by)
         rows, replaced = self._load([]), set()
@@ -185,5 +205,11 @@ def store(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> Data
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """Read Parquet at ``path``: the current version of a stored table, or else the plain files there."""
-    return spark.read.parquet(*Versions(spark, path).committed()[-1:] or [path])
+    """The current content of the stored table at ``path``, whatever its kind; or else the Parquet files there."""
+    committed = Versions(spark, path).committed()
+    if not committed:
+        return spark.read.parquet(path)
+    described = json.loads(Folder(spark, committed[-1]).read_text(_DESCRIPTION))
+    table = {table.kind: table for table in (VersionedTable, AppendTable, PartitionedTable)}[described["kind"]]
+    schema, file_format = StructType.fromJson(described["schema"]), FileFormat(**described["file_format"])
+    return table(spark, path, schema, file_format, described["partition_by"]).read()

@@ -1,4 +1,4 @@
-"""Streaming jobs.
+"""Streaming jobs. Each catches up and returns its table or, given an interval in ``every``, keeps running.
 
 No record is ever too late here and no key expires, so a watermark could never release Spark's own state. The
 jobs keep their state in stored tables instead, where it can also be queried, and where a batch's copies are

@@ -30,7 +30,7 @@ from flatworth.sources.folders import small_file_settings, stream_folder, zero_b
 from flatworth.sources.scratch import Scratch
 from flatworth.sources.snapshots import rejected_files, snapshot_records
 from flatworth.sources.tables import AppendTable, VersionedTable
-from flatworth.streaming.runner import drain, unseen
+from flatworth.streaming.runner import run_batches, unseen
 
 NEWEST_LISTINGS = schema_of(
     src_group=TEXT, url_id=BIGINT, id_rank=INT, src_seq=BIGINT, load_date=TIME, **TRAINING_TYPES
@@ -45,7 +45,7 @@ SNAPSHOT_LISTINGS = schema_of(
     **TRAINING_TYPES,
 )
 REJECTED_FILES = schema_of(file_name=TEXT, status=TEXT)
-QUOTES = schema_of(src_seq=BIGINT, batch_date=DATE, url_id=BIGINT, load_date=TIME, price=BIGINT)
+SIGHTINGS = schema_of(src_seq=BIGINT, batch_date=DATE, url_id=BIGINT, load_date=TIME, price=BIGINT)
 KNOWN_PRICES = schema_of(url_id=BIGINT, price=BIGINT)
 PRICE_CHANGES = schema_of(src_seq=BIGINT, url_id=BIGINT, load_date=TIME, old_price=BIGINT, new_price=BIGINT)
 SCORED_LISTINGS = schema_of(
@@ -54,7 +54,7 @@ SCORED_LISTINGS = schema_of(
 DAILY_ERROR = schema_of(load_day=DATE, n_listings=BIGINT, **dict.fromkeys(DRIFT, DOUBLE))
 
 
-def track_newest_listings(feed: DataFrame, output: str, cap: int = GROUP_CAP) -> DataFrame:
+def track_newest_listings(feed: DataFrame, output: str, cap: int = GROUP_CAP, every: str | None = None) -> DataFrame:
     """Keep ``newest_listings``: each group's ``cap`` highest ids, with their most recently fetched record.
 
     An id that has dropped off a list can never return to it, so the lists are all the state there is.
@@ -66,12 +66,12 @@ def track_newest_listings(feed: DataFrame, output: str, cap: int = GROUP_CAP) ->
         contenders = lists.read(before=tag).drop("id_rank").unionByName(batch)
         lists.commit(newest_listings(contenders, FETCH_ORDER, columns, cap), tag)
 
-    drain(nan_to_null(with_listing_id(feed).select(*GROUP_KEY, *columns)), f"{output}/checkpoint", merge)
+    run_batches(nan_to_null(with_listing_id(feed).select(*GROUP_KEY, *columns)), f"{output}/checkpoint", merge, every)
     return lists.read()
 
 
 def track_snapshot_folder(
-    spark: SparkSession, folder: str, output: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, output: str, files_per_batch: int | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep ``listings``: the newest snapshot record of each group and listing, and how many it has had.
 
@@ -90,24 +90,24 @@ def track_snapshot_folder(
         listings.commit(last_per_key(contenders, GROUP_KEY, SNAPSHOT_ORDER, columns, total), tag)
 
     with small_file_settings(spark):
-        drain(stream_folder(spark, folder, files_per_batch), f"{output}/checkpoint", merge)
+        run_batches(stream_folder(spark, folder, files_per_batch), f"{output}/checkpoint", merge, every)
     rejects.commit(rejected_files(zero_byte_files(spark, folder).join(rejects.read(), "file_name", "left_anti")))
     return listings.read()
 
 
-def emit_price_changes(feed: DataFrame, raw: DataFrame, output: str) -> DataFrame:
+def emit_price_changes(feed: DataFrame, raw: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Append to ``price_changes`` each record that changes a listing's known price, in arrival order.
 
     Known prices start as those in ``raw``. A listing's first price is no change.
     """
     spark = feed.sparkSession
-    quotes = AppendTable(spark, f"{output}/quotes", QUOTES)
+    sightings = AppendTable(spark, f"{output}/sightings", SIGHTINGS)
     changes = AppendTable(spark, f"{output}/price_changes", PRICE_CHANGES)
     known = VersionedTable(spark, f"{output}/known_prices", KNOWN_PRICES)
 
     def compare(batch: DataFrame, tag: str) -> None:
-        quotes.commit(unseen(batch.distinct(), quotes.read(before=tag), "src_seq"), tag)
-        arrived, before = quotes.read_commit(tag), known.read(before=tag)
+        sightings.commit(unseen(batch.distinct(), sightings.read(before=tag), "src_seq"), tag)
+        arrived, before = sightings.read_commit(tag), known.read(before=tag)
         latest = last_per_key(arrived, ["url_id"], ARRIVAL_ORDER, ["price"])
         # A known price has no place in the arrival order, and so comes first.
         history = arrived.unionByName(before.join(latest, "url_id", "left_semi"), allowMissingColumns=True)
@@ -117,14 +117,18 @@ def emit_price_changes(feed: DataFrame, raw: DataFrame, output: str) -> DataFram
 
     if not known.exists():
         known.commit(raw.where("price IS NOT NULL"))
-    drain(identified(feed.where("price IS NOT NULL")).select(*QUOTES.names), f"{output}/checkpoint", compare)
+    priced = identified(feed.where("price IS NOT NULL"))
+    run_batches(priced.select(*SIGHTINGS.names), f"{output}/checkpoint", compare, every)
     return changes.read()
 
 
-def track_model_error(feed: DataFrame, saved_models: DataFrame, output: str, limits: Limits = Limits()) -> DataFrame:
+def track_model_error(
+    feed: DataFrame, saved_models: DataFrame, output: str, limits: Limits = Limits(), every: str | None = None
+) -> DataFrame:
     """Keep ``daily_error``: the served model's error on each day's listings, one record per listing and day.
 
     Only the days that a batch has records for are recomputed, which is also how a late record revises its day.
+    A record keeps the prediction of the model that was served when it arrived.
     """
     model = served_model(saved_models)
     scored = AppendTable(feed.sparkSession, f"{output}/scored_listings", SCORED_LISTINGS)
@@ -142,5 +146,5 @@ def track_model_error(feed: DataFrame, saved_models: DataFrame, output: str, lim
 
     usable = identified(feed.where(limits.passed() & is_usable()))
     priced = usable.withColumns({"load_day": F.col("load_date").cast("date"), "prediction": model.prediction()})
-    drain(priced.select(*SCORED_LISTINGS.names), f"{output}/checkpoint", revise)
+    run_batches(priced.select(*SCORED_LISTINGS.names), f"{output}/checkpoint", revise, every)
     return daily.read()

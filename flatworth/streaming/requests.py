@@ -7,7 +7,7 @@ from flatworth.models.catalogue import served_model
 from flatworth.operators.requests import STATUSES, responses, validate
 from flatworth.schemas import BIGINT, DOUBLE, TEXT, TIME, schema_of
 from flatworth.sources.tables import AppendTable, VersionedTable
-from flatworth.streaming.runner import drain, unseen
+from flatworth.streaming.runner import run_batches, unseen
 
 _COUNTS = ("n_requests", *(f"n_{status}" for status in STATUSES))
 
@@ -16,7 +16,9 @@ OUTCOMES = schema_of(request_id=BIGINT, received_at=TIME, status=TEXT)
 HOURLY_OUTCOMES = schema_of(hour_start=TIME, **dict.fromkeys(_COUNTS, BIGINT))
 
 
-def answer_as_they_arrive(requests: DataFrame, saved_models: DataFrame, output: str) -> DataFrame:
+def answer_as_they_arrive(
+    requests: DataFrame, saved_models: DataFrame, output: str, every: str | None = None
+) -> DataFrame:
     """Append one response per new request to ``responses``, from the model that is served at start-up."""
     model = served_model(saved_models)
     answered = AppendTable(requests.sparkSession, f"{output}/responses", RESPONSES)
@@ -25,11 +27,11 @@ def answer_as_they_arrive(requests: DataFrame, saved_models: DataFrame, output:
         new = unseen(validate(batch), answered.read(before=tag), "request_id")
         answered.commit(responses(new, model.name, model.prediction()), tag)
 
-    drain(requests.select("request_id", "body"), f"{output}/checkpoint", answer)
+    run_batches(requests.select("request_id", "body"), f"{output}/checkpoint", answer, every)
     return answered.read()
 
 
-def count_outcomes_by_hour(requests: DataFrame, output: str) -> DataFrame:
+def count_outcomes_by_hour(requests: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep ``hourly_outcomes``: the requests of each hour by status. A late one revises the hour it is from."""
     outcomes = AppendTable(requests.sparkSession, f"{output}/outcomes", OUTCOMES)
     hourly = VersionedTable(requests.sparkSession, f"{output}/hourly_outcomes", HOURLY_OUTCOMES)
@@ -44,5 +46,5 @@ def count_outcomes_by_hour(requests: DataFrame, output: str) -> DataFrame:
         totals = (F.sum(name).alias(name) for name in _COUNTS)
         hourly.commit(hourly.read(before=tag).unionByName(increments).groupBy("hour_start").agg(*totals), tag)
 
-    drain(requests.select("request_id", "received_at", "body"), f"{output}/checkpoint", count)
+    run_batches(requests.select("request_id", "received_at", "body"), f"{output}/checkpoint", count, every)
     return hourly.read()

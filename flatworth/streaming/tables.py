@@ -15,7 +15,7 @@ from flatworth.plans.tables import ListingTables, table_records
 from flatworth.plans.training import Evaluation, train_on_table
 from flatworth.schemas import TRAINING_COLUMNS
 from flatworth.sources.conform import nan_to_null
-from flatworth.streaming.runner import drain
+from flatworth.streaming.runner import run_batches
 
 
 def refresh_and_retrain(
@@ -45,5 +45,5 @@ def refresh_and_retrain(
         tables.processed.commit(replace_by_key(tables.processed.read(before=tag), latest, "url_id"), tag)
 
     tables.create_if_absent()
-    drain(feed, f"{tables.path}/checkpoint", apply_days)
+    run_batches(feed, f"{tables.path}/checkpoint", apply_days)
     return train_on_table(tables.processed.read(), store, run_time, holdout)

@@ -11,7 +11,7 @@ from flatworth.operators.history import lifetimes, listing_versions
 from flatworth.operators.joins import join_hot_keys_apart
 from flatworth.operators.profiles import listings_in_several_groups
 from flatworth.operators.ranking import top_per_group
-from flatworth.operators.runs import value_runs
+from flatworth.operators.runs import _runs_within_slices, value_runs
 from flatworth.operators.selection import identified
 from flatworth.operators.splits import Holdout, exact_split
 from flatworth.plans.training import write_split
@@ -41,6 +41,12 @@ def test_runs_are_stitched_across_slices(spark, uncoalesced, chance_of_change):
         assert values(found, *found.columns) == expected
 
 
+def test_no_task_gets_the_whole_of_a_hot_key(spark, uncoalesced):
+    rows = spark.range(24_000).selectExpr("if(id % 2 = 0, 5000, id) AS key", "id AS place", "id AS value")
+    slices = _runs_within_slices(rows, "key", ["place"], ["value"]).groupBy("slice").count()
+    assert max(values(slices, "count")) < 24_000 / 5
+
+
 def test_versions_follow_fetch_time_and_may_return(spark):
     feed = [
         record(1, 7, on=1, total_meters=None),

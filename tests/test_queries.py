@@ -1,4 +1,4 @@
-"""Every query against its SQL statement, and on input without rows."""
+"""Every query against its SQL statement on damaged and skewed data, and on input without rows."""
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -35,17 +35,17 @@ def empty_data_dir(tmp_path_factory) -> str:
     return folder
 
 
-@pytest.fixture(scope="module", params=["as_given", "roughened"])
-def compared_dir(request, data_dir, tmp_path_factory) -> str:
-    return data_dir if request.param == "as_given" else roughen(data_dir, tmp_path_factory.mktemp("rough"))
+@pytest.fixture(scope="module")
+def rough_data_dir(data_dir, tmp_path_factory) -> str:
+    return roughen(data_dir, tmp_path_factory.mktemp("rough"))
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if statement_of(query)])
-def test_query_equals_its_sql(spark, compared_dir, name):
+def test_query_equals_its_sql(spark, rough_data_dir, name):
     query = QUERIES[name]
-    expected = run_sql(statement_of(query), compared_dir)
+    expected = run_sql(statement_of(query), rough_data_dir)
     assert expected.num_rows
-    assert_same_rows(query(spark, compared_dir), expected)
+    assert_same_rows(query(spark, rough_data_dir), expected)
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -1,6 +1,8 @@
 """Each stream, fed in several batches and stopped at awkward moments, against the SQL over all its input."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,7 +16,7 @@ from flatworth.queries import streams as statements
 from flatworth.queries.inputs import stored_tables
 from flatworth.queries.sql_parts import SNAPSHOT_FILES
 from flatworth.sources.datasets import SCHEMAS, Datasets, dataset_path, file_stream
-from flatworth.sources.tables import AppendTable, Versions
+from flatworth.sources.tables import Versions, read_stored
 from flatworth.streaming import listings, requests
 from flatworth.streaming.tables import refresh_and_retrain
 from tests.builders import day, models_of, noon, values
@@ -33,9 +35,10 @@ class Landing:
     def land(self, *parts: pa.Table) -> None:
         for part in parts:
             self.landed += 1
-            path = self.folder / f"{self.landed}.parquet"
-            pq.write_table(part, path)
-            os.utime(path, (self.landed, self.landed))
+            unfinished = self.folder / ".unfinished"
+            pq.write_table(part, unfinished)
+            os.utime(unfinished, (self.landed, self.landed))
+            unfinished.rename(self.folder / f"{self.landed}.parquet")
 
     def interleaved(self) -> list[pa.Table]:
         """Three parts that each span the whole time, with a sixth of the rows in two of them."""
@@ -120,6 +123,22 @@ def test_scoring(spark, data_dir, asked, output):
     assert_same_rows(answered, run_sql(statements.STREAM_SCORING_SQL, data_dir))
 
 
+def test_a_running_stream_answers_requests_as_they_land(spark, data_dir, asked, output):
+    saved = Datasets(spark, data_dir).saved_models
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(requests.answer_as_they_arrive, asked.stream, saved, output, every="100 milliseconds")
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        for stream in spark.streams.active:
+            try:
+                for part in asked.interleaved():
+                    asked.land(part)
+                    stream.processAllAvailable()
+            finally:
+                stream.stop()
+        assert_same_rows(running.result(), run_sql(statements.STREAM_SCORING_SQL, data_dir))
+
+
 def test_request_outcomes(data_dir, asked, output):
     parts = asked.interleaved()
     hourly = run_with_restarts(lambda: requests.count_outcomes_by_hour(asked.stream, output), asked, parts)
@@ -144,6 +163,6 @@ def test_snapshot_folder(spark, data_dir, tmp_path, output):
     land(files.slice(40))
     stop_after_first_commit(job)
     assert_same_rows(job().drop("record_no"), run_sql(statements.STREAM_SNAPSHOT_INGEST_SQL, data_dir))
-    rejected = AppendTable(spark, f"{output}/rejected_files", listings.REJECTED_FILES).read()
+    rejected = read_stored(spark, f"{output}/rejected_files")
     expected = f"SELECT file_name, status FROM {SNAPSHOT_FILES} WHERE status NOT IN ('ok', 'skipped')"
     assert_same_rows(rejected, run_sql(expected, data_dir))
