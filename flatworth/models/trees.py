@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
@@ -18,14 +19,14 @@ from flatworth.sources.scratch import Scratch
 
 Ensemble = RandomForestRegressionModel | GBTRegressionModel
 
-_MOST_ROWS_PER_TASK = 2_000_000
+_LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 5_000, 2_000_000
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows)
 
 
-def _fit[Kind: Ensemble](estimator: Estimator[Kind], rows: DataFrame, least_rows_per_task: int) -> Kind:
+def _fit[Kind: Ensemble](estimator: Estimator[Kind], rows: DataFrame) -> Kind:
     """Fit on tasks of a useful size, with the rows in an order that depends only on their values.
 
     MLlib draws its random numbers by position, so without that order a seed would not fix the model.
@@ -33,7 +34,7 @@ def _fit[Kind: Ensemble](estimator: Estimator[Kind], rows: DataFrame, least_rows
     with Scratch(rows.sparkSession) as scratch:
         rows = scratch.materialize(rows)
         count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(cores, count // least_rows_per_task), math.ceil(count / _MOST_ROWS_PER_TASK))
+        tasks = max(1, min(cores, count // _LEAST_ROWS_PER_TASK), math.ceil(count / _MOST_ROWS_PER_TASK))
         laid_out = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
         return estimator.fit(_with_vector(laid_out))
 
@@ -53,23 +54,32 @@ def fit_forest(
         featureSubsetStrategy="all",
         seed=seed,
     )
-    return _fit(forest, train, least_rows_per_task=1_000)
+    return _fit(forest, train)
 
 
 def fit_boosting(
-    train: DataFrame, stages: int = 100, depth: int = 3, rate: float = 0.1, seed: int = 42
+    train: DataFrame, stages: int = 100, depth: int = 3, rate: float = 0.1, leaf_flats: int = 10, seed: int = 42
 ) -> GBTRegressionModel:
-    """Gradient-boosted trees with squared loss.
+    """Gradient-boosted trees with squared loss. Each stage after the first corrects ``rate`` of the residual.
 
     Boosting reads its input once per stage and level. Under squared loss, flats with equal features act
     exactly like one flat with their mean price and their count as weight. So those hundreds of passes run
-    over the distinct flats, whose number stops growing long before the table does.
+    over the distinct flats, whose number stops growing long before the table does. A leaf spans at least
+    ``leaf_flats`` of them, so that no single mistyped price gets a leaf of its own.
     """
     flats = train.groupBy(*FEATURES).agg(F.avg("price").alias("price"), F.count("*").alias("weight"))
     boosting = GBTRegressor(
-        labelCol="price", weightCol="weight", maxIter=stages, maxDepth=depth, stepSize=rate, seed=seed
+        labelCol="price",
+        weightCol="weight",
+        maxIter=stages,
+        maxDepth=depth,
+        # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
+        stepSize=rate / 2,
+        maxBins=128,
+        minInstancesPerNode=leaf_flats,
+        seed=seed,
     )
-    return _fit(boosting, flats, least_rows_per_task=5_000)
+    return _fit(boosting, flats)
 
 
 def predict(model: Ensemble, rows: DataFrame) -> DataFrame:
@@ -81,3 +91,16 @@ def rmse_by_stage(model: GBTRegressionModel, rows: DataFrame) -> list[float]:
     """The error on ``rows`` of the model cut off after each of its stages, from one pass."""
     weighted = _with_vector(rows).withColumn("weight", F.lit(1.0))
     return [math.sqrt(mse) for mse in model.evaluateEachIteration(weighted, "squared")]
+
+
+def importances(model: Ensemble, train: DataFrame) -> list[float]:
+    """Each feature's share of the squared error on ``train`` that the model's splits remove.
+
+    MLlib's own figure for boosting weighs the first tree like the later ones, although it takes a full step and
+    they take small ones. Here each tree counts by the error that its stage removes.
+    """
+    if isinstance(model, RandomForestRegressionModel):
+        return model.featureImportances.toArray().tolist()
+    errors = [train.agg(F.var_pop("price")).first()[0], *np.square(rmse_by_stage(model, train))]
+    removed = -np.diff(errors) @ [tree.featureImportances.toArray() for tree in model.trees]
+    return (removed / (removed.sum() or 1)).tolist()

@@ -140,9 +140,9 @@ def feature_importance(rows: DataFrame, holdout: Holdout = Holdout()) -> DataFra
     fits = {FOREST: partial(trees.fit_forest, train), BOOSTING: partial(trees.fit_boosting, train)}
     models = {} if train.isEmpty() else _side_by_side(spark, fits)
     shares = (
-        {"model": name, "feature": feature, "importance": float(importance)}
+        {"model": name, "feature": feature, "importance": importance}
         for name, model in models.items()
-        for feature, importance in zip(FEATURES, model.featureImportances.toArray())
+        for feature, importance in zip(FEATURES, trees.importances(model, train))
     )
     rank = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("importance"), "feature"))
     table = small_frame(spark, schema_of(model=TEXT, feature=TEXT, importance=DOUBLE), shares)

@@ -15,6 +15,7 @@ from flatworth.plans.tables import ListingTables, table_records
 from flatworth.plans.training import Evaluation, train_on_table
 from flatworth.schemas import TRAINING_COLUMNS
 from flatworth.sources.conform import nan_to_null
+from flatworth.sources.scratch import Scratch
 from flatworth.streaming.runner import run_batches
 
 
@@ -41,8 +42,9 @@ def refresh_and_retrain(
         raw, records = nan_to_null(tables.raw.read(before=tag)), table_records(days, selection, run_time)
         tables.raw.commit(upsert_raw(raw, records), tag)
         written = day_end_states(raw, records, first_run).where(limits.passed())
-        latest = last_per_key(written, ["url_id"], ["batch_date"], TRAINING_COLUMNS)
-        tables.processed.commit(replace_by_key(tables.processed.read(before=tag), latest, "url_id"), tag)
+        with Scratch(tables.spark) as scratch:
+            latest = scratch.materialize(last_per_key(written, ["url_id"], ["batch_date"], TRAINING_COLUMNS))
+            tables.processed.commit(replace_by_key(tables.processed.read(before=tag), latest, "url_id"), tag)
 
     tables.create_if_absent()
     run_batches(feed, f"{tables.path}/checkpoint", apply_days)

@@ -45,6 +45,15 @@ def test_reloading_row_order_and_test_prices_change_no_prediction(spark, models,
     assert values(reloaded, "url_id", "prediction") == values(unsaved, "url_id", "prediction")
 
 
+def test_a_stage_corrects_a_tenth_of_the_mean_residual(spark):
+    flats = random_flats(200)
+    rows = processed_of(spark, flats + [{**flat, "price": 2 * flat["price"]} for flat in flats[:50]])
+    once = trees.predict(trees.fit_boosting(rows, stages=1), rows).withColumnRenamed("prediction", "first")
+    twice = trees.predict(trees.fit_boosting(rows, stages=2), once)
+    leaves = twice.groupBy(F.expr("round(prediction - first, 2)")).agg(F.expr("avg(price - first)")).collect()
+    assert len(leaves) > 1 and all(step == pytest.approx(residual / 10, abs=0.01) for step, residual in leaves)
+
+
 def test_train_error_falls_with_every_stage(spark):
     curve = jobs.stage_curve(processed_of(spark, random_flats(400)), stages=12).orderBy("stage").collect()
     train = [row.train_rmse for row in curve]

@@ -74,7 +74,7 @@ def test_snapshots_are_parsed_in_compiled_code_without_a_shuffle(spark, data_dir
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(records, "codegen")))) < JIT_LIMIT
 
 
-def test_bucketed_tables_are_never_shuffled_again(spark, data_dir, tmp_path, plan_of, unbroadcast):
+def test_bucketed_tables_join_without_a_shuffle(spark, data_dir, tmp_path, plan_of, unbroadcast):
     bases = (dataset_path(data_dir, name) for name in ("raw_data", "processed_data"))
     tables = ListingTables(spark, str(tmp_path / "it's here"), *bases, bucketed=True)
     feed = Datasets(spark, data_dir).feed
