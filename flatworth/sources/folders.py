@@ -1,4 +1,4 @@
-"""Folders of text files as DataFrames of ``(file_name, content)``."""
+"""Folders of text files as DataFrames of ``(file_name, content, length)``."""
 
 import math
 from collections.abc import Iterator
@@ -35,6 +35,7 @@ def _as_text(whole_files: DataFrame) -> DataFrame:
     return whole_files.select(
         original_name(F.substring_index("path", "/", -1)).alias("file_name"),
         F.col("content").cast("string"),
+        "length",
     )
 
 
@@ -60,7 +61,8 @@ def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that Spark's scans and streams leave out because they have no content."""
     names = ({"name": name} for name in Folder(spark, folder).glob("[!_.]*"))
     listed = small_frame(spark, schema_of(name=TEXT), names).select(original_name(F.col("name")).alias("file_name"))
-    return listed.join(read_folder(spark, folder), "file_name", "left_anti").withColumn("content", F.lit(""))
+    unread = listed.join(read_folder(spark, folder), "file_name", "left_anti")
+    return unread.selectExpr("file_name", "'' AS content", "0L AS length")
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from flatworth.operators.cleaning import training_set
 from flatworth.operators.requests import accepted
@@ -14,6 +15,7 @@ from flatworth.queries.tables import REFRESH_TABLES_SQL
 from flatworth.schemas import FETCH_ORDER
 from flatworth.sources.datasets import Datasets, dataset_path
 from flatworth.sources.snapshots import snapshot_records
+from tests.builders import files_of, url
 from tests.comparison import assert_same_rows, run_sql
 
 # The JVM interprets methods that are longer than this, instead of compiling them.
@@ -68,9 +70,16 @@ def test_a_request_is_parsed_once_even_under_a_filter(spark, data_dir, plan_of):
     assert plan_of(accepted(Datasets(spark, data_dir).requests)).count("from_json") == 1
 
 
-def test_snapshots_are_parsed_in_compiled_code_without_a_shuffle(spark, data_dir, plan_of):
+def test_only_a_large_snapshot_is_parsed_by_several_tasks(spark, uncoalesced):
+    files = {"1_small.csv": "url\n" + "/1/\n" * 1000, "1_large.csv": "url\n" + f"{url(2)}\n" * 120_000}
+    records = snapshot_records(files_of(spark, files)).withColumn("task", F.spark_partition_id())
+    counts = records.groupBy("url_id").agg(F.count_distinct("record_no"), F.count_distinct("task"))
+    assert sorted(counts.collect()) == [(1, 1000, 1), (2, 120_000, 8)]
+
+
+def test_snapshots_are_parsed_in_compiled_code(spark, data_dir, plan_of):
     records = snapshot_records(Datasets(spark, data_dir).read("snapshot_files"))
-    assert not re.search("Exchange|Python", plan_of(records))
+    assert "Python" not in plan_of(records)
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(records, "codegen")))) < JIT_LIMIT
 
 
