@@ -97,9 +97,8 @@ def fit_per_district(processed: DataFrame, raw: DataFrame, holdout: Holdout = Ho
     city = fit_linear(holdout.train(processed), "city")
     city_row = city.as_row() if city else {}
     rows = holdout.label(processed).join(raw.select("url_id", "district"), "url_id", "left")
-    districts = moments_by(rows, "district", "split").groupBy("district").agg(
-        *(F.expr(f"first(moments) FILTER (WHERE split = '{side}') AS {side}") for side in ("train", "test"))
-    )
+    sides = (F.expr(f"first(moments) FILTER (WHERE split = '{side}') AS {side}") for side in ("train", "test"))
+    districts = moments_by(rows, "district", "split").groupBy("district").agg(*sides)
     status = f"""CASE WHEN train IS NULL THEN 'empty' WHEN train.n < {FEW_ROWS} THEN 'small'
                       WHEN is_singular THEN 'singular' ELSE 'ok' END"""
     return (

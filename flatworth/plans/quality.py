@@ -8,13 +8,13 @@ from flatworth.functions.ids import id_status
 from flatworth.operators.constraints import key_verdicts, value_census
 from flatworth.operators.selection import with_listing_id
 from flatworth.sources.scratch import materialize
-from flatworth.sources.tables import store
+from flatworth.sources.tables import write_table
 
 
 def quarantine_unkeyed(feed: DataFrame, quarantine: str) -> DataFrame:
     """Write the whole records that have no usable id to ``quarantine``; return every record's id and status."""
     keyed = with_listing_id(feed).withColumn("id_status", id_status())
-    store(keyed.where("id_status <> 'ok'").distinct(), quarantine)
+    write_table(keyed.where("id_status <> 'ok'").distinct(), quarantine)
     records = feed.select("src_seq", "url").distinct()
     return with_listing_id(records).withColumn("id_status", id_status())
 
@@ -22,5 +22,5 @@ def quarantine_unkeyed(feed: DataFrame, quarantine: str) -> DataFrame:
 def check_keys(tables: Mapping[str, DataFrame], repeats: str) -> DataFrame:
     """Check each table's ``url_id`` and ``url``, and write the repeated values with their counts to ``repeats``."""
     census = materialize(value_census(tables))
-    store(census.where("kind = 'repeated'").drop("kind"), repeats)
+    write_table(census.where("kind = 'repeated'").drop("kind"), repeats)
     return key_verdicts(census, tables)

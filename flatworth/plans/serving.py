@@ -14,7 +14,7 @@ from flatworth.operators.cleaning import Limits
 from flatworth.operators.requests import responses, validate
 from flatworth.operators.splits import Holdout
 from flatworth.plans.training import table_model_name, train
-from flatworth.sources.tables import store
+from flatworth.sources.tables import write_table
 
 logger = logging.getLogger(__name__)
 
@@ -22,7 +22,7 @@ logger = logging.getLogger(__name__)
 def answer_requests(requests: DataFrame, saved_models: DataFrame, output: str) -> DataFrame:
     """Write one response per request, priced by the served model. Without a model the job fails."""
     model = served_model(saved_models)
-    return store(responses(validate(requests), model.name, model.prediction()), output)
+    return write_table(responses(validate(requests), model.name, model.prediction()), output)
 
 
 def retrain_and_answer(
@@ -43,18 +43,17 @@ def retrain_and_answer(
         name, prediction = model.name, model.prediction()
     except NoModelError:
         name, prediction = None, F.lit(None)
-    return store(responses(validate(requests), name, prediction), output)
+    return write_table(responses(validate(requests), name, prediction), output)
 
 
 def write_valuations(raw: DataFrame, saved_models: DataFrame, output: str, limits: Limits = Limits()) -> DataFrame:
     """Write the served model's estimate for every stored listing. Without a model the job fails."""
-    return store(valuations(raw, served_model(saved_models), limits), output)
+    return write_table(valuations(raw, served_model(saved_models), limits), output)
 
 
 def publish_served_model(saved_models: DataFrame, target: ModelStore, output: str) -> DataFrame:
     """Write the ranked catalogue, and copy the served model to ``target`` under the name ``best_model``."""
-    ranking = store(rank_models(saved_models).select("model_name", "trained_at", "model_rank", "is_served"), output)
     for model in newest_models(saved_models, 1):
         target.save(replace(model, name=PUBLISHED_NAME))
         logger.info("Published %s as %s in %s", model.name, PUBLISHED_NAME, target.path)
-    return ranking
+    return write_table(rank_models(saved_models).select("model_name", "trained_at", "model_rank", "is_served"), output)

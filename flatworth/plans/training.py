@@ -20,7 +20,7 @@ from flatworth.plans.snapshots import land_snapshots, write_training_set
 from flatworth.plans.tables import ListingTables, refresh
 from flatworth.schemas import BIGINT, COEFFICIENTS, DOUBLE, TEXT, schema_of
 from flatworth.sources.frames import small_frame
-from flatworth.sources.tables import VersionedTable, read_stored
+from flatworth.sources.tables import VersionedTable, read_table
 from flatworth.sources.training_files import read_training_files
 
 logger = logging.getLogger(__name__)
@@ -156,7 +156,7 @@ def run_life_cycle(
         if collect_from is not None:
             land_snapshots(collect_from, snapshot_folder, selection)
         write_training_set(spark, snapshot_folder, output, selection.groups, cap, limits)
-    rows = read_stored(spark, f"{output}/training_set")
+    rows = read_table(spark, f"{output}/training_set")
     model = train(rows, store, name, holdout) if "train" in stages else store.load(name)
     return evaluate(rows, model, holdout)
 

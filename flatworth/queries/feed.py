@@ -10,7 +10,7 @@ from flatworth.schemas import FETCH_ORDER
 from flatworth.sources.conform import nan_to_null
 from flatworth.sources.datasets import Datasets
 from flatworth.sources.scratch import Scratch, new_workspace
-from flatworth.sources.tables import store
+from flatworth.sources.tables import write_table
 
 
 def listing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ LATEST_VALID_PER_LISTING_SQL = f"""
 def prepare_training_set_uncapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training set of the whole feed with the cap off, so that models learn from every listing."""
     records = with_listing_id(SNAPSHOT_SELECTION.apply(Datasets(spark, data_dir).feed))
-    return store(cleaning.training_set(records, FETCH_ORDER, cap=None), new_workspace(spark, "training_set"))
+    return write_table(cleaning.training_set(records, FETCH_ORDER, cap=None), new_workspace(spark, "training_set"))
 
 
 PREPARE_TRAINING_SET_UNCAPPED_SQL = f"""
@@ -91,7 +91,7 @@ def listing_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write what upserts overwrite: every version of a listing's author, price and area."""
     with Scratch(spark) as scratch:
         versions = history.listing_versions(identified(nan_to_null(Datasets(spark, data_dir).feed)), scratch)
-        return store(versions, new_workspace(spark, "listing_versions"))
+        return write_table(versions, new_workspace(spark, "listing_versions"))
 
 
 LISTING_VERSION_HISTORY_SQL = f"""

@@ -15,7 +15,7 @@ from flatworth.sources.conform import nan_to_null
 from flatworth.sources.datasets import Datasets
 from flatworth.sources.scratch import new_workspace
 from flatworth.sources.snapshots import bad_cells, inventory, snapshot_records
-from flatworth.sources.tables import store
+from flatworth.sources.tables import write_table
 from flatworth.sources.training_files import read_training_files
 
 
@@ -62,7 +62,7 @@ SNAPSHOT_INVENTORY_SQL = f"""
 
 def snapshot_bad_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the numeric cells that cannot be read, so that no value turns null unnoticed."""
-    return store(bad_cells(_archive(spark, data_dir)), new_workspace(spark, "bad_cells"))
+    return write_table(bad_cells(_archive(spark, data_dir)), new_workspace(spark, "bad_cells"))
 
 
 SNAPSHOT_BAD_CELLS_SQL = f"WITH records AS {sql.SNAPSHOT_CELLS}" + " UNION ALL ".join(

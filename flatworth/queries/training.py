@@ -13,7 +13,7 @@ from flatworth.queries.inputs import new_model_store, stored_tables, unpacked_fo
 from flatworth.schemas import COEFFICIENTS, FEATURES
 from flatworth.sources.datasets import Datasets
 from flatworth.sources.scratch import new_workspace
-from flatworth.sources.tables import read_stored, store
+from flatworth.sources.tables import read_table, write_table
 from flatworth.sources.training_files import read_training_files
 
 _FIT_COLUMNS = ("n_dropped", "n_train", "n_test", *COEFFICIENTS)
@@ -105,7 +105,7 @@ def collect_train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, output = Datasets(spark, data_dir).feed, new_workspace(spark, "life_cycle")
     with unpacked_folder(spark, data_dir, "snapshot_files") as folder:
         evaluation = jobs.run_life_cycle(new_model_store(spark), folder, output, collect_from=feed)
-    prepared = read_stored(spark, f"{output}/training_set")
+    prepared = read_table(spark, f"{output}/training_set")
     old, new = prepared.selectExpr("count_if(NOT is_collected)", "count_if(is_collected)").first()
     return evaluation.to_frame(spark).selectExpr(f"{old}L AS n_old", f"{new}L AS n_new", *_TEST_REPORT)
 
@@ -217,4 +217,4 @@ def linear_fit_per_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one linear model per district, each compared with the city-wide model on the district's test rows."""
     data = Datasets(spark, data_dir)
     models = experiments.fit_per_district(data.processed, data.raw)
-    return store(models, new_workspace(spark, "district_models"))
+    return write_table(models, new_workspace(spark, "district_models"))

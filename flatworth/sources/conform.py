@@ -10,12 +10,12 @@ from flatworth.functions.numbers import parse_cell
 from flatworth.schemas import BIGINT, DOUBLE, INT
 
 
-def normalize_headers(rows: DataFrame) -> DataFrame:
-    """Trim and lower-case the column names, with ``_`` for each inner space."""
+def normalize_headers(rows: DataFrame, capitalize: bool = False) -> DataFrame:
+    """Trim and lower-case the column names, with ``_`` for each inner space and, on request, a capital first."""
     names = [name.strip().lower().replace(" ", "_") for name in rows.columns]
     if repeated := sorted(name for name, count in Counter(names).items() if count > 1):
         raise ValueError(f"Columns collide once their names are normalised: {', '.join(repeated)}")
-    return rows.toDF(*names)
+    return rows.toDF(*(map(str.capitalize, names) if capitalize else names))
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:

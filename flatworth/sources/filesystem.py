@@ -51,9 +51,6 @@ class Folder:
         if not self._files.rename((self / name)._location, target._location):
             raise OSError(f"Could not create {target.path}; it may exist already.")
 
-    def size_in_bytes(self) -> int:
-        return self._files.getContentSummary(self._location).getLength()
-
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, sorted and relative to this folder. An absent folder has none."""
         found = self._files.globStatus((self / pattern)._location)

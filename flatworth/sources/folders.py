@@ -1,6 +1,5 @@
 """Folders of text files as DataFrames of ``(file_name, content, length)``."""
 
-import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,8 +12,6 @@ from flatworth.sources.filesystem import Folder
 from flatworth.sources.frames import small_frame
 
 _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_BYTES_PER_TASK, _TASKS_PER_CORE = 16 * 1024 * 1024, 6
-
 # Names that Spark would hide, take for a path or a pattern, or try to decompress.
 _NEEDS_ESCAPE = r"^$|^[_.%]|[/:\\\x00-\x1f*?{}\[\]]|\.(_COPYING_|gz|gzip|bz2|zstd?|lz4|snappy|deflate)$"
 
@@ -39,22 +36,12 @@ def _as_text(whole_files: DataFrame) -> DataFrame:
     )
 
 
-def bundle_small_files(scan: DataFrame, folder: str) -> DataFrame:
-    """Size the tasks of a folder's scan by its bytes. Spark alone gives a task at most 32 files.
-
-    The first tasks get the largest files, so each core needs several tasks for the load to even out.
-    """
-    spark = scan.sparkSession
-    tasks = math.ceil(Folder(spark, folder).size_in_bytes() / _BYTES_PER_TASK)
-    return scan.coalesce(max(tasks, _TASKS_PER_CORE * spark.sparkContext.defaultParallelism))
-
-
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file with content that lies directly in a folder, whatever its extension.
 
     As everywhere in Spark, names that start with ``_`` or ``.`` are markers or unfinished uploads, not data.
     """
-    return _as_text(bundle_small_files(spark.read.format("binaryFile").load(folder), folder))
+    return _as_text(spark.read.format("binaryFile").load(folder))
 
 
 def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,13 +59,16 @@ def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None
 
 @contextmanager
 def small_file_settings(spark: SparkSession) -> Iterator[None]:
-    """Suit the session to streaming many small files, where it has no settings of its own for that.
+    """Suit the session to reading many small files for a while, where it has no settings of its own for that.
 
-    By default each batch looks its files up with one task per file, and then reads at most 32 per task.
+    By default a task reads at most 32 files however small they are, and a streaming batch looks its files up
+    with one task each.
     """
+    cores = spark.sparkContext.defaultParallelism
     suited = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        "spark.sql.files.openCostInBytes": 512 * 1024,
+        "spark.sql.files.openCostInBytes": 32 * 1024,
+        "spark.sql.files.minPartitionNum": 3 * cores,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
     }
     unset = [key for key in suited if spark.conf.get(key, None) is None]
     for key in unset:

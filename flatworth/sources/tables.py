@@ -197,14 +197,14 @@ class PartitionedTable(_Table):
         return rows
 
 
-def store(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> DataFrame:
+def write_table(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return it as stored."""
     table = VersionedTable(rows.sparkSession, path, rows.schema, file_format)
     table.commit(rows)
     return table.read()
 
 
-def read_stored(spark: SparkSession, path: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current content of the stored table at ``path``, whatever its kind; or else the Parquet files there."""
     committed = Versions(spark, path).committed()
     if not committed:

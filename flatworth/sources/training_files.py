@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flatworth.functions.numbers import parse_cell
 from flatworth.schemas import TEXT, TRAINING_FILE, schema_of
-from flatworth.sources.folders import bundle_small_files, original_name
+from flatworth.sources.folders import original_name
 
 
 def read_training_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,8 +15,7 @@ def read_training_files(spark: SparkSession, folder: str) -> DataFrame:
     stored_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
     # The parser allocates its buffer for every file, and the default of a megabyte dwarfs these.
     reader = spark.read.options(header=True, escape='"', inputBufferSize=4096)
-    records = reader.csv(folder, as_text).select(
+    return reader.csv(folder, as_text).select(
         original_name(stored_name).alias("file_name"),
         *(parse_cell(field.name, field.dataType).alias(field.name) for field in TRAINING_FILE),
     )
-    return bundle_small_files(records, folder)

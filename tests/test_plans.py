@@ -79,6 +79,8 @@ def test_only_a_large_snapshot_is_parsed_by_several_tasks(spark, uncoalesced):
 
 def test_snapshots_are_parsed_in_compiled_code(spark, data_dir, plan_of):
     records = snapshot_records(Datasets(spark, data_dir).read("snapshot_files"))
+    # An adaptive plan has generated code only once it has run.
+    records.collect()
     assert "Python" not in plan_of(records)
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plan_of(records, "codegen")))) < JIT_LIMIT
 

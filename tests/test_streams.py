@@ -16,7 +16,7 @@ from flatworth.queries import streams as statements
 from flatworth.queries.inputs import stored_tables
 from flatworth.queries.sql_parts import SNAPSHOT_FILES
 from flatworth.sources.datasets import SCHEMAS, Datasets, dataset_path, file_stream
-from flatworth.sources.tables import Versions, read_stored
+from flatworth.sources.tables import Versions, read_table
 from flatworth.streaming import listings, requests
 from flatworth.streaming.tables import refresh_and_retrain
 from tests.builders import day, models_of, noon, values
@@ -163,6 +163,6 @@ def test_snapshot_folder(spark, data_dir, tmp_path, output):
     land(files.slice(40))
     stop_after_first_commit(job)
     assert_same_rows(job().drop("record_no"), run_sql(statements.STREAM_SNAPSHOT_INGEST_SQL, data_dir))
-    rejected = read_stored(spark, f"{output}/rejected_files")
+    rejected = read_table(spark, f"{output}/rejected_files")
     expected = f"SELECT file_name, status FROM {SNAPSHOT_FILES} WHERE status NOT IN ('ok', 'skipped')"
     assert_same_rows(rejected, run_sql(expected, data_dir))

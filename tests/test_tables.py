@@ -7,7 +7,7 @@ from flatworth.plans import tables as jobs
 from flatworth.plans.quality import check_keys, quarantine_unkeyed
 from flatworth.schemas import PROCESSED, RAW
 from flatworth.sources.conform import conform, normalize_headers
-from flatworth.sources.tables import read_stored
+from flatworth.sources.tables import read_table
 from tests.builders import day, feed_of, noon, processed_of, raw_of, record, snapshot, stored, url, values, write_folder
 
 BATCH = [
@@ -38,7 +38,7 @@ def test_refresh_updates_three_columns_and_never_deletes(spark, tables, caplog):
             (99, 10_000_000),
         ]
     assert "1 processed keys have no raw row" in caplog.text
-    assert values(read_stored(spark, f"{tables.path}/orphans"), "url_id") == [99]
+    assert values(read_table(spark, f"{tables.path}/orphans"), "url_id") == [99]
 
 
 def test_a_rerun_completes_a_refresh_that_stopped_between_the_commits(spark, tables):
@@ -128,13 +128,13 @@ def test_key_check_writes_the_repeated_values(spark, tmp_path):
         ("raw", "url", 4, 2, 1, 1, False),
         ("raw", "url_id", 4, 0, 1, 2, False),
     ]
-    assert values(read_stored(spark, str(tmp_path)), "value", "n_rows") == [("1", 3), (url(1), 2)]
+    assert values(read_table(spark, str(tmp_path)), "value", "n_rows") == [("1", 3), (url(1), 2)]
 
 
 def test_records_without_an_id_are_quarantined_whole(spark, tmp_path):
     feed = feed_of(spark, [record(1, 1), record(2, 0, url=None), record(3, 0, url="/draft")] * 2)
     assert values(quarantine_unkeyed(feed, str(tmp_path)), "src_seq", "url_id") == [(1, 1), (2, 0), (3, 0)]
-    assert values(read_stored(spark, str(tmp_path)), "src_seq", "id_status", "author") == [
+    assert values(read_table(spark, str(tmp_path)), "src_seq", "id_status", "author") == [
         (2, "null_url", "A"),
         (3, "no_id", "A"),
     ]
