@@ -46,7 +46,8 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files that Spark's scans and streams leave out because they have no content."""
-    names = ({"name": name} for name in Folder(spark, folder).glob("[!_.]*"))
+    subfolders = {path.partition("/")[0] for path in Folder(spark, folder).glob("[!_.]*/*")}
+    names = ({"name": name} for name in Folder(spark, folder).glob("[!_.]*") if name not in subfolders)
     listed = small_frame(spark, schema_of(name=TEXT), names).select(original_name(F.col("name")).alias("file_name"))
     unread = listed.join(read_folder(spark, folder), "file_name", "left_anti")
     return unread.selectExpr("file_name", "'' AS content", "0L AS length")
