@@ -19,21 +19,24 @@ STATUSES = ("ok", "malformed", "floor_above_total", "negative_area")
 
 # Clients send numbers as JSON strings, so the fields are read as text.
 _BODY = schema_of(**dict.fromkeys(REQUEST_FIELDS.values(), TEXT))
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ENVELOPE = schema_of(items=ArrayType(_BODY), damage=TEXT)
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
 
 def _with_field_text(requests: DataFrame) -> DataFrame:
     """Add each feature's text, which is null unless the body is exactly one JSON object.
 
-    ``from_json`` ignores whatever follows the first value. So the body is parsed as the first element of an
-    array whose second element holds the body's hash. The parser reaches that only if nothing lies between.
+    ``from_json`` ignores whatever follows the first value. So the body is parsed in an array, between two seals
+    that hold its hash. They come out as its direct neighbours only if it is a single value.
     """
-    seal = "string(xxhash64(body))"
-    sealed = F.expr(f"""concat('[', body, ',{{"area":"', {seal}, '"}}]')""")
-    intact = f"size(parsed) = 2 AND get(parsed, 1).area = {seal}"
+    digest = "string(xxhash64(body))"
+    seal = f"""concat('{{"area":"', {digest}, '"}}')"""
+    envelope = F.expr(f"""concat('{{"items":[', {seal}, ',', body, ',', {seal}, ']}}')""")
+    intact = f"""parsed.damage IS NULL AND size(parsed.items) = 3
+                 AND get(parsed.items, 0).area = {digest} AND get(parsed.items, 2).area = {digest}"""
     return (
-        requests.withColumn("parsed", F.from_json(sealed, ArrayType(_BODY), _STRICT_JSON))
-        .withColumn("parsed", F.expr(f"if({intact}, get(parsed, 0), NULL)"))
+        requests.withColumn("parsed", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
+        .withColumn("parsed", F.expr(f"if({intact}, get(parsed.items, 1), NULL)"))
         .withColumns({feature: F.col(f"parsed.{field}") for feature, field in REQUEST_FIELDS.items()})
     )
 
