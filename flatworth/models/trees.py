@@ -19,7 +19,7 @@ from flatworth.sources.scratch import Scratch
 
 Ensemble = RandomForestRegressionModel | GBTRegressionModel
 
-_LEAST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 5_000, 2_000_000
+_ROWS_FOR_ONE_TASK, _MOST_ROWS_PER_TASK = 1_500, 2_000_000
 
 
 def _with_vector(rows: DataFrame) -> DataFrame:
@@ -27,14 +27,15 @@ def _with_vector(rows: DataFrame) -> DataFrame:
 
 
 def _fit[Kind: Ensemble](estimator: Estimator[Kind], rows: DataFrame) -> Kind:
-    """Fit on tasks of a useful size, with the rows in an order that depends only on their values.
+    """Fit with the rows in tasks and in an order that depend only on the data.
 
-    MLlib draws its random numbers by position, so without that order a seed would not fix the model.
+    MLlib draws its random numbers by position, so otherwise a seed would not fix the model across clusters. Each
+    task sends its own split statistics, which is why their number grows only as the root of the rows at first.
     """
     with Scratch(rows.sparkSession) as scratch:
         rows = scratch.materialize(rows)
-        count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(cores, count // _LEAST_ROWS_PER_TASK), math.ceil(count / _MOST_ROWS_PER_TASK))
+        count = rows.count()
+        tasks = max(1, math.isqrt(count // _ROWS_FOR_ONE_TASK), math.ceil(count / _MOST_ROWS_PER_TASK))
         laid_out = rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
         return estimator.fit(_with_vector(laid_out))
 
@@ -58,14 +59,14 @@ def fit_forest(
 
 
 def fit_boosting(
-    train: DataFrame, stages: int = 100, depth: int = 3, rate: float = 0.1, leaf_flats: int = 10, seed: int = 42
+    train: DataFrame, stages: int = 100, depth: int = 3, rate: float = 0.1, leaf_rows: int = 10, seed: int = 42
 ) -> GBTRegressionModel:
     """Gradient-boosted trees with squared loss. Each stage after the first corrects ``rate`` of the residual.
 
     Boosting reads its input once per stage and level. Under squared loss, flats with equal features act
     exactly like one flat with their mean price and their count as weight. So those hundreds of passes run
-    over the distinct flats, whose number stops growing long before the table does. A leaf spans at least
-    ``leaf_flats`` of them, so that no single mistyped price gets a leaf of its own.
+    over the distinct flats, whose number stops growing long before the table does. A leaf stands for at least
+    ``leaf_rows`` train rows, so that no single mistyped price gets a leaf of its own.
     """
     flats = train.groupBy(*FEATURES).agg(F.avg("price").alias("price"), F.count("*").alias("weight"))
     boosting = GBTRegressor(
@@ -76,7 +77,7 @@ def fit_boosting(
         # MLlib fits each tree to the gradient of the squared error, which is twice the residual.
         stepSize=rate / 2,
         maxBins=128,
-        minInstancesPerNode=leaf_flats,
+        minWeightFractionPerNode=min((leaf_rows - 0.5) / train.count(), 0.49),
         seed=seed,
     )
     return _fit(boosting, flats)
