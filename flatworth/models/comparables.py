@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from flatworth.models.neighbours import nearest_neighbours
 
-# With this reach a flat visits only the regions within half its bound. Its last neighbour is then at most twice
-# as far as the true one, and on listing data nearly all neighbours are the exact ones.
-APPROXIMATE_REACH = 0.5
-
 _MEAN_PRICE = "aggregate(neighbours.price, double(0), (total, price) -> total + price) / size(neighbours)"
 
 
@@ -29,8 +25,11 @@ def _one_row_per_neighbour(found: DataFrame, key: str) -> DataFrame:
     )
 
 
-def approximate_neighbours(train: DataFrame, test: DataFrame, reach: float = APPROXIMATE_REACH) -> DataFrame:
-    """Five near train listings for each test listing, by rising distance, and the prediction that they make."""
+def approximate_neighbours(train: DataFrame, test: DataFrame, reach: float = 0) -> DataFrame:
+    """Five near train listings for each test listing, by rising distance, and the prediction that they make.
+
+    By default a flat looks only in its own region. That has thousands of flats, so few lie near its border.
+    """
     by_distance = "array_sort(neighbours, (a, b) -> int(a.distance > b.distance) - int(a.distance < b.distance))"
     found = nearest_neighbours(test.drop("price"), train, reach=reach).withColumn("neighbours", F.expr(by_distance))
     return _one_row_per_neighbour(found, "url_id").selectExpr(

@@ -11,7 +11,7 @@ served by several tasks.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +32,7 @@ _SMALLEST_REGION, _LARGEST_REGION = 4_096, 65_536
 _QUERIES_PER_SHARD = 20_000
 # Together these bound the sample at a million points, and the tables of regions at 16,384 rows.
 _MOST_LEVELS, _SAMPLE_PER_REGION = 14, 64
+_ROUTING = ("region", "shard", "bound")
 
 
 def nearest_neighbours(
@@ -46,17 +47,20 @@ def nearest_neighbours(
 
     Both sides have four finite features. Distance is Euclidean, with each difference divided by the
     candidates' standard deviation. A neighbour is a struct of the candidate's ``columns``, which also break
-    ties in that order, and its ``distance``. A ``reach`` below 1 trades exactness for fewer region visits.
-    Without candidates there are no rows.
+    ties in that order, and its ``distance``. A ``reach`` below 1 trades exactness for fewer region visits. With
+    0 each query stays in its own region, which takes one pass and no merging. Without candidates there are no rows.
     """
     as_doubles = {name: F.col(name).cast("double") for name in FEATURES}
     scales = np.array(Scaler.fit(candidates).scales)
     candidates = candidates.select(*FEATURES, *columns).withColumns(as_doubles)
     eligible = top_per_group(candidates, FEATURES, [F.asc(name) for name in columns], k, "place")
-    queries = materialize(queries.withColumns(as_doubles))
-    points = queries.groupBy(*FEATURES).agg(F.count("*").alias("n_queries"))
+    queries = queries.withColumns(as_doubles)
     with Scratch(queries.sparkSession) as scratch:
         regions = _Regions(eligible.drop("place"), scales, region_size, scratch)
+        if not reach:
+            return materialize(regions.find_at_home(queries, k).where("size(neighbours) > 0"))
+        queries = materialize(queries)
+        points = queries.groupBy(*FEATURES).agg(F.count("*").alias("n_queries"))
         answers = materialize(regions.find(points, k, reach).where("size(neighbours) > 0"))
     return join_hot_keys_apart(queries, answers, FEATURES, "n_queries")
 
@@ -75,7 +79,7 @@ def _search_region(points: pa.Table, candidates: pa.Table, boxes: kdtree.Boxes,
 
     A bound is a squared distance within which ``k`` candidates are known to lie.
     """
-    columns = [name for name in candidates.column_names if name not in (*FEATURES, "region", "shard")]
+    columns = [name for name in candidates.column_names if name not in (*FEATURES, *_ROUTING)]
     candidates = candidates.sort_by([(name, "ascending") for name in columns], null_placement="at_start")
     here, there, bounds = _matrix(points), _matrix(candidates), points["bound"].to_numpy().copy()
     rows, found = kdtree.nearest(there, here, boxes.scales, k, bounds)
@@ -92,7 +96,7 @@ def _search_region(points: pa.Table, candidates: pa.Table, boxes: kdtree.Boxes,
     visitors, regions = boxes.leaves_near(here, kdtree.with_ties(bounds * reach**2))
     elsewhere = regions != points["region"].to_numpy()[visitors]
     return (
-        points.select([*FEATURES, "n_queries"])
+        points.drop_columns(list(_ROUTING))
         .append_column("neighbours", _lists(neighbours, rows, len(here)))
         .append_column("bound", pa.array(bounds))
         .append_column("other_regions", _lists(pa.array(regions[elsewhere]), visitors[elsewhere], len(here)))
@@ -117,25 +121,43 @@ class _Regions:
         size = size or min(max(per_core / 2, _SMALLEST_REGION), _LARGEST_REGION)
         self._depth = min(math.ceil(math.log2(max(total / size, 1))), _MOST_LEVELS)
         share = min(1.0, 2**self._depth * _SAMPLE_PER_REGION / total)
-        sample = _matrix(candidates.select(*FEATURES).sample(share, seed=0).toArrow())
-        self._cuts = kdtree.Cuts(sample, scales, self._depth)
+        self._sample = candidates.sample(share, seed=0).toArrow()
+        self._cuts = kdtree.Cuts(_matrix(self._sample), scales, self._depth)
         self._candidates = self._with_region(candidates)
-        self._boxes = self._bounding_boxes(scales)
+
+    def find_at_home(self, queries: DataFrame, k: int) -> DataFrame:
+        """Add the ``neighbours`` that each query has in its own region, or in the sample if that has too few."""
+        spare = self._sample.take(np.arange(min(k, len(self._sample))))
+        no_boxes = kdtree.Boxes(np.empty(0), np.empty(0), self._cuts.scales)
+
+        def search(points: pa.Table, candidates: pa.Table) -> pa.Table:
+            return _search_region(points, max(candidates, spare, key=len), no_boxes, k, 1)
+
+        return self._search(self._at_home(queries), self._candidates, search).drop("bound", "other_regions")
 
     def find(self, points: DataFrame, k: int, reach: float) -> DataFrame:
         """Add the ``neighbours`` of each distinct point."""
-        at_home = self._search(self._with_region(points).withColumn("bound", F.lit(math.inf)), k, reach)
+        candidates = self._scratch.materialize(self._candidates)
+        boxes = self._bounding_boxes(candidates)
+
+        def search(visits: DataFrame) -> DataFrame:
+            return self._search(visits, candidates, lambda here, there: _search_region(here, there, boxes, k, reach))
+
+        at_home = search(self._at_home(points))
         if not self._depth:
             return at_home.select(*points.columns, "neighbours")
         at_home = self._scratch.materialize(at_home)
         is_settled = F.size("other_regions") == 0
         visits = at_home.select(*points.columns, "bound", F.explode("other_regions").alias("region"))
-        finds = at_home.where(~is_settled).unionByName(self._search(visits, k, reach).where("size(neighbours) > 0"))
+        finds = at_home.where(~is_settled).unionByName(search(visits).where("size(neighbours) > 0"))
         # A point has at most k finds per region, and the number of regions is bounded.
         best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
         merged = finds.groupBy(*points.columns).agg(best.alias("neighbours"))
         return at_home.where(is_settled).select(*merged.columns).unionByName(merged)
 
+    def _at_home(self, points: DataFrame) -> DataFrame:
+        return self._scratch.materialize(self._with_region(points)).withColumn("bound", F.lit(math.inf))
+
     def _with_region(self, rows: DataFrame) -> DataFrame:
         cuts = self._cuts
 
@@ -143,37 +165,28 @@ class _Regions:
             for batch in batches:
                 yield batch.append_column("region", pa.array(cuts.leaf_of(_matrix(batch))))
 
-        schema = StructType([*rows.schema, *schema_of(region=BIGINT)])
-        return self._scratch.materialize(rows.mapInArrow(add_region, schema))
+        return rows.mapInArrow(add_region, StructType([*rows.schema, *schema_of(region=BIGINT)]))
 
-    def _bounding_boxes(self, scales: np.ndarray) -> kdtree.Boxes:
-        extents = self._candidates.groupBy("region").agg(
-            F.array(*map(F.min, FEATURES)), F.array(*map(F.max, FEATURES))
-        )
+    def _bounding_boxes(self, candidates: DataFrame) -> kdtree.Boxes:
+        extents = candidates.groupBy("region").agg(F.array(*map(F.min, FEATURES)), F.array(*map(F.max, FEATURES)))
         lows = np.full((2**self._depth, len(FEATURES)), np.inf)
         highs = -lows
         for region, low, high in extents.collect():
             lows[region], highs[region] = low, high
-        return kdtree.Boxes(lows, highs, scales)
+        return kdtree.Boxes(lows, highs, self._cuts.scales)
 
-    def _search(self, visits: DataFrame, k: int, reach: float) -> DataFrame:
+    def _search(self, visits: DataFrame, candidates: DataFrame, search: Callable[..., pa.Table]) -> DataFrame:
         """Deal each region's visits into shards of bounded size, and search the region once per shard."""
-        boxes = self._boxes
+        carried = StructType([field for field in visits.schema if field.name not in _ROUTING])
 
         def by_shard(rows: DataFrame, shard: Column) -> GroupedData:
             counts = visits.groupBy("region").agg(F.ceil(F.count("*") / _QUERIES_PER_SHARD).alias("shards"))
             sharded = rows.join(F.broadcast(counts), "region").withColumn("shard", shard)
             return sharded.drop("shards").groupBy("region", "shard")
 
-        result = schema_of(
-            **dict.fromkeys(FEATURES, DOUBLE),
-            n_queries=BIGINT,
-            neighbours=ArrayType(self._neighbour),
-            bound=DOUBLE,
-            other_regions=ArrayType(BIGINT),
-        )
+        found = schema_of(neighbours=ArrayType(self._neighbour), bound=DOUBLE, other_regions=ArrayType(BIGINT))
         return (
-            by_shard(visits, F.pmod(F.xxhash64(*FEATURES), "shards"))
-            .cogroup(by_shard(self._candidates, F.expr("explode(sequence(0, shards - 1))")))
-            .applyInArrow(lambda points, candidates: _search_region(points, candidates, boxes, k, reach), result)
+            by_shard(visits, F.pmod(F.xxhash64(*carried.names), "shards"))
+            .cogroup(by_shard(candidates, F.expr("explode(sequence(0, shards - 1))")))
+            .applyInArrow(search, StructType([*carried, *found]))
         )
