@@ -12,6 +12,8 @@ from flatworth.models.linear import LinearModel
 from flatworth.operators.ranking import last_per_key
 from flatworth.schemas import SAVED_MODELS
 
+_SALTS = 256
+
 
 class NoModelError(LookupError):
     """A job needs a saved model and there is none."""
@@ -42,14 +44,18 @@ def served_model(saved_models: DataFrame) -> LinearModel:
     return models[0]
 
 
-def with_model_as_of(rows: DataFrame, time: str, saved_models: DataFrame) -> DataFrame:
+def with_model_as_of(rows: DataFrame, time: str, saved_models: DataFrame, most_broadcast: int = 500_000) -> DataFrame:
     """Add the name and coefficients of the stamped model that was newest at each row's ``time``, or nulls.
 
     A model is listed under every day on which it served, which turns the range lookup into a join on the day.
-    The day after the last training stands for all later ones.
+    The day after the last training stands for all later ones, and so may have most of the rows. The list is
+    therefore broadcast or, if it is too long for that, repeated for rows that are salted.
     """
     stamped = _stamped(saved_models).where("trained_at IS NOT NULL")
-    horizon = F.lit(stamped.selectExpr("unix_date(date(max(trained_at))) + 1").first()[0]).cast("int")
+    last_day, most_terms = stamped.selectExpr(
+        "unix_date(date(max(trained_at)))", "count(*) + coalesce(datediff(max(trained_at), min(trained_at)), 0) + 1"
+    ).first()
+    horizon = F.lit(last_day).cast("int") + 1
 
     def day_of(column: str) -> Column:
         return F.least(F.unix_date(F.col(column).cast("date")), horizon)
@@ -60,5 +66,10 @@ def with_model_as_of(rows: DataFrame, time: str, saved_models: DataFrame) -> Dat
         .withColumn("day", F.explode(F.sequence(day_of("trained_at"), day_of("retired_at"))))
     )
     in_term = F.expr(f"{time} >= trained_at AND (retired_at IS NULL OR {time} < retired_at)")
+    if most_terms <= most_broadcast:
+        terms = F.broadcast(terms)
+    else:
+        terms = terms.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        in_term &= F.pmod(F.hash(*rows.columns), F.lit(_SALTS)) == F.col("salt")
     matched = rows.join(terms, (day_of(time) == F.col("day")) & in_term, "left")
     return matched.select(*rows.columns, *SAVED_MODELS.names)

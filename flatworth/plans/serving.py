@@ -5,10 +5,10 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flatworth.models.audits import valuations
-from flatworth.models.catalogue import NoModelError, newest_models, rank_models, served_model
+from flatworth.models.catalogue import newest_models, rank_models, served_model
+from flatworth.models.linear import prediction_of
 from flatworth.models.store import PUBLISHED_NAME, ModelStore
 from flatworth.operators.cleaning import Limits
 from flatworth.operators.requests import responses, validate
@@ -35,15 +35,11 @@ def retrain_and_answer(
 ) -> DataFrame:
     """Add a fresh model to the store, and answer the requests with the store's newest.
 
-    If the store has none even then, valid requests are answered with the status ``no_model``.
+    Without train rows, valid requests get the status ``no_model``, whatever the store holds. To fall back on an
+    earlier model, call ``answer_requests``.
     """
-    train(processed, models, table_model_name(run_time), holdout)
-    try:
-        model = models.load_newest()
-        name, prediction = model.name, model.prediction()
-    except NoModelError:
-        name, prediction = None, F.lit(None)
-    return write_table(responses(validate(requests), name, prediction), output)
+    model = train(processed, models, table_model_name(run_time), holdout) and models.load_newest()
+    return write_table(responses(validate(requests), model and model.name, prediction_of(model)), output)
 
 
 def write_valuations(raw: DataFrame, saved_models: DataFrame, output: str, limits: Limits = Limits()) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from flatworth.models.catalogue import with_model_as_of
 from flatworth.operators.cleaning import training_set
 from flatworth.operators.requests import accepted
 from flatworth.operators.selection import SNAPSHOT_SELECTION, with_listing_id
@@ -15,7 +16,7 @@ from flatworth.queries.tables import REFRESH_TABLES_SQL
 from flatworth.schemas import FETCH_ORDER
 from flatworth.sources.datasets import Datasets, dataset_path
 from flatworth.sources.snapshots import snapshot_records
-from tests.builders import files_of, url
+from tests.builders import files_of, url, values
 from tests.comparison import assert_same_rows, run_sql
 
 # The JVM interprets methods that are longer than this, instead of compiling them.
@@ -66,6 +67,14 @@ def test_models_and_statistics_are_applied_without_a_nested_loop(spark, data_dir
     assert not re.search("NestedLoop|Cartesian|Python", plan_of(QUERIES[name](spark, data_dir)))
 
 
+def test_requests_after_the_last_training_never_share_a_shuffle_key(spark, data_dir, plan_of, unbroadcast):
+    data = Datasets(spark, data_dir)
+    few, many = (with_model_as_of(data.requests, "received_at", data.saved_models, most) for most in (1000, 10))
+    assert "BroadcastHashJoin" in plan_of(few)
+    assert re.search(r"hashpartitioning\(day#\d+, salt", plan_of(many))
+    assert values(few, "request_id", "model_name") == values(many, "request_id", "model_name")
+
+
 def test_a_request_is_parsed_once_even_under_a_filter(spark, data_dir, plan_of):
     assert plan_of(accepted(Datasets(spark, data_dir).requests)).count("from_json") == 1
 
