@@ -12,7 +12,7 @@ from flatworth.schemas import ATTRIBUTES, FEATURES, FETCH_ORDER, TEXT, TRAINING_
 from flatworth.sources.frames import small_frame
 from flatworth.sources.scratch import materialize
 
-# How many listings each room group keeps. Ids rise with time, so the highest ids are the newest listings.
+# The usual length of a room group's list of newest listings. Ids rise with time, so those have the highest ids.
 GROUP_CAP = 1500
 
 GROUP_KEY = ("src_group", "url_id")
@@ -52,17 +52,28 @@ def _highest_ids(listings: DataFrame, cap: int) -> DataFrame:
 
 
 def newest_listings(
-    records: DataFrame, order: Sequence[str], columns: Sequence[str], cap: int | None = GROUP_CAP
+    records: DataFrame, order: Sequence[str], columns: Sequence[str], cap: int | None = None
 ) -> DataFrame:
     """The last record of each group and listing; with a cap, of each group's highest ids, with ``id_rank``."""
     listings = last_per_key(records, GROUP_KEY, order, columns)
     return listings if cap is None else _highest_ids(listings, cap)
 
 
+def within_cap(records: DataFrame, cap: int) -> DataFrame:
+    """The records of each group's ``cap`` highest ids, which are found from those two columns alone."""
+    return records.join(_highest_ids(records.select(*GROUP_KEY).distinct(), cap), list(GROUP_KEY), "left_semi")
+
+
+def count_beyond_cap(records: DataFrame, cap: int) -> int:
+    """How many listings a cap leaves out, over all groups."""
+    listings = records.groupBy("src_group").agg(F.count_distinct("url_id").alias("n"))
+    return listings.agg(F.sum(F.greatest(F.col("n") - cap, F.lit(0)))).first()[0] or 0
+
+
 def training_set(
     records: DataFrame,
     order: Sequence[str],
-    cap: int | None = GROUP_CAP,
+    cap: int | None = None,
     limits: Limits = Limits(),
     carry: Sequence[str] = (),
 ) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,3 +48,13 @@ def with_listing_id(records: DataFrame) -> DataFrame:
 def identified(records: DataFrame) -> DataFrame:
     """Add ``url_id``, and leave out the records that cannot be tied to a listing."""
     return with_listing_id(records).where(F.col("url_id") != NO_ID)
+
+
+def split_by_date(feed: DataFrame, count: int) -> list[DataFrame]:
+    """The feed as up to ``count`` deliveries of consecutive ``batch_date`` values, earliest first."""
+    first, last = feed.agg(F.min("batch_date"), F.max("batch_date")).first()
+    if first is None:
+        return [feed]
+    n_days = (last - first).days + 1
+    cuts = sorted({first + timedelta(days=n_days * i // count) for i in range(count + 1)})
+    return [feed.where((F.col("batch_date") >= start) & (F.col("batch_date") < end)) for start, end in pairwise(cuts)]

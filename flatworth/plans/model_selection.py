@@ -15,7 +15,8 @@ from flatworth.models.comparables import predict_by_neighbours
 from flatworth.models.linear import fit_linear
 from flatworth.models.metrics import ACCURACY, metrics
 from flatworth.models.store import PUBLISHED_NAME, ModelStore
-from flatworth.operators.splits import Holdout
+from flatworth.operators.splits import Holdout, is_usable
+from flatworth.plans.training import read_training_rows
 from flatworth.schemas import BIGINT, DOUBLE, FEATURES, FLAG, INT, TEXT, TRAINING_COLUMNS, schema_of
 from flatworth.sources.frames import small_frame
 from flatworth.sources.scratch import Scratch
@@ -36,7 +37,9 @@ _TRIALS = schema_of(
     is_best=FLAG,
     test_rmse=DOUBLE,
 )
-_SCORES = schema_of(model=TEXT, n_train=BIGINT, n_test=BIGINT, **dict.fromkeys(ACCURACY, DOUBLE))
+_SCORES = schema_of(
+    model=TEXT, n_dropped=BIGINT, n_train=BIGINT, n_test=BIGINT, **dict.fromkeys((*ACCURACY, "train_rmse"), DOUBLE)
+)
 
 
 @dataclass(frozen=True)
@@ -45,6 +48,7 @@ class _Sides:
 
     rows: DataFrame
     sizes: Mapping[str, int]
+    n_dropped: int
 
     def __getitem__(self, side: str) -> DataFrame:
         return self.rows.where(F.col("split") == side).drop("split")
@@ -57,9 +61,11 @@ class _Sides:
 def _split(rows: DataFrame, holdout: Holdout, validation_share: float = 0) -> Iterator[_Sides]:
     names = ("train", "validation", "test") if validation_share else ("train", "test")
     with Scratch(rows.sparkSession) as scratch:
-        rows = scratch.materialize(holdout.label(rows.select(*holdout.key, *TRAINING_COLUMNS), validation_share))
+        side = F.when(is_usable(), holdout.side(validation_share))
+        rows = scratch.materialize(rows.select(*holdout.key, *TRAINING_COLUMNS, side.alias("split")))
         counts = dict(rows.groupBy("split").count().collect())
-        yield _Sides(rows, {f"n_{name}": counts.get(name, 0) for name in names})
+        sizes = {f"n_{name}": counts.get(name, 0) for name in names}
+        yield _Sides(rows.where("split IS NOT NULL"), sizes, counts.get(None, 0))
 
 
 def _side_by_side[Key, Result](spark: SparkSession, work: Mapping[Key, Callable[[], Result]]) -> dict[Key, Result]:
@@ -155,6 +161,8 @@ def compare(
     """Fit four kinds of model, and any ``others``, on one split and rank them by test R².
 
     The linear model is saved as ``best_model`` whatever its rank, since it is the kind that can be served.
+    It and the tree models also get a ``train_rmse``. For neighbours that would mean nothing, as each train row
+    finds itself.
     """
 
     def linear(train: DataFrame, test: DataFrame) -> DataFrame:
@@ -170,12 +178,22 @@ def compare(
     }
 
     def score(name: str, sides: _Sides) -> dict:
-        accuracy = contenders[name](sides["train"], sides["test"]).agg(*metrics(*ACCURACY)).first()
-        return {"model": name, **sides.sizes, **accuracy.asDict()}
+        figures = {"model": name, "n_dropped": sides.n_dropped, **sides.sizes}
+        if name not in (LINEAR, FOREST, BOOSTING):
+            return figures | contenders[name](sides["train"], sides["test"]).agg(*metrics(*ACCURACY)).first().asDict()
+        by_side = contenders[name](sides["train"], sides.rows).groupBy("split").agg(*metrics(*ACCURACY))
+        test, train = sorted(by_side.collect())
+        return figures | test.asDict() | {"train_rmse": train.rmse}
 
     with _split(rows, holdout) as sides:
         work = {name: partial(score, name, sides) for name in contenders}
         scores = {} if sides.any_empty() else _side_by_side(rows.sparkSession, work)
     rank = F.row_number().over(Window.orderBy(F.desc("r2"), "model"))
     table = small_frame(rows.sparkSession, _SCORES, scores.values())
-    return table.select("model", rank.alias("model_rank"), "n_train", "n_test", *ACCURACY)
+    return table.select("model", rank.alias("model_rank"), *_SCORES.names[1:])
+
+
+def compare_on_files(store: ModelStore, path: str, holdout: Holdout = Holdout()) -> DataFrame:
+    """The comparison stage, for a stored training set or a folder of training CSVs."""
+    rows, holdout = read_training_rows(store.spark, path, holdout)
+    return compare(rows, store, holdout)

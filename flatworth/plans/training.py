@@ -1,7 +1,7 @@
 """Training, saving and evaluating the linear model, alone or as the end of a longer job."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +13,14 @@ from flatworth.models.linear import LinearModel, prediction_of
 from flatworth.models.metrics import ACCURACY, REPORT_FORMAT, metrics
 from flatworth.models.moments import moments_by, solve
 from flatworth.models.store import ModelStore
-from flatworth.operators.cleaning import GROUP_CAP, Limits
+from flatworth.operators.cleaning import Limits
 from flatworth.operators.selection import SNAPSHOT_SELECTION, TABLE_SELECTION, Selection
 from flatworth.operators.splits import Holdout, is_usable
 from flatworth.plans.snapshots import land_snapshots, write_training_set
 from flatworth.plans.tables import ListingTables, refresh
 from flatworth.schemas import BIGINT, COEFFICIENTS, DOUBLE, TEXT, schema_of
 from flatworth.sources.frames import small_frame
-from flatworth.sources.tables import VersionedTable, read_table
+from flatworth.sources.tables import VersionedTable, is_table, read_table
 from flatworth.sources.training_files import read_training_files
 
 logger = logging.getLogger(__name__)
@@ -30,10 +30,10 @@ CANDIDATE_NAME = "candidate"
 
 # Training CSVs have no listing id, so a row is known by its file and index.
 FILE_ROW_KEY = ("file_name", "row_index")
-FILE_HOLDOUT = Holdout(key=FILE_ROW_KEY)
 
 LIFE_CYCLE_STAGES = ("prepare", "train", "evaluate")
 
+STAGE_REPORT = schema_of(stage=TEXT, n_read=BIGINT, n_used=BIGINT, **dict.fromkeys((*COEFFICIENTS, *ACCURACY), DOUBLE))
 _REPORT = schema_of(
     status=TEXT,
     **dict.fromkeys(("n_dropped", "n_train", "n_test"), BIGINT),
@@ -43,7 +43,7 @@ _REPORT = schema_of(
 
 @dataclass(frozen=True)
 class Evaluation:
-    """A model's figures. All errors but ``train_r2`` are over the test rows, and None without rows or model."""
+    """A model's figures. The errors without a prefix are over the test rows. All are None without rows or model."""
 
     model: LinearModel | None
     n_dropped: int
@@ -53,6 +53,9 @@ class Evaluation:
     mse: float | None
     rmse: float | None
     r2: float | None
+    train_mae: float | None
+    train_mse: float | None
+    train_rmse: float | None
     train_r2: float | None
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
@@ -60,6 +63,16 @@ class Evaluation:
         status, coefficients = data_status(self.n_train + self.n_test), self.model.as_row() if self.model else {}
         return small_frame(spark, _REPORT, [{"status": status, **vars(self), **coefficients}])
 
+    def by_stage(self, spark: SparkSession) -> DataFrame:
+        """A row for ``train`` and one for ``test``: the rows read and used, the coefficients, and the errors on them."""
+        figures, coefficients = vars(self), self.model.as_row() if self.model else {}
+        shared = {"n_read": self.n_dropped + self.n_train + self.n_test, **coefficients}
+        stages = (
+            {"stage": stage, "n_used": figures[f"n_{stage}"], **shared, **{n: figures[prefix + n] for n in ACCURACY}}
+            for stage, prefix in (("train", "train_"), ("test", ""))
+        )
+        return small_frame(spark, STAGE_REPORT, stages)
+
 
 def data_status(usable_rows: int) -> str:
     return "empty" if not usable_rows else "small" if usable_rows < FEW_ROWS else "ok"
@@ -101,8 +114,7 @@ def evaluate(rows: DataFrame, model: LinearModel | None, holdout: Holdout = Hold
     result = Evaluation(
         model,
         *(sides.get(side, {}).get("n", 0) for side in ("dropped", "train", "test")),
-        *(sides.get("test", {}).get(name) for name in ACCURACY),
-        train_r2=sides.get("train", {}).get("r2"),
+        *(sides.get(side, {}).get(name) for side in ("test", "train") for name in ACCURACY),
     )
     if result.r2 is not None:
         logger.info(REPORT_FORMAT, result.rmse, result.mae, result.r2)
@@ -122,14 +134,26 @@ def train_on_table(
     return evaluate(processed, train(processed, store, table_model_name(run_time), holdout), holdout)
 
 
-def train_on_files(store: ModelStore, folder: str, holdout: Holdout = FILE_HOLDOUT) -> LinearModel | None:
-    """The train stage for a folder of training CSVs. Its model replaces the last candidate."""
-    return train(read_training_files(store.spark, folder), store, CANDIDATE_NAME, holdout)
+def read_training_rows(spark: SparkSession, path: str, holdout: Holdout = Holdout()) -> tuple[DataFrame, Holdout]:
+    """The rows of a stored training set or of a folder of training CSVs, and ``holdout`` with the key they have."""
+    if is_table(spark, path):
+        return read_table(spark, path), holdout
+    return read_training_files(spark, path), replace(holdout, key=FILE_ROW_KEY)
+
+
+def train_on_files(store: ModelStore, path: str, holdout: Holdout = Holdout()) -> LinearModel | None:
+    """The train stage, for whatever ``read_training_rows`` reads. Its model replaces the last candidate."""
+    rows, holdout = read_training_rows(store.spark, path, holdout)
+    return train(rows, store, CANDIDATE_NAME, holdout)
 
 
-def evaluate_on_files(store: ModelStore, folder: str, holdout: Holdout = FILE_HOLDOUT) -> Evaluation:
-    """The test stage for a folder of training CSVs. It needs nothing from the train stage but the store."""
-    return evaluate(read_training_files(store.spark, folder), store.load(CANDIDATE_NAME), holdout)
+def evaluate_on_files(store: ModelStore, path: str, holdout: Holdout = Holdout()) -> Evaluation:
+    """The test stage. It needs nothing from the train stage but the store.
+
+    Without train rows the stored candidate can only stem from other data, and is not evaluated.
+    """
+    rows, holdout = read_training_rows(store.spark, path, holdout)
+    return evaluate(rows, None if holdout.train(rows).isEmpty() else store.load(CANDIDATE_NAME), holdout)
 
 
 def run_life_cycle(
@@ -140,7 +164,7 @@ def run_life_cycle(
     collect_from: DataFrame | None = None,
     start_at: str = "prepare",
     selection: Selection = SNAPSHOT_SELECTION,
-    cap: int | None = GROUP_CAP,
+    cap: int | None = None,
     limits: Limits = Limits(),
     holdout: Holdout = Holdout(),
     run_time: datetime | None = None,

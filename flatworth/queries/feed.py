@@ -53,7 +53,7 @@ LATEST_VALID_PER_LISTING_SQL = f"""
 def prepare_training_set_uncapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the training set of the whole feed with the cap off, so that models learn from every listing."""
     records = with_listing_id(SNAPSHOT_SELECTION.apply(Datasets(spark, data_dir).feed))
-    return write_table(cleaning.training_set(records, FETCH_ORDER, cap=None), new_workspace(spark, "training_set"))
+    return write_table(cleaning.training_set(records, FETCH_ORDER), new_workspace(spark, "training_set"))
 
 
 PREPARE_TRAINING_SET_UNCAPPED_SQL = f"""

@@ -6,11 +6,11 @@ from flatworth.models import trees
 from flatworth.models.comparables import approximate_neighbours, predict_by_neighbours
 from flatworth.operators.splits import Holdout
 from flatworth.plans import model_selection as jobs
-from flatworth.plans.training import FILE_HOLDOUT
+from flatworth.plans.snapshots import write_exploratory_set
 from flatworth.queries import sql_parts as sql
 from flatworth.queries.inputs import new_model_store, unpacked_folder
 from flatworth.sources.datasets import Datasets
-from flatworth.sources.training_files import read_training_files
+from flatworth.sources.scratch import new_workspace
 
 
 def forest_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +66,12 @@ def approx_knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit least squares, a forest, boosting and nearest neighbours to the training CSVs, and rank them by R²."""
     with unpacked_folder(spark, data_dir, "training_files") as folder:
-        return jobs.compare(read_training_files(spark, folder), new_model_store(spark), FILE_HOLDOUT)
+        return jobs.compare_on_files(new_model_store(spark), folder).drop("n_dropped", "train_rmse")
+
+
+def explore_then_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the exploratory training set of the snapshots, then fit four kinds of model to it and rank them."""
+    output = new_workspace(spark, "exploration")
+    with unpacked_folder(spark, data_dir, "snapshot_files") as folder:
+        write_exploratory_set(spark, folder, output)
+    return jobs.compare_on_files(new_model_store(spark), f"{output}/exploratory_set")

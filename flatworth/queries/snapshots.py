@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatworth.operators.cleaning import Limits, funnel
+from flatworth.operators.cleaning import GROUP_CAP, Limits, funnel
 from flatworth.operators.constraints import reconcile
 from flatworth.operators.ranking import last_per_key
 from flatworth.operators.selection import in_groups
@@ -26,7 +26,9 @@ def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collect_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the wanted feed records as CSV snapshots, one per room group and fetch minute, and read them back."""
-    return jobs.land_snapshots(Datasets(spark, data_dir).feed, new_workspace(spark, "snapshots"))
+    folder = new_workspace(spark, "snapshots")
+    jobs.land_snapshots(Datasets(spark, data_dir).feed, folder)
+    return jobs.landed_snapshots(spark, folder)
 
 
 COLLECT_SNAPSHOTS_SQL = f"""
@@ -87,7 +89,7 @@ COMBINE_SNAPSHOT_GROUPS_SQL = f"""
 def prepare_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the snapshot folder into the training set: key, deduplicate, cap, filter and project."""
     with unpacked_folder(spark, data_dir, "snapshot_files") as folder:
-        rows = jobs.write_training_set(spark, folder, new_workspace(spark, "training_set"))
+        rows = jobs.write_training_set(spark, folder, new_workspace(spark, "training_set"), cap=GROUP_CAP)
     return rows.drop("is_collected")
 
 

@@ -6,15 +6,17 @@ from flatworth.models import experiments
 from flatworth.models.linear import fit_linear, prediction_of
 from flatworth.models.metrics import ACCURACY
 from flatworth.models.scaling import Scaler
+from flatworth.operators.cleaning import GROUP_CAP
 from flatworth.operators.splits import Holdout, exact_split
 from flatworth.plans import training as jobs
+from flatworth.plans.snapshots import write_training_set
 from flatworth.queries import sql_parts as sql
 from flatworth.queries.inputs import new_model_store, stored_tables, unpacked_folder
 from flatworth.schemas import COEFFICIENTS, FEATURES
 from flatworth.sources.datasets import Datasets
+from flatworth.sources.frames import small_frame
 from flatworth.sources.scratch import new_workspace
-from flatworth.sources.tables import read_table, write_table
-from flatworth.sources.training_files import read_training_files
+from flatworth.sources.tables import read_note, read_table, write_table
 
 _FIT_COLUMNS = ("n_dropped", "n_train", "n_test", *COEFFICIENTS)
 _TEST_REPORT = (*_FIT_COLUMNS, *ACCURACY)
@@ -78,10 +80,8 @@ def train_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the train and test stages on the stored training CSVs: fit, save, reload and evaluate."""
     models = new_model_store(spark)
     with unpacked_folder(spark, data_dir, "training_files") as folder:
-        if jobs.train_on_files(models, folder):
-            evaluation = jobs.evaluate_on_files(models, folder)
-        else:
-            evaluation = jobs.evaluate(read_training_files(spark, folder), None, jobs.FILE_HOLDOUT)
+        jobs.train_on_files(models, folder)
+        evaluation = jobs.evaluate_on_files(models, folder)
     return evaluation.to_frame(spark).select(*_TEST_REPORT)
 
 
@@ -91,20 +91,48 @@ TRAIN_FROM_FILES_SQL = f"""
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole life cycle on the snapshot archive: prepare, split, fit, save, reload and report."""
+    """Run the life cycle on each group's 1,500 newest listings: prepare, split, fit, save, reload and report."""
+    output = new_workspace(spark, "life_cycle")
     with unpacked_folder(spark, data_dir, "snapshot_files") as folder:
-        evaluation = jobs.run_life_cycle(new_model_store(spark), folder, new_workspace(spark, "life_cycle"))
+        evaluation = jobs.run_life_cycle(new_model_store(spark), folder, output, cap=GROUP_CAP)
     return evaluation.to_frame(spark).select(*_TEST_REPORT)
 
 
 TRAIN_AND_EVALUATE_SQL = f"SELECT {', '.join(_TEST_REPORT)} FROM {sql.training_report(sql.TRAINING_SET)}"
 
 
+def prepare_then_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run prepare, train and test as separate stages on all snapshot listings, and report on each stage."""
+    models, output = new_model_store(spark), new_workspace(spark, "stages")
+    with unpacked_folder(spark, data_dir, "snapshot_files") as folder:
+        n_prepared = write_training_set(spark, folder, output).count()
+    training_set = f"{output}/training_set"
+    prepared = {"stage": "prepare", "n_read": read_note(spark, training_set)["n_records"], "n_used": n_prepared}
+    jobs.train_on_files(models, training_set)
+    evaluation = jobs.evaluate_on_files(models, training_set)
+    return small_frame(spark, jobs.STAGE_REPORT, [prepared]).union(evaluation.by_stage(spark))
+
+
+PREPARE_THEN_TRAIN_SQL = f"""
+    WITH records AS (SELECT * FROM {sql.SNAPSHOT_RECORDS} WHERE {sql.ROOM_GROUPS}),
+    prepared AS (
+        SELECT *, if({sql.USABLE}, {sql.SPLIT}, NULL) AS stage
+        FROM (SELECT * FROM records
+              QUALIFY row_number() OVER (PARTITION BY src_group, url_id ORDER BY {sql.NEWEST_SNAPSHOT_FIRST}) = 1)
+        WHERE {sql.WITHIN_FILE_LIMITS}),
+    model AS {sql.least_squares("(SELECT * FROM prepared WHERE stage = 'train')")}
+    SELECT 'prepare' AS stage, (SELECT count(*) FROM records) AS n_read, count(*) AS n_used FROM prepared
+    UNION ALL BY NAME
+    SELECT stage, (SELECT count(*) FROM prepared) AS n_read, count(*) AS n_used, {sql.COEFFICIENTS}, {sql.ACCURACY}
+    FROM (SELECT *, {sql.PREDICTION} AS prediction FROM prepared, model WHERE stage IS NOT NULL)
+    GROUP BY stage, {sql.COEFFICIENTS}"""
+
+
 def collect_train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the life cycle with collecting on, and tell how many training rows are archived and how many new."""
     feed, output = Datasets(spark, data_dir).feed, new_workspace(spark, "life_cycle")
     with unpacked_folder(spark, data_dir, "snapshot_files") as folder:
-        evaluation = jobs.run_life_cycle(new_model_store(spark), folder, output, collect_from=feed)
+        evaluation = jobs.run_life_cycle(new_model_store(spark), folder, output, collect_from=feed, cap=GROUP_CAP)
     prepared = read_table(spark, f"{output}/training_set")
     old, new = prepared.selectExpr("count_if(NOT is_collected)", "count_if(is_collected)").first()
     return evaluation.to_frame(spark).selectExpr(f"{old}L AS n_old", f"{new}L AS n_new", *_TEST_REPORT)

@@ -65,6 +65,8 @@ COEFFICIENTS = ("intercept", *WEIGHTS)
 ARRIVAL_ORDER = ("batch_date", "src_seq")
 FETCH_ORDER = ("load_date", "src_seq")
 SNAPSHOT_ORDER = ("load_date", "file_name", "record_no")
+# Within one minute, collected snapshot records count as newer than archived ones.
+POOLED_ORDER = ("load_date", "is_collected", "file_name", "record_no")
 
 FEED = schema_of(
     src_seq=BIGINT, batch_date=DATE, load_date=TIME, src_group=TEXT, object_type=TEXT, **ATTRIBUTE_TYPES
@@ -73,5 +75,7 @@ RAW = schema_of(url_id=BIGINT, load_date=TIME, **ATTRIBUTE_TYPES)
 PROCESSED = schema_of(url_id=BIGINT, **TRAINING_TYPES)
 TRAINING_FILE = schema_of(row_index=BIGINT, **TRAINING_TYPES)
 PACKED_FILES = schema_of(file_name=TEXT, content=TEXT)
+PACKED_SNAPSHOTS = schema_of(file_name=TEXT, modified_at=TIME, content=TEXT)
+REJECTED_FILES = schema_of(file_name=TEXT, status=TEXT)
 REQUESTS = schema_of(request_id=BIGINT, received_at=TIME, caller=TEXT, body=TEXT)
 SAVED_MODELS = schema_of(model_name=TEXT, **dict.fromkeys(COEFFICIENTS, DOUBLE))

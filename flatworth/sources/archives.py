@@ -1,17 +1,16 @@
-"""Packed archives: many small files kept as one Parquet table of ``(file_name, content)``."""
+"""Packed archives: many small files kept as one Parquet table of ``file_name``, ``content`` and maybe their time."""
 
+import os
 import uuid
 from collections.abc import Iterator
 from pathlib import Path
-from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.sources.filesystem import Folder
-from flatworth.sources.folders import stored_name
-from flatworth.sources.scratch import Scratch
+from flatworth.sources.folders import UNPACKED, stored_name
 
 
 def spread_packed_files(files: DataFrame) -> DataFrame:
@@ -21,36 +20,43 @@ def spread_packed_files(files: DataFrame) -> DataFrame:
 
 
 def unpack(files: DataFrame, folder: str) -> str:
-    """Restore an archive's files in ``folder``, and return ``folder``. The executors do the writing.
+    """Restore an archive's files in ``folder``, and return ``folder``. The executors do all the work per file.
 
-    A file gets its name only when it is complete, so a retried task or a watching stream never sees half.
+    A file is seen only when it is complete, so a retried task or a watching stream never meets half. On a mounted
+    file system it gets its own name, and its ``modified_at`` as a time in UTC, by which a stream takes it.
     """
     target = Folder(files.sparkSession, folder)
     target.create()
-    named = files.select(stored_name(F.col("file_name")).alias("name"), "content")
+    modified_at = "modified_at" if "modified_at" in files.columns else "NULL"
+    micros = F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', cast({modified_at} AS timestamp_ntz))")
+    named = spread_packed_files(files).withColumn("name", stored_name(F.col("file_name")))
     scheme, _, path = target.uri.partition(":")
-    if scheme == "file":
-        _write_to_mount(named, Path(path))
-    else:
-        _write_through_hadoop(named, target)
+    if scheme != "file":
+        _write_through_hadoop(named.select("name", "content"), target)
+    elif _write_to_mount(named.select("name", "content", micros.alias("micros")), Path(path)) > target.count_entries():
+        raise OSError(f"Files are missing in {folder}. It must be the same folder on every machine.")
     return folder
 
 
-def _write_to_mount(named: DataFrame, folder: Path) -> None:
+def _write_to_mount(named: DataFrame, folder: Path) -> int:
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = folder / f".{uuid.uuid4().hex}"
         for batch in batches:
-            for name, content in zip(batch["name"].to_pylist(), batch["content"]):
+            for name, content, micros in zip(batch["name"].to_pylist(), batch["content"], batch["micros"].to_pylist()):
                 unfinished.write_bytes(content.as_buffer())
+                if micros is not None:
+                    os.utime(unfinished, ns=(1000 * micros, 1000 * micros))
                 unfinished.replace(folder / name)
             yield batch.select(["name"])
 
-    named.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
+    return named.mapInArrow(write_files, "name string").count()
 
 
 def _write_through_hadoop(named: DataFrame, folder: Folder) -> None:
-    """Spark's writer reaches any file system, but picks its own file names and ends each file with a line break."""
-    with Scratch(named.sparkSession, within=folder.path) as scratch:
-        named.write.partitionBy("name").text(scratch.path)
-        for part in scratch.glob("name=*/part-*"):
-            scratch.move(part, folder / unquote(part.partition("/")[0].removeprefix("name=")))
+    """Spark's writer reaches any file system, but picks its own file names and ends each file with a line break.
+
+    So each file gets a folder that bears its name, which the readers of ``flatworth.sources.folders`` know.
+    """
+    # With this algorithm the tasks move their own files into place.
+    writer = named.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
+    writer.partitionBy("name").text((folder / UNPACKED / uuid.uuid4().hex).path)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from flatworth.functions.numbers import parse_cell
+from flatworth.functions.numbers import is_finite, parse_cell
 from flatworth.schemas import BIGINT, DOUBLE, INT
 
 
@@ -24,6 +24,12 @@ def nan_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.expr(f"nanvl({name}, NULL)") for name in doubles})
 
 
+def finite_or_null(rows: DataFrame) -> DataFrame:
+    """Make null of every double that a snapshot's cell could not hold."""
+    doubles = (field.name for field in rows.schema if field.dataType == DOUBLE)
+    return rows.withColumns({name: F.when(is_finite(name), F.col(name)) for name in doubles})
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give ``rows`` exactly the columns of ``schema``, matched by normalised name.
 

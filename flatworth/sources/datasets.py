@@ -10,7 +10,7 @@ from flatworth import schemas
 
 SCHEMAS = {
     "listing_feed": schemas.FEED,
-    "snapshot_files": schemas.PACKED_FILES,
+    "snapshot_files": schemas.PACKED_SNAPSHOTS,
     "raw_data": schemas.RAW,
     "processed_data": schemas.PROCESSED,
     "training_files": schemas.PACKED_FILES,

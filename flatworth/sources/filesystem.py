@@ -3,6 +3,7 @@
 from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import takewhile
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +19,9 @@ class Folder:
     def _java(self, class_name: str):
         return getattr(self.spark.sparkContext._jvm, class_name)
 
+    def _as_sequence(self, java_array):
+        return self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(java_array)
+
     @cached_property
     def _location(self):
         return self._java("org.apache.hadoop.fs.Path")(self.path)
@@ -31,6 +35,13 @@ class Folder:
         """The absolute path with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._location).toString()
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
+    def exists(self) -> bool:
+        return self._files.exists(self._location)
+
     def contains(self, other: "Folder") -> bool:
         return f"{other.uri}/".startswith(f"{self.uri}/")
 
@@ -51,6 +62,26 @@ class Folder:
         if not self._files.rename((self / name)._location, target._location):
             raise OSError(f"Could not create {target.path}; it may exist already.")
 
+    def count_entries(self) -> int:
+        return len(self._files.listStatus(self._location))
+
+    def files(self, pattern: str) -> list[str]:
+        """The names of the files, not folders, that match a pattern. Meant for patterns that match few."""
+        found = self._files.globStatus((self / pattern)._location) or []
+        return [entry.getPath().getName() for entry in found if entry.isFile()]
+
+    def empty_files(self) -> list[str]:
+        """The names of the files of length 0. Java sorts the listing by length, so the others never leave it."""
+        entries, class_named = self._files.listStatus(self._location), self._java("java.lang.Class").forName
+        getter = entries.getClass().getComponentType().getMethod("getLen", None)
+        handle = self._java("java.lang.invoke.MethodHandles").publicLookup().unreflect(getter)
+        as_interface = self._java("java.lang.invoke.MethodHandleProxies").asInterfaceInstance
+        length = as_interface(class_named("java.util.function.ToLongFunction"), handle)
+        by_length = self._java("java.util.Comparator").comparingLong(length)
+        ordered = self._as_sequence(entries).sorted(self._java("scala.math.Ordering").comparatorToOrdering(by_length))
+        empty = takewhile(lambda entry: not entry.getLen(), map(ordered.apply, range(len(entries))))
+        return [entry.getPath().getName() for entry in empty if entry.isFile()]
+
     def glob(self, pattern: str) -> list[str]:
         """The matching paths, sorted and relative to this folder. An absent folder has none."""
         found = self._files.globStatus((self / pattern)._location)
@@ -58,6 +89,6 @@ class Folder:
             return []
         # Joined on the Java side, since fetching the paths one by one takes a call each.
         paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-        joined = self._java("scala.collection.immutable.ArraySeq").unsafeWrapArray(paths).mkString("\0")
+        joined = self._as_sequence(paths).mkString("\0")
         depth = pattern.count("/") + 1
         return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\0"))

@@ -1,16 +1,19 @@
 """Folders of text files as DataFrames of ``(file_name, content, length)``."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatworth.schemas import TEXT, schema_of
+from flatworth.schemas import REJECTED_FILES
 from flatworth.sources.datasets import file_stream
 from flatworth.sources.filesystem import Folder
 from flatworth.sources.frames import small_frame
 
+# Where tasks cannot name their files, an archive is unpacked to ``_unpacked/RUN/name=NAME/ANY``.
+UNPACKED = "_unpacked"
+
 _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Names that Spark would hide, take for a path or a pattern, or try to decompress.
 _NEEDS_ESCAPE = r"^$|^[_.%]|[/:\\\x00-\x1f*?{}\[\]]|\.(_COPYING_|gz|gzip|bz2|zstd?|lz4|snappy|deflate)$"
@@ -23,39 +26,66 @@ def stored_name(name: Column) -> Column:
 
 
 def original_name(stored: Column) -> Column:
-    """The inverse of ``stored_name``."""
-    unescaped = F.when(stored.startswith("%"), F.try_url_decode(F.substr(stored, F.lit(2))))
-    return F.coalesce(unescaped, stored)
+    """The inverse of ``stored_name``. A name that it cannot have made stands for itself."""
+    unescaped = F.try_url_decode(F.substr(stored, F.lit(2)))
+    return F.when(stored.startswith("%") & (stored_name(unescaped) == stored), unescaped).otherwise(stored)
+
+
+def percent_decoded(text: Column) -> Column:
+    """Undo the escaping of a URI or of a partition's folder name, in which a plus stands for itself."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+
+def name_in_path(path: Column, nested: bool) -> Column:
+    """The original name of a file that lies directly in its folder, or ``nested`` in one that bears the name."""
+    if nested:
+        return original_name(percent_decoded(F.regexp_extract(path, "/name=([^/]*)/[^/]*$", 1)))
+    return original_name(F.substring_index(path, "/", -1))
+
 
+def scan_folder(spark: SparkSession, folder: str, scan: Callable[[str, bool], DataFrame]) -> DataFrame:
+    """Unite ``scan(path, nested)`` of the files directly in a folder and of any nested ones."""
+    unpacked = Folder(spark, folder) / UNPACKED
+    direct = scan(folder, False)
+    return direct.union(scan(f"{unpacked.path}/*", True)) if unpacked.exists() else direct
 
-def _as_text(whole_files: DataFrame) -> DataFrame:
-    return whole_files.select(
-        original_name(F.substring_index("path", "/", -1)).alias("file_name"),
-        F.col("content").cast("string"),
-        "length",
-    )
+
+def _as_text(whole_files: DataFrame, nested: bool) -> DataFrame:
+    name = name_in_path(F.col("path"), nested).alias("file_name")
+    return whole_files.select(name, F.col("content").cast("string"), "length")
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file with content that lies directly in a folder, whatever its extension.
+    """Every file of a folder, whatever its extension, except those that ``passed_over_files`` reports."""
+
+    def scan(path: str, nested: bool) -> DataFrame:
+        return _as_text(spark.read.load(path, "binaryFile", recursiveFileLookup=nested), nested)
+
+    return scan_folder(spark, folder, scan)
+
+
+def passed_over_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and ``status`` of the files that Spark's scans and streams leave out.
 
-    As everywhere in Spark, names that start with ``_`` or ``.`` are markers or unfinished uploads, not data.
+    They are ``empty``, or ``hidden`` by a name that marks bookkeeping or an unfinished upload.
     """
-    return _as_text(spark.read.format("binaryFile").load(folder))
+    listed = Folder(spark, folder)
+    statuses = dict.fromkeys(listed.files("{[_.]*,*._COPYING_}"), "hidden")
+    statuses |= dict.fromkeys(listed.empty_files(), "empty")
+    rows = ({"file_name": name, "status": status} for name, status in statuses.items())
+    return small_frame(spark, REJECTED_FILES, rows).withColumn("file_name", original_name(F.col("file_name")))
 
 
-def zero_byte_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files that Spark's scans and streams leave out because they have no content."""
-    subfolders = {path.partition("/")[0] for path in Folder(spark, folder).glob("[!_.]*/*")}
-    names = ({"name": name} for name in Folder(spark, folder).glob("[!_.]*") if name not in subfolders)
-    listed = small_frame(spark, schema_of(name=TEXT), names).select(original_name(F.col("name")).alias("file_name"))
-    unread = listed.join(read_folder(spark, folder), "file_name", "left_anti")
-    return unread.selectExpr("file_name", "'' AS content", "0L AS length")
+def stream_files(spark: SparkSession, path: str, files_per_batch: int | None = None, nested: bool = False) -> DataFrame:
+    """The files under a path as they land, each exactly once. Only a pattern may match nothing at first."""
+    reader = file_stream(spark, _WHOLE_FILE_SCHEMA, files_per_batch)
+    return _as_text(reader.load(path, "binaryFile", recursiveFileLookup=nested), nested)
 
 
 def stream_folder(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files of a folder as they land, each exactly once."""
-    return _as_text(file_stream(spark, _WHOLE_FILE_SCHEMA, files_per_batch).format("binaryFile").load(folder))
+    """The files of ``read_folder`` as they land."""
+    unpacked = stream_files(spark, f"{folder}/{UNPACKED}/*", files_per_batch, nested=True)
+    return stream_files(spark, folder, files_per_batch).union(unpacked)
 
 
 @contextmanager

@@ -31,13 +31,13 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 
 
 class Scratch(Folder):
-    """A new, uniquely named folder for a job's intermediate results, in the shared folder or ``within`` another.
+    """A new, uniquely named folder for a job's intermediate results, in the shared folder.
 
     As a context manager it removes itself at the end. A result that still reads from it needs it to stay.
     """
 
-    def __init__(self, spark: SparkSession, within: str | None = None):
-        super().__init__(spark, f"{within}/_scratch-{uuid.uuid4().hex}" if within else new_workspace(spark, "scratch"))
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, new_workspace(spark, "scratch"))
 
     def __enter__(self) -> Self:
         return self

@@ -1,28 +1,25 @@
-"""Stored tables whose writes take effect whole or not at all.
+"""Stored tables. Each commit lists the *parts*, files or folders in it or in earlier versions, that hold the rows.
 
-Spark's overwrite mode deletes before it writes, and cannot write to a path that the same job reads. Here each
-write goes to a new numbered folder, ``v00000001``, ``v00000002``, ..., and counts only once an empty
-``_COMMITTED`` file lies in it. A stopped job leaves at most a folder that readers ignore. Nothing is deleted;
-``VersionedTable.superseded`` names what a retention policy may remove. A table has one writer at a time.
-
-A commit may carry a *tag*, such as the identity of a streaming batch. Committing a tag again does nothing,
-which is what makes replays harmless.
+The kinds of table differ in which earlier parts a commit keeps.
 """
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
-from typing import ClassVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatworth.sources.filesystem import Folder
+from flatworth.sources.folders import percent_decoded
 from flatworth.sources.frames import small_frame
+from flatworth.sources.versions import Commit, Versions, version_number
+
+Check = Callable[[DataFrame], None]
 
-_MARKER = "_COMMITTED"
-_DESCRIPTION = "_table.json"
-_VERSION_PATTERN = "v" + "[0-9]" * 8 + "*"
+# How many parts of one generation an append table merges into one of the next.
+_MERGED_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
@@ -44,42 +41,18 @@ HEADED_CSV = FileFormat(
         "lineSep": "\n",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
+        # The parser allocates its buffer for every file, and the default of a megabyte dwarfs a snapshot.
+        "inputBufferSize": "16384",
     },
 )
 
 
-class Versions:
-    """The numbered folders under one path."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.root = Folder(spark, path)
-
-    def committed(self, before: str | None = None) -> list[str]:
-        """Paths of the commits, oldest first; with ``before``, only those that precede that tag's commit."""
-        paths = []
-        for marker in self.root.glob(f"{_VERSION_PATTERN}/{_MARKER}"):
-            name = marker.partition("/")[0]
-            if name.partition("-")[2] == before:
-                break
-            paths.append((self.root / name).path)
-        return paths
-
-    def tagged(self, tag: str) -> list[str]:
-        """The path of the commit with this tag, as a list that is empty if there is none."""
-        return [path for path in self.committed() if path.rpartition("/")[2].partition("-")[2] == tag]
-
-    def commit(self, write: Callable[[str], None], tag: str | None = None) -> None:
-        """Let ``write`` fill the next folder, and commit it unless ``write`` raises."""
-        if tag and self.tagged(tag):
-            return
-        taken = (int(name.partition("-")[0][1:]) for name in self.root.glob(_VERSION_PATTERN))
-        folder = self.root / (f"v{max(taken, default=0) + 1:08d}" + (f"-{tag}" if tag else ""))
-        write(folder.path)
-        folder.write_text(_MARKER)
-
+class VersionedTable:
+    """A table that each commit replaces.
 
-class _Table:
-    kind: ClassVar[str]
+    ``base`` names existing files, such as a database export, that serve as the content until the first
+    commit. They are only read, so adopting a large table copies nothing.
+    """
 
     def __init__(
         self,
@@ -88,6 +61,7 @@ class _Table:
         schema: StructType,
         file_format: FileFormat = PARQUET,
         partition_by: Sequence[str] = (),
+        base: str | None = None,
     ):
         self.spark = spark
         self.path = path
@@ -95,121 +69,155 @@ class _Table:
         self.file_format = file_format
         self.partition_by = tuple(partition_by)
         self.versions = Versions(spark, path)
+        self._base = [base] if base else []
 
-    def commit(
-        self, rows: DataFrame, tag: str | None = None, check: Callable[[DataFrame], None] | None = None
-    ) -> None:
-        """Write ``rows``. ``check`` sees them as written, before anyone else does, and may raise to refuse."""
+    def exists(self) -> bool:
+        return bool(self._base or self.versions.latest())
 
-        def write(folder: str) -> None:
-            self._write(rows.select(*self.schema.names), folder)
-            Folder(self.spark, folder).write_text(_DESCRIPTION, json.dumps(self._description()))
-            if check:
-                check(self._load([folder]))
+    def create_if_absent(self) -> None:
+        if not self.exists():
+            self.commit(small_frame(self.spark, self.schema))
 
-        self.versions.commit(write, tag)
+    def read(self, before: str | None = None) -> DataFrame:
+        """The content now, or as it was before the commit tagged ``before``. An absent table is empty."""
+        commit = self.versions.latest(before)
+        return self._load_parts(_parts(commit)) if commit else self._load(self._base)
 
-    def _description(self) -> dict:
-        return {
-            "kind": self.kind,
-            "schema": self.schema.jsonValue(),
-            "file_format": asdict(self.file_format),
-            "partition_by": self.partition_by,
-        }
+    def note(self) -> Mapping[str, Any]:
+        """What the last commit's writer noted, such as how far it had read another table."""
+        return self.versions.latest().details.get("note", {})
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows.write.save(folder, self.file_format.name, partitionBy=list(self.partition_by), **self.file_format.options)
+    def commit(self, rows: DataFrame, tag: str | None = None, check: Check | None = None, **note: Any) -> None:
+        """Write ``rows``. ``check`` sees them as written, before anyone else does, and may raise to refuse."""
+        self._commit(rows, self._arrange, tag, check, note)
 
-    def _load(self, paths: list[str], **options: str) -> DataFrame:
-        if not paths:
-            return small_frame(self.spark, self.schema)
-        return self.spark.read.load(
-            paths, self.file_format.name, self.schema, **self.file_format.options, **options
-        ).select(*self.schema.names)
+    def update(
+        self,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        tag: str | None = None,
+        check: Check | None = None,
+        **note: Any,
+    ) -> None:
+        """Replace stored rows, among them all with one of the ``keys``, by what ``change`` makes of them."""
+        self.commit(change(self.read_near(keys)), tag, check, **note)
 
+    def read_near(self, keys: DataFrame, before: str | None = None) -> DataFrame:
+        """At least the rows with one of the ``keys``. Only a table that is laid out by key reads less than all."""
+        return self.read(before)
 
-class VersionedTable(_Table):
-    """A table that each commit replaces.
+    def read_since(self, version: int) -> DataFrame:
+        """The rows written after a version; all for version 0."""
+        parts = _parts(self.versions.latest())
+        return self._load_parts([part for part in parts if version_number(part) > version]) if version else self.read()
 
-    ``base`` names existing files, such as a database export, that serve as the content until the first
-    commit. They are only read, so adopting a large table copies nothing.
-    """
+    def superseded(self) -> list[str]:
+        """Folders that a retention policy may remove. Recovery still needs the last commit but one."""
+        latest = self.versions.latest()
+        parts = [*_parts(latest), *_parts(self.versions.read(latest.previous))]
+        needed = {latest.number, latest.previous, *map(version_number, parts)}
+        return [self.versions.folder(number).path for number in self.versions.committed() if number not in needed]
+
+    def _commit(
+        self, rows: DataFrame, arrange: Callable[[Folder], dict], tag: str | None, check: Check | None, note: dict
+    ) -> None:
+        def write(path: str) -> dict:
+            written = self._write(rows, path)
+            if check:
+                check(self._load([written]))
+            form = {"schema": self.schema.jsonValue(), "file_format": asdict(self.file_format)}
+            return {**form, "partition_by": self.partition_by, "note": note, **arrange(Folder(self.spark, path))}
 
-    kind = "versioned"
+        self.versions.commit(write, tag)
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        file_format: FileFormat = PARQUET,
-        partition_by: Sequence[str] = (),
-        base: str | None = None,
-    ):
-        super().__init__(spark, path, schema, file_format, partition_by)
-        self._base = [base] if base else []
+    def _write(self, rows: DataFrame, folder: str) -> str:
+        """Write rows in a new version's folder, and tell where they lie."""
+        writer = rows.select(*self.schema.names).write
+        writer.save(folder, self.file_format.name, partitionBy=list(self.partition_by), **self.file_format.options)
+        return folder
 
-    def exists(self) -> bool:
-        return bool(self._base or self.versions.committed())
+    def _arrange(self, version: Folder) -> dict:
+        """The ``parts`` of the table once ``version`` has been written, and whatever else its kind has to record."""
+        return {"parts": [version.name]}
 
-    def create_if_absent(self) -> None:
-        if not self.exists():
-            self.commit(small_frame(self.spark, self.schema))
+    def _load_parts(self, parts: Sequence[str]) -> DataFrame:
+        return self._load([(self.versions.root / part).path for part in parts])
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The content now, or as it was before the commit tagged ``before``. An absent table is empty."""
-        return self._load((self._base + self.versions.committed(before))[-1:])
+    def _load(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return small_frame(self.spark, self.schema)
+        stored = StructType([column for column in self.schema if column.name not in self.partition_by])
+        # Spark finds partition values under one root only. Taken from the paths, they allow one scan of all versions.
+        options = {**self.file_format.options, "recursiveFileLookup": bool(self.partition_by)}
+        rows = self.spark.read.load(paths, self.file_format.name, stored, **options)
+        values = {name: _partition_value(name).cast(self.schema[name].dataType) for name in self.partition_by}
+        return rows.withColumns(values).select(*self.schema.names)
 
-    def superseded(self) -> list[str]:
-        """Folders that no job needs again: all but the last two, since recovery reads the last but one."""
-        return self.versions.committed()[:-2]
 
+def _parts(commit: Commit) -> list[str]:
+    return commit.details.get("parts", [])
 
-class AppendTable(_Table):
-    """A table to which each commit adds rows."""
 
-    kind = "append"
+def _partition_value(name: str) -> Column:
+    """A value is escaped once in its folder's name, and again in the path's URI."""
+    escaped = F.substring_index(F.substring_index("_metadata.file_path", f"/{name}=", -1), "/", 1)
+    return F.nullif(percent_decoded(percent_decoded(escaped)), F.lit("__HIVE_DEFAULT_PARTITION__"))
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """All rows, or those committed before the commit tagged ``before``."""
-        return self._load(self.versions.committed(before))
+
+class AppendTable(VersionedTable):
+    """A table to which each commit adds rows.
+
+    Whenever eight parts of one generation have gathered, the commit also merges them, in the order of the first
+    column. So a million commits leave under fifty parts, in which a filter on that column skips most rows.
+    """
 
     def read_commit(self, tag: str) -> DataFrame:
-        """The rows that one tagged commit added."""
-        return self._load(self.versions.tagged(tag))
+        """The rows that one recent tagged commit added."""
+        return self._load([(self.versions.folder(self.versions.latest().tags[tag]) / "added").path])
 
+    def _write(self, rows: DataFrame, folder: str) -> str:
+        return super()._write(rows, f"{folder}/added")
 
-class PartitionedTable(_Table):
-    """A table in which a commit replaces the partitions that it writes and leaves the others alone."""
+    def _arrange(self, version: Folder) -> dict:
+        latest = self.versions.latest()
+        parts, generations = [*_parts(latest), f"{version.name}/added"], [*latest.details.get("generations", []), 0]
+        while generations[-_MERGED_AT_ONCE:] == generations[-1:] * _MERGED_AT_ONCE:
+            generations[-_MERGED_AT_ONCE:] = [generations[-1] + 1]
+        if (n_kept := len(generations) - 1) < len(parts) - 1:
+            super()._write(self._load_parts(parts[n_kept:]).orderBy(self.schema.names[0]), (version / "merged").path)
+            parts[n_kept:] = [f"{version.name}/merged"]
+        return {"parts": parts, "generations": generations}
 
-    kind = "partitioned"
 
-    def read(self) -> DataFrame:
-        pattern = "/".join(f"{name}=*" for name in self.partition_by)
-        rows, replaced = self._load([]), set()
-        for version in reversed(self.versions.committed()):
-            written = set(Folder(self.spark, version).glob(pattern))
-            current = written - replaced
-            if current:
-                paths = [version] if current == written else [f"{version}/{name}" for name in sorted(current)]
-                rows = rows.unionByName(self._load(paths, basePath=version))
-            replaced |= written
-        return rows
+class PartitionedTable(VersionedTable):
+    """A table in which a commit replaces the partitions that it writes and leaves the others alone."""
+
+    def _arrange(self, version: Folder) -> dict:
+        written = version.glob("/".join(f"{name}=*" for name in self.partition_by))
+        parts = [*_parts(self.versions.latest()), *(f"{version.name}/{partition}" for partition in written)]
+        return {"parts": list({part.partition("/")[2]: part for part in parts}.values())}
 
 
-def write_table(rows: DataFrame, path: str, file_format: FileFormat = PARQUET) -> DataFrame:
+def write_table(rows: DataFrame, path: str, file_format: FileFormat = PARQUET, **note: Any) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return it as stored."""
     table = VersionedTable(rows.sparkSession, path, rows.schema, file_format)
-    table.commit(rows)
+    table.commit(rows, **note)
     return table.read()
 
 
+def read_note(spark: SparkSession, path: str) -> Mapping[str, Any]:
+    """What the writer of the stored table at ``path`` noted with its last commit."""
+    return Versions(spark, path).latest().details["note"]
+
+
+def is_table(spark: SparkSession, path: str) -> bool:
+    return bool(Versions(spark, path).latest())
+
+
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     """The current content of the stored table at ``path``, whatever its kind; or else the Parquet files there."""
-    committed = Versions(spark, path).committed()
-    if not committed:
+    described = Versions(spark, path).latest().details
+    if not described:
         return spark.read.parquet(path)
-    described = json.loads(Folder(spark, committed[-1]).read_text(_DESCRIPTION))
-    table = {table.kind: table for table in (VersionedTable, AppendTable, PartitionedTable)}[described["kind"]]
     schema, file_format = StructType.fromJson(described["schema"]), FileFormat(**described["file_format"])
-    return table(spark, path, schema, file_format, described["partition_by"]).read()
+    return VersionedTable(spark, path, schema, file_format, described["partition_by"]).read()

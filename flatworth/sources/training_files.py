@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from flatworth.functions.numbers import parse_cell
 from flatworth.schemas import TEXT, TRAINING_FILE, schema_of
-from flatworth.sources.folders import original_name
+from flatworth.sources.folders import name_in_path, percent_decoded, scan_folder
 
 
 def read_training_files(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per record, with its ``file_name``. Empty, missing and unreadable cells are null."""
     as_text = schema_of(**dict.fromkeys(TRAINING_FILE.names, TEXT))
-    # File names arrive URL-encoded, but with a plus standing for itself.
-    stored_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
-    # The parser allocates its buffer for every file, and the default of a megabyte dwarfs these.
-    reader = spark.read.options(header=True, escape='"', inputBufferSize=4096)
-    return reader.csv(folder, as_text).select(
-        original_name(stored_name).alias("file_name"),
-        *(parse_cell(field.name, field.dataType).alias(field.name) for field in TRAINING_FILE),
-    )
+
+    def scan(path: str, nested: bool) -> DataFrame:
+        # The parser allocates its buffer for every file, and the default of a megabyte dwarfs these.
+        reader = spark.read.options(header=True, escape='"', inputBufferSize=4096, recursiveFileLookup=nested)
+        return reader.csv(path, as_text).select(
+            name_in_path(percent_decoded(F.col("_metadata.file_path")), nested).alias("file_name"),
+            *(parse_cell(field.name, field.dataType).alias(field.name) for field in TRAINING_FILE),
+        )
+
+    return scan_folder(spark, folder, scan)

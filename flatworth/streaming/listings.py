@@ -1,6 +1,6 @@
-"""Views of the market that follow the feed and the snapshot folder."""
+"""Views of the market that follow the feed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.models.catalogue import served_model
@@ -18,7 +18,6 @@ from flatworth.schemas import (
     DOUBLE,
     FETCH_ORDER,
     INT,
-    SNAPSHOT_ORDER,
     TEXT,
     TIME,
     TRAINING_COLUMNS,
@@ -26,31 +25,18 @@ from flatworth.schemas import (
     schema_of,
 )
 from flatworth.sources.conform import nan_to_null
-from flatworth.sources.folders import small_file_settings, stream_folder, zero_byte_files
+from flatworth.sources.ranged import RangedTable
 from flatworth.sources.scratch import Scratch
-from flatworth.sources.snapshots import rejected_files, snapshot_records
 from flatworth.sources.tables import AppendTable, VersionedTable
 from flatworth.streaming.runner import run_batches, unseen
 
 NEWEST_LISTINGS = schema_of(
     src_group=TEXT, url_id=BIGINT, id_rank=INT, src_seq=BIGINT, load_date=TIME, **TRAINING_TYPES
 )
-SNAPSHOT_LISTINGS = schema_of(
-    src_group=TEXT,
-    url_id=BIGINT,
-    n_records=BIGINT,
-    file_name=TEXT,
-    record_no=BIGINT,
-    load_date=TIME,
-    **TRAINING_TYPES,
-)
-REJECTED_FILES = schema_of(file_name=TEXT, status=TEXT)
 SIGHTINGS = schema_of(src_seq=BIGINT, batch_date=DATE, url_id=BIGINT, load_date=TIME, price=BIGINT)
 KNOWN_PRICES = schema_of(url_id=BIGINT, price=BIGINT)
 PRICE_CHANGES = schema_of(src_seq=BIGINT, url_id=BIGINT, load_date=TIME, old_price=BIGINT, new_price=BIGINT)
-SCORED_LISTINGS = schema_of(
-    load_day=DATE, url_id=BIGINT, load_date=TIME, src_seq=BIGINT, price=BIGINT, prediction=DOUBLE
-)
+LISTINGS_BY_DAY = schema_of(load_day=DATE, url_id=BIGINT, load_date=TIME, src_seq=BIGINT, **TRAINING_TYPES)
 DAILY_ERROR = schema_of(load_day=DATE, n_listings=BIGINT, **dict.fromkeys(DRIFT, DOUBLE))
 
 
@@ -70,31 +56,6 @@ def track_newest_listings(feed: DataFrame, output: str, cap: int = GROUP_CAP, ev
     return lists.read()
 
 
-def track_snapshot_folder(
-    spark: SparkSession, folder: str, output: str, files_per_batch: int | None = None, every: str | None = None
-) -> DataFrame:
-    """Keep ``listings``: the newest snapshot record of each group and listing, and how many it has had.
-
-    Snapshots rank by the stamp in their name, so a file that lands late neither displaces a newer one nor is
-    lost. Files that cannot be read are appended to ``rejected_files``.
-    """
-    listings = VersionedTable(spark, f"{output}/listings", SNAPSHOT_LISTINGS)
-    rejects = AppendTable(spark, f"{output}/rejected_files", REJECTED_FILES)
-    columns = (*SNAPSHOT_ORDER, *TRAINING_COLUMNS)
-
-    def merge(files: DataFrame, tag: str) -> None:
-        rejects.commit(rejected_files(files), tag)
-        records = snapshot_records(files).select(*GROUP_KEY, *columns, F.lit(1).alias("n_records"))
-        contenders = listings.read(before=tag).unionByName(records)
-        total = F.sum("n_records").alias("n_records")
-        listings.commit(last_per_key(contenders, GROUP_KEY, SNAPSHOT_ORDER, columns, total), tag)
-
-    with small_file_settings(spark):
-        run_batches(stream_folder(spark, folder, files_per_batch), f"{output}/checkpoint", merge, every)
-        rejects.commit(rejected_files(zero_byte_files(spark, folder).join(rejects.read(), "file_name", "left_anti")))
-    return listings.read()
-
-
 def emit_price_changes(feed: DataFrame, raw: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Append to ``price_changes`` each record that changes a listing's known price, in arrival order.
 
@@ -103,17 +64,18 @@ def emit_price_changes(feed: DataFrame, raw: DataFrame, output: str, every: str
     spark = feed.sparkSession
     sightings = AppendTable(spark, f"{output}/sightings", SIGHTINGS)
     changes = AppendTable(spark, f"{output}/price_changes", PRICE_CHANGES)
-    known = VersionedTable(spark, f"{output}/known_prices", KNOWN_PRICES)
+    known = RangedTable(spark, f"{output}/known_prices", KNOWN_PRICES, "url_id")
 
     def compare(batch: DataFrame, tag: str) -> None:
         sightings.commit(unseen(batch.distinct(), sightings.read(before=tag), "src_seq"), tag)
-        arrived, before = sightings.read_commit(tag), known.read(before=tag)
+        arrived = sightings.read_commit(tag)
+        before = known.read_near(arrived, before=tag)
         latest = last_per_key(arrived, ["url_id"], ARRIVAL_ORDER, ["price"])
         # A known price has no place in the arrival order, and so comes first.
         history = arrived.unionByName(before.join(latest, "url_id", "left_semi"), allowMissingColumns=True)
         with Scratch(spark) as scratch:
             changes.commit(price_changes(history, scratch), tag)
-        known.commit(replace_by_key(before, latest, "url_id"), tag)
+        known.update(arrived, lambda prices: replace_by_key(prices, latest, "url_id"), tag)
 
     if not known.exists():
         known.commit(raw.where("price IS NOT NULL"))
@@ -128,23 +90,28 @@ def track_model_error(
     """Keep ``daily_error``: the served model's error on each day's listings, one record per listing and day.
 
     Only the days that a batch has records for are recomputed, which is also how a late record revises its day.
-    A record keeps the prediction of the model that was served when it arrived.
+    A start with another model recomputes all days, so the table never mixes two.
     """
     model = served_model(saved_models)
-    scored = AppendTable(feed.sparkSession, f"{output}/scored_listings", SCORED_LISTINGS)
+    listings = AppendTable(feed.sparkSession, f"{output}/listings_by_day", LISTINGS_BY_DAY)
     daily = VersionedTable(feed.sparkSession, f"{output}/daily_error", DAILY_ERROR)
 
     def one_per_listing_and_day(rows: DataFrame) -> DataFrame:
-        return last_per_key(rows, ["load_day", "url_id"], FETCH_ORDER, (*FETCH_ORDER, "price", "prediction"))
+        return last_per_key(rows, ["load_day", "url_id"], FETCH_ORDER, (*FETCH_ORDER, *TRAINING_COLUMNS))
+
+    def errors(rows: DataFrame) -> DataFrame:
+        priced = one_per_listing_and_day(rows).withColumn("prediction", model.prediction())
+        return priced.groupBy("load_day").agg(F.count("*").alias("n_listings"), *metrics(*DRIFT))
 
     def revise(batch: DataFrame, tag: str) -> None:
-        scored.commit(one_per_listing_and_day(batch), tag)
-        days = [day for (day,) in scored.read_commit(tag).select("load_day").distinct().collect()]
-        listings = one_per_listing_and_day(scored.read().where(F.col("load_day").isin(days)))
-        revised = listings.groupBy("load_day").agg(F.count("*").alias("n_listings"), *metrics(*DRIFT))
-        daily.commit(daily.read(before=tag).where(~F.col("load_day").isin(days)).unionByName(revised), tag)
-
-    usable = identified(feed.where(limits.passed() & is_usable()))
-    priced = usable.withColumns({"load_day": F.col("load_date").cast("date"), "prediction": model.prediction()})
-    run_batches(priced.select(*SCORED_LISTINGS.names), f"{output}/checkpoint", revise, every)
+        listings.commit(one_per_listing_and_day(batch), tag)
+        days = [day for (day,) in listings.read_commit(tag).select("load_day").distinct().collect()]
+        is_revised = F.col("load_day").isin(days)
+        revised = daily.read().where(~is_revised).unionByName(errors(listings.read().where(is_revised)))
+        daily.commit(revised, tag, **model.as_row())
+
+    if daily.exists() and daily.note() != model.as_row():
+        daily.commit(errors(listings.read()), **model.as_row())
+    usable = identified(feed.where(limits.passed() & is_usable())).withColumn("load_day", F.expr("date(load_date)"))
+    run_batches(usable.select(*LISTINGS_BY_DAY.names), f"{output}/checkpoint", revise, every)
     return daily.read()

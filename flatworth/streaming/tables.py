@@ -10,8 +10,8 @@ from flatworth.operators.cleaning import Limits
 from flatworth.operators.ranking import last_per_key
 from flatworth.operators.selection import TABLE_SELECTION, Selection
 from flatworth.operators.splits import Holdout
-from flatworth.operators.upserts import day_end_states, replace_by_key, upsert_raw
-from flatworth.plans.tables import ListingTables, table_records
+from flatworth.operators.upserts import day_end_states, upsert_raw
+from flatworth.plans.tables import ListingTables, refresh_processed, table_records
 from flatworth.plans.training import Evaluation, train_on_table
 from flatworth.schemas import TRAINING_COLUMNS
 from flatworth.sources.conform import nan_to_null
@@ -39,12 +39,15 @@ def refresh_and_retrain(
         first_run = days.agg(F.min("batch_date")).first()[0]
         if first_run is None:
             return
-        raw, records = nan_to_null(tables.raw.read(before=tag)), table_records(days, selection, run_time)
-        tables.raw.commit(upsert_raw(raw, records), tag)
-        written = day_end_states(raw, records, first_run).where(limits.passed())
+        records = table_records(days, selection, run_time)
+        tables.raw.update(records, lambda raw: upsert_raw(nan_to_null(raw), records), tag)
+        # Only the batch's listings change from day to day. For all others the refresh sees the final state.
+        before = nan_to_null(tables.raw.read_near(records, before=tag))
+        changing = before.join(records.select("url_id").distinct(), "url_id", "left_semi")
+        written = day_end_states(changing, records, first_run).where(limits.passed())
         with Scratch(tables.spark) as scratch:
-            latest = scratch.materialize(last_per_key(written, ["url_id"], ["batch_date"], TRAINING_COLUMNS))
-            tables.processed.commit(replace_by_key(tables.processed.read(before=tag), latest, "url_id"), tag)
+            passing = scratch.materialize(last_per_key(written, ["url_id"], ["batch_date"], TRAINING_COLUMNS))
+            refresh_processed(tables, limits, passing, tag)
 
     tables.create_if_absent()
     run_batches(feed, f"{tables.path}/checkpoint", apply_days)

@@ -27,3 +27,14 @@ def rmse(coefficients, flats) -> float | None:
     if not flats:
         return None
     return float(np.sqrt(np.mean((design(flats) @ coefficients - [flat["price"] for flat in flats]) ** 2)))
+
+
+def predict_by_least_squares(train, test) -> np.ndarray:
+    return design(test) @ least_squares(train)
+
+
+def errors_of_least_squares(train, test) -> dict[str, float]:
+    prices = np.array([flat["price"] for flat in test])
+    errors = predict_by_least_squares(train, test) - prices
+    mse = np.mean(errors**2)
+    return {"mae": np.abs(errors).mean(), "mse": mse, "rmse": np.sqrt(mse), "r2": 1 - mse / prices.var()}

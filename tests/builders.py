@@ -4,15 +4,22 @@ import json
 import random
 from collections.abc import Iterable, Mapping
 from datetime import date, datetime, timedelta
+from functools import partial
 from hashlib import md5
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from flatworth import schemas
+from flatworth.models import trees
+from flatworth.sources.datasets import SCHEMAS, dataset_path
 from flatworth.sources.frames import small_frame
 
 FLAT = {"rooms_count": 1, "floor": 3, "floors_count": 9, "total_meters": 40.0, "price": 10_000_000}
+SHORT_FITS = {"forest": partial(trees.fit_forest, trees=5), "boosting": partial(trees.fit_boosting, stages=5)}
 
 
 def day(number: int) -> date:
@@ -66,8 +73,12 @@ def random_texts(alphabet: str, longest: int, count: int = 5000) -> list[str]:
     return ["".join(draw.choices(alphabet, k=draw.randint(0, longest))) for _ in range(count)]
 
 
+def digest(listing: int) -> str:
+    return md5(f"42:{listing}".encode()).hexdigest()
+
+
 def is_test(listing: int) -> bool:
-    return md5(f"42:{listing}".encode()).hexdigest() < "33333333"
+    return digest(listing) < "33333333"
 
 
 def feed_of(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
@@ -109,6 +120,14 @@ def write_folder(folder: Path, files: Mapping[str, str]) -> str:
     return str(folder)
 
 
+def write_datasets(folder: Path, **rows: list[dict]) -> str:
+    """A data folder with the given rows per dataset, and no rows in the others."""
+    for name, schema in SCHEMAS.items():
+        table = pa.Table.from_pylist(rows.get(name, []), to_arrow_schema(schema))
+        pq.write_table(table, dataset_path(str(folder), name))
+    return str(folder)
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """The columns of all rows as sorted tuples, nulls first; or as plain values for a single column."""
     found = [tuple(row) for row in rows.select(*columns).orderBy(*columns).collect()]

@@ -4,8 +4,10 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from flatworth.models import trees
 from flatworth.models.store import ModelStore
 from flatworth.session import build_session
+from tests.builders import SHORT_FITS
 
 
 @pytest.fixture(scope="session")
@@ -23,8 +25,15 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the datasets sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def data_dir(data_root) -> str:
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture
@@ -38,3 +47,9 @@ def uncoalesced(spark) -> Iterator[None]:
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def short_fits(monkeypatch) -> None:
+    for kind, fit in SHORT_FITS.items():
+        monkeypatch.setattr(trees, f"fit_{kind}", fit)

@@ -1,9 +1,8 @@
 """Forests and boosting, measured by held-out accuracy."""
 
-from functools import partial
-
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
@@ -13,20 +12,13 @@ from flatworth.operators.splits import Holdout
 from flatworth.plans import model_selection as jobs
 from flatworth.queries import model_selection as queries
 from flatworth.queries import sql_parts as sql
+from flatworth.queries.snapshots import PREPARE_MINIMAL_SQL
 from flatworth.queries.training import TRAIN_FROM_FILES_SQL
 from flatworth.schemas import TRAINING_COLUMNS
-from tests.brute_force import all_pairs, matrix
-from tests.builders import is_test, processed_of, random_flats, values
+from tests.brute_force import all_pairs, errors_of_least_squares, matrix
+from tests.builders import SHORT_FITS, digest, is_test, processed_of, random_flats, stored, values
 from tests.comparison import run_sql
 
-SHORT_FITS = {"forest": partial(trees.fit_forest, trees=5), "boosting": partial(trees.fit_boosting, stages=5)}
-
-
-@pytest.fixture
-def short_fits(monkeypatch):
-    for kind, fit in SHORT_FITS.items():
-        monkeypatch.setattr(trees, f"fit_{kind}", fit)
-
 
 @pytest.mark.parametrize("query", [queries.forest_predict, queries.boosting_predict])
 def test_trees_beat_least_squares(spark, data_dir, query):
@@ -54,6 +46,43 @@ def test_a_stage_corrects_a_tenth_of_the_mean_residual(spark):
     assert len(leaves) > 1 and all(step == pytest.approx(residual / 10, abs=0.01) for step, residual in leaves)
 
 
+def test_boosting_tells_a_few_distinct_flats_apart_if_they_have_many_rows(spark):
+    areas = (20 + i % 18 for i in range(5000))
+    rows = processed_of(spark, (stored(1, total_meters=float(area), price=area * 300_000) for area in areas))
+    model = trees.fit_boosting(rows, stages=40)
+    assert len(set(values(trees.predict(model, rows), "prediction"))) == 18
+    assert trees.importances(model, rows) == pytest.approx([0, 0, 0, 1])
+
+
+def test_the_forest_is_the_same_on_any_number_of_cores(spark, monkeypatch):
+    rows, predictions = processed_of(spark, random_flats(25_000)), []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        predictions.append(values(trees.predict(trees.fit_forest(rows, trees=2, depth=4), rows), "prediction"))
+    assert predictions[0] == predictions[1]
+
+
+def usable_rows(data_dir: str, *bounds: str) -> list[list[dict]]:
+    """The usable processed rows whose digest lies below each bound and not below the one before."""
+    rows = run_sql(f"SELECT * FROM processed_data WHERE {sql.USABLE}", data_dir).to_pylist()
+    return [[row for row in rows if low <= digest(row["url_id"]) < high] for low, high in zip(("", *bounds), bounds)]
+
+
+def test_a_hundred_stages_never_raise_the_train_error_and_beat_least_squares(spark, data_dir):
+    test, train = usable_rows(data_dir, "33333333", "g")
+    curve = queries.boosting_stage_curve(spark, data_dir).orderBy("stage").collect()
+    errors = [np.std([row["price"] for row in train]), *(row.train_rmse for row in curve)]
+    assert len(curve) == 100 and errors == sorted(errors, reverse=True)
+    assert curve[-1].test_rmse < errors_of_least_squares(train, test)["rmse"]
+
+
+def test_the_tuned_model_beats_least_squares_on_the_validation_rows(spark, data_dir):
+    _, validation, train = usable_rows(data_dir, "33333333", "66666666", "g")
+    trials = queries.tune_boosting(spark, data_dir).collect()
+    (best,) = (trial for trial in trials if trial.is_best)
+    assert len(trials) == 9 and best.validation_rmse < errors_of_least_squares(train, validation)["rmse"]
+
+
 def test_train_error_falls_with_every_stage(spark):
     curve = jobs.stage_curve(processed_of(spark, random_flats(400)), stages=12).orderBy("stage").collect()
     train = [row.train_rmse for row in curve]
@@ -104,3 +133,19 @@ def test_comparison_agrees_with_independent_fits(spark, data_dir):
     nearest = all_pairs(matrix(train), matrix(test), matrix(train).std(axis=0))
     errors = np.array([row["price"] for row in train])[nearest].mean(axis=1) - [row["price"] for row in test]
     assert rmse[jobs.NEIGHBOURS] == pytest.approx(np.sqrt(np.mean(errors**2)))
+
+
+def test_comparison_on_the_exploratory_set_agrees_with_independent_fits(spark, data_dir):
+    ranking = {row.model: row for row in queries.explore_then_compare(spark, data_dir).collect()}
+    rows = run_sql(f"SELECT * FROM ({PREPARE_MINIMAL_SQL}) ORDER BY url_id, price", data_dir).to_pylist()
+    usable = [row for row in rows if None not in row.values()]
+    train, test = ([row for row in usable if is_test(row["url_id"]) == side] for side in (False, True))
+    linear, neighbours = ranking[jobs.LINEAR], ranking[jobs.NEIGHBOURS]
+    assert (linear.n_dropped, linear.n_train, linear.n_test) == (len(rows) - len(usable), len(train), len(test))
+    expected = [errors_of_least_squares(train, side)["rmse"] for side in (test, train)]
+    assert [linear.rmse, linear.train_rmse] == pytest.approx(expected)
+    assert max(ranking[jobs.FOREST].train_rmse, ranking[jobs.BOOSTING].train_rmse) < linear.train_rmse
+
+    nearest = all_pairs(matrix(train), matrix(test), matrix(train).std(axis=0))
+    errors = np.array([row["price"] for row in train])[nearest].mean(axis=1) - [row["price"] for row in test]
+    assert neighbours.rmse == pytest.approx(np.sqrt(np.mean(errors**2))) and neighbours.train_rmse is None

@@ -1,13 +1,9 @@
 """Every query against its SQL statement on damaged and skewed data, and on input without rows."""
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from flatworth.queries.registry import QUERIES
-from flatworth.sources.datasets import SCHEMAS, dataset_path
-from tests.builders import saved_model
+from tests.builders import saved_model, write_datasets
 from tests.comparison import assert_same_rows, run_sql, statement_of
 from tests.roughening import roughen
 
@@ -20,6 +16,7 @@ FIXED_ROW_COUNTS = {
     "key_check": 5,
     "linear_cross_validation": 5,
     "model_catalogue": 1,
+    "prepare_then_train": 3,
     "train_and_evaluate": 1,
     "train_from_files": 1,
     "train_from_table": 1,
@@ -28,11 +25,7 @@ FIXED_ROW_COUNTS = {
 
 @pytest.fixture(scope="module")
 def empty_data_dir(tmp_path_factory) -> str:
-    folder = str(tmp_path_factory.mktemp("empty"))
-    for name, schema in SCHEMAS.items():
-        rows = [saved_model("model_20250401_000000")] if name == "saved_models" else []
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), dataset_path(folder, name))
-    return folder
+    return write_datasets(tmp_path_factory.mktemp("empty"), saved_models=[saved_model("model_20250401_000000")])
 
 
 @pytest.fixture(scope="module")

@@ -16,10 +16,12 @@ from flatworth.queries import streams as statements
 from flatworth.queries.inputs import stored_tables
 from flatworth.queries.sql_parts import SNAPSHOT_FILES
 from flatworth.sources.datasets import SCHEMAS, Datasets, dataset_path, file_stream
-from flatworth.sources.tables import Versions, read_table
-from flatworth.streaming import listings, requests
+from flatworth.sources.filesystem import Folder
+from flatworth.sources.tables import read_table
+from flatworth.sources.versions import Versions
+from flatworth.streaming import listings, requests, snapshots
 from flatworth.streaming.tables import refresh_and_retrain
-from tests.builders import day, models_of, noon, values
+from tests.builders import day, models_of, noon, saved_model, values
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -115,6 +117,15 @@ def test_model_error(spark, data_dir, feed, output):
     assert_same_rows(daily, run_sql(statements.STREAM_MODEL_ERROR_SQL, data_dir))
 
 
+def test_a_restart_with_a_newer_model_revises_all_days(spark, data_dir, feed, output):
+    saved, (early, late) = Datasets(spark, data_dir).saved_models, feed.by_day(40, 999)
+    feed.land(early)
+    listings.track_model_error(feed.stream, models_of(spark, [saved_model("model_20200101_000000")]), output)
+    feed.land(late)
+    daily = listings.track_model_error(feed.stream, saved, output)
+    assert_same_rows(daily, run_sql(statements.STREAM_MODEL_ERROR_SQL, data_dir))
+
+
 def test_scoring(spark, data_dir, asked, output):
     with pytest.raises(NoModelError):
         requests.answer_as_they_arrive(asked.stream, models_of(spark, []), output)
@@ -139,6 +150,15 @@ def test_a_running_stream_answers_requests_as_they_land(spark, data_dir, asked,
         assert_same_rows(running.result(), run_sql(statements.STREAM_SCORING_SQL, data_dir))
 
 
+def test_a_batch_neither_lists_nor_reads_all_earlier_ones(spark, data_dir, asked, output, monkeypatch):
+    listed, glob = [], Folder.glob
+    monkeypatch.setattr(Folder, "glob", lambda *arguments: listed.extend(found := glob(*arguments)) or found)
+    asked.land(*(asked.table.slice(10 * batch, 15) for batch in range(18)))
+    answered = requests.answer_as_they_arrive(asked.stream, Datasets(spark, data_dir).saved_models, output)
+    assert values(answered, "request_id") == sorted(set(asked.table["request_id"][:185].to_pylist()))
+    assert len(listed) <= 1 and len({file.rpartition("/")[0] for file in answered.inputFiles()}) == 4
+
+
 def test_request_outcomes(data_dir, asked, output):
     parts = asked.interleaved()
     hourly = run_with_restarts(lambda: requests.count_outcomes_by_hour(asked.stream, output), asked, parts)
@@ -156,13 +176,14 @@ def test_snapshot_folder(spark, data_dir, tmp_path, output):
             os.utime(folder / file["file_name"], (0, file["modified_at"].timestamp()))
 
     def job():
-        return listings.track_snapshot_folder(spark, str(folder), output, files_per_batch=50)
+        return snapshots.track_snapshot_folder(spark, str(folder), output, files_per_batch=50)
 
     land(files.slice(0, 40))
     job()
     land(files.slice(40))
     stop_after_first_commit(job)
-    assert_same_rows(job().drop("record_no"), run_sql(statements.STREAM_SNAPSHOT_INGEST_SQL, data_dir))
+    tracked = job().drop("n_collected", "is_collected", "record_no")
+    assert_same_rows(tracked, run_sql(statements.STREAM_SNAPSHOT_INGEST_SQL, data_dir))
     rejected = read_table(spark, f"{output}/rejected_files")
     expected = f"SELECT file_name, status FROM {SNAPSHOT_FILES} WHERE status NOT IN ('ok', 'skipped')"
     assert_same_rows(rejected, run_sql(expected, data_dir))

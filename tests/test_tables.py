@@ -1,14 +1,29 @@
 import pytest
 
 from flatworth.operators import upserts
-from flatworth.operators.cleaning import latest_valid
+from flatworth.operators.cleaning import Limits, latest_valid
 from flatworth.operators.selection import Selection, with_listing_id
 from flatworth.plans import tables as jobs
 from flatworth.plans.quality import check_keys, quarantine_unkeyed
 from flatworth.schemas import PROCESSED, RAW
 from flatworth.sources.conform import conform, normalize_headers
+from flatworth.sources.datasets import Datasets
 from flatworth.sources.tables import read_table
-from tests.builders import day, feed_of, noon, processed_of, raw_of, record, snapshot, stored, url, values, write_folder
+from flatworth.streaming.tables import refresh_and_retrain
+from tests.builders import (
+    day,
+    feed_of,
+    noon,
+    processed_of,
+    raw_of,
+    record,
+    snapshot,
+    stored,
+    url,
+    values,
+    write_datasets,
+    write_folder,
+)
 
 BATCH = [
     record(1, 1, author="B", floor=9, total_meters=41.0, price=60_000_000),
@@ -53,6 +68,38 @@ def test_a_rerun_completes_a_refresh_that_stopped_between_the_commits(spark, tab
     ]
 
 
+def test_a_batch_rewrites_only_the_ranges_of_its_keys(spark, tables, uncoalesced):
+    tables.raw.commit(raw_of(spark, (stored(i) for i in range(1000) if i != 99)))
+    jobs.refresh(tables, feed_of(spark, []))
+    before = [set(table.read().inputFiles()) for table in (tables.raw, tables.processed)]
+    jobs.refresh(tables, feed_of(spark, [record(1, 99, price=5)]))
+    for table, files in zip((tables.raw, tables.processed), before):
+        assert len(files) == 8 and 1 <= len(files - set(table.read().inputFiles())) <= 2
+        assert values(table.read(), "price") == [5] + [10_000_000] * 999
+    assert read_table(spark, f"{tables.path}/orphans").isEmpty()
+
+
+def test_other_limits_make_a_refresh_read_the_whole_raw_table_again(spark, tables):
+    tables.raw.commit(raw_of(spark, [stored(2, total_meters=95.0)]))
+    jobs.refresh_processed(tables)
+    jobs.refresh_processed(tables, Limits(max_area=100))
+    assert values(tables.processed.read(), "url_id") == [1, 2, 99]
+
+
+def test_only_a_streamed_batch_s_own_listings_are_followed_day_by_day(spark, tables, models, tmp_path, monkeypatch):
+    followed = []
+
+    def day_end_states(raw, *others):
+        followed.extend(values(raw, "url_id"))
+        return upserts.day_end_states(raw, *others)
+
+    monkeypatch.setattr("flatworth.streaming.tables.day_end_states", day_end_states)
+    tables.raw.commit(raw_of(spark, map(stored, range(1, 50))))
+    feed = Datasets(spark, write_datasets(tmp_path, listing_feed=BATCH)).stream("listing_feed")
+    refresh_and_retrain(feed, tables, models)
+    assert followed == [1, 2] and tables.processed.read().count() == 50
+
+
 def test_absent_tables_are_created_and_odd_records_conformed(spark, tmp_path):
     fetched = spark.sql("VALUES ('1', '/5/', 3.0D, '41.5', 'x') AS (src_group, Url, `Floor `, `Total meters`, extra)")
     tables = jobs.ListingTables(spark, str(tmp_path))
