@@ -3,11 +3,10 @@
 1. Documents with too many shingles that no other has cannot link, and leave early. Equal sets are merged.
 2. Each set's shingles are ordered by frequency, rarest first, and a prefix of them yields signatures: single
    shingles where they are rare, and pairs or triples where they are frequent. Linked sets share a signature.
-3. Sets are gathered into blocks of bounded size, like with like. Blocks that share a signature meet in a task,
-   where the pairs that share one are verified.
-4. A task reports only link counts and a spanning forest, so no group is ever expanded into its pairs.
+3. Twins, which differ only in shingles that no other set has, are merged too. So are the pages of one template.
+4. The pairs that share a signature are verified (``links``), and their links give the components.
 
-Shingles are compared by 64-bit hashes. Nothing is broadcast, sampled or capped.
+Shingles are compared by 64-bit hashes. Nothing is sampled or capped.
 """
 
 import hashlib
@@ -17,18 +16,18 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.llm.arrays import bounds_of, from_lists, run_bounds, to_lists
 from flatworth.llm.columns import unused_name, whole_text
 from flatworth.llm.components import connected_components
-from flatworth.llm.shingles import least_overlap, prefix_signatures, shingle_sets, verify_candidates
-from flatworth.llm.tasks import Batches, Steps, groups, map_batches, map_whole_groups
+from flatworth.llm.links import LinkSearch
+from flatworth.llm.shingles import least_overlap, prefix_signatures, shingle_sets
+from flatworth.llm.tasks import Batches, Steps, map_batches, map_whole_groups
 
 _TEXT_BYTES_PER_BUCKET = 8 << 20
-# A set weighs this much besides its shingles, which bounds the number of sets in a block.
-_SET_WEIGHT = 256
+# Stands for the owner of a shingle that several documents have.
 _SHARED = 0
 
 
@@ -45,7 +44,7 @@ def jaccard_join(
     A null or wordless text has no shingles and no links. Rows equal in id and text are one document, rows that
     share only the id are several, and rows without an id are left out. Other columns are ignored.
     """
-    return _join(docs, shingle_words, threshold, block_weight).drop("row_key")
+    return _join(docs, shingle_words, threshold, block_weight, count_links=True).drop("row_key")
 
 
 def drop_near_duplicates(
@@ -53,10 +52,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest id of each component of ``jaccard_join``, with all its columns.
 
+    Links are not counted, which spares most comparisons within a large group of near copies.
+
     Of rows equal in id and text one stays. Otherwise rows without an id or without words all stay.
     """
     key = unused_name(docs, "row_key")
-    copies = _join(docs, shingle_words, threshold, block_weight).where("doc_id != component_id")
+    copies = _join(docs, shingle_words, threshold, block_weight, count_links=False).where("doc_id != component_id")
     keyed = docs.withColumn(key, F.struct(F.col("doc_id").cast("long").alias("doc_id"), _row_key()))
     losers = copies.select(F.struct("doc_id", "row_key").alias(key))
     return keyed.join(losers.hint("shuffle_hash"), key, "left_anti").dropDuplicates([key]).drop(key)
@@ -66,7 +67,7 @@ def _row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), whole_text()).alias("row_key")
 
 
-def _join(docs: DataFrame, width: int, threshold: float, block_weight: int) -> DataFrame:
+def _join(docs: DataFrame, width: int, threshold: float, block_weight: int, count_links: bool) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold lies above 0 and up to 1.")
     similarity = Fraction(threshold).limit_denominator(1_000_000)
@@ -77,9 +78,11 @@ def _join(docs: DataFrame, width: int, threshold: float, block_weight: int) -> D
         documents = steps.materialize(_sets_that_may_link(texts, private, width, similarity))
         sets = steps.materialize(_merge_equal_sets(documents))
         signed = steps.materialize(_sign(sets, similarity, steps))
-        blocks = steps.materialize(_gather_blocks(signed, block_weight, steps))
-        verified = steps.materialize(_verify(blocks, _routes(blocks, block_weight, steps), similarity))
-        return Steps(docs.sparkSession).materialize(_per_document(documents, _per_set(sets, verified, steps)))
+        twins, search = steps.materialize(_merge_twins(signed)), LinkSearch(similarity, block_weight, steps)
+        found = search.all_links(twins) if count_links else search.spanning_links(twins)
+        components = _name_components(sets, _per_set(signed, twins, found, similarity, steps), steps)
+        result = _per_document(documents, components)
+        return Steps(docs.sparkSession).materialize(result if count_links else result.drop("n_links"))
 
 
 def _count_private_shingles(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
@@ -131,10 +134,7 @@ def _sets_that_may_link(texts: DataFrame, private: DataFrame, width: int, simila
         bounds, shingles = shingle_sets(batch["text"], width)
         sizes, n_private = np.diff(bounds), batch["n_private"].fill_null(0).to_numpy()
         may_link = (sizes > 0) & (sizes - n_private >= least_overlap(sizes, similarity))
-        digests = [
-            hashlib.blake2b(shingles[start:end], digest_size=16).digest() if wanted else None
-            for wanted, start, end in zip(may_link, bounds, bounds[1:])
-        ]
+        digests = [_digest(own) if wanted else None for wanted, own in zip(may_link, np.split(shingles, bounds[1:-1]))]
         sets = to_lists(bounds_of(sizes * may_link), shingles[np.repeat(may_link, sizes)].view(np.int64))
         columns = [batch["doc_id"], batch["row_key"], sizes, pa.array(digests, pa.binary()), sets]
         return pa.record_batch(columns, ["doc_id", "row_key", "size", "digest", "shingles"])
@@ -143,6 +143,10 @@ def _sets_that_may_link(texts: DataFrame, private: DataFrame, width: int, simila
     return map_batches(counted, describe, "doc_id long, row_key long, size long, digest binary, shingles array<long>")
 
 
+def _digest(shingles: np.ndarray) -> bytes:
+    return hashlib.blake2b(shingles, digest_size=16).digest()
+
+
 def _merge_equal_sets(documents: DataFrame) -> DataFrame:
     values = F.first("size").alias("size"), F.first("shingles").alias("shingles")
     merged = documents.where("digest IS NOT NULL").groupBy("digest")
@@ -151,7 +155,7 @@ def _merge_equal_sets(documents: DataFrame) -> DataFrame:
 
 
 def _sign(sets: DataFrame, similarity: Fraction, steps: Steps) -> DataFrame:
-    """The sets that have signatures, with these, their shared shingles, and an ``anchor``.
+    """The sets that have signatures, with these, their shared shingles, a ``digest`` of those, and an ``anchor``.
 
     The anchor is the min-hash of a set's commoner shingles, so similar sets tend to have the same one.
     """
@@ -160,77 +164,53 @@ def _sign(sets: DataFrame, similarity: Fraction, steps: Steps) -> DataFrame:
 
     def sign(batch: pa.RecordBatch) -> pa.RecordBatch:
         set_ids, sizes, shingles, counts = (batch[name].to_numpy() for name in ("set_id", "size", "shingle", "count"))
-        bounds, signatures, anchors = run_bounds(set_ids), [], []
+        bounds, signatures, digests, anchors = run_bounds(set_ids), [], [], []
         for start, end in pairwise(bounds.tolist()):
             order = start + np.lexsort((shingles[start:end], counts[start:end]))
-            signatures.append(prefix_signatures(shingles[order], counts[order], int(sizes[start]), similarity))
-            anchors.append(shingles[order[counts[order] * 2 > counts[order[len(order) // 2]]]].min())
-        signed = batch.select(["set_id", "size", "copies"]).take(bounds[:-1])
-        signed = signed.append_column("anchor", pa.array(anchors)).append_column("shingles", to_lists(bounds, shingles))
-        signed = signed.append_column("signatures", pa.array(signatures, pa.list_(pa.int64())))
-        return signed.filter(pa.array([len(own) > 0 for own in signatures]))
-
-    schema = "set_id long, size long, copies long, anchor long, shingles array<long>, signatures array<long>"
+            own, frequency = shingles[order], counts[order]
+            signatures.append(prefix_signatures(own, frequency, int(sizes[start]), similarity))
+            digests.append(_digest(own))
+            anchors.append(own[2 * frequency > frequency[len(own) // 2]].min())
+        signed = {name: batch[name].take(bounds[:-1]) for name in ("set_id", "size", "copies")}
+        signed |= {"digest": digests, "anchor": anchors, "shingles": to_lists(bounds, shingles)}
+        signed["signatures"] = pa.array(signatures, pa.list_(pa.int64()))
+        return pa.record_batch(signed).filter(pa.array([len(own) > 0 for own in signatures]))
+
+    lists = "shingles array<long>, signatures array<long>"
+    schema = f"set_id long, size long, copies long, digest binary, anchor long, {lists}"
     return map_whole_groups(tokens.join(frequencies, "shingle"), "set_id", sign, schema)
 
 
-def _gather_blocks(signed: DataFrame, block_weight: int, steps: Steps) -> DataFrame:
-    """Give the sets of one anchor a ``block``, or as many as they need, with its expected ``weight``."""
-    totals = steps.materialize(signed.groupBy("anchor").agg(F.sum(F.col("size") + _SET_WEIGHT).alias("total")))
-    n_blocks = F.ceil(F.col("total") / block_weight)
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), n_blocks))
-    placed = signed.join(totals, "anchor").withColumns({"block": block, "weight": F.ceil(F.col("total") / n_blocks)})
-    return placed.drop("anchor", "total")
+def _merge_twins(signed: DataFrame) -> DataFrame:
+    """One row for the sets that have the same size and shared shingles, and therefore the same links to others."""
+    values = (F.first(name).alias(name) for name in ("anchor", "shingles", "signatures"))
+    totals = F.min("set_id").alias("set_id"), F.sum("copies").alias("copies")
+    return signed.groupBy("digest", "size").agg(*values, *totals)
 
 
-def _routes(blocks: DataFrame, block_weight: int, steps: Steps) -> DataFrame:
-    """The tiles that each block goes to. A tile holds a host block and a bounded weight of lighter guests.
+def _per_set(signed: DataFrame, twins: DataFrame, found: DataFrame, similarity: Fraction, steps: Steps) -> DataFrame:
+    """The ``root`` of each set with links to other sets, and the number of documents that these ``links`` reach."""
+    roots = connected_components(found.select("set_id", "root"), steps).withColumnRenamed("node", "set_id")
+    outward = found.groupBy("set_id").agg(F.sum("links").alias("outward"))
+    common = F.size("shingles").cast("long")
+    are_alike = common * similarity.denominator >= (2 * F.col("size") - common) * similarity.numerator
+    linked = twins.join(outward, "set_id", "left").where(are_alike | F.isnotnull("outward"))
+    inward, root = F.when(are_alike, F.col("copies")).alias("inward"), F.coalesce("root", "set_id").alias("root")
+    linked = steps.materialize(linked.join(roots, "set_id", "left").select("digest", "size", "outward", inward, root))
+    links = "coalesce(outward, 0) + coalesce(inward - copies, 0) AS links"
+    return signed.join(linked, ["digest", "size"]).selectExpr("set_id", "root", links)
 
-    The index lists a signature once per block, however many sets have it.
-    """
-    index = steps.materialize(blocks.select("weight", "block", F.explode("signatures").alias("signature")).distinct())
-    meetings = index.join(index.toDF("host_weight", "host", "signature"), "signature")
-    lighter = (F.col("weight") < F.col("host_weight")) | F.expr("weight = host_weight AND block < host")
-    visits = meetings.where(lighter).select("host", "block", "weight").distinct()
-    weight_before = F.sum("weight").over(Window.partitionBy("host").orderBy("block")) - F.col("weight")
-    guests = visits.select("block", "host", F.floor(weight_before / block_weight).alias("turn"))
-    turns = guests.select("host", "turn").union(blocks.select("block", F.lit(0))).distinct()
-    routes = guests.unionByName(turns.withColumn("block", F.col("host")))
-    is_host = (F.col("block") == F.col("host")).alias("is_host")
-    return steps.materialize(routes.select("block", "turn", is_host, F.xxhash64("host", "turn").alias("tile")))
-
-
-def _verify(blocks: DataFrame, routes: DataFrame, similarity: Fraction) -> DataFrame:
-    """Per tile and linked set: the documents it links with there, and a set that stands for its local component."""
-
-    def verify(batch: pa.RecordBatch) -> pa.RecordBatch:
-        roots, links = [], []
-        for tile in groups(batch, "tile"):
-            # A host block meets itself only in its first tile.
-            members, counts = verify_candidates(tile, similarity, among_hosts=tile["turn"][0].as_py() == 0)
-            set_ids = tile["set_id"].to_numpy()
-            lowest = set_ids.copy()
-            np.minimum.at(lowest, members, set_ids)
-            roots.append(lowest[members])
-            links.append(counts)
-        found = pa.record_batch([batch["set_id"], *map(np.concatenate, (roots, links))], ["set_id", "root", "links"])
-        return found.filter(np.concatenate(links) > 0)
-
-    return map_whole_groups(blocks.join(routes, "block"), "tile", verify, "set_id long, root long, links long")
-
-
-def _per_set(sets: DataFrame, verified: DataFrame, steps: Steps) -> DataFrame:
-    roots = connected_components(verified.select("set_id", "root"), steps).withColumnRenamed("node", "set_id")
-    links = verified.groupBy("set_id").agg(F.sum("links").alias("links"))
-    linked = sets.join(roots, "set_id", "left").join(links, "set_id", "left")
-    n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    linked = steps.materialize(linked.select("digest", "first_id", F.coalesce("root", "set_id").alias("root"), n_links))
-    names = steps.materialize(linked.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    return steps.materialize(linked.join(names, "root").select("digest", "component_id", "n_links"))
-
-
-def _per_document(documents: DataFrame, per_set: DataFrame) -> DataFrame:
+
+def _name_components(sets: DataFrame, linked: DataFrame, steps: Steps) -> DataFrame:
+    n_links = "coalesce(links, 0) + copies - 1 AS n_links"
+    rooted = sets.join(linked, "set_id", "left")
+    rooted = steps.materialize(rooted.selectExpr("digest", "first_id", "coalesce(root, set_id) AS root", n_links))
+    names = steps.materialize(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")))
+    return steps.materialize(rooted.join(names, "root").select("digest", "component_id", "n_links"))
+
+
+def _per_document(documents: DataFrame, components: DataFrame) -> DataFrame:
     documents = documents.withColumnRenamed("size", "n_shingles").drop("shingles")
     alone = documents.where("digest IS NULL").withColumns({"component_id": F.col("doc_id"), "n_links": F.lit(0)})
-    result = documents.join(per_set, "digest").unionByName(alone)
+    result = documents.join(components, "digest").unionByName(alone)
     return result.select("doc_id", "n_shingles", "component_id", "n_links", "row_key")

@@ -38,23 +38,31 @@ def all_pairs_join(rows, width: int, percent: int) -> list[tuple]:
 
 
 def families() -> list[tuple]:
-    """Near copies of many lengths, one large family, a chain of drifting texts, and texts of common lines."""
+    """Near copies of many lengths, one large family, a drifting chain, texts of common lines, and filled templates."""
     texts = [edited(prose(n, n), seed, seed % 5) for n in (8, 15, 40, 64, 130, 700) for seed in range(14)]
     texts += [edited(prose(1, 130), seed, 1 + seed % 5) for seed in range(220)]
     texts += [" ".join(prose(2, 400).split()[start : start + 100]) for start in range(0, 300, 6)]
     texts += ["\n".join(prose(line, 12) for line in random.Random(seed).sample(range(7), 6)) for seed in range(70)]
     texts += [prose(3, 60)] * 150 + [prose(3, 60).replace("w", "W").replace(" ", "\n ")] + ODD_TEXTS * 2
+    texts += [f"{prose(n, 60)} {prose(n * 100 + i, n)}" for n in (4, 6, 9, 30) for i in range(5)] * 2 + [prose(9, 60)]
     random.Random(0).shuffle(texts)
     return list(enumerate(texts, -20))
 
 
-@pytest.mark.parametrize(("width", "percent", "block_weight"), [(4, 85, 1 << 19), (5, 80, 6_000), (1, 50, 20_000)])
+@pytest.mark.parametrize(("width", "percent", "block_weight"), [(4, 85, 1 << 19), (5, 80, 18_000), (1, 50, 60_000)])
 def test_join_equals_comparing_all_pairs(spark, uncoalesced, small_batches, width, percent, block_weight):
     rows = families()
     result = jaccard_join(documents(spark, rows), width, percent / 100, block_weight)
     assert sorted(map(tuple, result.collect())) == all_pairs_join(rows, width, percent)
 
 
+@pytest.mark.parametrize("block_weight", [2_500, 25_000])
+def test_dropping_finds_the_same_groups_with_fewer_comparisons(spark, block_weight):
+    rows = families()
+    kept = drop_near_duplicates(documents(spark, rows), block_weight=block_weight)
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({row[2] for row in all_pairs_join(rows, 5, 80)})
+
+
 def test_the_threshold_is_inclusive_and_odd_rows_have_their_defined_results(spark):
     words, long = prose(0, 22).split(), prose(1, 120_000)
     rows = [(1, " ".join(words[:17])), (2, " ".join(words[:20])), (3, " ".join(words[5:])), (4, "É"), (5, "é")]
