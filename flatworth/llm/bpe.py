@@ -8,9 +8,11 @@ and steps back from dead ends, each of which it visits once. That is linear in t
 The ids equal those of the ``tokenizers`` library for its byte-level BPE files, with or without word-end marks.
 """
 
+import codecs
 import json
 import math
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
@@ -40,26 +42,34 @@ _LOWER_CASING = [
 # Vocabulary files spell printable bytes as themselves, and the others as the characters from U+0100 on.
 _UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SPELLINGS = {byte: 0x100 + i for i, byte in enumerate(_UNPRINTABLE_BYTES)}
+_ALPHABET = bytes(range(256)).decode("latin-1").translate(_BYTE_SPELLINGS)
 _WORD_END = "\u0200"
 # The last byte but one of each white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
-_REMEMBERED = 1 << 18
+_REMEMBERED, _WORDS_AT_ONCE = 200_000, 16_384
 
 
-def encode_texts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer_file: str, packed: bool = False) -> DataFrame:
     """Add ``token_ids``: the whole ``text`` encoded, with no special tokens added and no truncation or padding.
 
+    The ids are an array or, if ``packed``, the bytes of little-endian 32-bit integers, as trainers read them.
+
     The strings of special tokens in a text become those tokens. A null or empty text has no tokens. Rows stay
     one to one, repeated or not, and a column of the same name is replaced. Only the submitting machine needs
     ``tokenizer_file``.
     """
     vocabulary = Vocabulary(tokenizer_file)
-    encode = batch_udf(docs.sparkSession, lambda: Encoder(vocabulary).encode, "array<int>")
+
+    def start() -> Callable[[pa.Array], pa.Array]:
+        encoder = Encoder(vocabulary)
+        return encoder.encode_packed if packed else encoder.encode
+
+    encode = batch_udf(docs.sparkSession, start, "binary" if packed else "array<int>")
     return docs.withColumn("token_ids", encode(whole_text()))
 
 
 def decode_tokens(rows: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add ``decoded``, or replace it: the text of ``token_ids``, special tokens included.
+    """Add ``decoded``, or replace it: the text of ``token_ids``, packed or not, special tokens included.
 
     Null and unknown ids are skipped, and a null list is empty. If the file names no decoder, the text is the
     tokens as the vocabulary spells them, joined by spaces.
@@ -121,7 +131,8 @@ class Backtracker:
         tokens = {text: token for token, text in texts.items()}
         # Run over a reversed piece, the automaton tells for each position the tokens that start there.
         self._automaton = ahocorasick.Automaton()
-        for text in tokens:
+        # It tries a state's transitions in the order added, so the earliest merges, which are commonest, go first.
+        for text in sorted(tokens, key=lambda text: tokens[text] not in self._parts):
             lengths = range(len(text), 0, -1)
             self._automaton.add_word(text[::-1], [(tokens[text[:n]], n) for n in lengths if text[:n] in tokens])
         self._automaton.make_automaton()
@@ -163,16 +174,21 @@ class Encoder:
     """Encodes batches of texts. No piece reaches past the end of a word, so each distinct word is done once."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
+        self._vocabulary, self._backtracker = vocabulary, Backtracker(vocabulary)
         self._text_rules = Tokenizer.from_str(vocabulary.text_rules)
-        self._split = regex.compile(vocabulary.split).findall
-        self._is_latin = regex.compile(r"[\t-\r -~\xA1-\u024F]*").fullmatch
-        specials = sorted(vocabulary.special_ids, key=len, reverse=True)
-        self._split_at_specials = regex.compile(f"({'|'.join(map(regex.escape, specials)) or '(?!)'})").split
-        self._piece_ids = lru_cache(_REMEMBERED)(Backtracker(vocabulary).encode)
-        self._word_ids: dict[str, bytes] = {}
+        specials = [regex.escape(special) for special in sorted(vocabulary.special_ids, key=len, reverse=True)]
+        self._split_at_specials = regex.compile(f"({'|'.join(specials) or '(?!)'})").split
+        self._not_plain = "|".join([r"[^\t-\r -~\x{A1}-\x{24F}]", *specials])
+        # The vocabulary's split, for words that each end in a NUL, which is a piece of its own.
+        split = vocabulary.split.replace(r"\S", r"[^\s]").replace("[^", r"[^\x00")
+        self._split_plain = regex.compile(rf"\x00|{split}").findall
+        self._piece_ids = lru_cache(_REMEMBERED)(self._encode_piece)
+        self._word_ids = lru_cache(_REMEMBERED // 4)(self._encode_any_word)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        return _unpacked(self.encode_packed(texts))
+
+    def encode_packed(self, texts: pa.Array) -> pa.BinaryArray:
         words = Words(texts)
         last, last_but_one = words.data[words.ends - 1], words.data[words.ends - 2]
         is_cut = np.zeros(len(words.data) + 1, bool)
@@ -180,32 +196,44 @@ class Encoder:
         is_cut[words.text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         spaced_words = to_strings(cuts, words.data).dictionary_encode()
-
-        known = self._word_ids
-        if len(known) > _REMEMBERED:
-            known.clear()
-        distinct = spaced_words.dictionary.to_numpy(zero_copy_only=False)
-        encoded = [known.get(word) or known.setdefault(word, self._encode_word(word)) for word in distinct]
-        bounds, ids = from_strings(pa.array(encoded, pa.large_binary()).take(spaced_words.indices))
-        return to_lists(bounds[np.searchsorted(cuts, words.text_bounds)] // 4, ids.view(np.int32))
-
-    def _encode_word(self, word: str) -> bytes:
+        distinct, size = spaced_words.dictionary, _WORDS_AT_ONCE
+        encoded = [self._encode_words(distinct[at : at + size]) for at in range(0, len(distinct) or 1, size)]
+        bounds, ids = from_strings(pa.concat_arrays(encoded).take(spaced_words.indices))
+        return to_strings(bounds[np.searchsorted(cuts, words.text_bounds)], ids).view(pa.binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.BinaryArray:
+        """Plain words, which are Latin and hold no special token, are lower-cased and split all in one go."""
+        is_other = pc.match_substring_regex(words, self._not_plain)
+        plain = "\0".join([*pc.if_else(is_other, "", words).to_numpy(zero_copy_only=False), ""])
+        pieces = self._split_plain(plain.lower() if self._vocabulary.lowers_case else plain)
+        ids = np.frombuffer(b"".join(map(self._piece_ids, pieces)), np.int32)
+        ends = np.flatnonzero(ids < 0)
+        encoded = to_strings(4 * np.append(0, ends - np.arange(len(ends))), ids[ids >= 0]).view(pa.binary())
+        others = pa.array(map(self._word_ids, words.filter(is_other).to_pylist()), pa.binary())
+        return pc.replace_with_mask(encoded, is_other, others)
+
+    def _encode_piece(self, piece: str) -> bytes:
+        if piece == "\0":
+            return array("i", [-1]).tobytes()
+        return self._backtracker.encode(codecs.charmap_decode(piece.encode(), "strict", _ALPHABET)[0])
+
+    def _encode_any_word(self, word: str) -> bytes:
+        """Beyond Latin, case, composition and letters vary with the Unicode version, so the file's own rules apply."""
         ids = []
         for part in self._split_at_specials(word):
             if part in self._vocabulary.special_ids:
                 ids.append(array("i", [self._vocabulary.special_ids[part]]))
-            else:
-                ids += map(self._piece_ids, self._pieces(part))
+                continue
+            if self._vocabulary.lowers_case:
+                part = self._text_rules.normalizer.normalize_str(part)
+            pieces = self._text_rules.pre_tokenizer.pre_tokenize_str(part)
+            ids += (self._backtracker.encode(piece) for piece, _ in pieces)
         return b"".join(ids)
 
-    def _pieces(self, text: str) -> list[str]:
-        if self._is_latin(text):
-            pieces = self._split(text.lower() if self._vocabulary.lowers_case else text)
-            return [piece.encode().decode("latin-1").translate(_BYTE_SPELLINGS) for piece in pieces]
-        # Beyond Latin, case, composition and letters vary with the Unicode version, so the file's own rules apply.
-        if self._vocabulary.lowers_case:
-            text = self._text_rules.normalizer.normalize_str(text)
-        return [piece for piece, _ in self._text_rules.pre_tokenizer.pre_tokenize_str(text)]
+
+def _unpacked(packed: pa.BinaryArray) -> pa.ListArray:
+    bounds, data = from_strings(packed)
+    return to_lists(bounds // 4, data.view("<i4"))
 
 
 class Decoder:
@@ -225,8 +253,8 @@ class Decoder:
         self._table = pa.Array.from_buffers(pa.large_binary(), len(tokens), buffers)
         self._separator = pa.scalar(b"" if vocabulary.decodes_bytes else b" ", pa.large_binary())
 
-    def decode(self, id_lists: pa.ListArray) -> pa.BinaryArray:
-        bounds, ids = from_lists(id_lists)
+    def decode(self, id_lists: pa.ListArray | pa.BinaryArray) -> pa.BinaryArray:
+        bounds, ids = from_lists(id_lists if pa.types.is_nested(id_lists.type) else _unpacked(id_lists))
         known = (ids >= 0) & (ids < len(self._table))
         tokens = to_lists(bounds_of(known)[bounds], self._table.take(ids[known].astype(np.int32)))
         return pc.binary_join(tokens, self._separator).cast(pa.binary())

@@ -4,17 +4,12 @@ Where the real output is bulky, a query reports counts and digests of it, by whi
 Beside a query ``name``, ``NAME_SQL`` states in DuckDB's SQL those of its columns that SQL can.
 """
 
-import hashlib
 import os
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatworth.llm import bpe, chat, jaccard, packing, passages, prefix_forest, quality, secrets, toxicity, urls
-from flatworth.llm.arrays import from_lists
-from flatworth.llm.tasks import batch_udf
 from flatworth.sources.datasets import dataset_path
 from flatworth.sources.scratch import materialize
 
@@ -45,18 +40,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; give its token count and digests of the ids and the decoded text."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-
-    def digests(id_lists: pa.ListArray) -> pa.StringArray:
-        bounds, ids = from_lists(id_lists)
-        ids = ids.astype("<u4")
-        return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(bounds)], pa.string())
-
-    encoded = bpe.encode_texts(read_dataset(spark, data_dir, "documents"), file)
-    encoded = encoded.withColumn("ids_sha256", batch_udf(spark, lambda: digests, "string")(F.col("token_ids")))
+    encoded = bpe.encode_texts(read_dataset(spark, data_dir, "documents"), file, packed=True)
     return bpe.decode_tokens(encoded, file).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "ids_sha256",
+        F.expr("octet_length(token_ids) DIV 4").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
