@@ -152,19 +152,20 @@ class Backtracker:
     def encode(self, piece: str) -> bytes:
         """The ids as 32-bit integers."""
         backwards = self._ending + piece[::-1]
-        # Matches at one position come longest first, so in reverse the longest is the one that stays.
-        choices = dict(reversed(list(self._automaton.iter(backwards))))
-        compatible, tokens, positions, at = self._compatible, array("i"), [], len(backwards) - 1
-        choices[-1] = None
+        # Per position its tokens, longest first, or None for a dead end. The last entry, -1, is the piece's end.
+        choices = [None] * len(backwards) + [True]
+        for at, starting_here in self._automaton.iter(backwards):
+            choices[at] = choices[at] or starting_here
+        compatible, tokens, positions, at = self._compatible, array("i"), array("i"), len(backwards) - 1
         while at >= 0:
             for token, length in choices[at]:
-                if at - length in choices and (not tokens or compatible(tokens[-1], token)):
+                if choices[at - length] and (not tokens or compatible(tokens[-1], token)):
                     tokens.append(token)
                     positions.append(at)
                     at -= length
                     break
             else:
-                del choices[at]
+                choices[at] = None
                 tokens.pop()
                 at = positions.pop()
         return tokens.tobytes()
