@@ -24,7 +24,7 @@ from flatworth.llm.columns import unused_name, whole_text
 from flatworth.llm.components import connected_components
 from flatworth.llm.links import LinkSearch
 from flatworth.llm.shingles import least_overlap, prefix_signatures, shingle_sets
-from flatworth.llm.tasks import Batches, Steps, map_batches, map_whole_groups
+from flatworth.llm.tasks import Steps, map_batches, map_numbered_groups, map_whole_groups
 
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 # Stands for the owner of a shingle that several documents have.
@@ -108,14 +108,12 @@ def _count_private_shingles(texts: DataFrame, width: int, similarity: Fraction)
         lists = {"keys": to_lists(runs, keys.astype(np.int32)), "owners": to_lists(runs, owners)}
         return pa.record_batch({"bucket": (keys[runs[:-1]] >> 32).astype(np.int32), **lists})
 
-    def owners_of_private(batches: Batches) -> Batches:
-        parts = [(from_lists(batch["keys"])[1], from_lists(batch["owners"])[1]) for batch in batches]
-        if parts:
-            _, owners = _sole_owners(*map(np.concatenate, zip(*parts)))
-            yield pa.record_batch({"row_key": owners[owners != _SHARED]})
+    def owners_of_private(bucket: pa.RecordBatch) -> pa.RecordBatch:
+        _, owners = _sole_owners(from_lists(bucket["keys"])[1], from_lists(bucket["owners"])[1])
+        return pa.record_batch({"row_key": owners[owners != _SHARED]})
 
     buckets = map_batches(texts, deal, "bucket int, keys array<int>, owners array<long>")
-    owners = buckets.repartitionById(n_buckets, "bucket").mapInArrow(owners_of_private, "row_key long")
+    owners = map_numbered_groups(buckets, "bucket", n_buckets, owners_of_private, "row_key long")
     return owners.groupBy("row_key").agg(F.count("*").alias("n_private"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from flatworth.llm.arrays import bounds_of, ranges, to_lists, to_strings
 from flatworth.llm.columns import whole_text
-from flatworth.llm.tasks import Batches, map_batches
+from flatworth.llm.tasks import map_batches, map_numbered_groups
 from flatworth.llm.words import Words
 
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
@@ -58,16 +58,12 @@ def pack_sequences(
     total_bytes = docs.agg(F.sum(size + _ROW_OVERHEAD_BYTES)).first()[0] or 1
     n_shards = math.ceil(total_bytes / shard_bytes)
     shard = F.pmod(F.xxhash64("doc_id", "start", "content"), F.lit(n_shards)).cast("int")
-
-    def pack(batches: Batches) -> Batches:
-        if pieces := list(filter(len, batches)):
-            yield _pack_shard(pa.concat_batches(pieces), costs)
-
+    pieces = cut(docs, max(costs)).withColumn("shard", shard)
     schema = (
         "sequence_id long, capacity int, used int, padding int, doc_ids array<long>, starts array<int>, "
         f"lengths array<int>, contents array<{docs.schema['content'].dataType.simpleString()}>"
     )
-    return cut(docs, max(costs)).withColumn("shard", shard).repartitionById(n_shards, "shard").mapInArrow(pack, schema)
+    return map_numbered_groups(pieces, "shard", n_shards, lambda own: _pack_shard(own, costs), schema)
 
 
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int, list[int]]]:

@@ -56,6 +56,20 @@ def map_whole_groups(
     return grouped.mapInArrow(lambda batches: map(compute, _whole_groups(batches, key)), schema)
 
 
+def map_numbered_groups(
+    rows: DataFrame, key: str, n_groups: int, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Call ``compute`` on each group, for bounded groups numbered from 0. They are dealt to the tasks in turn."""
+    spark = rows.sparkSession
+    bound_batches(spark)
+    most_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+    def run(batches: Batches) -> Batches:
+        return (compute(group) for batch in _whole_groups(batches, key) for group in groups(batch, key))
+
+    return rows.repartitionById(min(n_groups, most_tasks), key).sortWithinPartitions(key).mapInArrow(run, schema)
+
+
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
     unfinished = []
     for batch in filter(len, batches):
