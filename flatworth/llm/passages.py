@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from flatworth.llm import arrays
 from flatworth.llm.columns import unused_name, whole_text
-from flatworth.llm.tasks import Steps, batch_udf, map_batches, map_whole_groups
+from flatworth.llm.tasks import Batches, Steps, batch_udf, map_batches, map_whole_groups
 from flatworth.llm.words import Words, gram_hashes
 
 # A document is its id and a hash of its text, which tells apart rows that share an id.
 _DOCUMENT = ["doc_id", "version"]
+_SUFFIXES_AT_ONCE = 32_768
 _SPANS = "array<struct<start: int, end: int>>"
 
 
@@ -49,11 +50,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, bucket_rows:
         wanted = steps.materialize(_suffixes_with_company(texts, shape, bucket_rows, steps))
         sharing = texts.join(wanted.hint("shuffle_hash"), _DOCUMENT).dropDuplicates(_DOCUMENT)
         found = steps.materialize(_compare_suffixes(sharing, shape))
-        place = F.rank().over(Window.partitionBy("fingerprint").orderBy(*_DOCUMENT, "start"))
-        across_parts = found.where("fingerprint IS NOT NULL").withColumn("place", place).where("place > 1")
-        repeats = found.where("fingerprint IS NULL").unionByName(across_parts.drop("place"))
-        spans = F.collect_set(F.struct("start", "end")).alias("cuts")
-        cuts = Steps(spark).materialize(repeats.groupBy(_DOCUMENT).agg(spans))
+        cuts = Steps(spark).materialize(_cuts_by_document(found, shape))
 
     key, outcome = unused_name(docs, "document"), unused_name(docs, "outcome")
     cuts = cuts.select(F.struct(*_DOCUMENT).alias(key), F.col("cuts").alias(outcome))
@@ -85,66 +82,80 @@ class _Shape:
 
 
 def _suffixes_with_company(texts: DataFrame, shape: _Shape, bucket_rows: int, steps: Steps) -> DataFrame:
-    """Per document, the retained suffixes whose head occurs again, each with the part of its bucket."""
-    schema = "doc_id long, version int, position int, least_lead int, most_lead int, head long"
-    suffixes = steps.materialize(map_batches(texts, lambda batch: _retain_suffixes(batch, shape), schema))
+    """Per document, the retained suffixes whose head occurs again.
+
+    Each is one integer of ``wanted``, with its position in the high half and its bucket's number of parts below.
+    """
+
+    def retain(batch: pa.RecordBatch) -> pa.RecordBatch:
+        retained = _Retained(batch["text"], shape)
+        documents = {name: batch[name].take(retained.row) for name in _DOCUMENT}
+        return pa.record_batch(documents | {"position": retained.position, "head": retained.head})
+
+    suffixes = steps.materialize(map_batches(texts, retain, "doc_id long, version int, position int, head long"))
     buckets = steps.materialize(suffixes.groupBy("head").count().where("count > 1"))
     # For a huge bucket, neither the size of a part nor the number of parts grows faster than its square root.
     n_parts = F.ceil(F.col("count") / F.greatest(F.sqrt("count"), F.lit(bucket_rows)))
-    part = F.xxhash64("head", F.pmod(F.xxhash64(*_DOCUMENT, "position"), n_parts)).alias("part")
-    suffix = F.struct("position", "least_lead", "most_lead", "head", part, (n_parts > 1).alias("is_split"))
-    shared = suffixes.join(buckets, "head").repartition(*_DOCUMENT)
-    return shared.groupBy(_DOCUMENT).agg(F.collect_set(suffix).alias("suffixes"))
-
-
-def _retain_suffixes(batch: pa.RecordBatch, shape: _Shape) -> pa.RecordBatch:
-    """Each minimiser, with the least and the most words by which a window that chooses it starts before it."""
-    words = Words(batch["text"])
-    heads = gram_hashes(words.hashes(), shape.head)
-    # With the position in its low half, the least key of a window is the leftmost of its lowest hashes.
-    keys, covered = heads >> 32 << 32 | np.arange(len(heads), dtype=np.uint64), 1
-    while covered <= shape.slack:
-        step = min(covered, shape.slack + 1 - covered)
-        keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step
-    windows = arrays.ranges(words.bounds[:-1], np.maximum(words.counts - shape.window + 1, 0))
-    chosen = (keys[windows] & 0xFFFFFFFF).astype(np.int64)
-    runs = arrays.run_bounds(chosen)
-    at = chosen[runs[:-1]]
-    row = np.searchsorted(words.bounds, at, "right") - 1
-    return pa.record_batch(
-        {
-            **{name: batch[name].take(row) for name in _DOCUMENT},
-            "position": (at - words.bounds[row]).astype(np.int32),
-            "least_lead": (at - windows[runs[1:] - 1]).astype(np.int32),
-            "most_lead": (at - windows[runs[:-1]]).astype(np.int32),
-            "head": heads[at].view(np.int64),
-        }
-    )
+    shared = suffixes.join(buckets, "head").repartition(*_DOCUMENT).dropDuplicates([*_DOCUMENT, "position"])
+    wanted = F.shiftleft(F.col("position").cast("long"), 32) + n_parts
+    return shared.groupBy(_DOCUMENT).agg(F.collect_list(wanted).alias("wanted"))
+
+
+class _Retained:
+    """The suffixes of some texts that start at minimisers. ``at`` counts words over all the texts.
+
+    The windows that choose a suffix start between ``least_lead`` and ``most_lead`` words before it.
+    """
+
+    def __init__(self, texts: pa.Array, shape: _Shape):
+        words = Words(texts)
+        self.word_bounds, self.word_hashes = words.bounds, words.hashes()
+        heads = gram_hashes(self.word_hashes, shape.head)
+        # With the position in its low half, the least key of a window is the leftmost of its lowest hashes.
+        keys, covered = heads >> 32 << 32 | np.arange(len(heads), dtype=np.uint64), 1
+        while covered <= shape.slack:
+            step = min(covered, shape.slack + 1 - covered)
+            keys, covered = np.minimum(keys[:-step], keys[step:]), covered + step
+        windows = arrays.ranges(words.bounds[:-1], np.maximum(words.counts - shape.window + 1, 0))
+        chosen = (keys[windows] & 0xFFFFFFFF).astype(np.int64)
+        runs = arrays.run_bounds(chosen)
+        self.at = chosen[runs[:-1]]
+        self.row = np.searchsorted(words.bounds, self.at, "right") - 1
+        self.position = (self.at - words.bounds[self.row]).astype(np.int32)
+        self.least_lead = (self.at - windows[runs[1:] - 1]).astype(np.int32)
+        self.most_lead = (self.at - windows[runs[:-1]]).astype(np.int32)
+        self.head = heads[self.at].view(np.int64)
 
 
 def _compare_suffixes(texts: DataFrame, shape: _Shape) -> DataFrame:
     """Spans of words that repeat, and with a ``fingerprint`` the windows that come first in a part of a bucket."""
-    fields = "position int, least_lead int, most_lead int, head long, part long, is_split boolean"
-    schema = f"{fields}, doc_id long, version int, context binary"
-    suffixes = map_batches(texts, lambda batch: _add_context(batch, shape), schema)
+    suffixes = texts.mapInArrow(
+        lambda batches: (rows for batch in batches for rows in _with_context(batch, shape)),
+        "doc_id long, version int, position int, least_lead int, most_lead int, head long, "
+        "part long, is_split boolean, context binary",
+    )
     schema = "doc_id long, version int, start int, end int, fingerprint long"
     return map_whole_groups(suffixes, "part", lambda batch: _find_repeats(batch, shape), schema)
 
 
-def _add_context(batch: pa.RecordBatch, shape: _Shape) -> pa.RecordBatch:
-    """One row per suffix, with the words to the left and the right of its head that its windows reach, outwards."""
-    words = Words(batch["text"])
-    hashes = words.hashes().astype(np.uint32)
-    suffixes = pa.RecordBatch.from_struct_array(batch["suffixes"].flatten())
-    row = np.repeat(np.arange(len(batch)), batch["suffixes"].value_lengths())
-    position, least, most = (suffixes[name].to_numpy()[:, None] for name in ("position", "least_lead", "most_lead"))
-    at, steps = words.bounds[row, None] + position, np.arange(shape.slack)
-    left = hashes.take(at - 1 - steps, mode="clip") * (steps < most)
-    right = hashes.take(at + shape.head + steps, mode="clip") * (steps < shape.slack - least)
-    for name in _DOCUMENT:
-        suffixes = suffixes.append_column(name, batch[name].take(row))
-    context = arrays.to_strings(np.arange(len(row) + 1) * 8 * shape.slack, np.hstack([left, right]).ravel())
-    return suffixes.append_column("context", context.view(pa.binary()))
+def _with_context(batch: pa.RecordBatch, shape: _Shape) -> Batches:
+    """The wanted suffixes, each with the words left and right of its head that its windows reach, outwards."""
+    retained, steps = _Retained(batch["text"], shape), np.arange(shape.slack)
+    hashes = retained.word_hashes.astype(np.uint32)
+    bounds, wanted = arrays.from_lists(batch["wanted"])
+    numbers = np.searchsorted(retained.at, np.repeat(retained.word_bounds[:-1], np.diff(bounds)) + (wanted >> 32))
+    for start in range(0, len(wanted), _SUFFIXES_AT_ONCE):
+        some, n_parts = (values[start : start + _SUFFIXES_AT_ONCE] for values in (numbers, wanted & 0xFFFFFFFF))
+        columns = {name: batch[name].to_numpy()[retained.row[some]] for name in _DOCUMENT}
+        columns |= {name: getattr(retained, name)[some] for name in ("position", "least_lead", "most_lead", "head")}
+        lot = arrays.mix(arrays.mix(columns["doc_id"].view(np.uint64)) + columns["position"].astype(np.uint64))
+        columns |= {"part": columns["head"] + lot.view(np.int64) % n_parts, "is_split": n_parts > 1}
+
+        at = retained.at[some, None]
+        left = hashes.take(at - 1 - steps, mode="clip") * (steps < columns["most_lead"][:, None])
+        right = hashes.take(at + shape.head + steps, mode="clip") * (steps[::-1] >= columns["least_lead"][:, None])
+        context = arrays.to_strings(np.arange(len(some) + 1) * 8 * shape.slack, np.hstack([left, right]).ravel())
+        yield pa.record_batch(columns | {"context": context.view(pa.binary())})
 
 
 def _find_repeats(suffixes: pa.RecordBatch, shape: _Shape) -> pa.RecordBatch:
@@ -200,6 +211,17 @@ class _SortedSuffixes:
         return classes
 
 
+def _cuts_by_document(found: DataFrame, shape: _Shape) -> DataFrame:
+    """The repeats within parts and across them. A fingerprint has at most one row per part."""
+    place = F.rank().over(Window.partitionBy("fingerprint").orderBy(*_DOCUMENT, "start"))
+    across_parts = found.where("fingerprint IS NOT NULL").withColumn("place", place).where("place > 1")
+    repeats = found.where("fingerprint IS NULL").unionByName(across_parts.drop("place")).repartition(*_DOCUMENT)
+    # Spans that start less than a window apart overlap, so a text keeps at most one per window length.
+    near = repeats.groupBy(*_DOCUMENT, F.floor(F.col("start") / shape.window))
+    merged = near.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+    return merged.groupBy(_DOCUMENT).agg(F.collect_list("span").alias("cuts"))
+
+
 def _cut(texts: pa.Array, cuts: pa.ListArray) -> pa.StructArray:
     words = Words(texts)
     row = np.repeat(np.arange(len(texts)), cuts.value_lengths().fill_null(0))

@@ -50,6 +50,11 @@ def test_fifty_words_are_cut_at_the_far_end_of_a_long_text_and_forty_nine_stay(s
     assert [(row.text, row.n_removed_words) for row in result] == [(rows[0][1], 0), (f"{long} ", 50), (rows[2][1], 0)]
 
 
+def test_a_very_long_run_of_one_word_leaves_one(spark):
+    row = remove_repeated_passages(documents(spark, [(1, "la " * 400_000)])).first()
+    assert (row.text, row.n_removed_words, row.removed_spans) == ("la ", 399_999, [(3, 1_200_000)])
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     text = prose(0, 60)
     rows = [(1, text), (1, text), (2, text), (2, text), (2, "short"), (None, text)]
