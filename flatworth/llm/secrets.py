@@ -4,6 +4,7 @@ The combined automaton reads each text once, backwards, and so marks every byte
 Its cost does not depend on the number of rules. Only from those few marks is a match followed to its end.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -19,13 +20,14 @@ from flatworth.llm.tasks import batch_udf
 
 
 class SecretRule(NamedTuple):
-    """A match is ``context`` followed by ``secret``. The secret is reported if it has ``min_length`` bytes."""
+    """A match is ``context``, ``secret`` and the plain text ``ending``. A secret counts from ``min_length`` bytes."""
 
     kind: str
     secret: str
     min_length: int = 1
     context: str = ""
     ignore_case: bool = False
+    ending: str = ""
 
 
 BASE_RULES = (
@@ -43,7 +45,7 @@ FORMAT_RULES = (
     SecretRule("stripe_key", r"[rs]k_live_[A-Za-z0-9]+", 32),
     SecretRule("json_web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 30),
     SecretRule("bearer_token", r"[A-Za-z0-9+/_.=-]+", 20, r"Bearer\x20"),
-    SecretRule("url_password", r"[^\s:/@]+@", 4, r"://[^\s:/@]+:"),
+    SecretRule("url_password", r"[^\s:/@]+", 3, r"://[^\s:/@]+:", ending="@"),
     SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]*PRIVATE KEY-----"),
 )
 RULES = BASE_RULES + FORMAT_RULES
@@ -78,11 +80,14 @@ class Scanner:
         def pattern(rule: SecretRule, text: str) -> str:
             return "(?i)" * rule.ignore_case + text
 
+        def tail(rule: SecretRule) -> str:
+            return f"({rule.secret}){re.escape(rule.ending)}"
+
         self._rules = rules
-        wholes = [pattern(rule, f"({rule.context})({rule.secret})") for rule in rules]
+        wholes = [pattern(rule, f"({rule.context}){tail(rule)}") for rule in rules]
         self._starts = Automaton.compile(wholes, anywhere=True, backwards=True)
         self._contexts = [Automaton.compile([pattern(rule, rule.context)]) for rule in rules]
-        self._secrets = [Automaton.compile([pattern(rule, rule.secret)]) for rule in rules]
+        self._secrets = [Automaton.compile([pattern(rule, tail(rule))]) for rule in rules]
         if any(secret.match_ends(b"", 0) for secret in self._secrets):
             raise ValueError("A secret cannot be empty.")
 
@@ -116,10 +121,10 @@ class Scanner:
             for at in marked[marks >> number & 1 == 1].tolist():
                 if at >= end:
                     start, end = self._follow(number, text, at)
-                    if end - start >= rule.min_length:
-                        yield start, number, end
+                    if end - len(rule.ending) - start >= rule.min_length:
+                        yield start, number, end - len(rule.ending)
 
     def _follow(self, rule: int, text: bytes, at: int) -> tuple[int, int]:
-        """The secret of the match that starts ``at``: the longest one after the longest context that has any."""
+        """Where the context and the match that start ``at`` end, both being as long as they can."""
         starts = reversed(self._contexts[rule].match_ends(text, at))
         return next((start, ends[-1]) for start in starts if (ends := self._secrets[rule].match_ends(text, start)))

@@ -69,6 +69,7 @@ def test_each_further_format_is_found():
     }
     found = Scanner(RULES).find(pa.array(list(texts.values()))).to_pylist()
     assert [[span["kind"] for span in spans] for spans in found] == [[kind] for kind in texts]
+    assert Scanner(RULES).redact(pa.array([texts["url_password"]]), "*").to_pylist() == ["db://user:*@example.org"]
 
 
 def test_odd_repeated_and_long_rows(spark):
