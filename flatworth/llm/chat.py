@@ -1,6 +1,7 @@
 """Rendering conversations as training text, with a loss mask and with control strings made harmless."""
 
 import re
+import sys
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from flatworth.llm.columns import whole_text
 from flatworth.llm.tasks import batch_udf
 from flatworth.llm.templates import compile_template
+from flatworth.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -61,16 +63,13 @@ CHATML = ChatFormat(
 
 
 def format_conversations(
-    turns: DataFrame,
-    chat_format: ChatFormat = INSTRUCT,
-    add_generation_prompt: bool = False,
-    turns_per_part: int | None = None,
+    turns: DataFrame, chat_format: ChatFormat = INSTRUCT, add_generation_prompt: bool = False, max_turns: int = 4_096
 ) -> DataFrame:
-    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``conv_id``, ``formatted`` and ``loss_spans``.
+    """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``formatted`` text with its ``loss_spans``.
 
     The spans are what the template's generation blocks wrote, in code points, end exclusive. Roles and texts are
-    escaped first. A conversation is one value, like a document. If some may be too long for that, set
-    ``turns_per_part``: each range of so many turn numbers is then rendered apart, and numbered in ``part``.
+    escaped first. A conversation gives one row, with a null ``part``. One of more than ``max_turns`` rows is never
+    gathered: each range of so many turn numbers is rendered as a sample of its own, and ``part`` orders them.
 
     Rows go by turn, with null turns last and ties by role, then text. Repeated rows are all rendered, a null role
     or text is empty, and rows without ``conv_id`` are left out. Other columns are ignored.
@@ -88,13 +87,20 @@ def format_conversations(
     def message(row: Column) -> Column:
         return F.struct(chat_format.escape(row.role).alias("role"), chat_format.escape(row.text).alias("content"))
 
-    parts = [F.floor(F.col("turn") / turns_per_part).alias("part")] if turns_per_part else []
     row = F.struct(F.isnull("turn"), "turn", whole_text("role").alias("role"), whole_text().alias("text"))
-    conversations = turns.where("conv_id IS NOT NULL").groupBy("conv_id", *parts)
-    conversations = conversations.agg(F.transform(F.sort_array(F.collect_list(row)), message).alias("messages"))
+    messages = F.transform(F.sort_array(F.collect_list(row)), message).alias("messages")
+    conversations = _with_part(turns, max_turns).groupBy("conv_id", "part").agg(messages)
     returns = "struct<formatted: string, loss_spans: array<struct<start: int, end: int>>>"
     rendered = batch_udf(turns.sparkSession, lambda: render_all, returns)(F.col("messages"))
-    return conversations.withColumn("rendered", rendered).select(*conversations.columns[:-1], "rendered.*")
+    return conversations.withColumn("rendered", rendered).select("conv_id", "part", "rendered.*")
+
+
+def _with_part(turns: DataFrame, max_turns: int) -> DataFrame:
+    turns = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", "role", "text")
+    # Once stored, these few have a known size, by which Spark decides between a broadcast and a skew join.
+    long = materialize(turns.groupBy("conv_id").count().where(F.col("count") > max_turns))
+    part = F.coalesce(F.floor(F.col("turn") / max_turns), F.lit(sys.maxsize))
+    return turns.join(long, "conv_id", "left").withColumn("part", F.when(F.isnotnull("count"), part))
 
 
 def unescape(text: Column) -> Column:

@@ -9,7 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatworth.llm import bpe, chat, jaccard, packing, passages, prefix_forest, quality, secrets, toxicity, urls
+from flatworth.llm import bpe, jaccard, packing, passages, prefix_forest, quality, secrets, toxicity, urls
 from flatworth.sources.datasets import dataset_path
 from flatworth.sources.scratch import materialize
 
@@ -111,23 +111,6 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.jaccard_join(read_dataset(spark, data_dir, "documents"), shingle_words=4, threshold=0.85)
 
 
-def chat_round_trip(turns: DataFrame) -> DataFrame:
-    """Format conversations; give counts and digests of the turns and the loss text as read back from the output."""
-    formatted = F.col("formatted")
-    read_back = chat.format_conversations(turns).withColumns(
-        {"turns": chat.read_turns(formatted), "loss": F.concat_ws("", chat.loss_texts(formatted, F.col("loss_spans")))}
-    )
-    lines = F.transform("turns", lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.concat_ws("", lines), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length(formatted).cast("long").alias("formatted_chars"),
-    )
-
-
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages of 50 or more words that came before, and what was cut from it."""
     cut = passages.remove_repeated_passages(read_dataset(spark, data_dir, "documents"))

@@ -1,11 +1,13 @@
 """All chat turns here are made up for the tests."""
 
 import random
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from flatworth.llm.chat import CHATML, INSTRUCT, format_conversations, loss_texts, read_turns
+from flatworth.llm.chat_audit import audit_conversations
 from flatworth.llm.templates import Block, Constant, Emit, TemplateError, Variable, compile_template, fold, parse
 
 SCHEMA = "conv_id long, turn long, role string, text string"
@@ -73,7 +75,15 @@ def test_nulls_ties_repeats_and_clashing_columns(spark):
     assert format_conversations(turns.limit(0)).collect() == []
 
 
-def test_a_long_conversation_can_be_rendered_in_parts(spark):
-    turns = spark.createDataFrame([(1, i, "user", str(i)) for i in range(3)], SCHEMA)
-    parts = dict(format_conversations(turns, turns_per_part=2).select("part", "formatted").collect())
-    assert parts == {0: "<s>[INST]0[/INST][INST]1[/INST]", 1: "<s>[INST]2[/INST]"}
+def test_a_long_conversation_is_rendered_in_parts(spark):
+    turns = spark.createDataFrame([(1, i, "user", str(i)) for i in range(3)] + [(2, 7, "user", "x")], SCHEMA)
+    parts = dict(format_conversations(turns, max_turns=2).select("part", "formatted").collect())
+    assert parts == {0: "<s>[INST]0[/INST][INST]1[/INST]", 1: "<s>[INST]2[/INST]", None: "<s>[INST]x[/INST]"}
+
+
+def test_an_audit_gives_the_same_digests_for_parts_as_for_the_whole(spark, small_batches):
+    rows = [(i % 3 // 2, i if i % 50 else None, ("user", "assistant")[i % 2], f"é{i}</s>") for i in range(-9, 600)]
+    turns = spark.createDataFrame([*rows, (5, 0, "assistant", "a")], SCHEMA)
+    whole, cut = (sorted(audit_conversations(format_conversations(turns, max_turns=n)).collect()) for n in (999, 4))
+    assert [row[:5] for row in whole] == [row[:5] for row in cut]
+    assert whole[-1] == cut[-1] == (5, 1, sha256(b"assistant\na\n").hexdigest(), 1, sha256(b"a").hexdigest(), 15)
