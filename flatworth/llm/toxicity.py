@@ -14,13 +14,16 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.llm.arrays import bounds_of
 from flatworth.llm.columns import unused_name, whole_text
-from flatworth.llm.tasks import batch_udf, bound_batches
+from flatworth.llm.tasks import batch_udf
 from flatworth.llm.words import Words, gram_hashes
+from flatworth.schemas import BIGINT, schema_of
+from flatworth.sources.frames import small_frame
+from flatworth.sources.scratch import Scratch
 
 ORDINARY, TOXIC = 0, 1
 
@@ -51,7 +54,7 @@ class ToxicityModel:
         without any examples, nothing is found toxic.
         """
         labels = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isin(ORDINARY, TOXIC))
-        labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+        labels = labels.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
         class_sizes = dict(labels.groupBy("toxic").count().collect())
         texts, classes = _without_near_copies(_sample(docs, labels, sample_rows, sample_bytes))
 
@@ -92,14 +95,20 @@ def _word_codes(texts: pa.Array) -> list[np.ndarray]:
     return [codes[start:end] for start, end in pairwise(words.bounds.tolist())]
 
 
-def _sample(docs: DataFrame, labels: DataFrame, most_rows: int, most_bytes: int) -> Iterable[pa.RecordBatch]:
-    draw = [F.xxhash64("doc_id"), "doc_id"]
-    ordinary, toxic = (labels.where(F.col("toxic") == c).orderBy(*draw).limit(most_rows) for c in (ORDINARY, TOXIC))
-    sample = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(ordinary.union(toxic)), "doc_id")
-    so_far = Window.partitionBy("toxic").orderBy(*draw, "text").rowsBetween(Window.unboundedPreceding, 0)
-    fits = (F.sum(F.octet_length("text")).over(so_far) <= most_bytes) & (F.count("*").over(so_far) <= most_rows)
-    bound_batches(docs.sparkSession)
-    return sample.withColumn("fits", fits).where("fits").select("text", "toxic").toArrow().to_batches()
+def _sample(docs: DataFrame, labels: DataFrame, most_rows: int, most_bytes: int) -> list[pa.RecordBatch]:
+    """Batches of texts and classes in the order of the draw. Sizes are fetched first, and then the texts that fit."""
+    draws = labels.withColumn("draw", F.xxhash64("doc_id"))
+    ordinary, toxic = (draws.where(F.col("toxic") == c).orderBy("draw").limit(most_rows) for c in (ORDINARY, TOXIC))
+    drawn = docs.select("doc_id", whole_text().alias("text")).join(F.broadcast(ordinary.union(toxic)), "doc_id")
+    with Scratch(docs.sparkSession) as scratch:
+        drawn = scratch.materialize(drawn.groupBy("draw", "toxic").agg(F.max("text").alias("text")))
+        room, fitting = [most_bytes, most_bytes], []
+        for draw, label, size in sorted(drawn.select("draw", "toxic", F.octet_length("text")).collect()):
+            if size <= room[label]:
+                room[label] -= size
+                fitting.append({"draw": draw})
+        sample = drawn.join(F.broadcast(small_frame(docs.sparkSession, schema_of(draw=BIGINT), fitting)), "draw")
+        return sample.toArrow().sort_by("draw").to_batches(max_chunksize=256)
 
 
 def _without_near_copies(sample: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
