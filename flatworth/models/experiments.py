@@ -16,10 +16,13 @@ from flatworth.operators.cleaning import Limits
 from flatworth.operators.selection import TABLE_SELECTION, Selection, with_listing_id
 from flatworth.operators.splits import Holdout, is_usable
 from flatworth.operators.upserts import day_end_states
-from flatworth.schemas import BIGINT, COEFFICIENTS, DATE, INT, schema_of
+from flatworth.schemas import BIGINT, COEFFICIENTS, INT, schema_of
 from flatworth.sources.frames import small_frame
 from flatworth.sources.scratch import materialize
 
+# Periods form a binary tree over all dates: period ``p`` is made of ``2 p`` and ``2 p + 1``, and its leaves are days.
+_DAYS, _LEVELS = 2**22, "sequence(0, 21)"
+
 # Fewer rows than this make a fit of five coefficients unstable.
 FEW_ROWS = 10
 
@@ -133,6 +136,24 @@ def _moments_by_span(states: DataFrame, processed: DataFrame, limits: Limits, ho
     return moments_by(versions, F.col("batch_date").alias("written_on"), "replaced_on", "split", "is_first")
 
 
+def _day_period(date: str) -> str:
+    return f"(unix_date({date}) + {_DAYS + _DAYS // 4})"
+
+
+def _moments_by_period(spans: DataFrame) -> DataFrame:
+    """Tile each span with the fewest periods and pool by period. ``n_new`` counts a listing under its first day."""
+    first = f"coalesce({_day_period('written_on')}, {_DAYS + 1})"
+    end = f"coalesce({_day_period('replaced_on')}, {2 * _DAYS - 1})"
+    low, high = f"(shiftright({first} - 1, level) + 1)", f"shiftright({end}, level)"
+    edges = f"array(if({low} % 2 = 1, {low}, NULL), if({high} % 2 = 1, {high} - 1, NULL))"
+    tiles = f"array_compact(flatten(transform({_LEVELS}, level -> if({low} < {high}, {edges}, array()))))"
+    return (
+        spans.selectExpr("*", f"posexplode(array_prepend({tiles}, {first})) AS (place, period)")
+        .groupBy("period", F.expr("if(place = 0, NULL, split) AS split"))
+        .agg(F.expr("sum(if(place = 0 AND is_first, moments.n, 0)) AS n_new"), pooled().alias("moments"))
+    )
+
+
 def replay_daily_training(
     feed: DataFrame,
     raw: DataFrame,
@@ -144,21 +165,19 @@ def replay_daily_training(
     """The table sizes, model and scores that the daily job would have produced on each ``batch_date``.
 
     The days are not run one by one. Every version of a processed row lives from one run to another, so the
-    versions are summed up by that span, and a run's moments pool the spans that cover it.
+    versions are summed up by that span, the spans by period, and a run pools the few periods that it lies in.
     """
-    run_days = sorted(day for (day,) in feed.select("batch_date").distinct().collect())
-    states = day_end_states(raw, with_listing_id(selection.apply(feed)), min(run_days, default=None))
-    covered_runs = F.filter(
-        F.lit(run_days).cast("array<date>"),
-        lambda day: F.coalesce((day >= F.col("written_on")) & (day < F.col("replaced_on")), F.lit(True)),
-    )
-    parts = _moments_by_span(states, processed, limits, holdout).withColumn("batch_date", F.explode(covered_runs))
-    runs = small_frame(feed.sparkSession, schema_of(batch_date=DATE), ({"batch_date": day} for day in run_days))
+    states = day_end_states(raw, with_listing_id(selection.apply(feed)), feed.agg(F.min("batch_date")).first()[0])
+    periods = _moments_by_period(_moments_by_span(states, processed, limits, holdout))
+    around = f"explode(transform({_LEVELS}, level -> shiftright({_day_period('batch_date')}, level))) AS period"
     totals = (
-        parts.unionByName(runs, allowMissingColumns=True)
+        feed.select("batch_date")
+        .distinct()
+        .selectExpr("batch_date", around)
+        .join(periods, "period", "left")
         .groupBy("batch_date")
         .agg(
-            F.expr("sum(if(is_first AND batch_date = written_on, moments.n, 0)) AS n_new"),
+            F.expr("coalesce(sum(n_new), 0) AS n_new"),
             F.expr("sum(if(split IS NULL, 0, moments.n)) AS processed_rows"),
             *(pooled(f"FILTER (WHERE split = '{side}')").alias(side) for side in ("train", "test")),
         )
