@@ -64,7 +64,7 @@ class Evaluation:
         return small_frame(spark, _REPORT, [{"status": status, **vars(self), **coefficients}])
 
     def by_stage(self, spark: SparkSession) -> DataFrame:
-        """A row for ``train`` and one for ``test``: the rows read and used, the coefficients, and the errors on them."""
+        """A row for ``train`` and one for ``test``: the rows read and used, the coefficients and the errors."""
         figures, coefficients = vars(self), self.model.as_row() if self.model else {}
         shared = {"n_read": self.n_dropped + self.n_train + self.n_test, **coefficients}
         stages = (

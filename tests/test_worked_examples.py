@@ -86,7 +86,10 @@ def test_each_stage_of_the_funnel_takes_its_own_rows(run):
 
 
 def test_reconciliation_names_the_columns_that_differ(run):
-    files = {"1_a.csv": [stored(1, floor=None), stored(2), stored(3, price=3)], "2_a.csv": [stored(2, floor=8, price=2)]}
+    files = {
+        "1_a.csv": [stored(1, floor=None), stored(2), stored(3, price=3)],
+        "2_a.csv": [stored(2, floor=8, price=2)],
+    }
     table = [stored(1, floor=None), stored(2, price=20), stored(4, price=4)]
     result = run("training_path_reconciliation", snapshot_files=archive(files), processed_data=table)
     assert values(result, *result.columns) == [
@@ -110,7 +113,8 @@ def test_the_preview_tells_each_key_s_action(run):
 
 def test_conflicts_compare_the_kept_with_the_latest_value(run):
     feed = [record(1, 1, floor=5), record(2, 1, street=""), record(3, 2, floor=1), record(4, 2, floor=2, price=1)]
-    result = run("frozen_column_conflicts", listing_feed=[*feed, record(5, 0, floor=7)], raw_data=[stored(0), stored(1)])
+    feed.append(record(5, 0, floor=7))
+    result = run("frozen_column_conflicts", listing_feed=feed, raw_data=[stored(0), stored(1)])
     assert values(result, *result.columns) == [(1, "street", None, ""), (2, "floor", "1", "2")]
 
 
