@@ -30,7 +30,8 @@ def test_ids_equal_the_librarys_on_arbitrary_text(tokenizer_file):
 
     generator = random.Random(0)
     assert_same_ids(["".join(generator.choices(FRAGMENTS, k=12)) for _ in range(5_000)])
-    assert_same_ids(["".join(generator.choices(some, k=n)) for some in ("a", "ah", "!.-", "einrst") for n in range(200)])
+    for letters in ("a", "ah", "!.-", "einrst"):
+        assert_same_ids(["".join(generator.choices(letters, k=n)) for n in range(200)])
     assert_same_ids([f"a{chr(code)}b {chr(code)}1" for code in range(0x600)])
     settings(deadline=None, database=None)(given(strategies.lists(strategies.text()))(assert_same_ids))()
 

@@ -19,7 +19,7 @@ SCHEMA = "conv_id long, turn long, role string, text string"
         ("a {#- note -#} b {{- ' }} ' -}} \n c", "ab }} c"),
         ("{{ 'x' + name | trim | upper ~ 1 }}{{ items[-1] - 7 % 4 }}", "xANN10"),
         ("{% for i in items %}{{ loop.index0 }}{{ ',' if not loop.last else '.' }}{% endfor %}", "0,1,2."),
-        ("{% for i in items %}{% if i < 2 %}a{% elif i in [2, 5] and name %}b{% else %}c{% endif %}{% endfor %}", "abc"),
+        ("{% for i in items %}{% if i < 2 %}a{% elif i in [2, 5] and i %}b{% else %}c{% endif %}{% endfor %}", "abc"),
         ("{% set n = items | length %}{% for i in items %}{% set n = i - 1 %}{% endfor %}{{ n }}", "3"),
         ("{{ missing.key or 'fallback' }}{{ items[9] }}{{ none }}", "fallback"),
         ("{{ name.__class__ }}{{ items['append'] }}", ""),
@@ -31,7 +31,10 @@ def test_templates_render(source, expected):
 
 @pytest.mark.parametrize(
     "source",
-    ["{{ open('x') }}", "{{ a | eval }}", "{% import os %}", "{% if a %}", "{% endfor %}", "{{ a", "{{ }}", "{% set bos = 1 %}"],
+    [
+        *("{{ open('x') }}", "{{ a | eval }}", "{% import os %}", "{% set bos = 1 %}"),
+        *("{% if a %}", "{% endfor %}", "{{ a", "{{ }}"),
+    ],
 )
 def test_calls_and_malformed_templates_are_refused(source):
     with pytest.raises(TemplateError):
@@ -49,7 +52,8 @@ def test_text_and_loss_spans_by_hand(spark):
     assert (row.formatted, row.loss_spans) == ("<s>[INST]<\\/s>\\\\[/INST][REPLY]🙂<|im_end|></s>", [(30, 41)])
     row = format_conversations(turns, CHATML, add_generation_prompt=True).first()
     reply = "🙂<\\|im_end|><|im_end|>"
-    assert row.formatted == f"<|im_start|>user\n</s>\\\\<|im_end|>\n<|im_start|>assistant\n{reply}\n<|im_start|>assistant\n"
+    marked = ["", "user\n</s>\\\\<|im_end|>\n", f"assistant\n{reply}\n", "assistant\n"]
+    assert row.formatted.split("<|im_start|>") == marked
     assert [row.formatted[start:end] for start, end in row.loss_spans] == [reply]
 
 
@@ -68,7 +72,7 @@ def test_hostile_and_long_texts_are_read_back_exactly(spark):
 
 
 def test_nulls_ties_repeats_and_clashing_columns(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 5, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 5, None, None)]
     turns = spark.createDataFrame([*rows, (None, 0, "user", "x")], SCHEMA).withColumn("messages", F.lit("extra"))
     read = format_conversations(turns).select(read_turns(F.col("formatted"))).collect()
     assert [row[0] for row in read] == [[("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]]

@@ -29,7 +29,7 @@ def all_pairs_join(rows, width: int, percent: int) -> list[tuple]:
         sets[row] = {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, bool(words)))}
     links, edges = dict.fromkeys(sets, 0), []
     for (one, a), (other, b) in combinations(sets.items(), 2):
-        if a and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)) and 100 * len(a & b) >= percent * len(a | b):
+        if not a.isdisjoint(b) and 100 * len(a & b) >= percent * len(a | b):
             edges.append((one, other))
             links[one] += 1
             links[other] += 1

@@ -37,7 +37,8 @@ def test_a_bin_whose_expected_items_went_elsewhere_is_downsized():
 
 def test_texts_come_back_exactly_and_the_layout_ignores_partitioning(spark):
     rows = list(enumerate([*ODD_TEXTS, f" {prose(0, 20_000)}\n", *(prose(n, n % 130) for n in range(400))]))
-    docs, settings = documents(spark, rows, "content", "length", "shard"), {"capacities": (16, 64), "shard_bytes": 90_000}
+    docs = documents(spark, rows, "content", "length", "shard")
+    settings = {"capacities": (16, 64), "shard_bytes": 90_000}
     sequences = sorted(pack_sequences(docs, **settings).collect())
     pieces = unpacked(sequences, (16, 64), n_words)
     assert {doc_id: "".join(own) for doc_id, own in pieces.items()} == {doc_id: text or "" for doc_id, text in rows}

@@ -20,9 +20,18 @@ def staged(spark, rows, data_dir) -> list[list]:
 def test_every_stage_takes_effect_and_clean_or_odd_documents_stay(spark, data_dir):
     # The insults and the password are made up for the test.
     first, long = prose(0, 200), prose(1, 20_000)
-    rows = [(1, first), (1, first), (2, edited(first, 1, 1)), (3, "you stupid idiot, worthless moron and pathetic loser")]
-    rows += [(4, "own words " + " ".join(first.split()[20:80])), (5, "password=madeup123"), (6, None), (7, ""), (8, long)]
-    rows += [(9, " ".join(first.split()[:50])), (None, "no id")]
+    rows = [
+        *[(1, first)] * 2,
+        (2, edited(first, 1, 1)),
+        (3, "you stupid idiot, worthless moron and pathetic loser"),
+        (4, "own words " + " ".join(first.split()[20:80])),
+        (5, "password=madeup123"),
+        (6, None),
+        (7, ""),
+        (8, long),
+        (9, " ".join(first.split()[:50])),
+        (None, "no id"),
+    ]
     *cleaned, sequences = staged(spark, rows, data_dir)
     assert [len(output) for output in cleaned] == [10, 8, 7, 7]
     expected = {1: first, 4: "own words ", 5: "password=[REDACTED]", 6: None, 7: "", 8: long, None: "no id"}

@@ -48,7 +48,8 @@ def test_policies_and_ablations_need_only_the_masks(spark):
     ledger = spark.createDataFrame([(mask_of(rules),) for rules in failed], "failures long")
     policy = Policy(9, ("too_short",), ("shouting", "few_letters"))
     assert [row.kept for row in apply_policy(ledger, BASE_POLICY).collect()] == [True, False, True, True, False]
-    assert [row.kept for row in apply_policy(apply_policy(ledger), policy).collect()] == [True, False, True, False, False]
+    judged_again = apply_policy(apply_policy(ledger), policy)
+    assert [row.kept for row in judged_again.collect()] == [True, False, True, False, False]
     assert {row[0]: row[1:] for row in ablate_rules(ledger, policy).collect()} == {
         "too_short": (2, 1, 0, mask_of(["shouting", "few_letters"])),
         "shouting": (3, 1, 0, mask_of(["too_short", "few_letters"])),

@@ -76,7 +76,7 @@ def test_odd_repeated_and_long_rows(spark):
     long, leak = prose(0, 100_000), f'é token = "{"0f" * 12}" and AKIA{"X" * 16}.'
     rows = [*enumerate(ODD_TEXTS), (None, leak), (None, leak), (9, f"{long} {leak}")]
     docs, clean = documents(spark, rows, "secrets"), 'é token = "[REDACTED]" and [REDACTED].'
-    assert [list(map(tuple, row.secrets)) for row in find_secrets(docs).collect()] == [found_by_re(t or "") for _, t in rows]
+    assert [row.secrets for row in find_secrets(docs).collect()] == [found_by_re(text or "") for _, text in rows]
     assert [row.text for row in redact_secrets(docs).collect()] == [*ODD_TEXTS, clean, clean, f"{long} {clean}"]
     assert redact_secrets(find_secrets(documents(spark, []))).collect() == []
 

@@ -47,7 +47,7 @@ def test_shrunk_rates_are_nearly_those_of_the_true_prior(spark):
     n_bad = generator.binomial(20, generator.beta(3, 7, 600)).tolist()
     judged = judge_urls(pages_of(spark, {f"h{i}.example.org": (bad, 20 - bad) for i, bad in enumerate(n_bad)}))
     rates = dict(judged.select("host", "bad_rate").distinct().collect())
-    assert [rates[f"h{i}.example.org"] for i in range(600)] == pytest.approx([(3 + bad) / 30 for bad in n_bad], abs=0.03)
+    assert rates == pytest.approx({f"h{i}.example.org": (3 + bad) / 30 for i, bad in enumerate(n_bad)}, abs=0.03)
 
 
 def test_pages_are_labelled_by_their_visible_text(spark):
