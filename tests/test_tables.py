@@ -125,6 +125,11 @@ def test_a_repeated_key_stops_the_commit_but_a_repeated_url_is_only_reported(spa
     assert values(tables.raw.read(), "url_id") == [7, 7]
 
 
+def test_a_single_null_key_stops_the_commit(spark):
+    with pytest.raises(jobs.KeyViolationError, match="1 nulls"):
+        jobs.enforce_keys("raw_data", raw_of(spark, [stored(1), stored(None)]))
+
+
 def test_rebuild_prunes_stale_rows_and_orphans(spark, tables):
     raw = [stored(1, floor=None), stored(2, price=5), stored(3), stored(4, total_meters=float("nan"))]
     tables.raw.commit(raw_of(spark, [*raw, stored(6, price=None)]))
