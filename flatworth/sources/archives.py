@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.sources.filesystem import Folder
-from flatworth.sources.folders import UNPACKED, stored_name
+from flatworth.sources.folders import TASKS_COMMIT, UNPACKED, read_folder, stored_name
 
 
 def spread_packed_files(files: DataFrame) -> DataFrame:
@@ -32,7 +32,7 @@ def unpack(files: DataFrame, folder: str) -> str:
     named = spread_packed_files(files).withColumn("name", stored_name(F.col("file_name")))
     scheme, _, path = target.uri.partition(":")
     if scheme != "file":
-        _write_through_hadoop(named.select("name", "content"), target)
+        _write_through_hadoop(named, target)
     elif _write_to_mount(named.select("name", "content", micros.alias("micros")), Path(path)) > target.count_entries():
         raise OSError(f"Files are missing in {folder}. It must be the same folder on every machine.")
     return folder
@@ -55,8 +55,8 @@ def _write_to_mount(named: DataFrame, folder: Path) -> int:
 def _write_through_hadoop(named: DataFrame, folder: Folder) -> None:
     """Spark's writer reaches any file system, but picks its own file names and ends each file with a line break.
 
-    So each file gets a folder that bears its name, which the readers of ``flatworth.sources.folders`` know.
+    So each file gets a folder that bears its name, which the readers of ``flatworth.sources.folders`` know. A name
+    that is there already is not written again.
     """
-    # With this algorithm the tasks move their own files into place.
-    writer = named.write.option("mapreduce.fileoutputcommitter.algorithm.version", 2)
-    writer.partitionBy("name").text((folder / UNPACKED / uuid.uuid4().hex).path)
+    new = named.join(read_folder(named.sparkSession, folder.path), "file_name", "left_anti").select("name", "content")
+    new.write.options(**TASKS_COMMIT).partitionBy("name").text((folder / UNPACKED / uuid.uuid4().hex).path)

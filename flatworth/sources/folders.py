@@ -14,6 +14,9 @@ from flatworth.sources.frames import small_frame
 # Where tasks cannot name their files, an archive is unpacked to ``_unpacked/RUN/name=NAME/ANY``.
 UNPACKED = "_unpacked"
 
+# With this writer option the tasks move their own files into place, instead of the job moving them one by one.
+TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+
 _WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Names that Spark would hide, take for a path or a pattern, or try to decompress.
 _NEEDS_ESCAPE = r"^$|^[_.%]|[/:\\\x00-\x1f*?{}\[\]]|\.(_COPYING_|gz|gzip|bz2|zstd?|lz4|snappy|deflate)$"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flatworth.sources.filesystem import Folder
-from flatworth.sources.folders import percent_decoded
+from flatworth.sources.folders import TASKS_COMMIT, percent_decoded
 from flatworth.sources.frames import small_frame
 from flatworth.sources.versions import Commit, Versions, version_number
 
@@ -132,7 +132,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, folder: str) -> str:
         """Write rows in a new version's folder, and tell where they lie."""
-        writer = rows.select(*self.schema.names).write
+        writer = rows.select(*self.schema.names).write.options(**TASKS_COMMIT)
         writer.save(folder, self.file_format.name, partitionBy=list(self.partition_by), **self.file_format.options)
         return folder
 

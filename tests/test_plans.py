@@ -10,10 +10,12 @@ from flatworth.operators.cleaning import training_set
 from flatworth.operators.requests import accepted
 from flatworth.operators.selection import SNAPSHOT_SELECTION, with_listing_id
 from flatworth.operators.upserts import upsert_raw
+from flatworth.plans.snapshots import land_snapshots
 from flatworth.plans.tables import ListingTables, load_raw, refresh_processed, table_records
 from flatworth.queries.registry import QUERIES
 from flatworth.queries.tables import REFRESH_TABLES_SQL
 from flatworth.schemas import FETCH_ORDER
+from flatworth.sources.collected import CollectedSnapshots
 from flatworth.sources.datasets import Datasets, dataset_path
 from flatworth.sources.snapshots import snapshot_records
 from tests.builders import files_of, url, values
@@ -75,6 +77,13 @@ def test_requests_after_the_last_training_never_share_a_shuffle_key(spark, data_
     assert values(few, "request_id", "model_name") == values(many, "request_id", "model_name")
 
 
+def test_landing_shuffles_the_records_once(spark, data_dir, tmp_path, plan_of, monkeypatch):
+    plans = []
+    monkeypatch.setattr(CollectedSnapshots, "_commit", lambda _, rows, *__: plans.append(plan_of(rows)))
+    land_snapshots(Datasets(spark, data_dir).feed, str(tmp_path))
+    assert len(re.findall(r"\(\d+\) Exchange", plans[0])) == 1
+
+
 def test_a_request_is_parsed_once_even_under_a_filter(spark, data_dir, plan_of):
     assert plan_of(accepted(Datasets(spark, data_dir).requests)).count("from_json") == 1
 
