@@ -5,26 +5,33 @@ from pyspark.sql import functions as F
 
 from flatworth.sources.scratch import Scratch
 
+_EDGES_PER_TASK = 1_000_000
+
 
 def connected_components(edges: DataFrame, scratch: Scratch) -> DataFrame:
-    """For ``edges`` of two id columns: each ``node`` with the smallest id it reaches, ``root``, if that is another.
+    """For stored ``edges`` of two id columns: each ``node`` with the smallest id it reaches, ``root``, if not itself.
 
     Every pass hooks a node to its lowest neighbour's lowest neighbour and hands its other edges to the former, so
     paths shrink geometrically and edges never multiply. Passes are written to ``scratch``. Their joins are
     between stored tables, which lets adaptive execution split the partition of a giant component's root.
     """
-    links = _downward(edges, *(edges[name] for name in edges.columns))
-    while True:
-        links = scratch.materialize(links)
-        lowest = scratch.materialize(links.groupBy("node").agg(F.min("root").alias("lowest")))
+    # The graph is far smaller than the corpus for which the session's shuffle partitions are sized.
+    tasks = max(edges.count() // _EDGES_PER_TASK, edges.sparkSession.sparkContext.defaultParallelism)
+
+    def store(rows: DataFrame) -> DataFrame:
+        return scratch.materialize(rows.coalesce(tasks))
+
+    links = store(_downward(edges, *(edges[name] for name in edges.columns), F.lit(True)))
+    while not links.where("has_moved").isEmpty():
+        lowest = store(links.groupBy("node").agg(F.min("root").alias("lowest")))
         hooked = links.join(lowest, "node").join(lowest.toDF("root", "above"), "root", "left")
         is_hook = F.col("root") == F.col("lowest")
-        if hooked.where(~is_hook | F.col("above").isNotNull()).isEmpty():
-            return links
         holder = F.when(is_hook, F.col("node")).otherwise(F.col("lowest"))
-        links = _downward(hooked, holder, F.coalesce("above", "root"))
+        links = store(_downward(hooked, holder, F.coalesce("above", "root"), ~is_hook | F.isnotnull("above")))
+    return links.drop("has_moved")
 
 
-def _downward(edges: DataFrame, one: Column, other: Column) -> DataFrame:
+def _downward(edges: DataFrame, one: Column, other: Column, has_moved: Column) -> DataFrame:
+    """The distinct edges, each from its higher ``node`` to its lower ``root``."""
     ends = F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
-    return edges.where(one != other).select(*ends).distinct()
+    return edges.where(one != other).groupBy(*ends).agg(F.some(has_moved).alias("has_moved"))
