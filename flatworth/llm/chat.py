@@ -4,6 +4,8 @@ import re
 import sys
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,7 +32,8 @@ class ChatFormat:
     def escape(self, text: Column) -> Column:
         """Double each backslash and put one after the first character of each control string, so that none is left."""
         openings = (f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in self.controls)
-        return F.regexp_replace(text, "|".join([r"\\", *openings]), r"$0\\")
+        needs_it = reduce(or_, map(text.contains, ["\\", *self.controls]))
+        return F.when(needs_it, F.regexp_replace(text, "|".join([r"\\", *openings]), r"$0\\")).otherwise(text)
 
 
 INSTRUCT = ChatFormat(
@@ -91,7 +94,7 @@ def format_conversations(
     messages = F.transform(F.sort_array(F.collect_list(row)), message).alias("messages")
     conversations = _with_part(turns, max_turns).groupBy("conv_id", "part").agg(messages)
     returns = "struct<formatted: string, loss_spans: array<struct<start: int, end: int>>>"
-    rendered = batch_udf(turns.sparkSession, lambda: render_all, returns)(F.col("messages"))
+    rendered = batch_udf(turns.sparkSession, lambda: render_all, returns, pinned=False)(F.col("messages"))
     return conversations.withColumn("rendered", rendered).select("conv_id", "part", "rendered.*")
 
 

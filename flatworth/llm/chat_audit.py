@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatworth.llm.chat import loss_texts, read_turns
-from flatworth.llm.tasks import Batches, Steps
+from flatworth.llm.tasks import Batches
 
 _COLUMNS = ("n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
 _TEXTS, _COUNTS = ("turns", "loss"), ("n_turns", "loss_chars", "formatted_chars")
@@ -20,7 +20,7 @@ def audit_conversations(samples: DataFrame) -> DataFrame:
     ``turns_sha256`` covers each turn's role and text, with a line break after either, and ``loss_sha256`` the text
     under the loss mask. A digest cannot be split, so the parts of a long conversation stream through it in order.
     """
-    samples = Steps(samples.sparkSession).materialize(samples.withColumn("conv_id", F.col("conv_id").cast("long")))
+    samples = samples.withColumn("conv_id", F.col("conv_id").cast("long"))
     digests = {f"{name}_sha256": F.sha2(name, 256) for name in _TEXTS}
     whole = _read_back(samples.where("part IS NULL")).withColumns(digests).select("conv_id", *_COLUMNS)
     parts = _read_back(samples.where("part IS NOT NULL")).repartition("conv_id").sortWithinPartitions("conv_id", "part")

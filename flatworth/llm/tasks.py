@@ -25,8 +25,13 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
 
 
-def batch_udf(spark: SparkSession, start: Callable[[], Callable[..., pa.Array]], returns: str) -> Callable[..., Column]:
-    """A column function. ``start`` runs once per task and gives the function from Arrow columns to the result."""
+def batch_udf(
+    spark: SparkSession, start: Callable[[], Callable[..., pa.Array]], returns: str, pinned: bool = True
+) -> Callable[..., Column]:
+    """A column function. ``start`` runs once per task and gives the function from Arrow columns to the result.
+
+    No filter is pushed past a ``pinned`` call, so that one on its result does not compute it a second time.
+    """
     bound_batches(spark)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -34,8 +39,7 @@ def batch_udf(spark: SparkSession, start: Callable[[], Callable[..., pa.Array]],
         for arguments in batches:
             yield compute(*arguments.flatten())
 
-    # Otherwise the optimizer may copy the call into every filter and projection that uses its result.
-    udf = F.arrow_udf(run, returns).asNondeterministic()
+    udf = F.arrow_udf(run, returns).asNondeterministic() if pinned else F.arrow_udf(run, returns)
     return lambda *columns: udf(F.struct(*(column.alias(f"_{i}") for i, column in enumerate(columns))))
 
 
