@@ -149,9 +149,9 @@ class Forest:
             fresh = np.flatnonzero(reached & ~seen)
             seen[fresh], low, high = True, wider_low, wider_high
 
-            best = np.concatenate([best, self._ids[fresh]])
-            products = (self._vectors[fresh] * vector).sum(axis=1)
-            cosines = np.concatenate([cosines, products / (self._norms[fresh] * norm)])
+            scores = np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), vector) / (self._norms[fresh] * norm)
+            contends = scores >= (cosines[-1] if len(best) == k else -np.inf)
+            best, cosines = np.append(best, self._ids[fresh[contends]]), np.append(cosines, scores[contends])
             order = np.lexsort((best, -cosines))[:k]
             best, cosines = best[order], cosines[order]
         return best, cosines
