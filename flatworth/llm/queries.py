@@ -26,6 +26,11 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(dataset_path(data_dir, name))
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Use every core for costly work on a dataset that is one file, and so may be one row group."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism) if len(rows.inputFiles()) == 1 else rows
+
+
 def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings, among all others, of every embedding whose id is divisible by 50."""
     vectors = read_dataset(spark, data_dir, "embeddings")
@@ -40,7 +45,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document; give its token count and digests of the ids and the decoded text."""
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    encoded = bpe.encode_texts(read_dataset(spark, data_dir, "documents"), file, packed=True)
+    encoded = bpe.encode_texts(_spread(read_dataset(spark, data_dir, "documents")), file, packed=True)
     return bpe.decode_tokens(encoded, file).select(
         "doc_id",
         F.expr("octet_length(token_ids) DIV 4").alias("n_tokens"),
@@ -60,7 +65,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ledger of all documents, and judge it by the base policy and by the current one."""
-    ledger = materialize(quality.build_ledger(read_dataset(spark, data_dir, "documents")))
+    ledger = materialize(quality.build_ledger(_spread(read_dataset(spark, data_dir, "documents"))))
     judged = quality.apply_policy(ledger).withColumn("base_failed", ~quality.BASE_POLICY.keeps(F.col("failures")))
     leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*leading, *(name for name in judged.columns if name not in leading))
