@@ -63,10 +63,13 @@ def map_whole_groups(
 def map_numbered_groups(
     rows: DataFrame, key: str, n_groups: int, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str
 ) -> DataFrame:
-    """Call ``compute`` on each group, for bounded groups numbered from 0. They are dealt to the tasks in turn."""
+    """Call ``compute`` on each group, for bounded groups numbered from 0.
+
+    Each gets a task, up to a few times the session's shuffle partitions. Beyond that they are dealt out in turn.
+    """
     spark = rows.sparkSession
     bound_batches(spark)
-    most_tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    most_tasks = 4 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
     def run(batches: Batches) -> Batches:
         return (compute(group) for batch in _whole_groups(batches, key) for group in groups(batch, key))
