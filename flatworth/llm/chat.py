@@ -1,20 +1,18 @@
 """Rendering conversations as training text, with a loss mask and with control strings made harmless."""
 
 import re
-import sys
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatworth.llm.columns import whole_text
-from flatworth.llm.tasks import batch_udf
+from flatworth.llm.tasks import Steps, batch_udf
 from flatworth.llm.templates import compile_template
-from flatworth.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -66,13 +64,18 @@ CHATML = ChatFormat(
 
 
 def format_conversations(
-    turns: DataFrame, chat_format: ChatFormat = INSTRUCT, add_generation_prompt: bool = False, max_turns: int = 4_096
+    turns: DataFrame,
+    chat_format: ChatFormat = INSTRUCT,
+    add_generation_prompt: bool = False,
+    max_turns: int = 4_096,
+    max_bytes: int = 32 << 20,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as ``formatted`` text with its ``loss_spans``.
 
     The spans are what the template's generation blocks wrote, in code points, end exclusive. Roles and texts are
-    escaped first. A conversation gives one row, with a null ``part``. One of more than ``max_turns`` rows is never
-    gathered: each range of so many turn numbers is rendered as a sample of its own, and ``part`` orders them.
+    escaped first. A conversation gives one row, with a null ``part``. One of more than ``max_turns`` rows or
+    ``max_bytes`` is never gathered, however its turns are numbered. It is cut between rows into parts within both
+    limits, each rendered as a sample of its own, and ``part`` counts them from 0. A single row is never cut.
 
     Rows go by turn, with null turns last and ties by role, then text. Repeated rows are all rendered, a null role
     or text is empty, and rows without ``conv_id`` are left out. Other columns are ignored.
@@ -90,20 +93,41 @@ def format_conversations(
     def message(row: Column) -> Column:
         return F.struct(chat_format.escape(row.role).alias("role"), chat_format.escape(row.text).alias("content"))
 
-    row = F.struct(F.isnull("turn"), "turn", whole_text("role").alias("role"), whole_text().alias("text"))
+    row = F.struct(F.isnull("turn"), "turn", "role", "text")
     messages = F.transform(F.sort_array(F.collect_list(row)), message).alias("messages")
-    conversations = _with_part(turns, max_turns).groupBy("conv_id", "part").agg(messages)
+    conversations = _with_part(turns, max_turns, max_bytes).groupBy("conv_id", "part").agg(messages)
     returns = "struct<formatted: string, loss_spans: array<struct<start: int, end: int>>>"
     rendered = batch_udf(turns.sparkSession, lambda: render_all, returns, pinned=False)(F.col("messages"))
     return conversations.withColumn("rendered", rendered).select("conv_id", "part", "rendered.*")
 
 
-def _with_part(turns: DataFrame, max_turns: int) -> DataFrame:
-    turns = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", "role", "text")
+def _with_part(turns: DataFrame, max_turns: int, max_bytes: int) -> DataFrame:
+    texts = (whole_text(name).alias(name) for name in ("role", "text"))
+    turns, steps = turns.where("conv_id IS NOT NULL").select("conv_id", "turn", *texts), Steps(turns.sparkSession)
+    size = F.octet_length("role") + F.octet_length("text")
+    is_long = (F.count("*") > max_turns) | (F.sum(size) > max_bytes)
+    part_rows = F.greatest(F.least(F.floor(F.try_divide(F.lit(max_bytes), F.max(size))), F.lit(max_turns)), F.lit(1))
+    measured = turns.groupBy("conv_id").agg(F.when(is_long, part_rows).alias("part_rows"))
     # Once stored, these few have a known size, by which Spark decides between a broadcast and a skew join.
-    long = materialize(turns.groupBy("conv_id").count().where(F.col("count") > max_turns))
-    part = F.coalesce(F.floor(F.col("turn") / max_turns), F.lit(sys.maxsize))
-    return turns.join(long, "conv_id", "left").withColumn("part", F.when(F.isnotnull("count"), part))
+    long = steps.materialize(measured.where("part_rows IS NOT NULL"))
+    whole = turns.withColumn("part", F.lit(None).cast("long"))
+    if long.isEmpty():
+        return whole
+    cut = _with_position(turns.join(long, "conv_id"), steps).withColumn("part", F.expr("position DIV part_rows"))
+    return whole.join(long, "conv_id", "left_anti").unionByName(cut.select(whole.columns))
+
+
+def _with_position(turns: DataFrame, steps: Steps) -> DataFrame:
+    """Number each conversation's rows from 0: they are sorted into slices, and only the slices' sizes meet."""
+    # Equal rows are interchangeable, so the task that read them may serve to spread them over slices.
+    order = "conv_id", F.asc_nulls_last("turn"), "role", "text", "reader"
+    ordered = turns.withColumn("reader", F.spark_partition_id()).repartitionByRange(*order).sortWithinPartitions(*order)
+    place = {"slice": F.spark_partition_id(), "at": F.monotonically_increasing_id()}
+    placed = steps.materialize(ordered.withColumns(place))
+    slices = placed.groupBy("conv_id", "slice").agg(F.count("*").alias("n_rows"), F.min("at").alias("first"))
+    rows_before = F.sum("n_rows").over(Window.partitionBy("conv_id").orderBy("slice")) - F.col("n_rows")
+    shifts = steps.materialize(slices.select("conv_id", "slice", (rows_before - F.col("first")).alias("shift")))
+    return placed.join(shifts, ["conv_id", "slice"]).withColumn("position", F.col("at") + F.col("shift"))
 
 
 def unescape(text: Column) -> Column:

@@ -85,6 +85,25 @@ def test_a_long_conversation_is_rendered_in_parts(spark):
     assert parts == {0: "<s>[INST]0[/INST][INST]1[/INST]", 1: "<s>[INST]2[/INST]", None: "<s>[INST]x[/INST]"}
 
 
+@pytest.mark.parametrize("turn", ["NULL", "7", "id * 1000000", "id DIV 300"])
+def test_parts_are_full_and_bounded_however_turns_are_numbered(spark, uncoalesced, turn):
+    columns = "id % 2 AS conv_id", f"bigint({turn}) AS turn", "'user' AS role", "string(least(id, 400)) AS text"
+    turns = spark.range(0, 1_010, numPartitions=5).selectExpr(*columns)
+    parts = format_conversations(turns, max_turns=50).select("conv_id", "part", read_turns(F.col("formatted")).text)
+    parts = sorted(parts.collect())
+    sizes = [(conv_id, part, 50 if part < 10 else 5) for conv_id in (0, 1) for part in range(11)]
+    assert [(conv_id, part, len(texts)) for conv_id, part, texts in parts] == sizes
+    assert [text for _, _, texts in parts for text in texts] == [row.text for row in sorted(turns.collect())]
+
+
+def test_few_but_heavy_turns_are_cut_by_their_bytes(spark):
+    rows = [(1, i, "user", "é" * 18) for i in range(5)] + [(2, i, "user", "x" * 500) for i in range(2)]
+    turns = spark.createDataFrame([*rows, *[(3, 0, None, None)] * 10], SCHEMA)
+    parts = format_conversations(turns, max_turns=9, max_bytes=100)
+    sizes = parts.select("conv_id", "part", F.size(read_turns(F.col("formatted"))))
+    assert sorted(sizes.collect()) == [(1, 0, 2), (1, 1, 2), (1, 2, 1), (2, 0, 1), (2, 1, 1), (3, 0, 9), (3, 1, 1)]
+
+
 def test_an_audit_gives_the_same_digests_for_parts_as_for_the_whole(spark, small_batches):
     rows = [(i % 3 // 2, i if i % 50 else None, ("user", "assistant")[i % 2], f"é{i}</s>") for i in range(-9, 600)]
     turns = spark.createDataFrame([*rows, (5, 0, "assistant", "a")], SCHEMA)
