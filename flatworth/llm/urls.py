@@ -10,6 +10,7 @@ All of it is Spark expressions. Pages are counted per host before any shuffle.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from statistics import NormalDist
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -39,12 +40,16 @@ class UrlRule(NamedTuple):
 
 @dataclass(frozen=True)
 class ReputationSettings:
-    """Block where the rate of bad pages, less ``deviations`` posterior standard deviations, is above the limit."""
+    """Block a host whose rate of bad pages is above ``max_bad_rate`` with the posterior probability ``confidence``."""
 
     max_bad_rate: float = 0.5
-    deviations: float = 1.645
+    confidence: float = 0.95
     two_label_suffixes: Sequence[str] = TWO_LABEL_SUFFIXES
 
+    def __post_init__(self):
+        if not 0.5 <= self.confidence < 1:
+            raise ValueError("The confidence of a lower bound is at least 0.5 and below 1.")
+
 
 def judge_urls(
     pages: DataFrame, rules: Sequence[UrlRule] = (), settings: ReputationSettings = ReputationSettings()
@@ -95,11 +100,27 @@ def host_reputations(pages: DataFrame, settings: ReputationSettings = Reputation
             posterior = _posterior(prior_rate, _prior_strength(nodes))
             posteriors = nodes.select(*_LEVELS[: depth + 1], "n_hosts", "n", "n_bad", *posterior)
         rate = F.col("alpha") / F.col("mass")
-        bound = F.greatest(rate - settings.deviations * F.sqrt(rate * (1 - rate) / (F.col("mass") + 1)), F.lit(0.0))
+        bound = beta_lower_bound(F.col("alpha"), F.col("mass") - F.col("alpha"), settings.confidence)
         rated = join_hot_keys_apart(hosts.drop("n", "n_bad"), posteriors, _LEVELS, "n_hosts")
         return materialize(rated.select("host", "n_pages", rate.alias("bad_rate"), bound.alias("bad_rate_bound")))
 
 
+def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
+    """The rate that a beta variable exceeds with probability ``confidence``, by Paulson's approximation (1942).
+
+    The odds are a ratio of two gamma variables, whose cube roots are nearly normal, so the bound is the root of a
+    quadratic. Unlike a number of standard deviations, it follows the long lower tail of a host with few pages.
+    """
+    z = NormalDist().inv_cdf(confidence)
+    alpha, beta = (F.greatest(shape, F.lit(1e-9)) for shape in (alpha, beta))
+    bad_variance, good_variance = 1 / (9 * alpha), 1 / (9 * beta)
+    bad_mean, good_mean = 1 - bad_variance, 1 - good_variance
+    bad_root = bad_mean**2 - z**2 * bad_variance
+    good_root = bad_mean * good_mean + z * F.sqrt(bad_variance * good_mean**2 + good_variance * bad_root)
+    odds_against = beta / alpha * (F.greatest(good_root, F.lit(0.0)) / bad_root) ** 3
+    return F.when((bad_mean > 0) & (bad_root > 0), 1 / (1 + odds_against)).otherwise(0.0)
+
+
 def _locate(pages: DataFrame) -> DataFrame:
     host, path = (F.regexp_extract(whole_text("url"), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
     return pages.select("page_id", lower_ascii(host).alias("host"), path.alias("path"), F.col("bad").cast("boolean"))

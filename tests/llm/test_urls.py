@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatworth.llm import queries
-from flatworth.llm.urls import judge_urls, label_by_content
+from flatworth.llm.urls import beta_lower_bound, judge_urls, label_by_content
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import prose, query_sql
 
@@ -50,6 +50,16 @@ def test_shrunk_rates_are_nearly_those_of_the_true_prior(spark):
     assert rates == pytest.approx({f"h{i}.example.org": (3 + bad) / 30 for i, bad in enumerate(n_bad)}, abs=0.03)
 
 
+@pytest.mark.parametrize("confidence", [0.8, 0.95, 0.99])
+def test_the_bound_is_the_quantile_of_the_posterior_even_if_that_is_skewed(spark, confidence):
+    shapes = [(3.0, 1.0), (2.8, 0.2), (5.0, 0.5), (20.0, 0.1), (0.1, 1.9), (1.0, 1.0), (30.0, 70.0), (1e9, 2e9)]
+    posteriors = spark.createDataFrame([*shapes, (0.0, 9.0), (9.0, 0.0)], "alpha double, beta double")
+    bounds = posteriors.select(beta_lower_bound(F.col("alpha"), F.col("beta"), confidence))
+    generator = np.random.default_rng(0)
+    quantiles = [np.quantile(generator.beta(*shape, 400_000), 1 - confidence) for shape in shapes]
+    assert [row[0] for row in bounds.collect()] == pytest.approx([*quantiles, 0, 1], abs=0.025)
+
+
 def test_pages_are_labelled_by_their_visible_text(spark):
     text = prose(0, 60)
     cases = {None: None, "": True, f"<p>{text} &amp;</p>": False, f"<SCRIPT>{text}</script><!-- {text}": True}
