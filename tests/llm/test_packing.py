@@ -1,4 +1,6 @@
-from collections import defaultdict
+from collections import Counter, defaultdict
+
+import pytest
 
 from flatworth.llm import queries
 from flatworth.llm.packing import CAPACITIES, best_fit, pack_sequences
@@ -62,3 +64,15 @@ def test_query_packs_every_word_with_little_padding(spark, data_dir):
     texts = {doc_id: "".join(own) for doc_id, own in unpacked(sequences, CAPACITIES, n_words).items()}
     assert texts == dict(queries.read_dataset(spark, data_dir, "documents").select("doc_id", "text").collect())
     assert sum(row.padding for row in sequences) < 0.005 * sum(row.capacity for row in sequences)
+
+
+@pytest.mark.parametrize(("doc_id", "text"), [(7, "a b c d e"), (None, None), (7, [1, 2, 3, 4, 5])])
+def test_a_pile_of_equal_rows_is_spread_over_shards_in_the_same_way_on_any_layout(spark, doc_id, text):
+    kind, other = ("array<int>", [9]) if isinstance(text, list) else ("string", "z")
+    docs = spark.createDataFrame([(doc_id, text)] * 10_000 + [(8, other)] * 2, f"doc_id long, text {kind}")
+    one, several = (
+        sorted(pack_sequences(docs.repartition(n), capacities=[16], shard_bytes=40_000).collect()) for n in (1, 5)
+    )
+    assert one == several
+    assert Counter(own for row in one for own in row.doc_ids) == {doc_id: 10_000, 8: 2}
+    assert max(Counter(row.sequence_id >> 32 for row in one for _ in row.doc_ids).values()) < 800
