@@ -7,7 +7,8 @@
 4. A query whose bound reaches into other regions' bounding boxes also meets those, and the finds are merged.
 
 That is exact after two passes, however far a query lies from the rest. A region that attracts many queries is
-served by several tasks.
+served by several tasks. The number of regions is bounded, so a vast table's candidates are also dealt into layers:
+the first pass searches one layer, and the second all the rest.
 """
 
 import math
@@ -32,7 +33,7 @@ _SMALLEST_REGION, _LARGEST_REGION = 4_096, 65_536
 _QUERIES_PER_SHARD = 20_000
 # Together these bound the sample at a million points, and the tables of regions at 16,384 rows.
 _MOST_LEVELS, _SAMPLE_PER_REGION = 14, 64
-_ROUTING = ("region", "shard", "bound")
+_ROUTING = ("region", "layer", "shard", "bound")
 
 
 def nearest_neighbours(
@@ -57,7 +58,7 @@ def nearest_neighbours(
     queries = queries.withColumns(as_doubles)
     with Scratch(queries.sparkSession) as scratch:
         regions = _Regions(eligible.drop("place"), scales, region_size, scratch)
-        if not reach:
+        if not reach and regions.layers == 1:
             return materialize(regions.find_at_home(queries, k).where("size(neighbours) > 0"))
         queries = materialize(queries)
         points = queries.groupBy(*FEATURES).agg(F.count("*").alias("n_queries"))
@@ -99,6 +100,7 @@ def _search_region(points: pa.Table, candidates: pa.Table, boxes: kdtree.Boxes,
         points.drop_columns(list(_ROUTING))
         .append_column("neighbours", _lists(neighbours, rows, len(here)))
         .append_column("bound", pa.array(bounds))
+        .append_column("region", points["region"])
         .append_column("other_regions", _lists(pa.array(regions[elsewhere]), visitors[elsewhere], len(here)))
     )
 
@@ -123,7 +125,9 @@ class _Regions:
         share = min(1.0, 2**self._depth * _SAMPLE_PER_REGION / total)
         self._sample = candidates.sample(share, seed=0).toArrow()
         self._cuts = kdtree.Cuts(_matrix(self._sample), scales, self._depth)
-        self._candidates = self._with_region(candidates)
+        self.layers = math.ceil(total / size / 2**self._depth)
+        layer = F.pmod(F.hash(*candidates.columns), F.lit(self.layers))
+        self._candidates = self._with_region(candidates).withColumn("layer", layer)
 
     def find_at_home(self, queries: DataFrame, k: int) -> DataFrame:
         """Add the ``neighbours`` that each query has in its own region, or in the sample if that has too few."""
@@ -133,30 +137,39 @@ class _Regions:
         def search(points: pa.Table, candidates: pa.Table) -> pa.Table:
             return _search_region(points, max(candidates, spare, key=len), no_boxes, k, 1)
 
-        return self._search(self._at_home(queries), self._candidates, search).drop("bound", "other_regions")
+        return self._search(self._at_home(queries), self._candidates, search).drop(*_ROUTING, "other_regions")
 
     def find(self, points: DataFrame, k: int, reach: float) -> DataFrame:
         """Add the ``neighbours`` of each distinct point."""
         candidates = self._scratch.materialize(self._candidates)
         boxes = self._bounding_boxes(candidates)
 
-        def search(visits: DataFrame) -> DataFrame:
-            return self._search(visits, candidates, lambda here, there: _search_region(here, there, boxes, k, reach))
+        def search(visits: DataFrame, among: DataFrame) -> DataFrame:
+            return self._search(visits, among, lambda here, there: _search_region(here, there, boxes, k, reach))
 
-        at_home = search(self._at_home(points))
+        at_home = search(self._at_home(points), candidates.where("layer = 0"))
         if not self._depth:
             return at_home.select(*points.columns, "neighbours")
         at_home = self._scratch.materialize(at_home)
-        is_settled = F.size("other_regions") == 0
-        visits = at_home.select(*points.columns, "bound", F.explode("other_regions").alias("region"))
-        finds = at_home.where(~is_settled).unionByName(search(visits).where("size(neighbours) > 0"))
-        # A point has at most k finds per region, and the number of regions is bounded.
+        is_settled = (F.size("other_regions") == 0) & (self.layers == 1)
+        unsettled = at_home.where(~is_settled)
+        elsewhere = search(self._further_visits(unsettled, points.columns), candidates)
+        finds = unsettled.unionByName(elsewhere.where("size(neighbours) > 0"))
+        # A point has at most k finds per visit, all within its bound.
         best = F.slice(F.sort_array(F.flatten(F.collect_list("neighbours"))), 1, k)
         merged = finds.groupBy(*points.columns).agg(best.alias("neighbours"))
         return at_home.where(is_settled).select(*merged.columns).unionByName(merged)
 
     def _at_home(self, points: DataFrame) -> DataFrame:
-        return self._scratch.materialize(self._with_region(points)).withColumn("bound", F.lit(math.inf))
+        placed = self._scratch.materialize(self._with_region(points))
+        return placed.withColumns({"layer": F.lit(0), "bound": F.lit(math.inf)})
+
+    def _further_visits(self, at_home: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Every layer of the other regions in reach, and the remaining layers of the point's own."""
+        reached = at_home.withColumn("reached", F.explode(F.array_append("other_regions", F.col("region"))))
+        layered = reached.withColumn("layer", F.explode(F.sequence(F.lit(0), F.lit(self.layers - 1))))
+        further = layered.where("reached != region OR layer > 0")
+        return further.select(*columns, "bound", F.col("reached").alias("region"), "layer")
 
     def _with_region(self, rows: DataFrame) -> DataFrame:
         cuts = self._cuts
@@ -180,11 +193,13 @@ class _Regions:
         carried = StructType([field for field in visits.schema if field.name not in _ROUTING])
 
         def by_shard(rows: DataFrame, shard: Column) -> GroupedData:
-            counts = visits.groupBy("region").agg(F.ceil(F.count("*") / _QUERIES_PER_SHARD).alias("shards"))
+            per_layer = F.count("*") / (F.max("layer") + 1)
+            counts = visits.groupBy("region").agg(F.ceil(per_layer / _QUERIES_PER_SHARD).alias("shards"))
             sharded = rows.join(F.broadcast(counts), "region").withColumn("shard", shard)
-            return sharded.drop("shards").groupBy("region", "shard")
+            return sharded.drop("shards").groupBy("region", "layer", "shard")
 
-        found = schema_of(neighbours=ArrayType(self._neighbour), bound=DOUBLE, other_regions=ArrayType(BIGINT))
+        neighbours, regions = ArrayType(self._neighbour), ArrayType(BIGINT)
+        found = schema_of(neighbours=neighbours, bound=DOUBLE, region=BIGINT, other_regions=regions)
         return (
             by_shard(visits, F.pmod(F.xxhash64(*carried.names), "shards"))
             .cogroup(by_shard(candidates, F.expr("explode(sequence(0, shards - 1))")))
