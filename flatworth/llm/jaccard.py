@@ -23,6 +23,7 @@ from flatworth.llm.arrays import bounds_of, from_lists, run_bounds, to_lists
 from flatworth.llm.columns import unused_name, whole_text
 from flatworth.llm.components import connected_components
 from flatworth.llm.links import LinkSearch
+from flatworth.llm.piles import Piles
 from flatworth.llm.shingles import least_overlap, prefix_signatures, shingle_sets
 from flatworth.llm.tasks import Steps, map_batches, map_numbered_groups, map_whole_groups
 
@@ -44,7 +45,7 @@ def jaccard_join(
     A null or wordless text has no shingles and no links. Rows equal in id and text are one document, rows that
     share only the id are several, and rows without an id are left out. Other columns are ignored.
     """
-    return _join(docs, shingle_words, threshold, block_weight, count_links=True).drop("row_key")
+    return _join(Piles(docs), shingle_words, threshold, block_weight, count_links=True).drop("row_key")
 
 
 def drop_near_duplicates(
@@ -56,9 +57,9 @@ def drop_near_duplicates(
 
     Of rows equal in id and text one stays. Otherwise rows without an id or without words all stay.
     """
-    key = unused_name(docs, "row_key")
-    copies = _join(docs, shingle_words, threshold, block_weight, count_links=False).where("doc_id != component_id")
-    keyed = docs.withColumn(key, F.struct(F.col("doc_id").cast("long").alias("doc_id"), _row_key()))
+    key, piles = unused_name(docs, "row_key"), Piles(docs)
+    copies = _join(piles, shingle_words, threshold, block_weight, count_links=False).where("doc_id != component_id")
+    keyed = piles.merged().withColumn(key, F.struct(F.col("doc_id").cast("long").alias("doc_id"), _row_key()))
     losers = copies.select(F.struct("doc_id", "row_key").alias(key))
     return keyed.join(losers.hint("shuffle_hash"), key, "left_anti").dropDuplicates([key]).drop(key)
 
@@ -67,14 +68,14 @@ def _row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), whole_text()).alias("row_key")
 
 
-def _join(docs: DataFrame, width: int, threshold: float, block_weight: int, count_links: bool) -> DataFrame:
+def _join(piles: Piles, width: int, threshold: float, block_weight: int, count_links: bool) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need at least one word, and the threshold lies above 0 and up to 1.")
     similarity = Fraction(threshold).limit_denominator(1_000_000)
-    identified = docs.where("doc_id IS NOT NULL")
-    texts = identified.select(F.col("doc_id").cast("long"), whole_text().alias("text"), _row_key())
+    docs = piles.merged().where("doc_id IS NOT NULL")
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), _row_key())
     with Steps(docs.sparkSession) as steps:
-        private = steps.materialize(_count_private_shingles(texts, width, similarity))
+        private = steps.materialize(_count_private_shingles(texts, piles.total_bytes, width, similarity))
         documents = steps.materialize(_sets_that_may_link(texts, private, width, similarity))
         sets = steps.materialize(_merge_equal_sets(documents))
         signed = steps.materialize(_sign(sets, similarity, steps))
@@ -85,7 +86,7 @@ def _join(docs: DataFrame, width: int, threshold: float, block_weight: int, coun
         return Steps(docs.sparkSession).materialize(result if count_links else result.drop("n_links"))
 
 
-def _count_private_shingles(texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
+def _count_private_shingles(texts: DataFrame, text_bytes: int, width: int, similarity: Fraction) -> DataFrame:
     """A lower bound of how many of each document's shingles no other document has.
 
     Private shingles come first in the frequency order and match nothing, so a prefix full of them rules out all
@@ -93,7 +94,6 @@ def _count_private_shingles(texts: DataFrame, width: int, similarity: Fraction)
     """
     share = min(2 * (1 - similarity) + Fraction(1, 20), 1)
     highest = np.uint64(int(share * (2**64 - 1)))
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parallelism = texts.sparkSession.sparkContext.defaultParallelism
     n_buckets = max(math.ceil(text_bytes * share / _TEXT_BYTES_PER_BUCKET), parallelism)
 

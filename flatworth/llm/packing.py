@@ -11,21 +11,18 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from flatworth.llm.arrays import bounds_of, ranges, to_lists, to_strings
 from flatworth.llm.columns import whole_text
-from flatworth.llm.tasks import Steps, map_batches, map_numbered_groups
+from flatworth.llm.piles import Piles
+from flatworth.llm.tasks import map_batches, map_numbered_groups
 from flatworth.llm.words import Words
 
 CAPACITIES = (512, 1024, 2048, 4096, 8192)
 
-_ROW_OVERHEAD_BYTES = 64
-# Equal rows are numbered if they fill more than this share of a shard, and so many of them at a time.
-_PILE_SHARE, _COPIES_AT_ONCE = 1 / 16, 4_096
-
 
 def training_cost(capacity: int) -> float:
     """What a sequence costs, in tokens: a fixed overhead, its length, and attention, which grows as its square."""
@@ -51,16 +48,15 @@ def pack_sequences(
     costs = {capacity: cost(capacity) for capacity in sorted(capacities)}
     if not costs or min(costs) < 1:
         raise ValueError("Give at least one capacity, and only positive ones.")
-    content_type = docs.schema[column].dataType
-    if isinstance(content_type, ArrayType):
-        content, size, cut = F.coalesce(column, F.array()), F.size("content") * F.lit(4).cast("long"), _cut_arrays
+    if isinstance(docs.schema[column].dataType, ArrayType):
+        content, cut = F.coalesce(column, F.array()), _cut_arrays
     else:
-        content, size, cut = whole_text(column), F.octet_length("content"), _cut_texts
+        content, cut = whole_text(column), _cut_texts
     docs = docs.select(F.col("doc_id").cast("long"), content.alias("content"))
-    total_bytes, piles = _weigh(docs, size + _ROW_OVERHEAD_BYTES, shard_bytes * _PILE_SHARE)
-    n_shards = math.ceil(total_bytes / shard_bytes) or 1
+    piles = Piles(docs, "content", pile_bytes=shard_bytes // 16)
+    n_shards = math.ceil(piles.total_bytes / shard_bytes) or 1
     shard = F.pmod(F.xxhash64("doc_id", "copy", "start", "content"), F.lit(n_shards)).cast("int")
-    pieces = cut(_number_copies(docs, piles), max(costs)).withColumn("shard", shard).drop("copy")
+    pieces = cut(piles.numbered(), max(costs)).withColumn("shard", shard).drop("copy")
     schema = (
         "sequence_id long, capacity int, used int, padding int, doc_ids array<long>, starts array<int>, "
         f"lengths array<int>, contents array<{docs.schema['content'].dataType.simpleString()}>"
@@ -101,34 +97,6 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> list[tuple[i
     return [(downsized(items), items) for items in bins]
 
 
-def _row_key() -> Column:
-    return F.xxhash64("doc_id", "content").alias("row_key")
-
-
-def _weigh(docs: DataFrame, size: Column, pile_bytes: float) -> tuple[int, DataFrame]:
-    """The bytes of all rows, and the ``row_key`` of each pile: a repeated row with more than ``pile_bytes`` in all."""
-    weights = docs.groupBy(_row_key()).agg(F.count("*").alias("count"), F.sum(size).alias("bytes"))
-    pile = F.when((F.col("count") > 1) & (F.col("bytes") > pile_bytes), F.col("row_key")).alias("row_key")
-    totals = Steps(docs.sparkSession).materialize(weights.groupBy(pile).agg(F.sum("bytes").alias("bytes")))
-    return totals.agg(F.sum("bytes")).first()[0] or 0, totals.select("row_key").dropna()
-
-
-def _number_copies(docs: DataFrame, piles: DataFrame) -> DataFrame:
-    """Add ``copy``, which counts the rows of a pile and is null elsewhere. A pile is merged and then dealt out anew."""
-    unnumbered = docs.withColumn("copy", F.lit(None).cast("long"))
-    if piles.isEmpty():
-        return unnumbered
-    keyed = unnumbered.select("*", _row_key())
-    merged = keyed.join(piles, "row_key", "left_semi").groupBy("doc_id", "content").count()
-    firsts = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(_COPIES_AT_ONCE)))
-    copies = F.explode(F.sequence("first", F.least(F.col("first") + _COPIES_AT_ONCE, "count") - 1))
-    # These few rows are about to multiply, so adaptive execution must not gather them into one task.
-    tasks = docs.sparkSession.sparkContext.defaultParallelism
-    dealt = merged.withColumn("first", firsts).repartition(tasks, "doc_id", "content", "first")
-    others = keyed.join(piles, "row_key", "left_anti").drop("row_key")
-    return others.unionByName(dealt.select("doc_id", "content", copies.alias("copy")))
-
-
 def _cut_arrays(docs: DataFrame, longest: int) -> DataFrame:
     starts = F.sequence(F.lit(0), F.greatest(F.size("content") - 1, F.lit(0)), F.lit(longest))
     pieces = F.transform(starts, lambda at: F.struct(at, F.slice("content", at + 1, longest)))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from flatworth.llm import arrays
 from flatworth.llm.columns import unused_name, whole_text
+from flatworth.llm.piles import Piles
 from flatworth.llm.tasks import Batches, Steps, batch_udf, map_batches, map_whole_groups
 from flatworth.llm.words import Words, gram_hashes
 
@@ -45,7 +46,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, bucket_rows:
         raise ValueError("A passage has at least two words.")
     shape, spark = _Shape(min_words), docs.sparkSession
     document = F.col("doc_id").cast("long").alias("doc_id"), F.hash(whole_text()).alias("version")
-    texts = docs.where("doc_id IS NOT NULL").select(*document, whole_text().alias("text"))
+    texts = Piles(docs).merged().where("doc_id IS NOT NULL").select(*document, whole_text().alias("text"))
     with Steps(spark) as steps:
         wanted = steps.materialize(_suffixes_with_company(texts, shape, bucket_rows, steps))
         sharing = texts.join(wanted.hint("shuffle_hash"), _DOCUMENT).dropDuplicates(_DOCUMENT)
