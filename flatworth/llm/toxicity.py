@@ -7,21 +7,22 @@ logistic curve, calibrated out of fold, turns the numbers of windows above some
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType
 
 from flatworth.llm.arrays import bounds_of
 from flatworth.llm.columns import unused_name, whole_text
 from flatworth.llm.tasks import batch_udf
 from flatworth.llm.words import Words, gram_hashes
-from flatworth.schemas import BIGINT, schema_of
+from flatworth.schemas import BIGINT, DOUBLE, schema_of
 from flatworth.sources.frames import small_frame
 from flatworth.sources.scratch import Scratch
 
@@ -68,6 +69,16 @@ class ToxicityModel:
         weights = _calibrate(evidence, classes, stands_for * len(texts) / max(stands_for.sum(), 1))
         return cls(_train_dictionaries(texts, classes), tuple(weights.tolist()))
 
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        """The model as one row, which can be stored like any other table."""
+        schema = schema_of(dictionaries=ArrayType(BinaryType()), weights=ArrayType(DOUBLE))
+        return small_frame(spark, schema, [asdict(self)])
+
+    @classmethod
+    def from_frame(cls, stored: DataFrame) -> Self:
+        row = stored.first()
+        return cls(tuple(map(bytes, row.dictionaries)), tuple(row.weights))
+
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, output: str = "score") -> DataFrame:
     """Add the column ``output``, or replace it: the probability that ``text`` is toxic, from all its windows.
