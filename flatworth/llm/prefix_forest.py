@@ -5,10 +5,13 @@ descends to the longest prefix that it shares with any string, then ascends in a
 comes into reach. It stops when a vector nearer than its k-th find would have been reached with the wanted
 probability (Aumüller et al., 2019), so recall needs no tuning to the data or their size.
 
-The forest is cut into shards by id, which spreads even copies of one vector evenly. Queries visit it in blocks.
+The forest is cut into shards by id, which spreads even copies of one vector evenly. Queries visit it in blocks,
+and in waves of ever more shards. Each wave starts from the k-th find of those before, so in a large forest a query
+leaves most shards after a short ascent, instead of looking for k neighbours in every one.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,10 +21,12 @@ from pyspark.sql import functions as F
 
 from flatworth.llm.arrays import from_lists, ranges
 from flatworth.operators.ranking import top_per_group
+from flatworth.sources.scratch import materialize
 
 _HASH_BITS = 56
 _MOST_TREES = 1 << 64 - _HASH_BITS
 _VECTORS_HASHED_AT_ONCE = 512
+_WAVE_GROWTH = 8
 
 
 @dataclass(frozen=True)
@@ -57,14 +62,35 @@ def nearest_vectors(
     queries, vectors = _usable(queries), _usable(vectors)
     n_blocks = max(1, math.ceil(queries.count() / settings.block_rows))
     n_shards = max(1, math.ceil(vectors.count() / settings.shard_rows))
-    task = ["shard", "block", "dimensions"]
-    asked = queries.withColumn("block", _one_of(n_blocks)).withColumn("shard", _each_of(n_shards)).groupBy(task)
-    indexed = vectors.withColumn("shard", _one_of(n_shards)).withColumn("block", _each_of(n_blocks)).groupBy(task)
+    queries, vectors = queries.withColumn("block", _one_of(n_blocks)), vectors.withColumn("shard", _one_of(n_shards))
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         return _search_shard(block, shard, k, settings)
 
-    found = asked.cogroup(indexed).applyInArrow(search, "query_id long, vec_id long, score double")
+    def visit(asking: DataFrame, shards: range) -> DataFrame:
+        task, wave = ["shard", "block", "dimensions"], vectors.where(F.col("shard").between(shards[0], shards[-1]))
+        asked = asking.withColumn("shard", _each_of(shards)).groupBy(task)
+        indexed = wave.withColumn("block", _each_of(range(n_blocks))).groupBy(task)
+        return asked.cogroup(indexed).applyInArrow(search, "query_id long, vec_id long, score double")
+
+    first_wave, *later_waves = _waves(n_shards)
+    best = _ranked(visit(queries.withColumn("least", F.lit(-math.inf)), first_wave), k)
+    for shards in later_waves:
+        best = materialize(best)
+        kth_finds = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS least")
+        found = visit(queries.join(kth_finds, "vec_id", "left").fillna(-math.inf, "least"), shards)
+        best = _ranked(found.unionByName(best.drop("rank")), k)
+    return best
+
+
+def _waves(n_shards: int) -> Iterator[range]:
+    start, end = 0, _WAVE_GROWTH
+    while start < n_shards:
+        yield range(start, min(end, n_shards))
+        start, end = end, end * _WAVE_GROWTH
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     best = top_per_group(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], k, "rank")
     return best.select("query_id", "rank", "vec_id", "score")
 
@@ -81,17 +107,19 @@ def _one_of(n: int) -> Column:
     return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
 
 
-def _each_of(n: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+def _each_of(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]), F.lit(numbers[-1])))
 
 
 def _search_shard(block: pa.Table, shard: pa.Table, k: int, settings: ForestSettings) -> pa.Table:
     query_ids, vec_ids, scores = [], [], []
     if block.num_rows and shard.num_rows:
+        block, shard = block.sort_by("vec_id"), shard.sort_by("vec_id")
         forest = Forest(*_ids_and_vectors(shard), settings)
         ids, vectors = _ids_and_vectors(block)
-        for query_id, vector, strings in zip(ids, vectors, forest.hash_strings(vectors)):
-            found, cosines = forest.search(vector, strings, k, query_id)
+        asked = zip(ids, vectors, forest.hash_strings(vectors), block["least"].to_pylist())
+        for query_id, vector, strings, least in asked:
+            found, cosines = forest.search(vector, strings, k, query_id, least)
             query_ids += [query_id] * len(found)
             vec_ids += found.tolist()
             scores += cosines.tolist()
@@ -100,7 +128,6 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int, settings: ForestSett
 
 
 def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows = rows.sort_by("vec_id")
     vectors = from_lists(rows["embedding"].combine_chunks())[1].astype(np.float64).reshape(rows.num_rows, -1)
     # Scaling by a power of two leaves a cosine as it is, and keeps the squares from overflowing.
     _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
@@ -131,14 +158,16 @@ class Forest:
             strings[part, :, :-1] = np.packbits(signs.reshape(-1, trees, _HASH_BITS), axis=2)
         return strings.view("<u8")[:, :, 0]
 
-    def search(self, vector: np.ndarray, strings: np.ndarray, k: int, own_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and cosines of the best ``k`` finds."""
+    def search(
+        self, vector: np.ndarray, strings: np.ndarray, k: int, own_id: int, least: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids and cosines of the best ``k`` finds whose cosine is ``least`` or more."""
         norm = np.sqrt((vector * vector).sum())
         seen = self._ids == own_id
         best, cosines = np.empty(0, np.int64), np.empty(0)
         low = high = np.searchsorted(self._strings, strings)
         while (depth := self._longest_prefix_outside(strings, low, high)) >= 0:
-            if len(best) == k and self._chance_of_reaching(cosines[-1], depth + 1) >= self._settings.recall:
+            if depth < _HASH_BITS and self._chance_of_reaching(least, depth + 1) >= self._settings.recall:
                 break
             free_bits = np.uint64((1 << _HASH_BITS - depth) - 1)
             wider_low = np.searchsorted(self._strings, strings & ~free_bits)
@@ -150,10 +179,12 @@ class Forest:
             seen[fresh], low, high = True, wider_low, wider_high
 
             scores = np.einsum("ij,j->i", self._vectors.take(fresh, axis=0), vector) / (self._norms[fresh] * norm)
-            contends = scores >= (cosines[-1] if len(best) == k else -np.inf)
+            contends = scores >= least
             best, cosines = np.append(best, self._ids[fresh[contends]]), np.append(cosines, scores[contends])
             order = np.lexsort((best, -cosines))[:k]
             best, cosines = best[order], cosines[order]
+            if len(best) == k:
+                least = cosines[-1]
         return best, cosines
 
     def _longest_prefix_outside(self, strings: np.ndarray, low: np.ndarray, high: np.ndarray) -> int:

@@ -33,6 +33,23 @@ def test_recall_over_several_shards_and_blocks_with_and_without_clusters(spark,
     assert recall_of(result, vectors, range(0, 3_000, 31)) >= 0.95
 
 
+@pytest.mark.parametrize("spread", [0.2, 50])
+def test_recall_holds_when_later_waves_start_from_earlier_finds(spark, spread):
+    generator = np.random.default_rng(1)
+    vectors = generator.normal(size=(30, 32))[np.arange(3_000) % 30] + spread * generator.normal(size=(3_000, 32))
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    result = nearest_vectors(rows.where("vec_id % 31 = 0"), rows, 5, ForestSettings(shard_rows=40))
+    assert recall_of(result, vectors, range(0, 3_000, 31)) >= 0.95
+
+
+def test_later_waves_win_ties_and_fill_up_a_short_list(spark):
+    copies, rare = [(i, [0.1, 0.7, 0.3]) for i in range(200)], [(200, [1.0]), (201, [-1.0]), (202, [2.0])]
+    vectors = spark.createDataFrame(copies + rare, SCHEMA)
+    result = nearest_vectors(vectors.where("vec_id IN (2, 200)"), vectors, 3, ForestSettings(shard_rows=3))
+    found = [(row.query_id, row.vec_id) for row in result.orderBy("query_id", "rank").collect()]
+    assert found == [(2, 0), (2, 1), (2, 3), (200, 202), (200, 201)]
+
+
 def test_ties_odd_vectors_and_fewer_candidates_than_wanted(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [1e-300, 0.0]), (4, [-1.0, 0.0]), (1, [0.0, 5.0]), (1, [0.0, 5.0])]
