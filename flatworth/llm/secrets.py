@@ -51,14 +51,16 @@ FORMAT_RULES = (
 RULES = BASE_RULES + FORMAT_RULES
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFrame:
+def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, whole_matches: bool = False) -> DataFrame:
     """Add ``secrets``, or replace it: the ``kind``, ``start`` and ``end`` of each secret in the whole ``text``.
 
     Positions count code points, end exclusive. Per rule, matches are leftmost, longest and do not overlap; those
     of different rules may. They are ordered by start, with ties in the order of the rules. A null or empty text
     has none. Rows stay one to one.
+
+    With ``whole_matches`` a span also covers its rule's context and ending, such as the ``token = `` before a value.
     """
-    scanner = Scanner(rules)
+    scanner = Scanner(rules, whole_matches)
     find = batch_udf(docs.sparkSession, lambda: scanner.find, "array<struct<kind: string, start: int, end: int>>")
     return docs.withColumn("secrets", find(whole_text()))
 
@@ -76,14 +78,14 @@ def redact_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, placeho
 class Scanner:
     """The compiled rules. They are compiled once and travel with the tasks."""
 
-    def __init__(self, rules: Sequence[SecretRule]):
+    def __init__(self, rules: Sequence[SecretRule], whole_matches: bool = False):
         def pattern(rule: SecretRule, text: str) -> str:
             return "(?i)" * rule.ignore_case + text
 
         def tail(rule: SecretRule) -> str:
             return f"({rule.secret}){re.escape(rule.ending)}"
 
-        self._rules = rules
+        self._rules, self._whole_matches = rules, whole_matches
         wholes = [pattern(rule, f"({rule.context}){tail(rule)}") for rule in rules]
         self._starts = Automaton.compile(wholes, anywhere=True, backwards=True)
         self._contexts = [Automaton.compile([pattern(rule, rule.context)]) for rule in rules]
@@ -112,7 +114,7 @@ class Scanner:
         return pa.array(redacted, pa.string())
 
     def _matches(self, data: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Each secret's first byte, rule and end."""
+        """Each span's first byte, rule and end."""
         states = self._starts.states(data[::-1])[::-1]
         marked = np.flatnonzero((self._starts.accepts != 0)[states])
         marks, text = self._starts.accepts[states[marked]], data.tobytes()
@@ -122,7 +124,7 @@ class Scanner:
                 if at >= end:
                     start, end = self._follow(number, text, at)
                     if end - len(rule.ending) - start >= rule.min_length:
-                        yield start, number, end - len(rule.ending)
+                        yield (at, number, end) if self._whole_matches else (start, number, end - len(rule.ending))
 
     def _follow(self, rule: int, text: bytes, at: int) -> tuple[int, int]:
         """Where the context and the match that start ``at`` end, both being as long as they can."""

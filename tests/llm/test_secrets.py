@@ -20,9 +20,10 @@ BASE_PATTERNS = {
 }
 
 
-def found_by_re(text: str) -> list[tuple]:
+def found_by_re(text: str, group: int = 1) -> list[tuple]:
     matches = ((kind, least, m) for kind, (pattern, least) in BASE_PATTERNS.items() for m in re.finditer(pattern, text))
-    return sorted(((kind, *m.span(1)) for kind, least, m in matches if len(m[1]) >= least), key=lambda span: span[1])
+    spans = ((kind, *m.span(group)) for kind, least, m in matches if len(m[1]) >= least)
+    return sorted(spans, key=lambda span: span[1])
 
 
 @pytest.mark.parametrize("pattern", ["(a|b)*abb", "a{2,4}b?", "(ab?){2}|c+", "(?i)(?:A|)[^a]{2,}", r"a{0}\x62.c{0,2}"])
@@ -84,8 +85,23 @@ def test_odd_repeated_and_long_rows(spark):
 def test_query_equals_re(spark, data_dir):
     expected = set()
     for row in queries.read_dataset(spark, data_dir, "documents").collect():
-        spans = found_by_re(row.text)
+        spans = found_by_re(row.text, group=0)
         counts = (sum(span[0] == kind for span in spans) for kind in BASE_PATTERNS)
         listed = ",".join("{}:{}:{}".format(*span) for span in spans)
         expected.add((row.doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest()))
     assert {row[:5] for row in queries.secret_findings(spark, data_dir).collect()} == expected
+
+
+def test_the_query_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    fragments = ["token", "PassWD", "api_Key", "ſecret", "AKIA", "ABCDEFGH", "0123456789ab", *"c==:\"'  \n\0é🙂"]
+    generator = random.Random(1)
+    texts = [f'é Token = "{"0f" * 12}" passwd=short', None, ""]
+    texts += ["".join(generator.choices(fragments, k=generator.randrange(400))) for _ in range(2_000)]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.secret_findings(spark, str(tmp_path)).collect())
+    assert found[0].spans == "assign:2:35,hex:11:35"
+    for row, text in zip(found, texts, strict=True):
+        spans = found_by_re(text or "", group=0)
+        counts = (sum(span[0] == kind for span in spans) for kind in BASE_PATTERNS)
+        listed = ",".join("{}:{}:{}".format(*span) for span in spans)
+        assert row[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
