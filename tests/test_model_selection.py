@@ -62,6 +62,28 @@ def test_the_forest_is_the_same_on_any_number_of_cores(spark, monkeypatch):
     assert predictions[0] == predictions[1]
 
 
+def test_a_deeper_forest_takes_no_more_passes_over_the_rows(spark):
+    rows, context, n_jobs = processed_of(spark, random_flats(2_000)), spark.sparkContext, []
+    for depth in (1, 10):
+        context.setLocalProperty("spark.jobGroup.id", group := f"forest of depth {depth}")
+        trees.fit_forest(rows, trees=3, depth=depth)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        n_jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    assert n_jobs[0] == n_jobs[1] > 0
+
+
+def test_a_forest_finds_exact_steps_and_gives_no_leaf_to_too_few_rows(spark):
+    flats = [(floor, area) for floor in (1, 2, 3) for area in (30, 40, 50, 60)] * 40
+    rows = processed_of(spark, (stored(1, floor=f, total_meters=float(a), price=f * a) for f, a in flats))
+    model = trees.fit_forest(rows, trees=7)
+    assert all(price == found for price, found in values(trees.predict(model, rows), "price", "prediction"))
+    assert len({node["price"] for node in model.nodes.to_pylist() if node["node"] == 0}) == 7
+    (unsplit,) = set(values(trees.predict(trees.fit_forest(rows, leaf_rows=400), rows), "prediction"))
+    assert unsplit == pytest.approx(90, rel=0.01)
+    single = processed_of(spark, [stored(1, price=5)])
+    assert values(trees.predict(trees.fit_forest(single), single), "prediction") == [5]
+
+
 def usable_rows(data_dir: str, *bounds: str) -> list[list[dict]]:
     """The usable processed rows whose digest lies below each bound and not below the one before."""
     rows = run_sql(f"SELECT * FROM processed_data WHERE {sql.USABLE}", data_dir).to_pylist()
