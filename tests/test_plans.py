@@ -18,7 +18,7 @@ from flatworth.schemas import FETCH_ORDER
 from flatworth.sources.collected import CollectedSnapshots
 from flatworth.sources.datasets import Datasets, dataset_path
 from flatworth.sources.snapshots import snapshot_records
-from tests.builders import files_of, url, values
+from tests.builders import feed_of, files_of, record, url, values
 from tests.comparison import assert_same_rows, run_sql
 
 # The JVM interprets methods that are longer than this, instead of compiling them.
@@ -84,6 +84,13 @@ def test_landing_shuffles_the_records_once(spark, data_dir, tmp_path, plan_of, m
     assert len(re.findall(r"\(\d+\) Exchange", plans[0])) == 1
 
 
+def test_landing_reads_the_feed_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda author: reads.add(1) or author)("author")
+    land_snapshots(feed_of(spark, (record(i, i) for i in range(10))).withColumn("author", counted), str(tmp_path))
+    assert reads.value == CollectedSnapshots(spark, str(tmp_path)).read().count() == 10
+
+
 def test_a_request_is_parsed_once_even_under_a_filter(spark, data_dir, plan_of):
     assert plan_of(accepted(Datasets(spark, data_dir).requests)).count("from_json") == 1
 
