@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatworth.models.catalogue import with_model_as_of
-from flatworth.operators.cleaning import training_set
+from flatworth.operators.cleaning import near_cap, training_set
 from flatworth.operators.requests import accepted
 from flatworth.operators.selection import SNAPSHOT_SELECTION, with_listing_id
 from flatworth.operators.upserts import upsert_raw
@@ -91,6 +91,12 @@ def test_landing_reads_the_feed_once(spark, tmp_path):
     assert reads.value == CollectedSnapshots(spark, str(tmp_path)).read().count() == 10
 
 
+def test_only_records_near_the_cap_are_left_to_deduplicate(spark):
+    records = spark.range(20_000).selectExpr("if(id < 10, '2', '1') AS src_group", "id div 2 AS url_id")
+    kept = values(near_cap(records, 50), "url_id")
+    assert kept[:10] + kept[-100:] == sorted([*range(5), *range(9_950, 10_000)] * 2) and len(kept) < 200
+
+
 def test_a_request_is_parsed_once_even_under_a_filter(spark, data_dir, plan_of):
     assert plan_of(accepted(Datasets(spark, data_dir).requests)).count("from_json") == 1
 
